@@ -1,0 +1,43 @@
+"""Tables stored in hash buckets of their key, so that an upsert rewrites only the buckets it touches."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from casemill.sources.store import Partition, Update
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The key columns of one or more tables and the number of buckets that they are stored in."""
+
+    keys: Sequence[str]
+    count: int
+
+    @classmethod
+    def of(cls, update: Update, keys: Sequence[str], count_if_new: int) -> "Buckets":
+        """The store's buckets for these keys. Their number is fixed when they are first used."""
+        return cls(keys, update.progress.setdefault(f"buckets by {', '.join(keys)}", count_if_new))
+
+    def touched_by(self, rows: DataFrame) -> list[Partition]:
+        """The buckets that the rows' keys fall into; there are at most `count`."""
+        return [tuple(bucket) for bucket in rows.select(self._bucket()).distinct().collect()]
+
+    def write(self, update: Update, table: str, rows: DataFrame, only: list[Partition] | None = None) -> None:
+        """Replace the table, or `only` some buckets of it. A large bucket is written by several tasks."""
+        update.replace(table, rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket"), ["bucket"], only)
+
+    def upsert(self, update: Update, table: str, changed: DataFrame) -> None:
+        """Insert or replace rows of a table that has one row per key; a null key is a key like any other."""
+        if table not in update.store:
+            self.write(update, table, changed)
+            return
+        touched = self.touched_by(changed)
+        stored = update.store.read(table, touched).drop("bucket")
+        kept = stored.join(changed, [stored[key].eqNullSafe(changed[key]) for key in self.keys], "left_anti")
+        self.write(update, table, kept.unionByName(changed), touched)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.count)).cast("int")
