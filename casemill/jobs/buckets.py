@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.operators.skew import lookup_join
+from casemill.session import fits_broadcast
 from casemill.sources.store import Partition, Update
 
 
@@ -25,19 +27,34 @@ class Buckets:
         """The buckets that the rows' keys fall into; there are at most `count`."""
         return [tuple(bucket) for bucket in rows.select(self._bucket()).distinct().collect()]
 
-    def write(self, update: Update, table: str, rows: DataFrame, only: list[Partition] | None = None) -> None:
-        """Replace the table, or `only` some buckets of it. A large bucket is written by several tasks."""
-        update.replace(table, rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket"), ["bucket"], only)
+    def write(self, update: Update, table: str, rows: DataFrame) -> None:
+        """Make the rows the table's whole content."""
+        update.replace(table, self._gathered(rows), ["bucket"])
+
+    def rewrite(
+        self, update: Update, table: str, touched: list[Partition], replaced: DataFrame, rows: DataFrame
+    ) -> None:
+        """Drop the rows of the distinct `replaced` keys, which lie in the `touched` buckets, and add `rows`.
+
+        A null key is a key like any other.
+        """
+        key = F.struct(*self.keys).alias("_key")
+        stored, gone = update.store.read(table, touched).select("*", key), replaced.select(key)
+        kept = lookup_join(stored, gone, "_key", how="left_anti").drop("_key")
+        # After a broadcast join, the kept rows still lie by bucket and needn't be moved.
+        kept = kept if fits_broadcast(gone) else self._gathered(kept)
+        update.append(table, kept.unionByName(self._gathered(rows)), ["bucket"], replacing=touched)
 
     def upsert(self, update: Update, table: str, changed: DataFrame) -> None:
-        """Insert or replace rows of a table that has one row per key; a null key is a key like any other."""
-        if table not in update.store:
+        """Insert or replace rows of a table that has one row per key."""
+        if table in update.store:
+            self.rewrite(update, table, self.touched_by(changed), changed, changed)
+        else:
             self.write(update, table, changed)
-            return
-        touched = self.touched_by(changed)
-        stored = update.store.read(table, touched).drop("bucket")
-        kept = stored.join(changed, [stored[key].eqNullSafe(changed[key]) for key in self.keys], "left_anti")
-        self.write(update, table, kept.unionByName(changed), touched)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows by bucket, so that each is written as a few large files; a big one takes several tasks."""
+        return rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.count)).cast("int")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from casemill.jobs.buckets import Buckets
 from casemill.operators.bad_cases import case_ids, offending_entries
 from casemill.operators.entities import ENTITIES, clean_drugs, entity_rows, with_keys
-from casemill.operators.skew import lookup_join
 from casemill.operators.versions import recency
 from casemill.schema import CASE_ID
 from casemill.session import in_parallel, materialize
@@ -72,18 +71,10 @@ class MergedCases:
             def rewrite(table: str) -> None:
                 entity, make = self.recipes[table]
                 carry = ["delivery_id", "delivered_at"] if entity == "patients" else []
-                stored = self.store.read(table, touched).drop("bucket")
-                kept = lookup_join(stored, winners.select(CASE_ID), CASE_ID, how="left_anti")
-                buckets.write(update, table, kept.unionByName(make(entity_rows(reports, entity, carry))), touched)
-
-            def quarantine(table: str) -> None:
-                anonymous = deliveries.where(F.col(CASE_ID).isNull())
-                if table in self.store:
-                    anonymous = anonymous.join(self.store.read(table).select("delivery_id"), "delivery_id", "left_anti")
-                update.append(table, anonymous)
-
-            writers = {**dict.fromkeys(self.recipes, rewrite), DELIVERIES_WITHOUT_ID: quarantine}
-            in_parallel(self.store.spark, lambda table: writers[table](table), writers)
+                buckets.rewrite(update, table, touched, winners, make(entity_rows(reports, entity, carry)))
+
+            in_parallel(self.store.spark, rewrite, self.recipes)
+            update.append_new(DELIVERIES_WITHOUT_ID, deliveries.where(F.col(CASE_ID).isNull()), "delivery_id")
 
     def _winners(self, deliveries: DataFrame) -> DataFrame:
         """The deliveries that beat their case's stored rows. Archived rows have no delivery time and so lose ties."""

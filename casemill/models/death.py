@@ -8,12 +8,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.models.evaluation import area_under_roc
 from casemill.models.predictors import PREDICTORS, predictor_of
-from casemill.operators.shaping import union_all
+from casemill.operators.cases import cases_and_deaths
+from casemill.operators.shaping import union_all, with_blank_row
 from casemill.schema import CASE_ID
 from casemill.session import in_parallel, materialize
 from casemill.sources.store import Store
@@ -34,12 +35,17 @@ class DeathModel:
     @classmethod
     def fit(cls, training: DataFrame) -> "DeathModel":
         """Learn from rows with `tokens` and `died`, which are read several times."""
-        # One death and one survivor without predictors keep the fit defined whatever the training rows lack.
-        neutral = training.sparkSession.sql("SELECT CAST(array() AS array<int>) AS tokens, explode(array(true, false)) AS died")
-        rows = _with_words(training.select("tokens", "died").union(neutral)).withColumn("label", F.col("died").cast("double"))
+        spark = training.sparkSession
+        # A few deaths and survivors with a token of their own keep the fit defined whatever the training rows lack.
+        neutral = spark.range(0, 2 * MIN_TOKEN_CASES, numPartitions=1).selectExpr("array(-1)", f"id < {MIN_TOKEN_CASES}")
+        rows = training.select("tokens", "died").union(neutral)
+        rows = _with_words(rows).withColumn("label", F.col("died").cast("double"))
         vocabulary = CountVectorizer(inputCol="words", outputCol="features", minDF=MIN_TOKEN_CASES, binary=True)
-        regression = LogisticRegression(regParam=PENALTY / rows.count(), standardization=False, tol=1e-5)
-        return cls(Pipeline(stages=[vocabulary, regression]).fit(rows))
+        regression = LogisticRegression(regParam=PENALTY / rows.count(), standardization=False, tol=1e-3)
+        pipeline = Pipeline(stages=[vocabulary, regression]).fit(rows)
+        # The training summary holds on to the session, which can't always be serialized into scoring tasks.
+        pipeline.stages[-1]._java_obj.setSummary(spark._jvm.scala.Option.empty())
+        return cls(pipeline)
 
     @staticmethod
     def is_saved_in(store: Store) -> bool:
@@ -86,15 +92,22 @@ def backtest_scores(cases: DataFrame, years: Sequence[int]) -> DataFrame:
 
 def backtest_summary(cases: DataFrame, scores: DataFrame, years: Sequence[int]) -> DataFrame:
     """One row per test year: the sizes of its training and test sets, and the area under the ROC curve."""
-    year, test_year = F.year("received"), F.col("test_year")
+    test_year = F.col("test_year")
+
+    def total(count: str, chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col(count)).otherwise(0))
+
+    yearly = cases.groupBy(F.year("received").alias("year")).agg(*cases_and_deaths())
+    trained_on, tested = F.col("year") < test_year, F.col("year") == test_year
     sizes = (
-        cases.withColumn("test_year", F.explode(F.lit(list(years))))
+        with_blank_row(yearly)
+        .withColumn("test_year", F.explode(F.lit(list(years))))
         .groupBy(test_year)
         .agg(
-            F.count_if(year < test_year).alias("n_train"),
-            F.count_if((year < test_year) & F.col("died")).alias("train_deaths"),
-            F.count_if(year == test_year).alias("n_test"),
-            F.count_if((year == test_year) & F.col("died")).alias("test_deaths"),
+            total("cases", trained_on).alias("n_train"),
+            total("deaths", trained_on).alias("train_deaths"),
+            total("cases", tested).alias("n_test"),
+            total("deaths", tested).alias("test_deaths"),
         )
     )
     could_learn = F.col("train_deaths").between(1, F.col("n_train") - 1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.cases import case_substances, cases_and_deaths
-from casemill.operators.skew import HotKeys
+from casemill.operators.skew import counted_join
 from casemill.schema import CASE_ID, SUBSTANCE
 from casemill.session import materialize
 
@@ -27,7 +27,7 @@ def adjusted_odds_ratios(drugs: DataFrame, cases: DataFrame, min_cases: int = 20
     if n_deaths in (0, n_cases) or n_predictors == 0:
         return common.where(F.lit(False)).withColumn("odds_ratio", F.lit(None).cast("double"))
 
-    taken = HotKeys.find(common, SUBSTANCE, weight="cases").join(exposures, common, "left_semi")
+    taken = counted_join(exposures, common, SUBSTANCE, count="cases", how="left_semi")
     baskets = taken.groupBy(CASE_ID).agg(F.sort_array(F.collect_list(SUBSTANCE)).alias("taken"))
     patterns = materialize(
         cases.join(baskets, CASE_ID, "left")

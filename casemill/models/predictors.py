@@ -1,5 +1,7 @@
 """What is known about a case before its drugs are given, in the forms that people and models work with."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ PREDICTORS = ("age", "sex", "weight", "country", "substance", "drug_class", "ind
 # A predictor's values are hashed into this many tokens, which bounds the tokens of even the largest case.
 TOKENS_PER_PREDICTOR = 1 << 18
 
+# Gives a field by its name, from a flat row or from a struct of a nested report.
+Fields = Callable[[str], Column]
+
 
 def patient_facts() -> list[Column]:
     """Aggregates over a case's patient rows: its largest age and weight, and its sex if they agree on it."""
@@ -36,18 +41,30 @@ def feature_table(patients: DataFrame, drugs: DataFrame, bad_cases: DataFrame) -
 
 def case_predictors(cases: DataFrame, patients: DataFrame, drugs: DataFrame) -> DataFrame:
     """Add `tokens` to `cases`: the distinct predictor tokens of all their archived rows."""
-    row = F.struct("*")
-    tokens = patients.select(CASE_ID, F.explode(_patient_tokens(row, F.col("occurcountry"))).alias("token")).union(
-        drugs.select(CASE_ID, F.explode(_drug_tokens(row, row, row)))
+    of_patients = patients.select(CASE_ID, F.inline(_patient_values(F.col, F.col("occurcountry"))))
+    of_drugs = drugs.select(CASE_ID, F.inline(_drug_values(F.col, F.col(SUBSTANCE), F.col)))
+    tokens = (
+        of_patients.union(of_drugs)
+        .select(CASE_ID, "predictor", F.explode("values").alias("value"))
+        .dropna()
+        .groupBy(CASE_ID)
+        .agg(F.collect_set(_token(F.col("predictor"), F.col("value"))).alias("tokens"))
     )
-    return cases.join(tokens.groupBy(CASE_ID).agg(F.collect_set("token").alias("tokens")), CASE_ID)
+    return cases.join(tokens, CASE_ID, "left").withColumn("tokens", F.coalesce("tokens", F.array()))
 
 
 def report_predictors() -> Column:
     """The `tokens` of a single nested report, the same that `case_predictors` gives once it is archived."""
-    per_drug = F.transform("patient.drug", lambda drug: _drug_tokens(drug, drug["activesubstance"], drug["product"]))
-    tokens = F.concat(_patient_tokens(F.col("patient"), F.col("occurcountry")), _or_empty(F.flatten(per_drug)))
-    return F.array_distinct(F.array_compact(tokens)).alias("tokens")
+
+    def of_drug(drug: Column) -> Column:
+        return _drug_values(drug.getField, drug["activesubstance"][SUBSTANCE], drug["product"].getField)
+
+    def tokens_of(listed: Column) -> Column:
+        return F.transform(F.array_compact(listed["values"]), lambda value: _token(listed["predictor"], value))
+
+    of_drugs = F.coalesce(F.flatten(F.transform("patient.drug", of_drug)), F.array())
+    lists = F.concat(_patient_values(F.col("patient").getField, F.col("occurcountry")), of_drugs)
+    return F.array_distinct(F.flatten(F.array_compact(F.transform(lists, tokens_of)))).alias("tokens")
 
 
 def predictor_of(token: Column) -> Column:
@@ -55,34 +72,37 @@ def predictor_of(token: Column) -> Column:
     return F.get(F.lit(list(PREDICTORS)), F.floor(token / TOKENS_PER_PREDICTOR).cast("int"))
 
 
-def _token(predictor: str, value: Column) -> Column:
-    first = PREDICTORS.index(predictor) * TOKENS_PER_PREDICTOR
-    return F.when(value.isNotNull(), first + F.pmod(F.hash(value), TOKENS_PER_PREDICTOR))
+def _token(predictor: Column, value: Column) -> Column:
+    return predictor * TOKENS_PER_PREDICTOR + F.pmod(F.hash(value), TOKENS_PER_PREDICTOR)
 
 
-def _tokens(predictor: str, values: Column) -> Column:
-    return _or_empty(F.transform(values, lambda value: _token(predictor, value)))
-
-
-def _or_empty(tokens: Column) -> Column:
-    return F.coalesce(tokens, F.array())
+def _patient_values(patient: Fields, country: Column) -> Column:
+    age = age_years(patient("patientonsetage"), patient("patientonsetageunit"))
+    return _listed(
+        # A value for every decade reached lets neighbouring ages share weights.
+        age=F.sequence(F.lit(0), band(age, 10), F.lit(10)),
+        sex=F.array(patient("patientsex")),
+        weight=F.array(band(weight_kg(patient("patientweight")), 20)),
+        country=F.array(country),
+    )
 
 
-def _patient_tokens(patient: Column, country: Column) -> Column:
-    # A token per decade reached lets neighbouring ages share weights.
-    decades = F.sequence(F.lit(0), band(age_years(patient["patientonsetage"], patient["patientonsetageunit"]), 10), F.lit(10))
-    weight = band(weight_kg(patient["patientweight"]), 20)
-    others = F.array(_token("sex", patient["patientsex"]), _token("weight", weight), _token("country", country))
-    return F.concat(_tokens("age", decades), others)
+def _drug_values(entry: Fields, substance: Column, product: Fields) -> Column:
+    magnitude = F.floor(F.log10(dose_amount(entry("drugstructuredosagenumb"))))
+    return _listed(
+        substance=F.array_union(F.array(substance), F.coalesce(product("substance_name"), F.array())),
+        drug_class=product("pharm_class_epc"),
+        indication=F.array(blank_unknown(entry("drugindication"))),
+        route=F.array(entry("drugadministrationroute")),
+        dose=F.array(F.concat(entry("drugstructuredosageunit"), F.lit("e"), magnitude.cast("string"))),
+    )
 
 
-def _drug_tokens(entry: Column, substance: Column, product: Column) -> Column:
-    magnitude = F.floor(F.log10(dose_amount(entry["drugstructuredosagenumb"])))
-    reported = F.array(
-        _token("substance", substance[SUBSTANCE]),
-        _token("indication", blank_unknown(entry["drugindication"])),
-        _token("route", entry["drugadministrationroute"]),
-        _token("dose", F.concat(entry["drugstructuredosageunit"], F.lit("e"), magnitude.cast("string"))),
+def _listed(**lists: Column) -> Column:
+    """A list of structs: the number of a `predictor` and its `values` as text."""
+    return F.array(
+        *[
+            F.struct(F.lit(PREDICTORS.index(name)).alias("predictor"), values.cast("array<string>").alias("values"))
+            for name, values in lists.items()
+        ]
     )
-    listed = [_tokens("substance", product["substance_name"]), _tokens("drug_class", product["pharm_class_epc"])]
-    return F.concat(reported, *listed)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.nested import list_length
-from casemill.operators.shaping import union_all
+from casemill.operators.shaping import with_blank_row
 from casemill.schema import CASE_ID
 
 
@@ -97,7 +97,7 @@ def limit_sensitivity(
         .groupBy(*[name for name, _ in grid.values()])
         .agg(F.count("*").alias("cases"), F.count_if("died").alias("deaths"))
     )
-    cells = union_all([histogram, cases.sparkSession.sql("SELECT 0L AS cases, 0L AS deaths")])
+    cells = with_blank_row(histogram)
     bad = F.lit(False)
     for limit, (name, tried) in grid.items():
         cells = cells.withColumn(limit, F.explode(F.lit(list(tried))))

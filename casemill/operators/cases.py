@@ -30,7 +30,7 @@ def first_received() -> Column:
 def case_values(rows: DataFrame, cases: DataFrame, *values: Column | str) -> DataFrame:
     """Each case's distinct combinations of `values` among `rows`, beside the case's own columns."""
     narrow = rows.where(F.col(CASE_ID).isNotNull()).select(CASE_ID, *values)
-    parts = HotKeys.find(narrow, CASE_ID).join_parts(narrow, cases)
+    parts = HotKeys.for_join(narrow, cases, CASE_ID).join_parts(narrow, cases)
     return union_all(part.distinct() for part in parts)
 
 

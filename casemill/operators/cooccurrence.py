@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from casemill.operators.bad_cases import case_ids
 from casemill.operators.cases import case_values, cases_and_deaths
 from casemill.operators.shaping import union_all
-from casemill.operators.skew import HotKeys
+from casemill.operators.skew import counted_join
 from casemill.schema import CASE_ID
 from casemill.session import in_parallel, materialize, shuffle_partitions
 
@@ -54,8 +54,8 @@ class WideCases:
             bit = F.when(F.col(CASE_ID) == case[CASE_ID], 1 << place).otherwise(bit)
         counts = items.groupBy("item").agg(*cases_and_deaths(), F.bit_or(bit).alias("mask"))
         frequent = materialize(counts.where(F.col("cases") >= self.min_cases))
-        common = HotKeys.find(frequent, "item", weight="cases")
-        return frequent.drop("mask"), common.join(items.where(bit == 0), frequent.select("item", "mask"))
+        members = counted_join(items.where(bit == 0), frequent, "item", count="cases")
+        return frequent.drop("mask"), members.drop("cases", "deaths")
 
     def combine(self, first: DataFrame, second: DataFrame, *also_equal: str) -> DataFrame:
         """Put each `item` of `first` beside the items of its case in `second`, which become `other`."""
@@ -141,7 +141,7 @@ def frequent_sets(items: DataFrame, min_cases: int, max_size: int = 4) -> DataFr
         frequent = wide.count(candidates, "prefix", "item")
         if size < max_size:
             frequent = materialize(frequent)
-            members = HotKeys.find(frequent, "prefix", "item", weight="cases").join(candidates, frequent, "left_semi")
+            members = counted_join(candidates, frequent, "prefix", "item", count="cases", how="left_semi")
         found.append(frequent.selectExpr("array_append(prefix, item) AS items", f"{size} AS set_size", "cases", "deaths"))
     return union_all(found)
 

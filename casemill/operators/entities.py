@@ -11,6 +11,7 @@ from casemill.functions.values import blank_unknown
 from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits, offending_entries
 from casemill.operators.keys import with_rank_key
 from casemill.operators.shaping import first_elements, flatten
+from casemill.operators.skew import HotKeys
 from casemill.schema import CASE_ID, PRODUCT_LISTS, PROVENANCE, REPORT_DATES, REPORT_SCHEMA
 
 ENTITIES = ("patients", "drugs", "reactions")
@@ -70,3 +71,15 @@ def table_rows(
 def with_keys(rows: DataFrame, table: str, within: Sequence[str] = ()) -> DataFrame:
     """Add `index` and the key column to the cleaned rows of a child table; other tables have no keys."""
     return with_rank_key(rows, *CHILD_KEYS[table], within) if table in CHILD_KEYS else rows
+
+
+def file_rows(reports: DataFrame, table: str, limits: ListLimits = DEFAULT_LIMITS) -> DataFrame:
+    """A table's rows under their file and period, with keys ranked within the file.
+
+    They depend on no other file, so files can be added and taken away one by one.
+    """
+    rows = table_rows(reports, table, ["file_id", "file_year", "file_quarter"], limits)
+    if table not in CHILD_KEYS:
+        return rows
+    # A file was read by one task, so none of its cases can be too large for one.
+    return with_rank_key(rows, *CHILD_KEYS[table], ["file_id"], hot=HotKeys(("file_id", CASE_ID)))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.functions.nested import quoted
 from casemill.operators.skew import HotKeys, lookup_join, with_preceding
 from casemill.schema import CASE_ID
 from casemill.session import shuffle_partitions
@@ -23,15 +22,18 @@ def _first_index() -> Column:
     return (F.coalesce("preceding", F.lit(0)) + 1).cast("int")
 
 
-def with_rank_key(rows: DataFrame, order: str, key: str, within: Sequence[str] = ()) -> DataFrame:
+def with_rank_key(
+    rows: DataFrame, order: str, key: str, within: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
     """Add `index`, the row's rank by `order` in its case, and the `key` made of it.
 
     Nulls come first and ties share a rank, so the key need not be unique. Rows that differ in the `within`
-    columns, such as the period they were loaded under, are ranked separately.
+    columns, such as the period they were loaded under, are ranked separately. The `hot` groups are looked
+    for unless the caller knows them.
     """
     group = [*within, CASE_ID]
     rank = F.rank().over(Window.partitionBy(*group).orderBy(F.asc_nulls_first(order)))
-    hot = HotKeys.find(rows, *group)
+    hot = HotKeys.find(rows, *group) if hot is None else hot
     if not hot:
         return rows.withColumn("index", rank).withColumn(key, child_key())
 
@@ -63,10 +65,10 @@ def unique_keys(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def shared_rank_keys(rows: DataFrame, name: Column) -> DataFrame:
     """The keys that several rows get when ranked by `name`: how many rows, and how many different ones."""
     rows = rows.where(F.col(CASE_ID).isNotNull())
-    copies = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("n_rows"))
-    ties = copies.groupBy(CASE_ID, name.alias("name")).agg(
-        F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_different")
-    )
+    # Rows are told apart by their SHA-256 digest, which is a tenth of a drug row to shuffle.
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    copies = rows.select(CASE_ID, name.alias("name"), digest.alias("digest")).groupBy(CASE_ID, "name", "digest").count()
+    ties = copies.groupBy(CASE_ID, "name").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_different"))
     ranked = with_preceding(ties, [CASE_ID], ["name"], "n_rows", hot=HotKeys.find(rows, CASE_ID))
     shared = ranked.where(F.col("n_rows") > 1).withColumn("index", _first_index())
     return shared.select(child_key().alias("child_key"), "name", "n_rows", "n_different")

@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for number in count():
         if graph.isEmpty():
             break
-        hubs = HotKeys.find(graph, "node")
         first = F.min(F.least(_in_order("node", number), _in_order("other", number)))["name"]
         names = graph.groupBy("node").agg(first.alias("component"))
+        hubs = HotKeys.for_join(graph, names, "node")
         passes.append((names, hubs))
         half = hubs.join(graph, names).selectExpr("other AS node", "component AS other")
         whole = hubs.join(half, names).selectExpr("component AS node", "other")

@@ -30,6 +30,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def with_blank_row(frame: DataFrame) -> DataFrame:
+    """The frame and one row of nulls, for reports that must list all their lines even if there is no data."""
+    return union_all([frame, frame.sparkSession.range(0, 1, numPartitions=1).select()])
+
+
 def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the tables, each with its `table_name` in front."""
     return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.operators.shaping import union_all
-from casemill.session import materialize, shuffle_partitions
+from casemill.session import fits_broadcast, materialize, shuffle_partitions
 
 # A key with no more rows than this is never hot, however small the table.
 MIN_HOT_ROWS = 1_000
@@ -42,6 +42,11 @@ class HotKeys:
         total = largest.pop(None, 0)
         return cls(keys, tuple(sorted(key for key, n in largest.items() if n * shares > total)))
 
+    @classmethod
+    def for_join(cls, rows: DataFrame, lookup: DataFrame, *keys: str, weight: str | None = None) -> "HotKeys":
+        """`find`, unless Spark will broadcast `lookup` anyway, in which case the join moves no rows."""
+        return cls(keys) if fits_broadcast(lookup) else cls.find(rows, *keys, weight=weight)
+
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
@@ -58,7 +63,9 @@ class HotKeys:
         """Join `rows` to `lookup`, which has at most one row per key, by an inner or a left-sided join."""
         return union_all(self.join_parts(rows, lookup, how))
 
-    def join_parts(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", cluster: bool = False) -> list[DataFrame]:
+    def join_parts(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", cluster: bool = False
+    ) -> list[DataFrame]:
         """The result of `join` in parts that share no key. Hot rows stay put and their partners come to them.
 
         With `cluster`, the ordinary part is partitioned by key however Spark chooses to join it, so that it
@@ -74,7 +81,12 @@ class HotKeys:
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join rows that are cheap to read to a table with at most one row per key, whatever the skew."""
-    return HotKeys.find(rows, *keys).join(rows, lookup, how)
+    return HotKeys.for_join(rows, lookup, *keys).join(rows, lookup, how)
+
+
+def counted_join(rows: DataFrame, counts: DataFrame, *keys: str, count: str, how: str = "inner") -> DataFrame:
+    """`lookup_join` to a stored table whose `count` column already says how many rows each key has."""
+    return HotKeys.for_join(counts, counts, *keys, weight=count).join(rows, counts, how)
 
 
 def with_preceding(

@@ -1,13 +1,12 @@
 """Look into the delivered JSON files: check them, stage their reports and follow their schema."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.nested import list_length
+from casemill.jobs.discover import saved_schema, store_census
 from casemill.jobs.load import BY_YEAR, UNREADABLE_FILES, YearlyLoad
-from casemill.operators.drift import SchemaTooWide, discovered_schema, field_census, undeclared_values
+from casemill.operators.drift import undeclared_values
 from casemill.operators.file_checks import check_files
 from casemill.schema import CASE_ID
 from casemill.sources.documents import split_documents
@@ -16,10 +15,6 @@ from casemill.sources.stage import Stage
 from casemill.sources.store import Store
 from casemill.sources.tables import InputTables
 
-DISCOVERED_SCHEMA = "discovered schema"
-
-log = logging.getLogger(__name__)
-
 
 def file_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give every delivered file a status and its report counts, and quarantine the unreadable ones."""
@@ -40,14 +35,7 @@ def stage_reports(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def schema_census(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every field of the files with its kinds and years, and the report schema that covers them all."""
-    store = Store(spark, target)
-    with store.update() as update:
-        update.replace("field_census", field_census(InputTables(spark, data_dir).report_files))
-        try:
-            update.progress[DISCOVERED_SCHEMA] = discovered_schema(update.written("field_census")).jsonValue()
-        except SchemaTooWide as error:
-            log.warning("the census is stored without a schema: %s", error)
-    return store.read("field_census")
+    return store_census(InputTables(spark, data_dir).report_files, Store(spark, target))
 
 
 def undeclared_fields(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -58,5 +46,6 @@ def undeclared_fields(spark: SparkSession, data_dir: str, target: str | None = N
 def load_discovered_patients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the patient table with the schema found in the files, so that undeclared fields become columns too."""
     files, store = ReportFiles.of(InputTables(spark, data_dir).report_files), Store(spark, target)
-    YearlyLoad(files, store, tables=["patients"], schema=discovered_schema(field_census(files.documents))).run()
+    store_census(files.documents, store)
+    YearlyLoad(files, store, tables=["patients"], schema=saved_schema(store)).run_at_once()
     return store.read("patients")

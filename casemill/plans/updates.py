@@ -7,9 +7,9 @@ from casemill.functions.dates import parse_date
 from casemill.functions.values import report_version, reports_death
 from casemill.jobs.live_breakdown import BREAKDOWN, LiveBreakdown
 from casemill.jobs.merge import KEYED_DRUGS, PLAIN_COPIES, MergedCases
-from casemill.jobs.refresh import delivered_in_quarter, delivery_quarters
 from casemill.operators import versions
 from casemill.operators.cases import all_cases
+from casemill.operators.deliveries import delivered_in_quarter, delivery_quarters
 from casemill.operators.entities import ENTITIES
 from casemill.operators.explorer import DEFAULT_FEATURE
 from casemill.operators.shaping import row_counts

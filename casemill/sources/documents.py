@@ -22,7 +22,9 @@ DUPLICATE_PATH = ("reportduplicate",)
 RECURRENCE_PATH = ("patient", "drug", "drugrecurrence")
 
 _FRAMED_DOCUMENT = "array<struct<meta: struct<results: struct<total: bigint>>, results: array<string>, end: boolean>>"
-_FRACTIONAL_FIELD = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][-+]?\d+)?|[eE][-+]?\d+))'
+
+# The colon after a key, and behind it a number with a fraction or an exponent.
+_FRACTIONAL_VALUE = r':(?=\s*+-?\d++[.eE])(?<=\w"\s{0,16}:)\s*+(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?)'
 
 
 def open_documents(files: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def open_documents(files: DataFrame) -> DataFrame:
     the text is kept in `unreadable_body`.
     """
     # Spark would respell 72.50 as 72.5; in quotes, the number stays as it was reported.
-    body = F.regexp_replace("body", _FRACTIONAL_FIELD, '$1"$2"')
+    body = F.regexp_replace("body", _FRACTIONAL_VALUE, ':"$1"')
     # The parser stops after the first value. Only if nothing else follows it does it arrive at the end mark.
     framed = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":true}]')), _FRAMED_DOCUMENT, STRICT_JSON)
     document, end = F.get("framed", 0), F.get("framed", 1)["end"]

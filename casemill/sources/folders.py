@@ -12,6 +12,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._streams = spark._jvm.org.apache.commons.io.IOUtils
         self.file_system = self.path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def path(self, *names: str) -> JavaObject:
@@ -30,7 +31,7 @@ class Folder:
         """The content of a small UTF-8 file."""
         stream = self.file_system.open(self.path(*names))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._streams.toString(stream, "UTF-8")
         finally:
             stream.close()
 

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.dates import utc_wall_clock
@@ -29,10 +29,13 @@ class ReportFiles:
         """The files of a table that has both the `DELIVERY_COLUMNS` and a `body`."""
         return cls(files.select(*DELIVERY_COLUMNS), files.select(*DOCUMENT_COLUMNS))
 
+    def where(self, wanted: Column) -> "ReportFiles":
+        """Only the files that meet a condition on their `DELIVERY_COLUMNS`."""
+        return ReportFiles(self.deliveries.where(wanted), self.documents.where(wanted))
+
     def in_years(self, years: Collection[int]) -> "ReportFiles":
         """Only the files that the source files under one of the years."""
-        wanted = F.col("file_year").isin(list(years))
-        return ReportFiles(self.deliveries.where(wanted), self.documents.where(wanted))
+        return self.where(F.col("file_year").isin(list(years)))
 
 
 def read_json_files(spark: SparkSession, pattern: str) -> ReportFiles:

@@ -105,37 +105,36 @@ class Update:
         self._tables = tables
         self._written: dict[str, _Table] = {}
 
-    def replace(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        partitions: Collection[Partition] | None = None,
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make the rows the table's whole content."""
+        self._tables[table] = self._write(table, rows, partition_by)
+
+    def append(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), replacing: Collection[Partition] = ()
     ) -> None:
-        """Replace the whole table or only the given partitions. A partition that gets no rows is emptied."""
+        """Add rows to the table, creating it if necessary. What the `replacing` partitions held is dropped."""
         written = self._write(table, rows, partition_by)
-        if partitions is None:
-            self._tables[table] = written
-        elif written.folders_of(partitions) != written.folders:
-            raise ValueError(f"rows for {table!r} lie outside the partitions being replaced")
-        else:
-            self._add(table, written, dropping=partitions)
+        stored = self._tables.get(table, replace(written, folders=[]))
+        if _layout(stored) != _layout(written):
+            raise ValueError(f"the rows don't have the columns and partitioning of the stored table {table!r}")
+        dropped = set(stored.folders_of(replacing))
+        kept = [folder for folder in stored.folders if folder not in dropped]
+        self._tables[table] = replace(stored, folders=kept + written.folders)
+
+    def append_new(self, table: str, rows: DataFrame, key: str) -> None:
+        """Add those rows whose unique `key` the table doesn't hold yet."""
+        if table in self._tables:
+            rows = rows.join(self.store._scan(table, self._tables[table]).select(key), key, "left_anti")
+        self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to the table, creating it if necessary."""
-        self._add(table, self._write(table, rows, partition_by), dropping=())
+    def drop(self, table: str) -> None:
+        """Unpublish the table, if there is one."""
+        self._tables.pop(table, None)
 
     def written(self, table: str) -> DataFrame:
         """The rows that this update last wrote to the table."""
         return self.store._scan(table, self._written[table])
 
-    def _add(self, table: str, written: _Table, dropping: Collection[Partition]) -> None:
-        stored = self._tables.get(table, replace(written, folders=[]))
-        if _layout(stored) != _layout(written):
-            raise ValueError(f"the rows don't have the columns and partitioning of the stored table {table!r}")
-        dropped = set(stored.folders_of(dropping))
-        self._tables[table] = replace(stored, folders=[f for f in stored.folders if f not in dropped] + written.folders)
-
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> _Table:
         root = self.store.folder
         folders = [f"load={uuid.uuid4()}"]

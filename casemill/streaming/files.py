@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from casemill.jobs.load import BY_YEAR, UNREADABLE_FILES
 from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits
-from casemill.operators.entities import TABLES, table_rows, with_keys
-from casemill.session import in_parallel, materialize
+from casemill.operators.entities import TABLES, file_rows
+from casemill.session import in_parallel
 from casemill.sources.landing import ReportFiles
 from casemill.sources.stage import Stage
 from casemill.sources.store import Store, Update
@@ -19,13 +19,14 @@ def file_load(files: DataFrame, store: Store, limits: ListLimits = DEFAULT_LIMIT
     """
 
     def write(update: Update, batch: DataFrame) -> None:
-        stage = Stage.of(ReportFiles.of(materialize(batch, store.spark)))
+        stage = Stage.of(ReportFiles.of(batch))
 
-        def rows_of(table: str) -> DataFrame:
+        def append(table: str) -> None:
             if table == UNREADABLE_FILES:
-                return stage.unreadable()
-            return with_keys(table_rows(stage.reports(), table, ["file_id", *BY_YEAR], limits), table, ["file_id"])
+                update.append(table, stage.unreadable())
+            else:
+                update.append(table, file_rows(stage.reports(), table, limits), BY_YEAR)
 
-        in_parallel(store.spark, lambda table: update.append(table, rows_of(table), BY_YEAR), [*TABLES, UNREADABLE_FILES])
+        in_parallel(store.spark, append, [*TABLES, UNREADABLE_FILES])
 
     return StreamJob("file_load", files, store, write)
