@@ -7,69 +7,68 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from casemill.jobs.catalogue import explore_store, store_catalogue, stored_breakdown
 from casemill.jobs.discover import saved_schema, store_census
 from casemill.jobs.load import LOAD_YEARS, YearlyLoad
-from casemill.jobs.publish import publish
+from casemill.jobs.publish import explore_database, publish
 from casemill.jobs.refresh import apply_files, refresh_quarter
+from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits
 from casemill.operators.charts import commonest_values, headline_figures
 from casemill.operators.entities import TABLES
-from casemill.plans import analysis, estimates, exploration, files, loading, modelling, quality, streams, updates
+from casemill.plans.index import named_queries
 from casemill.schema import REPORT_SCHEMA
 from casemill.session import build_session, clear_scratch
-from casemill.sources.database import Database
+from casemill.sources.database import DEFAULT_CONNECTIONS, Database
 from casemill.sources.landing import ReportFiles, read_json_files
+from casemill.sources.stage import Stage
 from casemill.sources.store import Store
 from casemill.sources.tables import InputTables
 
-Query = Callable[..., DataFrame]
+Command = Callable[[SparkSession, argparse.Namespace], None]
 
 # Environment variables that hold the database credentials, which keeps them out of the process list.
 CREDENTIALS = {"user": "CASEMILL_DB_USER", "password": "CASEMILL_DB_PASSWORD"}
 
 
-def named_queries() -> dict[str, Query]:
-    """The ready-made queries by name."""
-    modules = (loading, files, exploration, quality, updates, streams, analysis, estimates, modelling)
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def discover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find every field in the report files and save the schema for --all-fields."""
+    store_census(_files(spark, args.source).documents, Store(spark, args.target))
+
+
+def stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Parse the report files into nested rows, so that later loads need no --source."""
+    store = Store(spark, args.target)
+    Stage.of(_files(spark, args.source), _schema(store, args)).save(store)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load report files into the patient, drug, reaction and bad-case tables, by year."""
+    """Load report files, or else the saved stage, into the patient, drug, reaction and bad-case tables by year."""
     store = Store(spark, args.target)
-    schema = saved_schema(store) if args.all_fields else REPORT_SCHEMA
-    job = YearlyLoad(_files(spark, args.source), store, args.years, schema=schema, years_per_step=args.years_per_step)
+    files = _files(spark, args.source) if args.source else Stage.saved_in(store)
+    job = YearlyLoad(files, store, args.years, TABLES, args.limits, _schema(store, args), args.years_per_step)
     if args.resume:
         job.resume()
     else:
         job.run()
 
 
-def discover(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Find every field in the report files and save the schema for `load --all-fields`."""
-    store_census(_files(spark, args.source).documents, Store(spark, args.target))
-
-
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply one quarter's deliveries to the four tables, or all deliveries if no quarter is given."""
     delivered, store = _files(spark, args.source), Store(spark, args.target)
     if args.quarter:
-        refresh_quarter(delivered, store, args.quarter)
+        refresh_quarter(delivered, store, args.quarter, args.limits)
     else:
-        apply_files(delivered, store)
+        apply_files(delivered, store, args.limits)
 
 
 def catalogue(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Break down every feature of the stored tables and store the result beside them."""
+    """Break down every feature of the stored tables, or of those in a database, and store the result."""
     store = Store(spark, args.target)
-    store_catalogue(explore_store(store), store)
+    explorer = explore_database(spark, _database(args)) if args.url else explore_store(store)
+    store_catalogue(explorer, store, args.count_flags)
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,15 +79,23 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the four tables of a relational database by the stored ones."""
+    """Replace tables of a relational database by the stored ones."""
     store = Store(spark, args.target)
-    credentials = {option: os.environ[name] for option, name in CREDENTIALS.items() if name in os.environ}
-    publish(Database(args.url, credentials), [{table: store.read(table) for table in TABLES}])
+    publish(spark, _database(args), [{table: store.read(table) for table in args.names or TABLES}])
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite stored tables as large files, and print the folders that are no longer needed."""
+    store = Store(spark, args.target)
+    for table in args.names or store.tables():
+        store.compact(table)
+    print(*store.superseded_loads(), sep="\n")
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = named_queries()[args.name](spark, args.tables, **({"target": args.target} if args.target else {}))
+    options = {"target": args.target} if args.target else {}
+    result = named_queries()[args.name](spark, args.tables, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -97,38 +104,18 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """The command line, with the function to call as `command`."""
-    parser = argparse.ArgumentParser(prog="casemill", description=__doc__)
-    parser.add_argument("--master", help="Spark master, unless spark-submit names it")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    options = {}
-    for command in (load, discover, refresh, catalogue, show, export, query):
-        options[command] = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        options[command].set_defaults(command=command)
-        options[command].add_argument("--target", required=command is not query, help="folder of the stored tables")
-    for command in (load, discover, refresh):
-        source = "wildcard path of JSON files, or a folder with report_files.parquet"
-        options[command].add_argument("--source", required=True, help=source)
-    options[load].add_argument("--years", type=_years, default=LOAD_YEARS, help="such as 2004-2020, or one year")
-    options[load].add_argument("--years-per-step", type=int, help="years to publish at a time (default: all)")
-    options[load].add_argument("--resume", action="store_true", help="finish a load that stopped")
-    options[load].add_argument("--all-fields", action="store_true", help="use the schema that `discover` saved")
-    options[refresh].add_argument("--quarter", type=_quarter, help="quarter of delivery, such as 2021Q1")
-    options[show].add_argument("feature")
-    options[export].add_argument("--url", required=True, help=f"JDBC address; see {' and '.join(CREDENTIALS.values())}")
-    options[query].add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
-    options[query].add_argument("--tables", required=True, help="folder of the input tables")
-    options[query].add_argument("--output", help="new folder for the result; without it, the first rows are printed")
-
+    parser = _parser()
     args = parser.parse_args(argv)
-    if args.command is query and args.target and "target" not in inspect.signature(named_queries()[args.name]).parameters:
-        parser.error(f"{args.name} stores no tables; use --output to keep its result")
+    if args.command is query and args.target:
+        if "target" not in inspect.signature(named_queries()[args.name]).parameters:
+            parser.error(f"{args.name} stores no tables; use --output to keep its result")
     return args
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     args = parse_arguments(argv)
-    spark = build_session(args.master)
+    spark = build_session(args.master, dict(args.conf))
     try:
         args.command(spark, args)
     finally:
@@ -136,14 +123,75 @@ def main(argv: Sequence[str] | None = None) -> None:
         spark.stop()
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="casemill", description=__doc__)
+    parser.add_argument("--master", help="Spark master, unless spark-submit names it")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as key=value")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    options = {
+        "--source": dict(help="wildcard path of JSON files, or a folder with report_files.parquet"),
+        "--target": dict(help="folder of the stored tables"),
+        "--all-fields": dict(action="store_true", help="use the schema that `discover` saved"),
+        "--years": dict(type=_years, default=LOAD_YEARS, help="such as 2004-2020, or one year"),
+        "--years-per-step": dict(type=_positive, help="years to publish at a time (default: all)"),
+        "--resume": dict(action="store_true", help="finish a load that stopped"),
+        "--limits": dict(type=_limits, default=DEFAULT_LIMITS, help="product types, makers and routes of a bad case"),
+        "--quarter": dict(type=_quarter, help="quarter of delivery, such as 2021Q1"),
+        "--count-flags": dict(action="store_true", help="for drugs and reactions, count death flags, not deaths"),
+        "--url": dict(help=f"JDBC address; credentials come from {' and '.join(CREDENTIALS.values())}"),
+        "--connections": dict(type=_positive, default=DEFAULT_CONNECTIONS, help="database connections per table"),
+        "--tables": dict(help="folder of the input tables"),
+        "--output": dict(help="new folder for the result; without it, the first rows are printed"),
+        "feature": dict(help="a column of the patient, drug or reaction table"),
+        "names": dict(nargs="*", metavar="table", help="only these tables"),
+        "name": dict(choices=named_queries(), metavar="name", help="one of: %(choices)s"),
+    }
+
+    def offer(command: Command, *optional: str, required: Sequence[str] = ("--target",)) -> None:
+        arguments = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        arguments.set_defaults(command=command)
+        for name in required:
+            arguments.add_argument(name, required=True, **options[name])
+        for name in optional:
+            arguments.add_argument(name, **options[name])
+
+    offer(discover, required=["--source", "--target"])
+    offer(stage, "--all-fields", required=["--source", "--target"])
+    offer(load, "--source", "--years", "--years-per-step", "--resume", "--all-fields", "--limits")
+    offer(refresh, "--quarter", "--limits", required=["--source", "--target"])
+    offer(catalogue, "--count-flags", "--url", "--connections")
+    offer(show, "feature")
+    offer(export, "names", "--connections", required=["--target", "--url"])
+    offer(compact, "names")
+    offer(query, "name", "--target", "--output", required=["--tables"])
+    return parser
+
+
 def _files(spark: SparkSession, source: str) -> ReportFiles:
     if re.search(r"[*?\[{]|\.json$", source):
         return read_json_files(spark, source)
-    return ReportFiles.of(InputTables(spark, source).report_files)
+    return InputTables(spark, source).files
+
+
+def _schema(store: Store, args: argparse.Namespace) -> StructType:
+    return saved_schema(store) if args.all_fields else REPORT_SCHEMA
+
+
+def _database(args: argparse.Namespace) -> Database:
+    credentials = {option: os.environ[name] for option, name in CREDENTIALS.items() if name in os.environ}
+    return Database(args.url, credentials, args.connections)
+
+
+def _parts(pattern: str, text: str, example: str) -> tuple[str, ...]:
+    match = re.fullmatch(pattern, text)
+    if not match:
+        raise argparse.ArgumentTypeError(f"{text} is not {example}")
+    return match.groups()
 
 
 def _years(text: str) -> range:
-    first, _, last = text.partition("-")
+    first, last = _parts(r"([0-9]{4})(?:-([0-9]{4}))?", text, "a year or a range such as 2004-2020")
     years = range(int(first), int(last or first) + 1)
     if not years:
         raise argparse.ArgumentTypeError(f"{text} holds no year")
@@ -151,7 +199,17 @@ def _years(text: str) -> range:
 
 
 def _quarter(text: str) -> date:
-    match = re.fullmatch(r"([0-9]{4})[qQ]([1-4])", text)
-    if not match:
-        raise argparse.ArgumentTypeError(f"{text} is not a quarter such as 2021Q1")
-    return date(int(match[1]), 3 * int(match[2]) - 2, 1)
+    year, quarter = map(int, _parts(r"([0-9]{4})[qQ]([1-4])", text, "a quarter such as 2021Q1"))
+    return date(year, 3 * quarter - 2, 1)
+
+
+def _limits(text: str) -> ListLimits:
+    return ListLimits(*map(_positive, _parts(r"([0-9]+),([0-9]+),([0-9]+)", text, "three limits such as 5,5,2")))
+
+
+def _positive(text: str) -> int:
+    return int(*_parts(r"([1-9][0-9]*)", text, "a positive number"))
+
+
+def _setting(text: str) -> tuple[str, ...]:
+    return _parts(r"([^=]+)=(.*)", text, "of the form key=value")

@@ -37,7 +37,8 @@ def quarter_from_number(number: Column) -> Column:
 
 def utc_instant(wall_clock: Column | str) -> Column:
     """The instant that a zoneless UTC timestamp stands for, whatever the session's time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
+    since_epoch = F.try_subtract(wall_clock, _epoch())
+    return F.timestamp_seconds(since_epoch.cast("interval second").cast("decimal(18,6)"))
 
 
 def utc_wall_clock(instant: Column | str) -> Column:

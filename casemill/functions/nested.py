@@ -1,11 +1,11 @@
 """Expressions for nested data that are derived from its schema."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 FieldPath = tuple[str, ...]
 
@@ -68,3 +68,36 @@ def leaf_names(paths: Collection[FieldPath], favoured: Collection[FieldPath] = (
         names[path] = name
         taken.add(name.lower())
     return names
+
+
+def type_at(schema: StructType, path: FieldPath) -> DataType | None:
+    """The type of a nested field, or None if there is no such field. Lists add no step to a path."""
+    found: DataType = schema
+    for name in path:
+        holder = found.elementType if isinstance(found, ArrayType) else found
+        if not isinstance(holder, StructType) or name not in holder.names:
+            return None
+        found = holder[name].dataType
+    return found
+
+
+def with_text_at(data_type: DataType, paths: Collection[FieldPath], here: FieldPath = ()) -> DataType:
+    """The type with strings in place of the fields at `paths`. A string takes JSON of any shape."""
+    if here in paths:
+        return StringType()
+    if isinstance(data_type, ArrayType):
+        return ArrayType(with_text_at(data_type.elementType, paths, here))
+    if isinstance(data_type, StructType):
+        return StructType([StructField(f.name, with_text_at(f.dataType, paths, (*here, f.name))) for f in data_type])
+    return data_type
+
+
+def keep_leaves(data_type: DataType, wanted: Callable[[FieldPath], bool], here: FieldPath = ()) -> DataType | None:
+    """The type with only the `wanted` leaves and what holds them, or None if it has none."""
+    if isinstance(data_type, ArrayType):
+        element_type = keep_leaves(data_type.elementType, wanted, here)
+        return element_type and ArrayType(element_type)
+    if isinstance(data_type, StructType):
+        types = {field.name: keep_leaves(field.dataType, wanted, (*here, field.name)) for field in data_type}
+        return StructType([StructField(name, kept) for name, kept in types.items() if kept]) or None
+    return data_type if wanted(here) else None

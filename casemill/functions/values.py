@@ -12,6 +12,9 @@ YES = "1"
 # Age unit codes (decades, years, months, weeks, days, hours) with their length as a fraction of a year.
 AGE_UNITS = {"800": (10, 1), "801": (1, 1), "802": (1, 12), "803": (1, 52), "804": (1, 365), "805": (1, 8760)}
 
+# Sex codes: male and female.
+KNOWN_SEXES = ("1", "2")
+
 MAX_AGE_YEARS = 120
 MAX_WEIGHT_KG = 500
 
@@ -64,3 +67,8 @@ def dose_amount(dose: Column) -> Column:
 def band(number: Column, width: int) -> Column:
     """The greatest multiple of `width` that is not above the number."""
     return (F.floor(number / width) * width).cast("int")
+
+
+def clamp(number: Column, lowest: float, highest: float) -> Column:
+    """The nearest number within the bounds; `lowest` for null."""
+    return F.least(F.greatest(number, F.lit(lowest)), F.lit(highest))

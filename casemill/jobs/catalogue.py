@@ -1,17 +1,18 @@
 """The stored feature catalogue, from which an exploration tool reads one feature at a time."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.entities import ENTITIES
 from casemill.operators.explorer import Explorer
+from casemill.operators.shaping import name_list, stack_tables
+from casemill.session import in_parallel
 from casemill.sources.store import Store
 
 FEATURES = "features"
 BREAKDOWNS = "breakdowns"
 
-BY_FEATURE = ["table_name", "feature"]
+BY_FEATURE = ("table_name", "feature")
 
 
 def explore_store(store: Store) -> Explorer:
@@ -19,18 +20,29 @@ def explore_store(store: Store) -> Explorer:
     return Explorer({table: store.read(table) for table in ENTITIES}, store.read("bad_cases"))
 
 
-def store_catalogue(explorer: Explorer, store: Store) -> None:
-    """Store the list of offered features, and their breakdowns in a folder each."""
-    offered = [{"table_name": table, "feature": name} for table in explorer.tables for name in explorer.features(table)]
+def store_catalogue(explorer: Explorer, store: Store, count_flags: bool = False) -> None:
+    """Store the list of offered features, and their breakdowns in a folder each; see `Explorer.breakdown`."""
     with store.update() as update:
-        update.replace(FEATURES, store.spark.createDataFrame(pa.Table.from_pylist(offered)).hint("rebalance"))
-        update.replace(BREAKDOWNS, explorer.catalogue().hint("rebalance", *BY_FEATURE), BY_FEATURE)
+
+        def write(table: str) -> None:
+            if table == FEATURES:
+                update.replace(table, _offered_features(explorer))
+            else:
+                update.replace(table, explorer.catalogue(count_flags).hint("rebalance", *BY_FEATURE), BY_FEATURE)
+
+        in_parallel(store.spark, write, [BREAKDOWNS, FEATURES])
 
 
 def stored_breakdown(store: Store, feature: str) -> DataFrame:
     """One feature's breakdown, read from its own folder. Of two tables that offer it, the later one answers."""
-    offering = {table for table, name in store.read(FEATURES).select(*BY_FEATURE).collect() if name == feature}
+    chosen = F.col("feature") == feature
+    offering = [row.table_name for row in store.read(FEATURES).where(chosen).collect()]
     if not offering:
         raise ValueError(f"{feature!r} is not offered as a feature")
-    table = max(offering, key=ENTITIES.index)
-    return store.read(BREAKDOWNS).where((F.col("table_name") == table) & (F.col("feature") == feature))
+    return store.read(BREAKDOWNS).where(chosen & (F.col("table_name") == max(offering, key=ENTITIES.index)))
+
+
+def _offered_features(explorer: Explorer) -> DataFrame:
+    one_row = explorer.bad_cases.sparkSession.range(0, 1, numPartitions=1)
+    names = {table: F.explode(name_list(explorer.features(table))).alias("feature") for table in explorer.tables}
+    return stack_tables({table: one_row.select(feature) for table, feature in names.items()})

@@ -1,13 +1,12 @@
 """Merge delivered reports into stored tables, so that a newer version replaces a case instead of adding to it."""
 
-import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.jobs.buckets import Buckets
+from casemill.jobs.upsert import upsert
 from casemill.operators.bad_cases import case_ids, offending_entries
 from casemill.operators.entities import ENTITIES, clean_drugs, entity_rows, with_keys
 from casemill.operators.versions import recency
@@ -15,20 +14,23 @@ from casemill.schema import CASE_ID
 from casemill.session import in_parallel, materialize
 from casemill.sources.store import Store
 
-REPORTS_PER_BUCKET = 1_000_000
-MIN_BUCKETS = 4
-
 DELIVERIES_WITHOUT_ID = "deliveries_without_id"
 
-# A stored table is made from the uncleaned rows of one entity, by a function that looks at each case alone.
-Recipe = tuple[str, Callable[[DataFrame], DataFrame]]
 
-PLAIN_COPIES: dict[str, Recipe] = {entity: (entity, lambda rows: rows) for entity in ENTITIES}
+@dataclass(frozen=True)
+class Recipe:
+    """How a stored table is made from the uncleaned rows of an `entity`. `make` must look at each case alone."""
+
+    entity: str
+    make: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+PLAIN_COPIES = {entity: Recipe(entity) for entity in ENTITIES}
 
-KEYED_DRUGS: dict[str, Recipe] = {
-    "patients": PLAIN_COPIES["patients"],
-    "drugs": ("drugs", lambda drugs: with_keys(clean_drugs(drugs), "drugs")),
-    "bad_cases": ("drugs", lambda drugs: case_ids(offending_entries(drugs))),
+KEYED_DRUGS = {
+    "patients": Recipe("patients"),
+    "drugs": Recipe("drugs", lambda drugs: with_keys(clean_drugs(drugs), "drugs")),
+    "bad_cases": Recipe("drugs", lambda drugs: case_ids(offending_entries(drugs))),
 }
 
 
@@ -48,15 +50,13 @@ class MergedCases:
         undelivered = {"delivery_id": F.lit(None).cast("long"), "delivered_at": F.lit(None).cast("timestamp_ntz")}
         entities = {**archive, "patients": archive["patients"].withColumns(undelivered)}
         has_id = F.col(CASE_ID).isNotNull()
-        count = max(MIN_BUCKETS, math.ceil(archive["patients"].count() / REPORTS_PER_BUCKET))
         with self.store.update() as update:
-            buckets = Buckets.of(update, [CASE_ID], count)
 
             def fill(table: str) -> None:
-                entity, make = self.recipes[table]
-                buckets.write(update, table, make(entities[entity].where(has_id)))
-                if table == entity:
-                    update.replace(f"{entity}_without_id", archive[entity].where(~has_id))
+                recipe = self.recipes[table]
+                update.replace(table, recipe.make(entities[recipe.entity].where(has_id)))
+                if table == recipe.entity:
+                    update.replace(f"{table}_without_id", archive[table].where(~has_id))
 
             in_parallel(self.store.spark, fill, self.recipes)
 
@@ -65,16 +65,16 @@ class MergedCases:
         winners = materialize(self._winners(deliveries))
         reports = deliveries.join(winners.select("delivery_id"), "delivery_id", "left_semi")
         with self.store.update() as update:
-            buckets = Buckets.of(update, [CASE_ID], MIN_BUCKETS)
-            touched = buckets.touched_by(winners)
 
             def rewrite(table: str) -> None:
-                entity, make = self.recipes[table]
-                carry = ["delivery_id", "delivered_at"] if entity == "patients" else []
-                buckets.rewrite(update, table, touched, winners, make(entity_rows(reports, entity, carry)))
-
-            in_parallel(self.store.spark, rewrite, self.recipes)
-            update.append_new(DELIVERIES_WITHOUT_ID, deliveries.where(F.col(CASE_ID).isNull()), "delivery_id")
+                if table == DELIVERIES_WITHOUT_ID:
+                    update.append_new(table, deliveries.where(F.col(CASE_ID).isNull()), "delivery_id")
+                    return
+                recipe = self.recipes[table]
+                carry = ["delivery_id", "delivered_at"] if recipe.entity == "patients" else []
+                upsert(update, table, recipe.make(entity_rows(reports, recipe.entity, carry)), [CASE_ID], winners)
+
+            in_parallel(self.store.spark, rewrite, [*self.recipes, DELIVERIES_WITHOUT_ID])
 
     def _winners(self, deliveries: DataFrame) -> DataFrame:
         """The deliveries that beat their case's stored rows. Archived rows have no delivery time and so lose ties."""

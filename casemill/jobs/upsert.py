@@ -1,0 +1,30 @@
+"""Replace the rows of some keys in a stored table, rewriting only the files that hold one of them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casemill.operators.skew import HotKeys
+from casemill.sources.store import FILE, Update
+
+
+def upsert(
+    update: Update, table: str, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
+) -> None:
+    """Add `rows` to an unpartitioned table and drop what it held under the `replaced` keys.
+
+    `replaced` has one row per key and defaults to `rows`; it should be cheap to read. A null key is a key like
+    any other. The affected files are found from the key columns alone, and all other files stay as they are.
+    """
+    if table in update.store:
+        key = F.struct(*keys).alias("_key")
+        gone = (rows if replaced is None else replaced).select(key)
+        stored_keys = update.store.read_with_file(table).select(key, FILE)
+        hot = HotKeys.for_join(stored_keys, gone, "_key")
+        files = [file for (file,) in hot.join(stored_keys, gone, "left_semi").select(FILE).distinct().collect()]
+        if files:
+            kept = hot.join(update.store.read(table, files).select("*", key), gone, "left_anti").drop("_key")
+            rows = kept.unionByName(rows)
+            update.drop_paths(table, files)
+    update.append(table, rows)

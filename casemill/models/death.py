@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.models.evaluation import area_under_roc
+from casemill.models.evaluation import area_under_roc, split_by_year
 from casemill.models.predictors import PREDICTORS, predictor_of
 from casemill.operators.cases import cases_and_deaths
 from casemill.operators.shaping import union_all, with_blank_row
@@ -37,8 +37,8 @@ class DeathModel:
         """Learn from rows with `tokens` and `died`, which are read several times."""
         spark = training.sparkSession
         # A few deaths and survivors with a token of their own keep the fit defined whatever the training rows lack.
-        neutral = spark.range(0, 2 * MIN_TOKEN_CASES, numPartitions=1).selectExpr("array(-1)", f"id < {MIN_TOKEN_CASES}")
-        rows = training.select("tokens", "died").union(neutral)
+        prior = spark.range(0, 2 * MIN_TOKEN_CASES, numPartitions=1).selectExpr("array(-1)", f"id < {MIN_TOKEN_CASES}")
+        rows = training.select("tokens", "died").union(prior)
         rows = _with_words(rows).withColumn("label", F.col("died").cast("double"))
         vocabulary = CountVectorizer(inputCol="words", outputCol="features", minDF=MIN_TOKEN_CASES, binary=True)
         regression = LogisticRegression(regParam=PENALTY / rows.count(), standardization=False, tol=1e-3)
@@ -73,12 +73,6 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", F.col("tokens").cast("array<string>"))
 
 
-def split_by_year(cases: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
-    """The cases `received` before the year, and those received in or after it. Undated cases are in neither."""
-    earlier = F.col("received") < F.make_date(F.lit(year), F.lit(1), F.lit(1))
-    return cases.where(earlier), cases.where(~earlier)
-
-
 def backtest_scores(cases: DataFrame, years: Sequence[int]) -> DataFrame:
     """Score the cases of each `test_year` with a model that has seen only earlier ones."""
 

@@ -1,11 +1,18 @@
-"""How well risk scores separate deaths from survivors."""
+"""Hold cases out from training, and judge the risks predicted for them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.operators.cases import cases_and_deaths
 from casemill.operators.skew import with_preceding
 
 
+def split_by_year(cases: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """The cases `received` before the year, and those received in or after it. Undated cases are in neither."""
+    earlier = F.col("received") < F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    return cases.where(earlier), cases.where(~earlier)
+
+
 def area_under_roc(scores: DataFrame, by: str) -> DataFrame:
     """Per group, the exact chance that a death has a higher `risk` than a survivor, ties counting half.
 
@@ -17,3 +24,13 @@ def area_under_roc(scores: DataFrame, by: str) -> DataFrame:
     outranked = F.coalesce("preceding", F.lit(0)) + F.col("survivors") / 2
     auc = F.try_divide(F.sum(F.col("deaths") * outranked), F.sum("deaths") * F.sum("survivors"))
     return with_preceding(per_risk, [by], ["risk"], "survivors").groupBy(by).agg(auc.alias("auc"))
+
+
+def calibration(scores: DataFrame, bands: int = 20) -> DataFrame:
+    """Per band of predicted `risk` that has cases, their mean risk beside the share of them that died."""
+    number = F.least(F.floor(F.col("risk") * bands), F.lit(bands - 1))
+    return (
+        scores.groupBy((number / bands).alias("risk_from"), ((number + 1) / bands).alias("risk_to"))
+        .agg(*cases_and_deaths(), F.avg("risk").alias("mean_risk"))
+        .withColumn("death_rate", F.col("deaths") / F.col("cases"))
+    )

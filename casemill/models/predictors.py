@@ -6,12 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.values import age_years, band, blank_unknown, dose_amount, weight_kg
-from casemill.operators.cases import sound_cases
+from casemill.operators.cases import patient_facts, sound_cases
 from casemill.schema import CASE_ID, SUBSTANCE
 
-# Sex codes: male and female.
-KNOWN_SEXES = ("1", "2")
-
 PREDICTORS = ("age", "sex", "weight", "country", "substance", "drug_class", "indication", "route", "dose")
 
 # A predictor's values are hashed into this many tokens, which bounds the tokens of even the largest case.
@@ -21,20 +18,11 @@ TOKENS_PER_PREDICTOR = 1 << 18
 Fields = Callable[[str], Column]
 
 
-def patient_facts() -> list[Column]:
-    """Aggregates over a case's patient rows: its largest age and weight, and its sex if they agree on it."""
-    sex = F.when(F.col("patientsex").isin(*KNOWN_SEXES), F.col("patientsex").try_cast("int"))
-    return [
-        F.max(age_years(F.col("patientonsetage"), F.col("patientonsetageunit"))).alias("age_years"),
-        F.max(weight_kg(F.col("patientweight"))).alias("weight_kg"),
-        F.when(F.min(sex) == F.max(sex), F.max(sex).cast("string")).alias("patientsex"),
-    ]
-
-
 def feature_table(patients: DataFrame, drugs: DataFrame, bad_cases: DataFrame) -> DataFrame:
     """One row per sound case: the death label, the `patient_facts` and its sorted substances and indications."""
     lists = {"substances": F.col(SUBSTANCE), "indications": blank_unknown(F.col("drugindication"))}
-    taken = drugs.groupBy(CASE_ID).agg(*[F.sort_array(F.collect_set(value)).alias(name) for name, value in lists.items()])
+    distinct_values = [F.sort_array(F.collect_set(value)).alias(name) for name, value in lists.items()]
+    taken = drugs.groupBy(CASE_ID).agg(*distinct_values)
     cases = sound_cases(patients, bad_cases, *patient_facts()).join(taken, CASE_ID, "left")
     return cases.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 

@@ -14,6 +14,9 @@ from casemill.session import materialize
 
 _OBSERVATION = ["aspect", "context", "value"]
 
+# All weights from this many kilograms on are equally absurd.
+_TOP_WEIGHT_BAND = 1000
+
 
 def surprise_scores(patients: DataFrame, drugs: DataFrame, reactions: DataFrame) -> DataFrame:
     """One row per case: its `score` in bits and the `aspect`, `context` and `value` that surprise most.
@@ -23,34 +26,36 @@ def surprise_scores(patients: DataFrame, drugs: DataFrame, reactions: DataFrame)
     rare contexts score 0. A case's score adds up its greatest surprise in each aspect.
     """
     cases = all_cases(patients)
-    observed = materialize(
-        union_all(
-            rows.select(CASE_ID, F.inline(F.array(*aspects)))
-            for rows, aspects in (
-                (patients, _patient_aspects()),
-                (drugs, _drug_aspects()),
-                (lookup_join(reactions, cases, CASE_ID), [_aspect("outcome given death", F.col("died"), F.col("reactionoutcome"))]),
-            )
-        )
-        .dropna()
-        .distinct()
-    )
+    outcomes = lookup_join(reactions, cases, CASE_ID)
+    of_all_tables = [
+        _observations(patients, _patient_aspects()),
+        _observations(drugs, _drug_aspects()),
+        _observations(outcomes, [_aspect("outcome given death", F.col("died"), F.col("reactionoutcome"))]),
+    ]
+    observed = materialize(union_all(of_all_tables).distinct())
     counts = materialize(observed.groupBy(*_OBSERVATION).count())
     usual = counts.groupBy("aspect", "context").agg(F.max("count").alias("usual"))
-    surprises = lookup_join(counts, usual, "aspect", "context").withColumn("bits", F.log2(F.col("usual") / F.col("count")))
-    scored = HotKeys.find(counts, *_OBSERVATION, weight="count").join(observed, surprises.where("bits > 0"))
-
-    worst = F.max(F.struct("bits", *_OBSERVATION)).alias("worst")
-    per_case = scored.groupBy(CASE_ID, "aspect").agg(worst).groupBy(CASE_ID).agg(
-        F.sum("worst.bits").alias("score"), F.max("worst").alias("worst")
+    surprises = lookup_join(counts, usual, "aspect", "context").withColumn("bits", F.expr("log2(usual / count)"))
+    per_case = (
+        HotKeys.find(counts, *_OBSERVATION, weight="count")
+        .join(observed, surprises.where("bits > 0"))
+        .groupBy(CASE_ID, "aspect")
+        .agg(F.max(F.struct("bits", *_OBSERVATION)).alias("worst"))
+        .groupBy(CASE_ID)
+        .agg(F.sum("worst.bits").alias("score"), F.max("worst").alias("worst"))
     )
     return cases.join(per_case, CASE_ID, "left").select(
         CASE_ID, F.coalesce("score", F.lit(0.0)).alias("score"), *[f"worst.{name}" for name in _OBSERVATION]
     )
 
 
+def _observations(rows: DataFrame, aspects: list[Column]) -> DataFrame:
+    return rows.select(CASE_ID, F.inline(F.array(*aspects))).dropna()
+
+
 def _aspect(name: str, context: Column, value: Column) -> Column:
-    return F.struct(F.lit(name).alias("aspect"), context.cast("string").alias("context"), value.cast("string").alias("value"))
+    parts = zip([F.lit(name), context, value], _OBSERVATION, strict=True)
+    return F.struct(*[part.cast("string").alias(field) for part, field in parts])
 
 
 def _magnitude(number: Column) -> Column:
@@ -65,13 +70,11 @@ def _days_between(first: str, last: str) -> Column:
 
 def _patient_aspects() -> list[Column]:
     age, unit, anyone = F.col("patientonsetage"), F.col("patientonsetageunit"), F.lit("")
+    weight = plain_decimal(F.col("patientweight"))
+    weight_band = band(F.when(weight > _TOP_WEIGHT_BAND, _TOP_WEIGHT_BAND).otherwise(weight), 20)
     return [
         _aspect("age given unit", unit, _magnitude(age.try_cast("double"))),
-        _aspect(
-            "weight given age",
-            band(age_years(age, unit), 10),
-            band(F.when(plain_decimal(F.col("patientweight")) > 1000, 1000).otherwise(plain_decimal(F.col("patientweight"))), 20),
-        ),
+        _aspect("weight given age", band(age_years(age, unit), 10), weight_band),
         _aspect("seriousness given death flag", F.coalesce("seriousnessdeath", anyone), F.col("serious")),
         _aspect("days from first to latest news", anyone, _magnitude(_days_between("receivedate", "receiptdate"))),
     ]

@@ -5,10 +5,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.values import MAX_WEIGHT_KG
-from casemill.models.death import split_by_year
-from casemill.models.predictors import KNOWN_SEXES, patient_facts
-from casemill.operators.cases import all_cases, first_received
+from casemill.functions.values import KNOWN_SEXES, MAX_WEIGHT_KG, clamp
+from casemill.models.evaluation import split_by_year
+from casemill.operators.cases import all_cases, first_country, first_received, patient_facts
 from casemill.schema import CASE_ID
 from casemill.session import materialize
 
@@ -29,16 +28,17 @@ def imputed_weights(patients: DataFrame, train_before: int) -> DataFrame:
     The model is a piecewise linear growth curve per sex with an offset per country, fitted in a single pass
     over the weighed cases received before the year `train_before`.
     """
-    cases = materialize(all_cases(patients, first_received(), *patient_facts(), F.min("occurcountry").alias("country")))
+    cases = materialize(all_cases(patients, first_received(), first_country(), *patient_facts()))
     curve = _growth_curve_terms()
-    hashed = FeatureHasher(inputCols=["country"], outputCol="slots", numFeatures=COUNTRY_SLOTS).transform(cases.withColumns(curve))
-    inputs = VectorAssembler(inputCols=[*curve, "slots"], outputCol="features").transform(hashed)
+    countries = FeatureHasher(inputCols=["country"], outputCol="slots", numFeatures=COUNTRY_SLOTS)
+    assembler = VectorAssembler(inputCols=[*curve, "slots"], outputCol="features")
+    inputs = assembler.transform(countries.transform(cases.withColumns(curve)))
     training = split_by_year(inputs, train_before)[0].where(F.col("weight_kg").isNotNull())
     if training.isEmpty():
         scored = inputs.withColumn("prediction", F.lit(TYPICAL_WEIGHT_KG))
     else:
         scored = LinearRegression(labelCol="weight_kg", solver="normal", regParam=0.001).fit(training).transform(inputs)
-    predicted = F.least(F.greatest("prediction", F.lit(MIN_WEIGHT_KG)), F.lit(float(MAX_WEIGHT_KG)))
+    predicted = clamp(F.col("prediction"), MIN_WEIGHT_KG, MAX_WEIGHT_KG)
     return scored.select(
         CASE_ID,
         F.col("weight_kg").alias("observed_kg"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.values import reports_death
 from casemill.operators.bad_cases import case_ids
-from casemill.operators.cases import sound_cases
+from casemill.operators.cases import cases_and_deaths, sound_cases
 from casemill.operators.shaping import name_at, packed, union_all
 from casemill.operators.skew import HotKeys
 from casemill.schema import CASE_ID, PROVENANCE
@@ -35,19 +35,7 @@ def report_breakdown(patients: DataFrame, bad_cases: DataFrame, features: Sequen
     death = reports_death() & F.col(CASE_ID).isNotNull()
     rows = patients.select(CASE_ID, death.cast("long").alias("deaths"), packed(features).alias("values"))
     parts = HotKeys.find(patients, CASE_ID).join_parts(rows, case_ids(bad_cases), "left_anti", cluster=True)
-    return _totals([_unpivot(part) for part in parts], features, F.max)
-
-
-def case_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Break down the rows of `cases`. A case that `died` is one death under each of its values."""
-    return _totals(case_observations(rows, cases, packed(features)), features, F.max)
-
-
-def element_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:
-    """`case_breakdown` for list features, counting a case under every non-null element."""
-    lists = case_observations(rows, cases, packed(features, "array<string>"))
-    elements = [part.withColumn("value", F.explode("value")).where(F.col("value").isNotNull()) for part in lists]
-    return _totals(elements, features, F.max)
+    return _weighted_totals([_unpivot(part) for part in parts], features, within_case=F.max)
 
 
 def flag_breakdown(rows: DataFrame, patients: DataFrame, bad_cases: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -57,7 +45,25 @@ def flag_breakdown(rows: DataFrame, patients: DataFrame, bad_cases: DataFrame, f
     so it can exceed `cases`. The join's pairs are never formed: each row is weighted by its case's flags.
     """
     flags = sound_cases(patients, bad_cases, F.count("seriousnessdeath").alias("deaths"))
-    return _totals(_observations(rows, flags.select(CASE_ID, "deaths"), packed(features)), features, F.sum)
+    return _weighted_totals(observations(rows, flags, packed(features)), features, within_case=F.sum)
+
+
+def case_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str], *totals: Column) -> DataFrame:
+    """Break down the rows of `cases`. A case that `died` is one death under each of its values.
+
+    `totals` are further aggregates over a value's cases, and may use any column of `cases`.
+    """
+    values = distinct_observations(rows, cases, features).groupBy("place", "value")
+    return with_feature_names(values.agg(*cases_and_deaths(), *totals), features)
+
+
+def element_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`case_breakdown` for list features, counting a case under every non-null element."""
+    elements = union_all(
+        lists.withColumn("value", F.explode("value")).where("value IS NOT NULL").distinct()
+        for lists in observations(rows, cases, packed(features, "array<string>"))
+    )
+    return with_feature_names(elements.groupBy("place", "value").agg(*cases_and_deaths()), features)
 
 
 def cohort_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str], *required: DataFrame) -> DataFrame:
@@ -65,27 +71,38 @@ def cohort_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str],
     for matching in required:
         cases = cases.join(case_ids(matching), CASE_ID, "left_semi")
     cohort = materialize(cases)
-    share = F.try_divide("cases", F.lit(cohort.count()))
+    share = F.try_divide("cases", cohort.agg(F.count("*")).scalar())
     return case_breakdown(rows, cohort, features).withColumn("cohort_share", share)
 
 
-def case_observations(rows: DataFrame, cases: DataFrame, values: Column) -> list[DataFrame]:
-    """The rows of `cases`, unpivoted to the id, `place`, `value` and `deaths` (0 or 1), in parts that share no case."""
-    return _observations(rows, cases.select(CASE_ID, F.col("died").cast("long").alias("deaths")), values)
-
+def observations(rows: DataFrame, cases: DataFrame, values: Column) -> list[DataFrame]:
+    """The `packed` values of the rows of `cases` as `place` and `value`, beside the case's own columns.
 
-def _observations(rows: DataFrame, deaths: DataFrame, values: Column) -> list[DataFrame]:
+    They come in parts that share no case. Aggregate each part per case before putting them together.
+    """
     rows = rows.where(F.col(CASE_ID).isNotNull()).select(CASE_ID, values.alias("values"))
-    return [_unpivot(part) for part in HotKeys.find(rows, CASE_ID).join_parts(rows, deaths, cluster=True)]
+    return [_unpivot(part) for part in HotKeys.find(rows, CASE_ID).join_parts(rows, cases, cluster=True)]
+
+
+def distinct_observations(rows: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per case, `place` of a feature and `value`, beside the case's own columns."""
+    return union_all(part.distinct() for part in observations(rows, cases, packed(features)))
+
+
+def with_feature_names(totals: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace `place` by `feature`, the name at that place, as the first column."""
+    return totals.select(name_at(features, "place").alias("feature"), "*").drop("place")
 
 
 def _unpivot(rows: DataFrame) -> DataFrame:
-    return rows.select(CASE_ID, "deaths", F.posexplode("values").alias("place", "value"))
+    return rows.selectExpr("*", "posexplode(values) AS (place, value)").drop("values")
 
 
-def _totals(parts: Sequence[DataFrame], features: Sequence[str], within_case: Callable[[str], Column]) -> DataFrame:
-    per_case = union_all(
-        part.groupBy(CASE_ID, "place", "value").agg(within_case("deaths").alias("deaths")) for part in parts
-    )
+def _weighted_totals(
+    parts: Sequence[DataFrame], features: Sequence[str], within_case: Callable[[str], Column]
+) -> DataFrame:
+    """Totals of observations that each have their own number of `deaths`."""
+    deaths = within_case("deaths").alias("deaths")
+    per_case = union_all(part.groupBy(CASE_ID, "place", "value").agg(deaths) for part in parts)
     totals = per_case.groupBy("place", "value").agg(F.count(CASE_ID).alias("cases"), F.sum("deaths").alias("deaths"))
-    return totals.select(name_at(features, "place").alias("feature"), "value", "cases", "deaths")
+    return with_feature_names(totals, features)

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.dates import DAY_FORMAT, parse_date
-from casemill.functions.values import reports_death
+from casemill.functions.values import KNOWN_SEXES, age_years, reports_death
+from casemill.operators.bad_cases import case_ids
 from casemill.operators.shaping import name_at, packed, row_counts, union_all
-from casemill.operators.skew import HotKeys
+from casemill.operators.skew import HotKeys, lookup_join
 from casemill.schema import CASE_ID
 
 # Codes for a report that is not serious and for a reaction that was fatal.
@@ -100,3 +101,39 @@ def incomplete_cases(patients: DataFrame, drugs: DataFrame, reactions: DataFrame
     )
     counts = row_counts(counted, CASE_ID)
     return counts.select(CASE_ID, problem.alias("problem"), *counted).where(F.col("problem").isNotNull())
+
+
+def sender_quality(patients: DataFrame, bad_cases: DataFrame) -> DataFrame:
+    """Per sender: its reports, cases and bad cases, how often age and sex are unusable, and how long it waits.
+
+    `mean_days_to_send` runs from the latest news to the transmission, over the reports that date both to the day
+    and in that order.
+    """
+    days = F.date_diff(parse_date("transmissiondate", [DAY_FORMAT]), parse_date("receiptdate", [DAY_FORMAT]))
+    reports = patients.select(
+        CASE_ID,
+        "senderorganization",
+        age_years(F.col("patientonsetage"), F.col("patientonsetageunit")).isNotNull().alias("has_age"),
+        F.col("patientsex").isin(*KNOWN_SEXES).alias("has_sex"),
+        days.alias("days"),
+    )
+    per_case = (
+        lookup_join(reports, case_ids(bad_cases).withColumn("bad", F.lit(True)), CASE_ID, how="left")
+        .withColumn("days", F.when(F.col("days") >= 0, F.col("days")))
+        .groupBy("senderorganization", CASE_ID, "bad")
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if("has_age").alias("with_age"),
+            F.count_if("has_sex").alias("with_sex"),
+            F.count("days").alias("with_days"),
+            F.sum("days").alias("days"),
+        )
+    )
+    return per_case.groupBy("senderorganization").agg(
+        F.sum("reports").alias("n_reports"),
+        F.count(CASE_ID).alias("n_cases"),
+        F.count("bad").alias("n_bad_cases"),
+        (1 - F.sum("with_age") / F.sum("reports")).alias("no_age_share"),
+        (1 - F.sum("with_sex") / F.sum("reports")).alias("no_sex_share"),
+        F.try_divide(F.sum("days"), F.sum("with_days")).alias("mean_days_to_send"),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.dates import parse_date
-from casemill.functions.values import reports_death
+from casemill.functions.values import KNOWN_SEXES, age_years, reports_death, weight_kg
 from casemill.operators.bad_cases import case_ids
 from casemill.operators.shaping import union_all
 from casemill.operators.skew import HotKeys
@@ -27,6 +27,21 @@ def first_received() -> Column:
     return F.min(parse_date("receivedate")).alias("received")
 
 
+def patient_facts() -> list[Column]:
+    """The facts `age_years` and `weight_kg`, the largest reported, and `patientsex` if the reports agree on it."""
+    sex = F.when(F.col("patientsex").isin(*KNOWN_SEXES), F.col("patientsex").try_cast("int"))
+    return [
+        F.max(age_years(F.col("patientonsetage"), F.col("patientonsetageunit"))).alias("age_years"),
+        F.max(weight_kg(F.col("patientweight"))).alias("weight_kg"),
+        F.when(F.min(sex) == F.max(sex), F.max(sex).cast("string")).alias("patientsex"),
+    ]
+
+
+def first_country() -> Column:
+    """The fact `country`: where the case occurred, or the first such code if its reports differ."""
+    return F.min("occurcountry").alias("country")
+
+
 def case_values(rows: DataFrame, cases: DataFrame, *values: Column | str) -> DataFrame:
     """Each case's distinct combinations of `values` among `rows`, beside the case's own columns."""
     narrow = rows.where(F.col(CASE_ID).isNotNull()).select(CASE_ID, *values)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemill.functions.values import clamp
 from casemill.session import materialize
 
 
@@ -55,8 +56,11 @@ def commonest_values(breakdown: DataFrame, places: int = 10) -> DataFrame:
 
 def trend_lines(breakdown: DataFrame) -> DataFrame:
     """Per feature, the least-squares line of deaths on cases over its non-null values, and their correlation."""
-    covariance = F.covar_pop("cases", "deaths")
+    # Merged variances of equal numbers can be a hair above zero, so the extremes decide whether any differ.
+    cases_differ, deaths_differ = (F.min(name) < F.max(name) for name in ("cases", "deaths"))
+    covariance = F.when(cases_differ, F.covar_pop("cases", "deaths"))
     slope = F.try_divide(covariance, F.var_pop("cases"))
+    correlation = F.try_divide(covariance, F.sqrt(F.var_pop("cases") * F.var_pop("deaths")))
     return (
         without_null_value(breakdown)
         .groupBy("feature")
@@ -64,7 +68,7 @@ def trend_lines(breakdown: DataFrame) -> DataFrame:
             F.count("*").alias("n_points"),
             slope.alias("slope"),
             (F.avg("deaths") - slope * F.avg("cases")).alias("intercept"),
-            F.try_divide(covariance, F.sqrt(F.var_pop("cases") * F.var_pop("deaths"))).alias("correlation"),
+            F.when(deaths_differ, correlation).alias("correlation"),
         )
     )
 
@@ -84,7 +88,7 @@ def information_about_death(breakdown: DataFrame) -> DataFrame:
     return breakdown.groupBy("feature").agg(
         F.sum(cases).alias("n_observations"),
         F.count("*").alias("n_values"),
-        F.greatest(F.try_divide(saved, F.sum(cases)), F.lit(0.0)).alias("bits"),
+        clamp(F.try_divide(saved, F.sum(cases)), 0.0, 1.0).alias("bits"),
     )
 
 

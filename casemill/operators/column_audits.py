@@ -15,10 +15,8 @@ from casemill.schema import CASE_ID
 
 def date_kinds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count each text date column's values by format code and by how precise a date they really are."""
-    pairs = [
-        F.struct(F.lit(name).alias("column_name"), F.col(f"{name}format").alias("format_code"), F.col(name).alias("text"))
-        for name in columns
-    ]
+    fields = "struct<column_name: string, format_code: string, text: string>"
+    pairs = [F.struct(F.lit(name), f"{name}format", name).cast(fields) for name in columns]
     kind = (
         F.when(F.col("text").isNull(), "missing")
         .when(F.col("date").isNotNull(), F.when(F.length("text") == 8, "day").otherwise("month"))
@@ -50,7 +48,7 @@ def list_losses(rows: DataFrame) -> DataFrame:
     verdicts = {"n_missing": length == 0, "n_multiple": length > 1, "n_rows_losing": ~keeps_all}
 
     # A row's verdicts are counted with its first element, so one pass serves both the rows and the values.
-    elements = lists.withColumns(verdicts).select("place", *verdicts, F.posexplode_outer("elements").alias("at", "value"))
+    elements = lists.withColumns(verdicts).selectExpr("place", *verdicts, "posexplode_outer(elements) AS (at, value)")
     leads = F.coalesce("at", F.lit(0)) == 0
     values = elements.groupBy("place", "value").agg(
         F.bool_or(leads).alias("ever_first"), *[F.count_if(leads & F.col(name)).alias(name) for name in verdicts]

@@ -90,18 +90,22 @@ def pair_death_rates(items: DataFrame, min_cases: int = 3) -> DataFrame:
     wide = WideCases.find(items, min_cases)
     totals, members = wide.frequent_items(items)
     pairs = wide.count(wide.combine(members, members).where(F.col("item") < F.col("other")), "item", "other")
-    alone = {
-        f"rate_{side}_only": F.try_divide(F.col(f"{side}_deaths") - F.col("deaths"), F.col(f"{side}_cases") - F.col("cases"))
-        for side in ("item", "other")
-    }
-    rates = _with_totals(pairs, totals, totals).withColumns({"death_rate": F.try_divide("deaths", "cases"), **alone})
-    return rates.select("item", "other", "cases", "deaths", "death_rate", *alone)
+    return _with_totals(pairs, totals, totals).selectExpr(
+        "item",
+        "other",
+        "cases",
+        "deaths",
+        "deaths / cases AS death_rate",
+        "try_divide(item_deaths - deaths, item_cases - cases) AS rate_item_only",
+        "try_divide(other_deaths - deaths, other_cases - cases) AS rate_other_only",
+    )
 
 
 def shared_cases(first: DataFrame, second: DataFrame, min_cases: int) -> DataFrame:
     """The cases and deaths of each `item` of `first` with each `other` of `second`, and those of either alone."""
     wide = WideCases.find(first.unionByName(second), min_cases)
-    (first_totals, firsts), (second_totals, seconds) = in_parallel(first.sparkSession, wide.frequent_items, [first, second])
+    frequent = in_parallel(first.sparkSession, wide.frequent_items, [first, second])
+    (first_totals, firsts), (second_totals, seconds) = frequent
     return _with_totals(wide.count(wide.combine(firsts, seconds), "item", "other"), first_totals, second_totals)
 
 
@@ -133,20 +137,22 @@ def frequent_sets(items: DataFrame, min_cases: int, max_size: int = 4) -> DataFr
     """
     wide = WideCases.find(items, min_cases)
     members = wide.frequent_items(items)[1].withColumn("prefix", F.array().cast("array<string>"))
+    whole_set = F.array_append("prefix", F.col("item"))
     found = []
     for size in range(2, max_size + 1):
         members = materialize(members)
         extended = wide.combine(members, members, "prefix").where(F.col("item") < F.col("other"))
-        candidates = extended.selectExpr(CASE_ID, "died", "mask", "array_append(prefix, item) AS prefix", "other AS item")
+        candidates = extended.select(CASE_ID, "died", "mask", whole_set.alias("prefix"), F.col("other").alias("item"))
         frequent = wide.count(candidates, "prefix", "item")
         if size < max_size:
             frequent = materialize(frequent)
             members = counted_join(candidates, frequent, "prefix", "item", count="cases", how="left_semi")
-        found.append(frequent.selectExpr("array_append(prefix, item) AS items", f"{size} AS set_size", "cases", "deaths"))
+        found.append(frequent.select(whole_set.alias("items"), F.lit(size).alias("set_size"), "cases", "deaths"))
     return union_all(found)
 
 
 def _with_totals(pairs: DataFrame, item_totals: DataFrame, other_totals: DataFrame) -> DataFrame:
     for side, totals in (("item", item_totals), ("other", other_totals)):
-        pairs = pairs.join(totals.selectExpr(f"item AS {side}", f"cases AS {side}_cases", f"deaths AS {side}_deaths"), side)
+        names = {"item": side, "cases": f"{side}_cases", "deaths": f"{side}_deaths"}
+        pairs = pairs.join(totals.withColumnsRenamed(names), side)
     return pairs

@@ -1,12 +1,14 @@
 """From nested reports to the four relational tables: patients, drugs, reactions and bad cases."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemill.functions.dates import parse_date
-from casemill.functions.nested import leaves
+from casemill.functions.nested import FieldPath, keep_leaves, leaves, list_length
 from casemill.functions.values import blank_unknown
 from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits, offending_entries
 from casemill.operators.keys import with_rank_key
@@ -17,6 +19,9 @@ from casemill.schema import CASE_ID, PRODUCT_LISTS, PROVENANCE, REPORT_DATES, RE
 ENTITIES = ("patients", "drugs", "reactions")
 TABLES = (*ENTITIES, "bad_cases")
 
+# The list below `patient` that holds each child table's entries, and a field that is cheap to count them by.
+ENTRY_LISTS = {"drugs": ("drug", "drugcharacterization"), "reactions": ("reaction", "reactionoutcome")}
+
 # The column by which each child table's rows are ranked within their case, and the key made of the rank.
 CHILD_KEYS = {"drugs": ("brand_name", "drug_key"), "reactions": ("reactionmeddrapt", "reaction_key")}
 
@@ -25,6 +30,23 @@ _REPORT_PATHS = {leaf.path for leaf in leaves(REPORT_SCHEMA)}
 _ENTRY_PATHS = {path[1:] for path in _REPORT_PATHS}
 
 
+def fields_for(tables: Collection[str], schema: StructType = REPORT_SCHEMA) -> StructType:
+    """The part of a report schema that some of the `TABLES` are made from; a load needn't parse the rest."""
+    limited_lists = {limit.name for limit in fields(ListLimits)}
+
+    def needed(path: FieldPath) -> bool:
+        match path:
+            case ("patient", "drug", "drugrecurrence", *_):
+                return False
+            case ("patient", "drug", *_, name):
+                return "drugs" in tables or ("bad_cases" in tables and name in limited_lists)
+            case ("patient", "reaction", *_):
+                return "reactions" in tables
+        return "patients" in tables or path == (CASE_ID,)
+
+    return keep_leaves(schema, needed)
+
+
 def entity_rows(reports: DataFrame, entity: str, carry: Sequence[str] = ()) -> DataFrame:
     """The flat, uncleaned rows of one of the `ENTITIES`, as the archive holds them.
 
@@ -32,10 +54,10 @@ def entity_rows(reports: DataFrame, entity: str, carry: Sequence[str] = ()) -> D
     columns, the rows keep those named in `carry`.
     """
     if entity == "patients":
-        own = reports.drop(*[name for name in PROVENANCE if name not in carry])
-        return flatten(own, _REPORT_PATHS, without=[("patient", "drug"), ("patient", "reaction")])
-    entry = {"drugs": "drug", "reactions": "reaction"}[entity]
-    entries = reports.select(*carry, CASE_ID, F.explode(f"patient.{entry}").alias(entry))
+        not_carried = [(name,) for name in PROVENANCE if name not in carry]
+        return flatten(reports, _REPORT_PATHS, without=[*not_carried, ("patient", "drug"), ("patient", "reaction")])
+    entry, _ = ENTRY_LISTS[entity]
+    entries = reports.selectExpr(*carry, CASE_ID, f"explode(patient.{entry}) AS {entry}")
     return flatten(entries, _ENTRY_PATHS, without=[("drug", "drugrecurrence")])
 
 
@@ -68,9 +90,19 @@ def table_rows(
     raise ValueError(f"unknown table {table!r}; choose from {', '.join(TABLES)}")
 
 
-def with_keys(rows: DataFrame, table: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add `index` and the key column to the cleaned rows of a child table; other tables have no keys."""
-    return with_rank_key(rows, *CHILD_KEYS[table], within) if table in CHILD_KEYS else rows
+def with_keys(rows: DataFrame, table: str, hot: HotKeys | None = None, within: Sequence[str] = ()) -> DataFrame:
+    """Add `index` and the key column to the cleaned rows of a child table; see `with_rank_key`."""
+    return with_rank_key(rows, *CHILD_KEYS[table], within, hot)
+
+
+def year_rows(reports: DataFrame, table: str, limits: ListLimits = DEFAULT_LIMITS) -> DataFrame:
+    """A table's rows under their year, with keys ranked over all reports of the case in that year."""
+    rows = table_rows(reports, table, ["file_year"], limits)
+    if table not in CHILD_KEYS:
+        return rows
+    entry, narrow_field = ENTRY_LISTS[table]
+    sizes = reports.select("file_year", CASE_ID, list_length(f"patient.{entry}.{narrow_field}").alias("entries"))
+    return with_keys(rows, table, HotKeys.find(sizes, "file_year", CASE_ID, weight="entries"), ["file_year"])
 
 
 def file_rows(reports: DataFrame, table: str, limits: ListLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -82,4 +114,4 @@ def file_rows(reports: DataFrame, table: str, limits: ListLimits = DEFAULT_LIMIT
     if table not in CHILD_KEYS:
         return rows
     # A file was read by one task, so none of its cases can be too large for one.
-    return with_rank_key(rows, *CHILD_KEYS[table], ["file_id"], hot=HotKeys(("file_id", CASE_ID)))
+    return with_keys(rows, table, HotKeys(("file_id", CASE_ID)), ["file_id"])

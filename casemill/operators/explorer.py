@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -30,7 +31,10 @@ class Explorer:
         return features_of(self.tables[table], self.excluded[table])
 
     def breakdown(self, table: str, features: Sequence[str] | None = None, count_flags: bool = False) -> DataFrame:
-        """Break down some or all of a table's features; see `flag_breakdown` for `count_flags`."""
+        """Break down some or all of a table's features.
+
+        A death counts once per value, unless `count_flags` asks for the `flag_breakdown` of drugs and reactions.
+        """
         rows, patients = self.tables[table], self.tables["patients"]
         features = self.features(table) if features is None else features
         if table == "patients":
@@ -46,9 +50,10 @@ class Explorer:
             raise ValueError(f"{feature!r} is not offered as a feature; choose from {', '.join(sorted(offered))}")
         return self.breakdown(offered[feature], [feature], count_flags)
 
-    def catalogue(self) -> DataFrame:
-        """The breakdowns of all tables as one, by `table_name`, with every death counted once per value."""
-        breakdowns = in_parallel(self.bad_cases.sparkSession, self.breakdown, self.tables)
+    def catalogue(self, count_flags: bool = False) -> DataFrame:
+        """The breakdowns of all tables as one, by `table_name`."""
+        breakdown = partial(self.breakdown, count_flags=count_flags)
+        breakdowns = in_parallel(self.bad_cases.sparkSession, breakdown, self.tables)
         return stack_tables(dict(zip(self.tables, breakdowns, strict=True)))
 
     def pruned_patients(self) -> DataFrame:

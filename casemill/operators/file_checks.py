@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from casemill.schema import CASE_ID
+from casemill.functions.nested import quoted
+from casemill.operators.skew import HotKeys, with_preceding
+from casemill.schema import CASE_ID, PROVENANCE
 from casemill.session import materialize
 from casemill.sources.documents import open_documents
 from casemill.sources.landing import ReportFiles
-from casemill.sources.stage import newest_per_path
+from casemill.sources.stage import Stage, file_recency, newest_per_path
 
 
 def check_files(files: ReportFiles) -> DataFrame:
     """Each delivery with its `status`, its counts, whether it `is_current` and, if it is broken, `unreadable_body`."""
-    without_id = F.filter("results", lambda report: F.from_json(report, f"{CASE_ID} string")[CASE_ID].isNull())
-    counts = open_documents(files.documents).select(
+    without_id = F.filter(f"results.{CASE_ID}", lambda case_id: case_id.isNull())
+    counts = open_documents(files.documents, StructType().add(CASE_ID, "string")).select(
         "file_id",
         F.array_size("results").cast("long").alias("n_reports"),
         "n_declared",
@@ -30,3 +33,35 @@ def check_files(files: ReportFiles) -> DataFrame:
         .otherwise("ok")
     )
     return checked.join(current, "file_id", "left").fillna({"is_current": False}).withColumn("status", status)
+
+
+def changes_between_deliveries(stage: Stage) -> DataFrame:
+    """For each readable delivery of a path that had one before: the cases it adds, removes, changes and keeps.
+
+    A case is changed if its reports in the two files differ in any parsed field or in number. Their order and
+    the layout of the JSON don't matter, and reports without an id are ignored.
+    """
+    deliveries = materialize(stage.readable.select("path", "file_id", file_recency().alias("recency")))
+    ordered = with_preceding(deliveries, ["path"], ["recency"], "recency", F.max, HotKeys.find(deliveries, "path"))
+    repeats = materialize(ordered.selectExpr("path", "file_id", "preceding.file_id AS previous_file_id").dropna())
+    compared_files = repeats.selectExpr(
+        "file_id AS repeat_id", "stack(2, file_id, true, previous_file_id, false) AS (file_id, is_repeat)"
+    )
+
+    fields = [quoted(name) for name in stage.reports.columns if name not in PROVENANCE]
+    digest = F.xxhash64(F.to_json(F.struct(*fields))).cast("decimal(28,0)")
+    counts = (
+        stage.reports.where(F.col(CASE_ID).isNotNull())
+        .select("file_id", CASE_ID, digest.alias("digest"))
+        .join(compared_files, "file_id")
+        .groupBy("repeat_id", CASE_ID)
+        .agg(F.expr("sum(if(is_repeat, digest, NULL)) AS now"), F.expr("sum(if(is_repeat, NULL, digest)) AS before"))
+        .groupBy(F.col("repeat_id").alias("file_id"))
+        .agg(
+            F.count_if(F.isnull("before")).alias("n_added"),
+            F.count_if(F.isnull("now")).alias("n_removed"),
+            F.count_if(F.col("now") != F.col("before")).alias("n_changed"),
+            F.count_if(F.col("now") == F.col("before")).alias("n_kept"),
+        )
+    )
+    return repeats.join(counts, "file_id", "left").fillna(0)

@@ -1,57 +1,16 @@
-"""Group records that are linked by shared identifiers, through chains of any length."""
+"""Group records that stand for the same thing: by chains of shared identifiers, or by equal content."""
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.values import blank_unknown
-from casemill.operators.cases import all_cases
-from casemill.operators.skew import HotKeys, lookup_join
-from casemill.schema import CASE_ID
+from casemill.functions.values import ascii_upper, blank_unknown
+from casemill.operators.cases import all_cases, first_country, patient_facts
+from casemill.operators.components import connected_components
+from casemill.operators.skew import lookup_join
+from casemill.schema import CASE_ID, SUBSTANCE
 from casemill.session import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every `node` of the edges (`node`, `other`) a `component`, the name of some node connected to it.
-
-    In each pass every node takes the name of the first node around it in a hashed order, and the graph is
-    contracted along those names. A chain halves with each pass, so the passes are logarithmic in its length
-    and the work shrinks as they go (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020). Every contracted graph is stored, so a lost executor costs part of one pass.
-    """
-    passes: list[tuple[DataFrame, HotKeys]] = []
-    graph = materialize(_both_ways(edges))
-    for number in count():
-        if graph.isEmpty():
-            break
-        first = F.min(F.least(_in_order("node", number), _in_order("other", number)))["name"]
-        names = graph.groupBy("node").agg(first.alias("component"))
-        hubs = HotKeys.for_join(graph, names, "node")
-        passes.append((names, hubs))
-        half = hubs.join(graph, names).selectExpr("other AS node", "component AS other")
-        whole = hubs.join(half, names).selectExpr("component AS node", "other")
-        graph = materialize(whole.where(F.col("node") != F.col("other")).distinct())
-
-    components = graph.selectExpr("node", "other AS component")
-    for names, hubs in reversed(passes):
-        later = (materialize(components) if hubs else components).selectExpr("node AS component", "component AS later")
-        renamed = hubs.under("component").join(names, later, "left")
-        components = renamed.select("node", F.coalesce("later", "component").alias("component"))
-    return components
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    forth, back = F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return edges.where(F.col("node") != F.col("other")).select(F.inline(F.array(forth, back))).distinct()
-
-
-def _in_order(node: str, number: int) -> Column:
-    """The first pass uses plain order, in which a star around its smallest node collapses at once."""
-    priority = F.xxhash64(F.lit(number), node) if number else F.lit(0)
-    return F.struct(priority.alias("priority"), F.col(node).alias("name"))
-
-
 def with_components(members: DataFrame, tokens: DataFrame) -> DataFrame:
     """Add `component` to `members`, one row per `node`, linking the nodes that share a `token` in `tokens`.
 
@@ -66,7 +25,7 @@ def with_components(members: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def duplicate_cases(patients: DataFrame) -> DataFrame:
     """Group the case ids that share a company number or cite it as a duplicate; unknown numbers link nothing."""
-    numbers = patients.select(F.col(CASE_ID).alias("node"), F.explode(F.array("companynumb", "duplicatenumb")).alias("token"))
+    numbers = patients.selectExpr(f"{CASE_ID} AS node", "explode(array(companynumb, duplicatenumb)) AS token")
     known = numbers.where(blank_unknown(F.col("token")) != "")
     cases = with_components(all_cases(patients).withColumnRenamed(CASE_ID, "node"), known)
     groups = cases.groupBy("component").agg(
@@ -76,6 +35,32 @@ def duplicate_cases(patients: DataFrame) -> DataFrame:
     return grouped.select(F.col("node").alias(CASE_ID), "group_id", "group_size", "group_died")
 
 
+def lookalike_cases(patients: DataFrame, drugs: DataFrame, reactions: DataFrame, min_details: int = 4) -> DataFrame:
+    """The cases that agree with another in age, sex, country, substances and reactions, by `group_id`.
+
+    These are probably one event reported by senders who didn't know of each other. All five must be known, and
+    a case needs `min_details` substances and reactions together, since sparse reports also agree by chance.
+    Cases are grouped by a 128-bit fingerprint of those sets, so they are neither collected nor paired.
+    """
+    substances = drugs.select(CASE_ID, F.lit(True).alias("taken"), F.col(SUBSTANCE).alias("name"))
+    terms = reactions.select(CASE_ID, F.lit(False), ascii_upper("reactionmeddrapt"))
+    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "taken", "name")) for half in range(2)])
+    contents = (
+        substances.union(terms)
+        .dropna()
+        .distinct()
+        .groupBy(CASE_ID)
+        .agg(F.count("*").alias("n_details"), F.count_if("taken").alias("n_taken"), fingerprint.alias("fingerprint"))
+        .where((F.col("n_details") >= min_details) & F.col("n_taken").between(1, F.col("n_details") - 1))
+    )
+    likeness = ["age_years", "patientsex", "country", "fingerprint"]
+    described = all_cases(patients, first_country(), *patient_facts()).join(contents, CASE_ID)
+    cases = materialize(described.select(CASE_ID, "n_details", *likeness).dropna())
+    groups = cases.groupBy(*likeness).agg(F.min(CASE_ID).alias("group_id"), F.count("*").alias("group_size"))
+    grouped = lookup_join(cases, groups.where("group_size > 1"), *likeness)
+    return grouped.select(CASE_ID, "group_id", "group_size", "n_details")
+
+
 def product_synonyms(drugs: DataFrame) -> DataFrame:
     """Group the reported product names that share a label set, each group under its commonest name."""
     named = drugs.withColumnRenamed("medicinalproduct", "node").where(F.col("node").isNotNull())

@@ -1,5 +1,6 @@
 """Cases and deaths by derived and combined features: subtotals, ages, quarters and doses."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from casemill.functions.dates import quarter_from_number, quarter_number
 from casemill.functions.values import age_years, band, dose_amount
 from casemill.operators.bad_cases import case_ids
+from casemill.operators.breakdown import case_breakdown
 from casemill.operators.cases import case_substances, case_values, cases_and_deaths
 from casemill.operators.skew import HotKeys, lookup_join, with_preceding
 from casemill.schema import CASE_ID, SUBSTANCE
@@ -37,6 +39,21 @@ def death_rates_by_age_and_sex(patients: DataFrame, cases: DataFrame, band_years
     return groups.agg(*cases_and_deaths()).withColumn("death_rate", F.try_divide("deaths", "cases"))
 
 
+def standardized_death_ratios(rows: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:
+    """A breakdown with the deaths `expected` of cases of the same ages and sexes, and `death_ratio` to those.
+
+    A drug for the old looks deadly in a plain breakdown; its ratio is near 1 if age and sex explain its deaths.
+    `cases` must have the `patient_facts`. An unknown age or sex is a group of its own.
+    """
+    stratum = F.struct(band(F.col("age_years"), 10).alias("age_band"), "patientsex").alias("stratum")
+    grouped = materialize(cases.select(CASE_ID, "died", stratum))
+    # Fourteen age bands and three sexes make at most 42 rows.
+    rates = F.broadcast(grouped.groupBy("stratum").agg(F.avg(F.col("died").cast("int")).alias("rate")))
+    rated = grouped.join(rates, "stratum").drop("stratum")
+    breakdown = case_breakdown(rows, rated, features, F.sum("rate").alias("expected"))
+    return breakdown.withColumn("death_ratio", F.try_divide("deaths", "expected"))
+
+
 def effect_of_exclusion(drugs: DataFrame, cases: DataFrame, bad_cases: DataFrame) -> DataFrame:
     """Each substance's cases, deaths and death rate, among all `cases` and among those that are kept."""
     marked = cases.join(case_ids(bad_cases).withColumn("bad", F.lit(True)), CASE_ID, "left")

@@ -25,6 +25,12 @@ def first_elements(frame: DataFrame, columns: Collection[str] | None = None) ->
     return frame.selectExpr(*[f"get({c}, 0) AS {c}" if c in lists else c for c in map(quoted, frame.columns)])
 
 
+def lists_as_json(frame: DataFrame) -> DataFrame:
+    """Replace all lists by their JSON text."""
+    lists = {quoted(name) for name in list_columns(frame.schema)}
+    return frame.selectExpr(*[f"to_json({c}) AS {c}" if c in lists else c for c in map(quoted, frame.columns)])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
@@ -56,6 +62,11 @@ def packed(columns: Sequence[str], data_type: str = "string") -> Column:
     return F.expr(f"CAST(array({elements}) AS array<{data_type}>)")
 
 
+def name_list(names: Sequence[str]) -> Column:
+    """The names as a constant list."""
+    return F.lit(list(names)).cast("array<string>")
+
+
 def name_at(columns: Sequence[str], position: str) -> Column:
     """The name of the column at a position of a `packed` list."""
-    return F.get(F.lit(list(columns)).cast("array<string>"), position)
+    return F.get(name_list(columns), position)

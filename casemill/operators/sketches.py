@@ -1,5 +1,6 @@
-"""Approximate counts and quantiles from sketches, whose size doesn't grow with the data."""
+"""Approximate counts and quantiles from mergeable sketches."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,35 +8,50 @@ from pyspark.sql import functions as F
 
 from casemill.functions.dates import quarter_start
 from casemill.functions.nested import quoted
-from casemill.operators.breakdown import case_observations
+from casemill.operators.breakdown import observations, with_feature_names
 from casemill.operators.shaping import first_elements, name_at, packed, union_all
 from casemill.schema import CASE_ID, SUBSTANCE
+from casemill.session import shuffle_partitions
 
 # 2^13 registers give a standard error of about 1.1% in 8 KiB; small sets are counted almost exactly.
 LOG2_REGISTERS = 13
 
+# A bitmap of at least this size, with at most this many cases to a bit, has a standard error below 0.7%.
+MIN_BITMAP_BITS = 1 << 16
+CASES_PER_BIT = 4
+WORD_BITS = 64
+
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 2_000
 
 
-def _sketch(case_hash: Column) -> Column:
-    return F.hll_sketch_agg(case_hash, LOG2_REGISTERS)
-
+def estimated_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str], max_cases: int) -> DataFrame:
+    """`case_breakdown` by linear counting (Whang, Vander-Zanden and Taylor, 1990), given at most `max_cases` cases.
 
-def _case_hash() -> Column:
-    """Sketches skip the empty string, which is a valid id, so they are fed hashes."""
-    return F.xxhash64(CASE_ID)
+    Every case sets one hashed bit in the bitmap of each of its values, and the share of bits left clear tells
+    how many cases there were. A bitmap is kept as one row per word in use, so up to 256 cases take the place
+    that each takes in an exact count, and unlike with sketch objects the aggregation stays in generated code.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    # With a whole number of words per task, all cases of a word meet in the same task.
+    words = tasks * math.ceil(max(MIN_BITMAP_BITS, max_cases / CASES_PER_BIT) / WORD_BITS / tasks)
+    bit = f"shiftleft(1L, int(pmod(xxhash64({CASE_ID}), {WORD_BITS})))"
+    marks = cases.selectExpr(
+        CASE_ID, f"pmod(hash({CASE_ID}), {words}) AS word", f"{bit} AS cases", f"if(died, {bit}, 0) AS deaths"
+    )
 
+    def estimate(bitmap: str) -> Column:
+        bits = words * WORD_BITS
+        return F.round(-bits * F.log1p(-F.sum(F.bit_count(bitmap)) / bits)).cast("long").alias(bitmap)
 
-def estimated_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:
-    """`case_breakdown` from two sketches per value, without keeping track of each case's values."""
-    observations = union_all(case_observations(rows, cases, packed(features)))
-    estimates = observations.groupBy("place", "value").agg(
-        F.hll_sketch_estimate(_sketch(_case_hash())).alias("cases"),
-        F.hll_sketch_estimate(_sketch(F.when(F.col("deaths") > 0, _case_hash()))).alias("deaths"),
+    totals = (
+        union_all(observations(rows, marks, packed(features)))
+        .groupBy("place", "value", "word")
+        .agg(F.bit_or("cases").alias("cases"), F.bit_or("deaths").alias("deaths"))
+        .groupBy("place", "value")
+        .agg(estimate("cases"), estimate("deaths"))
     )
-    deaths = F.least("deaths", "cases").alias("deaths")
-    return estimates.select(name_at(features, "place").alias("feature"), "value", "cases", deaths)
+    return with_feature_names(totals, features)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -63,7 +79,9 @@ def quarterly_case_sketches(deliveries: DataFrame) -> DataFrame:
     """A mergeable `sketch` of the case ids delivered with each substance in each quarter."""
     substances = F.explode(F.array_distinct(f"patient.drug.activesubstance.{SUBSTANCE}")).alias(SUBSTANCE)
     entries = deliveries.select(CASE_ID, quarter_start("delivered_at").alias("quarter_start"), substances).dropna()
-    return entries.groupBy(SUBSTANCE, "quarter_start").agg(_sketch(_case_hash()).alias("sketch"))
+    # A sketch skips the empty string, which is a valid id, so it is fed hashes.
+    sketch = F.hll_sketch_agg(F.xxhash64(CASE_ID), LOG2_REGISTERS)
+    return entries.groupBy(SUBSTANCE, "quarter_start").agg(sketch.alias("sketch"))
 
 
 def cases_to_date(sketches: DataFrame) -> DataFrame:

@@ -54,7 +54,9 @@ def validity_periods(deliveries: DataFrame) -> DataFrame:
 def restated_quarters(deliveries: DataFrame, patients: DataFrame) -> DataFrame:
     """For each delivery quarter, the quarters in which its reports were first received, and how many are archived."""
     per_case = deliveries.groupBy(
-        CASE_ID, quarter_number("delivered_at").alias("delivered"), quarter_number(parse_date("receivedate")).alias("received")
+        CASE_ID,
+        quarter_number("delivered_at").alias("delivered"),
+        quarter_number(parse_date("receivedate")).alias("received"),
     ).count()
     archived = case_ids(patients).withColumn("archived", F.lit(True))
     delivered, received = F.col("delivered"), F.col("received")

@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 from casemill.functions.dates import parse_date
 from casemill.functions.values import ascii_upper
 from casemill.operators import cooccurrence, linkage, outcomes
-from casemill.operators.cases import first_received
+from casemill.operators.cases import first_received, patient_facts
+from casemill.operators.shaping import union_all
+from casemill.operators.stability import yearly_shift
 from casemill.plans.archive import Archive
-from casemill.schema import SUBSTANCE
-from casemill.session import materialize
+from casemill.schema import KNOWN_BEFOREHAND, SUBSTANCE
+from casemill.session import in_parallel, materialize
 
 
 def country_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country, sex and year crossed, with every subtotal counted in distinct cases."""
     archive = Archive(spark, data_dir)
-    features = {name: F.col(name) for name in ("occurcountry", "patientsex")}
-    return outcomes.subtotals(archive.patients, archive.cases(), **features, received_year=F.year(parse_date("receivedate")))
+    return outcomes.subtotals(
+        archive.patients,
+        archive.cases(),
+        occurcountry=F.col("occurcountry"),
+        patientsex=F.col("patientsex"),
+        received_year=F.year(parse_date("receivedate")),
+    )
 
 
 def age_sex_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +34,19 @@ def age_sex_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.death_rates_by_age_and_sex(archive.patients, archive.cases())
 
 
+def adjusted_death_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deaths with each drug, indication, route and form, against those that age and sex alone would explain."""
+    archive = Archive(spark, data_dir)
+    return outcomes.standardized_death_ratios(archive.drugs, archive.cases(*patient_facts()), KNOWN_BEFOREHAND["drugs"])
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the mix of values moves from year to year, for every feature that is known before treatment."""
+    archive = Archive(spark, data_dir)
+    cases, tables = materialize(archive.cases(first_received())), archive.entities(*KNOWN_BEFOREHAND)
+    return union_all(in_parallel(spark, lambda name: yearly_shift(tables[name], cases, KNOWN_BEFOREHAND[name]), tables))
+
+
 def substance_quarter_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each substance's cases and deaths quarter by quarter, with a trailing one-year death rate."""
     archive = Archive(spark, data_dir)
@@ -50,7 +70,8 @@ def drug_reaction_breakdown(spark: SparkSession, data_dir: str, min_cases: int =
 def drug_pair_breakdown(spark: SparkSession, data_dir: str, min_cases: int = 3) -> DataFrame:
     """The death rate of two substances taken together, beside that of each taken without the other."""
     archive = Archive(spark, data_dir)
-    pairs = cooccurrence.pair_death_rates(cooccurrence.case_items(archive.drugs, archive.cases(), F.col(SUBSTANCE)), min_cases)
+    substances = cooccurrence.case_items(archive.drugs, archive.cases(), F.col(SUBSTANCE))
+    pairs = cooccurrence.pair_death_rates(substances, min_cases)
     return pairs.toDF("substance_a", "substance_b", "cases", "deaths", "death_rate", "rate_a_only", "rate_b_only")
 
 
@@ -68,6 +89,11 @@ def duplicate_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.duplicate_cases(Archive(spark, data_dir).patients)
 
 
+def probable_duplicate_cases(spark: SparkSession, data_dir: str, min_details: int = 4) -> DataFrame:
+    """Group the ids whose patient, substances and reactions are all alike, even if they share no number."""
+    return linkage.lookalike_cases(**Archive(spark, data_dir).entities(), min_details=min_details)
+
+
 def product_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a product's spellings, brands and generic names through the label sets that they share."""
     return linkage.product_synonyms(Archive(spark, data_dir).drugs)

@@ -1,6 +1,6 @@
 """The results of the feature engineering queries, stated by brute force in DuckDB's SQL."""
 
-from casemill.plans.archive_sql import AGE_YEARS, CASES, DISTINCT_COUNTS, as_date, as_decimal
+from casemill.plans.archive_sql import AGE_YEARS, CASES, DISTINCT_COUNTS, as_date, as_decimal, unpivoted
 
 COUNTRY_YEAR_TOTALS = f"""
 WITH {CASES},
@@ -125,3 +125,62 @@ SELECT node AS medicinalproduct, n_rows,
     count(*) OVER (PARTITION BY component) AS group_size, group_cases
 FROM nodes JOIN components USING (node) JOIN group_counts USING (component)
 """
+
+_PEOPLE = f"""
+people AS (
+    SELECT safetyreportid, max({AGE_YEARS}) AS age, min(occurcountry) AS country,
+        list(DISTINCT patientsex) FILTER (patientsex IN ('1', '2')) AS sexes,
+        CASE WHEN len(sexes) = 1 THEN sexes[1] END AS sex
+    FROM patients WHERE safetyreportid IS NOT NULL GROUP BY safetyreportid)
+"""
+
+_KNOWN_BEFOREHAND = f"""
+of_patients AS (SELECT safetyreportid, occurcountry, patientsex, patientonsetage, patientweight FROM patients),
+of_drugs AS (
+    SELECT safetyreportid, medicinalproduct, activesubstancename, drugindication, drugadministrationroute,
+        drugdosageform
+    FROM drugs),
+patient_values AS (SELECT DISTINCT * FROM {unpivoted("of_patients", "safetyreportid")}),
+drug_values AS (SELECT DISTINCT * FROM {unpivoted("of_drugs", "safetyreportid")})
+"""
+
+ADJUSTED_DEATH_RATIOS = f"""
+WITH {CASES}, {_PEOPLE}, {_KNOWN_BEFOREHAND},
+rated AS (
+    SELECT safetyreportid, died, avg(died::INTEGER) OVER (PARTITION BY floor(age / 10), sex) AS rate
+    FROM cases JOIN people USING (safetyreportid))
+SELECT feature, value, {DISTINCT_COUNTS}, sum(rate) AS expected, deaths / nullif(expected, 0) AS death_ratio
+FROM drug_values JOIN rated USING (safetyreportid) GROUP BY feature, value
+"""
+
+FEATURE_DRIFT = f"""
+WITH {CASES}, {_KNOWN_BEFOREHAND},
+shares AS (
+    SELECT feature, year(received)::INTEGER AS received_year, [value] AS value, count(*) AS n,
+        n / sum(n) OVER (PARTITION BY feature, received_year) AS share
+    FROM (FROM patient_values UNION ALL FROM drug_values) AS observed JOIN cases USING (safetyreportid)
+    WHERE received IS NOT NULL GROUP BY feature, received_year, observed.value),
+before AS (SELECT feature, received_year + 1 AS received_year, value, share AS last_share FROM shares)
+SELECT feature, received_year, sum(n)::BIGINT AS n_observations,
+    1 - sum(least(share, coalesce(last_share, 0))) AS shift,
+    coalesce(sum(share) FILTER (last_share IS NULL), 0) AS new_share
+FROM shares LEFT JOIN before USING (feature, received_year, value)
+WHERE (feature, received_year) IN (SELECT (feature, received_year) FROM before)
+GROUP BY feature, received_year
+"""
+
+PROBABLE_DUPLICATE_CASES = f"""
+WITH {_PEOPLE},
+taken AS (SELECT safetyreportid, list_sort(list_distinct(list(activesubstancename))) AS names FROM drugs GROUP BY ALL),
+seen AS (
+    SELECT safetyreportid, list_sort(list_distinct(list(
+        translate(reactionmeddrapt, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')))) AS terms
+    FROM reactions GROUP BY ALL)
+SELECT safetyreportid, min(safetyreportid) OVER alike AS group_id, count(*) OVER alike AS group_size,
+    len(names) + len(terms) AS n_details
+FROM people JOIN taken USING (safetyreportid) JOIN seen USING (safetyreportid)
+WHERE age IS NOT NULL AND sex IS NOT NULL AND country IS NOT NULL
+    AND len(names) > 0 AND len(terms) > 0 AND n_details >= 4
+WINDOW alike AS (PARTITION BY age, sex, country, names, terms)
+QUALIFY group_size > 1
+"""

@@ -17,7 +17,8 @@ def approx_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated cases and deaths for every value of every drug feature."""
     archive = Archive(spark, data_dir)
     drugs = clean_drugs(archive.drugs)
-    return sketches.estimated_breakdown(drugs, archive.cases(), features_of(drugs, NOT_FEATURES["drugs"]))
+    features = features_of(drugs, NOT_FEATURES["drugs"])
+    return sketches.estimated_breakdown(drugs, archive.cases(), features, max_cases=archive.patients.count())
 
 
 def approx_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:

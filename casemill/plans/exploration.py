@@ -10,13 +10,9 @@ from casemill.jobs.catalogue import BREAKDOWNS, BY_FEATURE, store_catalogue
 from casemill.operators import breakdown, charts
 from casemill.operators.explorer import DEFAULT_FEATURE
 from casemill.plans.archive import Archive
-from casemill.schema import NOT_FEATURES
+from casemill.schema import KNOWN_BEFOREHAND, NOT_FEATURES
 from casemill.sources.store import Store
 
-# Features that are known before a drug is given, and so may serve to predict its outcome.
-PATIENT_PREDICTORS = ("occurcountry", "patientsex", "patientonsetage", "patientweight")
-DRUG_PREDICTORS = ("medicinalproduct", "activesubstancename", "drugindication", "drugadministrationroute", "drugdosageform")
-
 
 def patient_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cases and deaths for every value of every patient feature, without bad cases."""
@@ -45,7 +41,9 @@ def feature_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.headline_figures(Archive(spark, data_dir).explorer("drugs", "reactions").catalogue(), BY_FEATURE)
 
 
-def scatter_points(spark: SparkSession, data_dir: str, feature: str = DEFAULT_FEATURE, include_nulls: bool = False) -> DataFrame:
+def scatter_points(
+    spark: SparkSession, data_dir: str, feature: str = DEFAULT_FEATURE, include_nulls: bool = False
+) -> DataFrame:
     """One feature's values as points of cases against deaths."""
     return charts.scatter(_one_feature(spark, data_dir, feature), include_nulls)
 
@@ -96,8 +94,8 @@ def feature_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bits each feature that is known before treatment tells about death."""
     archive = Archive(spark, data_dir)
     cases = archive.cases()
-    of_patients = breakdown.case_breakdown(archive.patients, cases, PATIENT_PREDICTORS)
-    of_drugs = breakdown.case_breakdown(archive.drugs, cases, DRUG_PREDICTORS)
+    of_patients = breakdown.case_breakdown(archive.patients, cases, KNOWN_BEFOREHAND["patients"])
+    of_drugs = breakdown.case_breakdown(archive.drugs, cases, KNOWN_BEFOREHAND["drugs"])
     return charts.information_about_death(of_patients.union(of_drugs))
 
 

@@ -58,7 +58,8 @@ FROM catalogue GROUP BY ALL
 """
 
 SCATTER_POINTS = f"""
-WITH {_VALUES} SELECT value, cases AS x, deaths AS y FROM by_patient WHERE feature = 'occurcountry' AND value IS NOT NULL
+WITH {_VALUES}
+SELECT value, cases AS x, deaths AS y FROM by_patient WHERE feature = 'occurcountry' AND value IS NOT NULL
 """
 
 PIE_SHARES = f"""
@@ -117,7 +118,8 @@ of_drugs AS (
 observations AS ({unpivoted("of_patients", "safetyreportid")} UNION {unpivoted("of_drugs", "safetyreportid")}),
 cells AS (
     SELECT feature, value, died, count(*) AS n, sum(n) OVER (PARTITION BY feature) AS total,
-        sum(n) OVER (PARTITION BY feature, value) AS with_value, sum(n) OVER (PARTITION BY feature, died) AS with_outcome
+        sum(n) OVER (PARTITION BY feature, value) AS with_value,
+        sum(n) OVER (PARTITION BY feature, died) AS with_outcome
     FROM observations JOIN cases USING (safetyreportid) GROUP BY feature, value, died)
 SELECT feature, sum(n)::BIGINT AS n_observations, count(DISTINCT [value]) AS n_values,
     sum(n / total * log2(n * total / (with_value * with_outcome))) AS bits

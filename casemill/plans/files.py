@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from casemill.functions.nested import list_length
 from casemill.jobs.discover import saved_schema, store_census
-from casemill.jobs.load import BY_YEAR, UNREADABLE_FILES, YearlyLoad
+from casemill.jobs.load import YearlyLoad
 from casemill.operators.drift import undeclared_values
-from casemill.operators.file_checks import check_files
+from casemill.operators.file_checks import changes_between_deliveries, check_files
 from casemill.schema import CASE_ID
-from casemill.sources.documents import split_documents
-from casemill.sources.landing import DELIVERY_COLUMNS, ReportFiles
-from casemill.sources.stage import Stage
+from casemill.sources.landing import DELIVERY_COLUMNS
+from casemill.sources.stage import UNREADABLE_FILES, Stage
 from casemill.sources.store import Store
 from casemill.sources.tables import InputTables
 
 
 def file_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give every delivered file a status and its report counts, and quarantine the unreadable ones."""
-    checked = check_files(ReportFiles.of(InputTables(spark, data_dir).report_files))
+    checked = check_files(InputTables(spark, data_dir).files)
     broken = checked.select(*DELIVERY_COLUMNS, F.col("unreadable_body").alias("body")).dropna(subset="body")
     Store(spark, target).save(UNREADABLE_FILES, broken)
     return checked.select("file_id", "path", "status", "n_reports", "n_declared", "n_without_id", "is_current")
@@ -26,11 +25,23 @@ def file_validation(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def stage_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the reports of all readable deliveries as nested rows by year, and list them with their sizes."""
-    files, store = ReportFiles.of(InputTables(spark, data_dir).report_files), Store(spark, target)
-    stage = Stage(files.deliveries, store.save("staged_reports", split_documents(files.documents), BY_YEAR))
-    store.save(UNREADABLE_FILES, stage.unreadable())
-    sizes = [list_length("patient.drug").alias("n_drugs"), list_length("patient.reaction").alias("n_reactions")]
-    return stage.reports().select("file_id", "position", "file_year", "file_quarter", CASE_ID, "safetyreportversion", *sizes)
+    store = Store(spark, target)
+    Stage.of(InputTables(spark, data_dir).files).save(store)
+    return Stage.saved_in(store).reports.select(
+        "file_id",
+        "position",
+        "file_year",
+        "file_quarter",
+        CASE_ID,
+        "safetyreportversion",
+        list_length("patient.drug.drugcharacterization").alias("n_drugs"),
+        list_length("patient.reaction.reactionoutcome").alias("n_reactions"),
+    )
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each file that was delivered again changes, case by case, compared with the delivery it replaces."""
+    return changes_between_deliveries(Stage.of(InputTables(spark, data_dir).files))
 
 
 def schema_census(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -45,7 +56,7 @@ def undeclared_fields(spark: SparkSession, data_dir: str, target: str | None = N
 
 def load_discovered_patients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the patient table with the schema found in the files, so that undeclared fields become columns too."""
-    files, store = ReportFiles.of(InputTables(spark, data_dir).report_files), Store(spark, target)
+    files, store = InputTables(spark, data_dir).files, Store(spark, target)
     store_census(files.documents, store)
     YearlyLoad(files, store, tables=["patients"], schema=saved_schema(store)).run_at_once()
     return store.read("patients")

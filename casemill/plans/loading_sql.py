@@ -1,6 +1,17 @@
 """The results of the loading queries, stated in DuckDB's SQL."""
 
-from casemill.plans.archive_sql import CURRENT_FILES, DELIVERIES, LIST_COLUMNS, LOADED_FILES, TABLE_COUNTS, as_date, offends
+from casemill.plans.archive_sql import (
+    CURRENT_FILES,
+    DELIVERIES,
+    DIED,
+    DISTINCT_COUNTS,
+    LIST_COLUMNS,
+    LOADED_FILES,
+    TABLE_COUNTS,
+    as_date,
+    offends,
+    unpivoted,
+)
 
 
 def _fields(document: str, paths: str) -> str:
@@ -94,3 +105,25 @@ SELECT report ->> '$.occurcountry' AS occurcountry, count(DISTINCT safetyreporti
 FROM reports ANTI JOIN file_bad_cases USING (safetyreportid)
 WHERE occurcountry IS NOT NULL GROUP BY ALL
 """
+
+FILES_TO_FLAG_COUNTS = f"""
+WITH kept AS (FROM ({LOAD_PATIENTS}) ANTI JOIN ({LOAD_BAD_CASES}) USING (safetyreportid)),
+of_patients AS (
+    SELECT COLUMNS(*)::VARCHAR, {DIED} AS died
+    FROM (SELECT safetyreportid, occurcountry, receivedate, receiptdate, transmissiondate, serious, seriousnessdeath,
+        seriousnesshospitalization, qualification, reportercountry, senderorganization, patientonsetage, patientsex,
+        patientweight FROM kept)),
+of_drugs AS (
+    SELECT * EXCLUDE (file_year, "index", drug_key, spl_id, spl_set_id, drugstartdate, drugstartdateformat,
+        application_number, package_ndc, product_ndc)
+    FROM ({LOAD_DRUGS})),
+of_reactions AS (SELECT * EXCLUDE (file_year, "index", reaction_key) FROM ({LOAD_REACTIONS})),
+of_entries AS (
+    SELECT 'drugs' AS table_name, * FROM {unpivoted("of_drugs", "safetyreportid")}
+    UNION ALL SELECT 'reactions', * FROM {unpivoted("of_reactions", "safetyreportid")})
+SELECT 'patients' AS table_name, feature, value, {DISTINCT_COUNTS}
+FROM {unpivoted("of_patients", "safetyreportid, died")} GROUP BY ALL
+UNION ALL
+SELECT table_name, feature, value, count(DISTINCT safetyreportid), count(seriousnessdeath)
+FROM of_entries JOIN kept USING (safetyreportid) GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemill.models import death
 from casemill.models.clusters import reaction_profile_clusters
+from casemill.models.evaluation import calibration, split_by_year
 from casemill.models.odds import adjusted_odds_ratios
 from casemill.models.predictors import feature_table
 from casemill.models.unusual import surprise_scores
@@ -33,10 +34,12 @@ def prior_death_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return earlier_outcomes(archive.drugs, archive.cases(first_received()))
 
 
-def death_risk_scores(spark: SparkSession, data_dir: str, target: str | None = None, from_year: int = HOLDOUT_YEAR) -> DataFrame:
+def death_risk_scores(
+    spark: SparkSession, data_dir: str, target: str | None = None, from_year: int = HOLDOUT_YEAR
+) -> DataFrame:
     """Train the death model on earlier cases, save it, and score the later ones with the saved model."""
     store = Store(spark, target)
-    training, later = death.split_by_year(Archive(spark, data_dir).modelled_cases(), from_year)
+    training, later = split_by_year(Archive(spark, data_dir).modelled_cases(), from_year)
     death.DeathModel.fit(training).save(store)
     return death.DeathModel.load(store).score(later).drop("received")
 
@@ -50,9 +53,15 @@ def death_model_backtest(
     return death.backtest_summary(cases, scores, years)
 
 
+def death_model_calibration(spark: SparkSession, data_dir: str, from_year: int = HOLDOUT_YEAR) -> DataFrame:
+    """Whether the death model's risks can be read as probabilities: predicted and observed rates on later cases."""
+    training, unseen = split_by_year(Archive(spark, data_dir).modelled_cases(), from_year)
+    return calibration(death.DeathModel.fit(training).score(unseen))
+
+
 def death_feature_importance(spark: SparkSession, data_dir: str, from_year: int = HOLDOUT_YEAR) -> DataFrame:
     """How much each predictor contributes to the death model's predictions for cases it has not seen."""
-    training, unseen = death.split_by_year(Archive(spark, data_dir).modelled_cases(), from_year)
+    training, unseen = split_by_year(Archive(spark, data_dir).modelled_cases(), from_year)
     return death.predictor_importance(death.DeathModel.fit(training), unseen)
 
 

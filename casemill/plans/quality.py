@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casemill.jobs.repair import store_distinct_rows
 from casemill.operators import bad_cases, case_audits, column_audits
+from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits
 from casemill.operators.cases import all_cases, first_received
 from casemill.operators.keys import shared_rank_keys, unique_keys
 from casemill.operators.outcomes import effect_of_exclusion
@@ -39,7 +40,8 @@ def first_element_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date column and format code, which values the load can read and which it turns into null."""
     archive = Archive(spark, data_dir)
-    return column_audits.date_kinds(archive.patients, REPORT_DATES).union(column_audits.date_kinds(archive.drugs, DRUG_DATES))
+    of_patients = column_audits.date_kinds(archive.patients, REPORT_DATES)
+    return of_patients.union(column_audits.date_kinds(archive.drugs, DRUG_DATES))
 
 
 def unknown_marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def unknown_marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_case_reasons(
-    spark: SparkSession, data_dir: str, target: str | None = None, limits: bad_cases.ListLimits = bad_cases.DEFAULT_LIMITS
+    spark: SparkSession, data_dir: str, target: str | None = None, limits: ListLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Store each bad case once, with the limits that it breaks, and set the offending drug rows aside."""
     drugs, store = Archive(spark, data_dir).drugs, Store(spark, target)
@@ -77,7 +79,8 @@ def route_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_field_contradictions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the cases whose dates, flags and outcomes contradict each other, for use as an explorer's bad cases."""
-    return Store(spark, target).save("contradictions", case_audits.broken_rules(**Archive(spark, data_dir).entities()))
+    findings = case_audits.broken_rules(**Archive(spark, data_dir).entities())
+    return Store(spark, target).save("contradictions", findings)
 
 
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +104,9 @@ def completeness_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     years = all_cases(archive.patients, first_received()).select(CASE_ID, F.year("received").alias("received_year"))
     tables = archive.entities("patients", "drugs")
     return stack_tables({name: column_audits.missing_by_year(rows, years) for name, rows in tables.items()})
+
+
+def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which senders the bad cases, the missing ages and sexes and the slow reports come from."""
+    archive = Archive(spark, data_dir)
+    return case_audits.sender_quality(archive.patients, archive.bad_cases)

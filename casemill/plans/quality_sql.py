@@ -1,6 +1,6 @@
 """The results of the data quality queries, stated in DuckDB's SQL."""
 
-from casemill.plans.archive_sql import CASES, DISTINCT_COUNTS, LIST_COLUMNS, as_date, offends, unpivoted
+from casemill.plans.archive_sql import AGE_YEARS, CASES, DISTINCT_COUNTS, LIST_COLUMNS, as_date, offends, unpivoted
 
 _CHILDREN = """
 children AS (
@@ -162,3 +162,17 @@ SELECT table_name, feature AS column_name, year(received)::INTEGER AS received_y
     count(*) FILTER (coalesce(value, '') = '') AS n_missing, avg((coalesce(value, '') = '')::INTEGER) AS missing_share
 FROM cells LEFT JOIN all_cases USING (safetyreportid) GROUP BY ALL
 """
+
+SENDER_SCORECARD = f"""
+WITH {CASES},
+reports AS (
+    SELECT *, {AGE_YEARS} AS age, CASE WHEN length(transmissiondate) = 8 AND length(receiptdate) = 8
+        THEN {as_date("transmissiondate")} - {as_date("receiptdate")} END AS days
+    FROM patients)
+SELECT senderorganization, count(*) AS n_reports, count(DISTINCT safetyreportid) AS n_cases,
+    count(DISTINCT safetyreportid) FILTER (safetyreportid IN (FROM bad)) AS n_bad_cases,
+    avg((age IS NULL)::INTEGER) AS no_age_share,
+    avg(coalesce(patientsex NOT IN ('1', '2'), true)::INTEGER) AS no_sex_share,
+    avg(days) FILTER (days >= 0) AS mean_days_to_send
+FROM reports GROUP BY senderorganization
+"""

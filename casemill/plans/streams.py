@@ -40,7 +40,9 @@ def stream_drop_resends(spark: SparkSession, data_dir: str, target: str | None =
 def stream_current_cases(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the current state of every case as follow-ups arrive out of order."""
     cases = reports.current_cases(_feed(spark, data_dir), Store(spark, target)).run().read(reports.CURRENT_CASES)
-    return cases.select(CASE_ID, "delivery_id", "version", "occurcountry", "died", "n_drugs", "n_deliveries", "ever_died")
+    return cases.select(
+        CASE_ID, "delivery_id", "version", "occurcountry", "died", "n_drugs", "n_deliveries", "ever_died"
+    )
 
 
 def stream_breakdown(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -51,8 +53,7 @@ def stream_breakdown(spark: SparkSession, data_dir: str, target: str | None = No
 
 def stream_weekly_intake(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Monitor the feed: reports, deaths and contradictory reports per week and sender."""
-    weeks = reports.weekly_intake(_feed(spark, data_dir), Store(spark, target)).run().read(reports.WEEKLY_INTAKE)
-    return weeks.drop("bucket")
+    return reports.weekly_intake(_feed(spark, data_dir), Store(spark, target)).run().read(reports.WEEKLY_INTAKE)
 
 
 def stream_followup_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

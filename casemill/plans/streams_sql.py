@@ -1,6 +1,15 @@
 """The final results of the streaming queries, stated in DuckDB's SQL."""
 
-from casemill.plans.archive_sql import ALL_FILES, DELIVERIES, DIED, DISTINCT_COUNTS, NEWEST_FIRST, TABLE_COUNTS, VERSION, offends
+from casemill.plans.archive_sql import (
+    ALL_FILES,
+    DELIVERIES,
+    DIED,
+    DISTINCT_COUNTS,
+    NEWEST_FIRST,
+    TABLE_COUNTS,
+    VERSION,
+    offends,
+)
 
 STREAM_FILE_LOAD = f"WITH {ALL_FILES} SELECT file_id, {TABLE_COUNTS} FROM stored GROUP BY ALL"
 

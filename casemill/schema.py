@@ -64,8 +64,14 @@ NOT_FEATURES = {
     "reactions": ("index", "reaction_key", "safetyreportid"),
 }
 
-# Columns that the jobs add to say where a row came from or where it is stored.
-PROVENANCE = ("file_id", "file_year", "file_quarter", "position", "delivery_id", "delivered_at", "bucket")
+# Features that are known before a drug is given, and so may serve to predict its outcome.
+KNOWN_BEFOREHAND = {
+    "patients": ("occurcountry", "patientsex", "patientonsetage", "patientweight"),
+    "drugs": ("medicinalproduct", "activesubstancename", "drugindication", "drugadministrationroute", "drugdosageform"),
+}
+
+# Columns that the jobs add to say where a row came from.
+PROVENANCE = ("file_id", "file_year", "file_quarter", "position", "delivery_id", "delivered_at")
 
 
 def _struct(*fields: str | tuple[str, DataType]) -> StructType:

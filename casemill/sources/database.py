@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from casemill.session import is_single_process, scratch_folder
 
-# Session settings that name a database: `<prefix>url`, and any other option of Spark's JDBC source.
+# Session settings that name a database: `url`, `connections` and any option of Spark's JDBC source.
 SETTING_PREFIX = "spark.casemill.jdbc."
 
+DEFAULT_CONNECTIONS = 8
+
 # A number stored with each row, by which a table is read back in parallel.
 SLICE_COLUMN = "read_slice"
 
@@ -19,9 +21,9 @@ SLICE_COLUMN = "read_slice"
 class Database:
     """A JDBC address, options such as `user` and `password`, and how many connections a table may take."""
 
-    url: str
+    url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
@@ -30,12 +32,17 @@ class Database:
         If they name none, a single-process session gets a new embedded Derby database, which needs no server.
         No other process can open it, so on a cluster the setting is required.
         """
-        settings = {k.removeprefix(SETTING_PREFIX): v for k, v in spark.conf.getAll.items() if k.startswith(SETTING_PREFIX)}
-        if "url" in settings:
-            return cls(settings.pop("url"), settings)
-        if not is_single_process(spark):
+        options = {
+            key.removeprefix(SETTING_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTING_PREFIX)
+        }
+        url, connections = options.pop("url", None), int(options.pop("connections", DEFAULT_CONNECTIONS))
+        if url is None and not is_single_process(spark):
             raise RuntimeError(f"set {SETTING_PREFIX}url to a database that every executor can reach")
-        return cls(f"jdbc:derby:{scratch_folder(spark, 'database').removeprefix('file:')};create=true")
+        if url is None:
+            url = f"jdbc:derby:{scratch_folder(spark, 'database').removeprefix('file:')};create=true"
+        return cls(url, options, connections)
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
         """Replace the table (`overwrite`) or add to it (`append`). Each task commits its rows as one transaction."""
@@ -47,3 +54,8 @@ class Database:
         slices = {"column": SLICE_COLUMN, "lowerBound": 0, "upperBound": self.connections}
         rows = spark.read.jdbc(self.url, table, numPartitions=self.connections, properties=dict(self.options), **slices)
         return rows.drop(SLICE_COLUMN)
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        """A table's number of rows, counted by the database."""
+        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
+        return int(spark.read.jdbc(self.url, counted, properties=dict(self.options)).first()[0])

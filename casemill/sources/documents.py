@@ -1,98 +1,92 @@
 """Parse report files: JSON documents of the form `{"meta": {...}, "results": [report, ...]}`.
 
-A document is first cut into the texts of its reports, which are then spread over the cluster and parsed
-with the declared schema. A large document so occupies one task only briefly, and a field of an unexpected
-shape costs that field, not the file.
+A document is parsed with a declared schema by the task that reads it, so its text is never shuffled and the
+fields that the schema leaves out are skipped. A value of an unexpected shape costs that value, not the file.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from casemill.functions.nested import FieldPath
+from casemill.functions.nested import type_at, with_text_at
 from casemill.schema import REPORT_SCHEMA
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# Consecutive reports of one document that are parsed by the same task.
-REPORTS_PER_SLICE = 250
-
 # Fields that some files give as an object and others as a list of objects.
 DUPLICATE_PATH = ("reportduplicate",)
 RECURRENCE_PATH = ("patient", "drug", "drugrecurrence")
 
-_FRAMED_DOCUMENT = "array<struct<meta: struct<results: struct<total: bigint>>, results: array<string>, end: boolean>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 # The colon after a key, and behind it a number with a fraction or an exponent.
 _FRACTIONAL_VALUE = r':(?=\s*+-?\d++[.eE])(?<=\w"\s{0,16}:)\s*+(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?)'
 
 
-def open_documents(files: DataFrame) -> DataFrame:
-    """Replace each file's `body` by `results`, the texts of its reports, and `n_declared`, the announced count.
+def open_documents(files: DataFrame, schema: StructType) -> DataFrame:
+    """Replace each file's `body` by `results`, its reports read as `schema`, and `n_declared`, the announced count.
 
     A file is readable if it is exactly one JSON object with a results list. For any other, both are null and
     the text is kept in `unreadable_body`.
     """
     # Spark would respell 72.50 as 72.5; in quotes, the number stays as it was reported.
     body = F.regexp_replace("body", _FRACTIONAL_VALUE, ':"$1"')
-    # The parser stops after the first value. Only if nothing else follows it does it arrive at the end mark.
-    framed = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":true}]')), _FRAMED_DOCUMENT, STRICT_JSON)
-    document, end = F.get("framed", 0), F.get("framed", 1)["end"]
-    readable = (F.array_size("framed") == 2) & end & document["results"].isNotNull()
-    opened = {
-        "results": F.when(readable, document["results"]),
-        "n_declared": F.when(readable, document["meta"]["results"]["total"]),
-        "unreadable_body": F.when(readable, None).otherwise(F.coalesce("body", F.lit(""))),
-    }
-    return files.withColumn("framed", framed).withColumns(opened).drop("body", "framed")
+    # The parser ignores whatever follows the first value. Only if nothing does will it arrive at the end mark.
+    framed = F.concat(F.lit('{"documents":['), body, F.lit('],"end":true}'))
+    parsed = files.withColumn("typed", _parse_frame(framed, schema))
+
+    # After a value of the wrong shape the parser may lose its place. The rare documents that have one are cut
+    # into the texts of their reports, which are read as variants: slower, but it nulls nothing but that value.
+    misfit = F.col("typed.misfit")
+    well_formed = F.from_json(misfit, "end boolean", _STRICT_JSON)["end"]
+    parsed = parsed.withColumn("texts", F.when(well_formed, _parse_frame(misfit, StringType())))
+    cut = _only_document(F.col("texts"))
+    reread = F.transform(cut["results"], lambda report: F.try_parse_json(report).try_cast(schema))
+    document = F.when(misfit.isNull(), _only_document(F.col("typed"))).otherwise(cut.withField("results", reread))
+
+    readable = F.col("document.results").isNotNull()
+    return parsed.withColumn("document", document).select(
+        *[name for name in files.columns if name != "body"],
+        "document.results",
+        F.when(readable, F.col("document.meta.results.total")).alias("n_declared"),
+        F.when(~readable, F.coalesce("body", F.lit(""))).alias("unreadable_body"),
+    )
 
 
 def split_documents(files: DataFrame, schema: StructType = REPORT_SCHEMA) -> DataFrame:
     """One row per report: its file and period, its `position` from 1 and the nested `report`.
 
-    A file without reports leaves one row with a null position, which has `unreadable_body` if it is broken.
+    `schema` may leave declared fields out and add others. A file without reports leaves one row with a null
+    position, which has `unreadable_body` if the file is broken.
     """
     file_columns = ["file_id", "file_year", "file_quarter", "unreadable_body"]
-    texts = (
-        open_documents(files)
+    return (
+        open_documents(files, with_text_at(schema, {DUPLICATE_PATH, RECURRENCE_PATH}))
         .select(*file_columns, F.posexplode_outer("results").alias("position", "report"))
-        .withColumn("slice", F.floor(F.col("position") / REPORTS_PER_SLICE))
-        .hint("rebalance", "file_year", "slice")
-        .select(*file_columns, (F.col("position") + 1).alias("position"), "report")
+        .withColumns({"position": F.col("position") + 1, "report": _settle_shapes(F.col("report"), schema)})
     )
-    return parse_reports(texts, schema)
-
-
-def parse_reports(texts: DataFrame, schema: StructType = REPORT_SCHEMA) -> DataFrame:
-    """Turn the JSON text in the `report` column into a struct of `schema`, which extends the declared one."""
-    loose = _with_text_at(schema, {DUPLICATE_PATH, RECURRENCE_PATH})
-    flagged = StructType([*loose, StructField("_misfit", StringType())])
-    parsed = F.from_json("report", flagged, {"columnNameOfCorruptRecord": "_misfit"})
-
-    # After a value of the wrong shape the JSON parser may lose its place. The rare reports that have one are
-    # read again as variants, which is slower but nulls nothing except that value.
-    report = F.col("report")
-    reread = F.try_parse_json(report["_misfit"]).try_cast(loose)
-    fitted = F.when(report["_misfit"].isNull(), report.dropFields("_misfit")).otherwise(reread)
-
-    # With a list schema, from_json takes a lone object for a list of one.
-    drug_schema = schema["patient"].dataType["drug"].dataType.elementType
-    duplicates = F.from_json(report["reportduplicate"], ArrayType(schema["reportduplicate"].dataType))
-    drugs = F.transform(
-        report["patient"]["drug"],
-        lambda drug: drug.withField(
-            "drugrecurrence", F.from_json(drug["drugrecurrence"], drug_schema["drugrecurrence"].dataType)
-        ),
-    )
-    settled = report.withField("reportduplicate", F.get(duplicates, 0)).withField("patient.drug", drugs)
-    return texts.withColumn("report", parsed).withColumn("report", fitted).withColumn("report", settled)
-
-
-def _with_text_at(data_type: DataType, paths: set[FieldPath], here: FieldPath = ()) -> DataType:
-    if here in paths:
-        return StringType()
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_with_text_at(data_type.elementType, paths, here))
-    if isinstance(data_type, StructType):
-        return StructType([StructField(f.name, _with_text_at(f.dataType, paths, (*here, f.name))) for f in data_type])
-    return data_type
+
+
+def _parse_frame(text: Column, report_type: DataType) -> Column:
+    """The `documents` and the `end` mark of a framed text; `misfit` is the text itself if anything didn't fit."""
+    meta = StructType().add("results", StructType().add("total", "long"))
+    document = StructType().add("meta", meta).add("results", ArrayType(report_type))
+    frame = StructType().add("documents", ArrayType(document)).add("end", "boolean").add("misfit", "string")
+    return F.from_json(text, frame, _STRICT_JSON)
+
+
+def _only_document(frame: Column) -> Column:
+    return F.when(frame["end"] & (F.array_size(frame["documents"]) == 1), F.get(frame["documents"], 0))
+
+
+def _settle_shapes(report: Column, schema: StructType) -> Column:
+    """Parse the drifting fields, which were read as text. With a list schema, a lone object is a list of one."""
+    settled = report
+    if duplicate_type := type_at(schema, DUPLICATE_PATH):
+        duplicates = F.from_json(report["reportduplicate"], ArrayType(duplicate_type))
+        settled = settled.withField("reportduplicate", F.get(duplicates, 0))
+    if recurrence_type := type_at(schema, RECURRENCE_PATH):
+        drugs = F.transform(
+            report["patient"]["drug"],
+            lambda drug: drug.withField("drugrecurrence", F.from_json(drug["drugrecurrence"], recurrence_type)),
+        )
+        settled = settled.withField("patient.drug", drugs)
+    return settled

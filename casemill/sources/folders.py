@@ -5,6 +5,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A folder addressed through Hadoop, so that it shares the session's file systems and credentials."""
@@ -19,13 +21,25 @@ class Folder:
         """The Hadoop path of the folder or of something below it."""
         return self._new_path("/".join((self.location, *names)))
 
+    def exists(self, *names: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self.file_system.exists(self.path(*names))
+
     def children(self, *names: str) -> list[str]:
         """The sorted names of a subfolder's visible entries; none if it doesn't exist."""
-        path = self.path(*names)
-        if not self.file_system.exists(path):
+        if not self.exists(*names):
             return []
-        found = (status.getPath().getName() for status in self.file_system.listStatus(path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        found = (status.getPath().getName() for status in self.file_system.listStatus(self.path(*names)))
+        return sorted(name for name in found if not name.startswith(_HIDDEN))
+
+    def empty_files(self) -> list[tuple[str, int]]:
+        """The address and modification time, in milliseconds, of each empty file that a wildcard location matches."""
+        found = []
+        for matched in self.file_system.globStatus(self.path()) or ():
+            for entry in self.file_system.listStatus(matched.getPath()) if matched.isDirectory() else [matched]:
+                if entry.getLen() == 0 and entry.isFile() and not entry.getPath().getName().startswith(_HIDDEN):
+                    found.append((entry.getPath().toUri().toString(), entry.getModificationTime()))
+        return found
 
     def read_text(self, *names: str) -> str:
         """The content of a small UTF-8 file."""

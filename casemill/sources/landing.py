@@ -13,10 +13,20 @@ from casemill.sources.folders import Folder
 DELIVERY_COLUMNS = ("file_id", "path", "file_year", "file_quarter", "delivered_at")
 DOCUMENT_COLUMNS = ("file_year", "file_quarter", "file_id", "body")
 
+# The ways in which tables made from the files are partitioned.
+BY_YEAR = ("file_year",)
+BY_PERIOD = ("file_year", "file_quarter")
+
 # The innermost folder named like `2016` or `2016q3`.
 _PERIOD_FOLDER = r".*/([0-9]{4})(?:[qQ]([1-4]))?/"
 
 
+def filed_in(years: Collection[int]) -> Column:
+    """Whether the source files a row's file under one of the years."""
+    listed = ", ".join(f"{year:d}" for year in years)
+    return F.expr(f"file_year IN ({listed})" if years else "false")
+
+
 @dataclass(frozen=True)
 class ReportFiles:
     """Delivered files. What is known about them is kept apart from their texts, which are too big to join."""
@@ -35,7 +45,7 @@ class ReportFiles:
 
     def in_years(self, years: Collection[int]) -> "ReportFiles":
         """Only the files that the source files under one of the years."""
-        return self.where(F.col("file_year").isin(list(years)))
+        return self.where(filed_in(years))
 
 
 def read_json_files(spark: SparkSession, pattern: str) -> ReportFiles:
@@ -44,17 +54,24 @@ def read_json_files(spark: SparkSession, pattern: str) -> ReportFiles:
     A file's period comes from a folder named like `2016` or `2016q3` (a year alone counts as its first
     quarter), and its delivery time is its modification time.
     """
-    path = F.col("_metadata.file_path")
-    modified = F.col("_metadata.file_modification_time")
+    found = _read_whole_files(spark, pattern, "value string").selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_modification_time AS modified", "value AS body"
+    )
+    # Spark passes over empty files, which must be quarantined like any other broken delivery.
+    if empty := Folder(spark, pattern).empty_files():
+        listed = spark.createDataFrame(empty, "path string, millis bigint")
+        found = found.union(listed.selectExpr("path", "timestamp_millis(millis)", "''"))
+
+    path, modified = F.col("path"), F.col("modified")
     year, quarter = (F.regexp_extract(path, _PERIOD_FOLDER, group).try_cast("int") for group in (1, 2))
     no_period = F.raise_error(F.concat(F.lit("no folder named like 2016 or 2016q3 above "), path))
-    files = _read_whole_files(spark, pattern, "value string").select(
+    files = found.select(
         F.xxhash64(path, modified).alias("file_id"),
-        path.alias("path"),
+        path,
         F.coalesce(year, no_period).alias("file_year"),
         F.coalesce(quarter, F.lit(1)).alias("file_quarter"),
         utc_wall_clock(modified).alias("delivered_at"),
-        F.col("value").alias("body"),
+        "body",
     )
     return ReportFiles.of(files)
 

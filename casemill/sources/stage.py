@@ -1,5 +1,6 @@
 """Report files parsed once into nested Parquet rows, from which every table is then derived."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,7 +11,16 @@ from pyspark.sql.types import StructType
 from casemill.schema import REPORT_SCHEMA
 from casemill.session import materialize
 from casemill.sources.documents import split_documents
-from casemill.sources.landing import ReportFiles
+from casemill.sources.landing import BY_YEAR, ReportFiles, filed_in
+from casemill.sources.store import Store
+
+# The table in which jobs quarantine the files that they can't read.
+UNREADABLE_FILES = "unreadable_files"
+
+# The tables of a saved stage, which may share a store with the tables loaded from it.
+STAGED_REPORTS = "staged_reports"
+STAGED_FILES = "staged_files"
+STAGED_UNREADABLE_FILES = "staged_unreadable_files"
 
 
 def file_recency() -> Column:
@@ -25,35 +35,49 @@ def newest_per_path(deliveries: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Stage:
-    """The stored rows of `split_documents`, with the deliveries that they came from."""
+    """Parsed files, cheap to read again and splittable however large a file was.
+
+    `reports` has the nested reports, each with its file, period and position. `readable` lists the deliveries
+    that they came from, empty ones included, and `unreadable` the others, with their `body`.
+    """
 
-    deliveries: DataFrame
-    rows: DataFrame
+    reports: DataFrame
+    readable: DataFrame
+    unreadable: DataFrame
 
     @classmethod
     def of(cls, files: ReportFiles, schema: StructType = REPORT_SCHEMA) -> "Stage":
         """Parse the files into scratch space."""
-        return cls(files.deliveries, materialize(split_documents(files.documents, schema)))
+        rows = materialize(split_documents(files.documents, schema))
+        reports = rows.where("position IS NOT NULL")
+        first_rows = rows.where("unreadable_body IS NULL AND (position = 1 OR position IS NULL)")
+        broken = rows.where("unreadable_body IS NOT NULL").selectExpr("file_id", "unreadable_body AS body")
+        return cls(
+            reports.selectExpr("file_id", "position", "file_year", "file_quarter", "report.*"),
+            files.deliveries.join(first_rows.select("file_id"), "file_id", "left_semi"),
+            files.deliveries.join(broken, "file_id"),
+        )
+
+    @classmethod
+    def saved_in(cls, store: Store) -> "Stage":
+        """The stage that was last saved in the store."""
+        return cls(store.read(STAGED_REPORTS), store.read(STAGED_FILES), store.read(STAGED_UNREADABLE_FILES))
+
+    def save(self, store: Store) -> None:
+        """Keep the stage for later loads, by year and with the reports of large files spread over all tasks."""
+        with store.update() as update:
+            update.replace(STAGED_REPORTS, self.reports.repartition("file_id", "position"), BY_YEAR)
+            update.replace(STAGED_FILES, self.readable)
+            update.replace(STAGED_UNREADABLE_FILES, self.unreadable)
 
-    def reports(self) -> DataFrame:
-        """The reports of all readable deliveries, each with its file, period and position."""
-        reports = self.rows.where(F.col("position").isNotNull())
-        return reports.select("file_id", "position", "file_year", "file_quarter", "report.*")
+    def in_years(self, years: Collection[int]) -> "Stage":
+        """Only the files that the source files under one of the years."""
+        wanted = filed_in(years)
+        return Stage(self.reports.where(wanted), self.readable.where(wanted), self.unreadable.where(wanted))
 
     @cached_property
     def current_reports(self) -> DataFrame:
         """The reports of each path's newest readable delivery."""
-        readable = self.readable()
         # Few files are delivered twice, so this is the side that Spark can usually broadcast.
-        superseded = readable.select("file_id").join(newest_per_path(readable), "file_id", "left_anti")
-        return self.reports().join(materialize(superseded), "file_id", "left_anti")
-
-    def readable(self) -> DataFrame:
-        """The deliveries that could be read, empty ones included."""
-        first_rows = self.rows.where("unreadable_body IS NULL AND (position = 1 OR position IS NULL)")
-        return self.deliveries.join(first_rows.select("file_id"), "file_id", "left_semi")
-
-    def unreadable(self) -> DataFrame:
-        """The deliveries that could not be read, with their `body`."""
-        broken = self.rows.where(F.col("unreadable_body").isNotNull())
-        return self.deliveries.join(broken.select("file_id", F.col("unreadable_body").alias("body")), "file_id")
+        superseded = self.readable.select("file_id").join(newest_per_path(self.readable), "file_id", "left_anti")
+        return self.reports.join(materialize(superseded), "file_id", "left_anti")

@@ -1,7 +1,7 @@
 """A folder of Parquet tables that are written first and published afterwards.
 
 Every write goes to a new `<table>/load=<id>` folder. When all of a job's writes have succeeded, one small
-ledger file lists the folders that now make up each table. Readers therefore see all of a job's changes or
+ledger file lists the paths that now make up each table. Readers therefore see all of a job's changes or
 none, a job can rewrite a table that it is reading, and a job that fails can simply be run again. Nothing is
 ever deleted: `Store.superseded_loads` names what may be cleared away. A store has one writer at a time.
 """
@@ -10,7 +10,8 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,21 +23,43 @@ from casemill.sources.folders import Folder
 
 LEDGER = "_ledger"
 
+# The column in which `Store.read_with_file` says where a row lies.
+FILE = "_file"
+
 # The values of a table's integer partition columns, such as (2016, 3) for a year and quarter.
 Partition = tuple[int, ...]
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in the ledger; folders look like `load=<id>/file_year=2016`."""
+    """A table's schema and paths: whole loads, or the folders and files that remain of a load."""
 
     schema: dict[str, Any]
     partition_by: list[str]
-    folders: list[str]
+    paths: list[str]
+
+    def loads(self) -> set[str]:
+        return {path.partition("/")[0] for path in self.paths}
+
+    def layout(self) -> tuple[set[str], list[str]]:
+        return {column.simpleString() for column in StructType.fromJson(self.schema)}, self.partition_by
+
+
+@dataclass(frozen=True)
+class _Ledger:
+    """What the store's update with this `number` published."""
+
+    number: int = 0
+    tables: dict[str, _Table] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, text: str) -> "_Ledger":
+        content = json.loads(text)
+        return cls(**{**content, "tables": {name: _Table(**entry) for name, entry in content["tables"].items()}})
 
-    def folders_of(self, partitions: Collection[Partition]) -> list[str]:
-        wanted = {"/".join(f"{c}={v}" for c, v in zip(self.partition_by, p, strict=True)) for p in partitions}
-        return [folder for folder in self.folders if folder.partition("/")[2] in wanted]
+    def next_file(self) -> str:
+        return f"{self.number + 1:012d}.json"
 
 
 class Store:
@@ -45,20 +68,27 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or scratch_folder(spark, "store"))
+        self._last_seen = _Ledger()
 
     def __contains__(self, table: str) -> bool:
-        return table in self._ledger()[1]
+        return table in self._ledger().tables
+
+    def tables(self) -> list[str]:
+        """The names of the published tables."""
+        return sorted(self._ledger().tables)
 
     def progress(self, name: str, default: Any = None) -> Any:
         """What a job last recorded under `name`, together with the tables it published."""
-        return self._ledger()[2].get(name, default)
+        return self._ledger().progress.get(name, default)
 
-    def read(self, table: str, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The table as last published, or only some partitions of it."""
-        entry = self._ledger()[1].get(table)
-        if entry is None:
-            raise LookupError(f"no table {table!r} has been published in {self.folder.location}")
-        return self._scan(table, entry if partitions is None else replace(entry, folders=entry.folders_of(partitions)))
+    def read(self, table: str, files: Sequence[str] | None = None) -> DataFrame:
+        """The table as last published, or only some of the files that `read_with_file` names."""
+        entry = self._entry(table)
+        return self._scan(table, entry if files is None else replace(entry, paths=list(files)))
+
+    def read_with_file(self, table: str) -> DataFrame:
+        """An unpartitioned table with the additional column `FILE`."""
+        return self._scan(table, self._entry(table), f"substring_index(_metadata.file_path, '/', -2) AS {FILE}")
 
     def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a single table and return it as read back."""
@@ -66,34 +96,47 @@ class Store:
             update.replace(table, rows, partition_by)
         return self.read(table)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that has grown by many small additions as one load of large files."""
+        partition_by = self._entry(table).partition_by
+        self.save(table, self.read(table).hint("rebalance", *partition_by), partition_by)
+
     @contextmanager
     def update(self) -> Iterator["Update"]:
         """Publish all writes of the block together when it ends, or none if it raises."""
-        number, tables, progress = self._ledger()
-        update = Update(self, tables, progress)
-        yield update
-        content = {"tables": {name: asdict(entry) for name, entry in tables.items()}, "progress": update.progress}
-        self.folder.create_text(json.dumps(content), LEDGER, f"{number + 1:012d}.json")
+        before = self._ledger()
+        after = _Ledger(before.number + 1, dict(before.tables), deepcopy(before.progress))
+        yield Update(self, after.tables, after.progress)
+        self.folder.create_text(json.dumps(asdict(after)), LEDGER, before.next_file())
+        self._last_seen = after
 
     def superseded_loads(self) -> list[str]:
         """Load folders that no table uses. They may be removed while no job is reading or writing."""
-        tables = self._ledger()[1]
-        used = {(name, folder.partition("/")[0]) for name, entry in tables.items() for folder in entry.folders}
-        loads = [(name, load) for name in tables for load in self.folder.children(name) if load.startswith("load=")]
-        return [f"{self.folder.location}/{name}/{load}" for name, load in loads if (name, load) not in used]
-
-    def _ledger(self) -> tuple[int, dict[str, _Table], dict[str, Any]]:
-        files = self.folder.children(LEDGER)
-        if not files:
-            return 0, {}, {}
-        content = json.loads(self.folder.read_text(LEDGER, files[-1]))
-        tables = {name: _Table(**entry) for name, entry in content["tables"].items()}
-        return int(files[-1].removesuffix(".json")), tables, content["progress"]
-
-    def _scan(self, table: str, entry: _Table) -> DataFrame:
+        return [
+            f"{self.folder.location}/{name}/{load}"
+            for name, entry in self._ledger().tables.items()
+            for load in sorted(set(self.folder.children(name)) - entry.loads())
+            if load.startswith("load=")
+        ]
+
+    def _ledger(self) -> _Ledger:
+        if self._last_seen.number == 0 or self.folder.exists(LEDGER, self._last_seen.next_file()):
+            files = self.folder.children(LEDGER)
+            if files:
+                self._last_seen = _Ledger.parse(self.folder.read_text(LEDGER, files[-1]))
+        return self._last_seen
+
+    def _entry(self, table: str) -> _Table:
+        entry = self._ledger().tables.get(table)
+        if entry is None:
+            raise LookupError(f"no table {table!r} has been published in {self.folder.location}")
+        return entry
+
+    def _scan(self, table: str, entry: _Table, *extra_columns: str) -> DataFrame:
         schema, base = StructType.fromJson(entry.schema), f"{self.folder.location}/{table}"
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in entry.folders]).selectExpr(*map(quoted, schema.names))
+        rows = reader.parquet(*[f"{base}/{path}" for path in entry.paths])
+        return rows.selectExpr(*map(quoted, schema.names), *extra_columns)
 
 
 class Update:
@@ -109,17 +152,13 @@ class Update:
         """Make the rows the table's whole content."""
         self._tables[table] = self._write(table, rows, partition_by)
 
-    def append(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), replacing: Collection[Partition] = ()
-    ) -> None:
-        """Add rows to the table, creating it if necessary. What the `replacing` partitions held is dropped."""
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to the table, creating it if necessary."""
         written = self._write(table, rows, partition_by)
-        stored = self._tables.get(table, replace(written, folders=[]))
-        if _layout(stored) != _layout(written):
+        stored = self._tables.get(table, replace(written, paths=[]))
+        if stored.layout() != written.layout():
             raise ValueError(f"the rows don't have the columns and partitioning of the stored table {table!r}")
-        dropped = set(stored.folders_of(replacing))
-        kept = [folder for folder in stored.folders if folder not in dropped]
-        self._tables[table] = replace(stored, folders=kept + written.folders)
+        self._tables[table] = replace(stored, paths=stored.paths + written.paths)
 
     def append_new(self, table: str, rows: DataFrame, key: str) -> None:
         """Add those rows whose unique `key` the table doesn't hold yet."""
@@ -131,19 +170,35 @@ class Update:
         """Unpublish the table, if there is one."""
         self._tables.pop(table, None)
 
+    def drop_partitions(self, table: str, partitions: Collection[Partition]) -> None:
+        """Unpublish whatever the table holds in these partitions."""
+        if entry := self._tables.get(table):
+            folders = [zip(entry.partition_by, partition, strict=True) for partition in partitions]
+            names = ["/".join(f"{column}={value}" for column, value in folder) for folder in folders]
+            possible = [f"{load}/{name}" for load in entry.loads() for name in names]
+            self.drop_paths(table, [path for path in possible if self.store.folder.exists(table, path)])
+
+    def drop_paths(self, table: str, paths: Collection[str]) -> None:
+        """Unpublish some of the table's files or folders."""
+        dropped = set(paths)
+        parents = {path.rsplit("/", up)[0] for path in dropped for up in range(1, path.count("/") + 1)}
+
+        def remains_of(path: str) -> Iterator[str]:
+            if path in parents:
+                for child in self.store.folder.children(table, path):
+                    yield from remains_of(f"{path}/{child}")
+            elif path not in dropped:
+                yield path
+
+        entry = self._tables[table]
+        self._tables[table] = replace(entry, paths=[kept for path in entry.paths for kept in remains_of(path)])
+
     def written(self, table: str) -> DataFrame:
         """The rows that this update last wrote to the table."""
         return self.store._scan(table, self._written[table])
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> _Table:
-        root = self.store.folder
-        folders = [f"load={uuid.uuid4()}"]
-        rows.write.parquet(f"{root.location}/{table}/{folders[0]}", partitionBy=list(partition_by) or None)
-        for _ in partition_by:
-            folders = [f"{folder}/{child}" for folder in folders for child in root.children(table, folder)]
-        self._written[table] = _Table(rows.schema.jsonValue(), list(partition_by), folders)
+        load = f"load={uuid.uuid4()}"
+        rows.write.parquet(f"{self.store.folder.location}/{table}/{load}", partitionBy=list(partition_by) or None)
+        self._written[table] = _Table(rows.schema.jsonValue(), list(partition_by), [load])
         return self._written[table]
-
-
-def _layout(table: _Table) -> tuple[set[str], list[str]]:
-    return {field.simpleString() for field in StructType.fromJson(table.schema)}, table.partition_by

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.functions.dates import utc_wall_clock
+from casemill.sources.landing import ReportFiles
 
 
 class InputTables:
@@ -39,6 +40,11 @@ class InputTables:
         """One row per delivery of a JSON file, with its text."""
         return self.read("report_files")
 
+    @property
+    def files(self) -> ReportFiles:
+        """The `report_files`, ready to be loaded."""
+        return ReportFiles.of(self.report_files)
+
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
         return _in_utc(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from casemill.jobs.load import BY_YEAR, UNREADABLE_FILES
 from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits
-from casemill.operators.entities import TABLES, file_rows
+from casemill.operators.entities import TABLES, fields_for, file_rows
 from casemill.session import in_parallel
-from casemill.sources.landing import ReportFiles
-from casemill.sources.stage import Stage
+from casemill.sources.landing import BY_YEAR, ReportFiles
+from casemill.sources.stage import UNREADABLE_FILES, Stage
 from casemill.sources.store import Store, Update
 from casemill.streaming.sink import StreamJob
 
@@ -19,13 +18,13 @@ def file_load(files: DataFrame, store: Store, limits: ListLimits = DEFAULT_LIMIT
     """
 
     def write(update: Update, batch: DataFrame) -> None:
-        stage = Stage.of(ReportFiles.of(batch))
+        stage = Stage.of(ReportFiles.of(batch), fields_for(TABLES))
 
         def append(table: str) -> None:
             if table == UNREADABLE_FILES:
-                update.append(table, stage.unreadable())
+                update.append(table, stage.unreadable)
             else:
-                update.append(table, file_rows(stage.reports(), table, limits), BY_YEAR)
+                update.append(table, file_rows(stage.reports, table, limits), BY_YEAR)
 
         in_parallel(store.spark, append, [*TABLES, UNREADABLE_FILES])
 

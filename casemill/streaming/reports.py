@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from casemill.functions.nested import list_length
 from casemill.functions.values import report_version, reports_death
-from casemill.jobs.buckets import Buckets
 from casemill.jobs.live_breakdown import LiveBreakdown
 from casemill.jobs.merge import DELIVERIES_WITHOUT_ID
+from casemill.jobs.upsert import upsert
 from casemill.models.death import DeathModel
 from casemill.models.predictors import report_predictors
 from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits
@@ -77,7 +77,11 @@ def current_cases(reports: DataFrame, store: Store) -> StreamJob:
         reports.where(F.col(CASE_ID).isNotNull())
         .select(CASE_ID, state.alias("state"))
         .groupBy(CASE_ID)
-        .agg(F.max("state").alias("newest"), F.count("*").alias("n_deliveries"), F.bool_or("state.died").alias("ever_died"))
+        .agg(
+            F.max("state").alias("newest"),
+            F.count("*").alias("n_deliveries"),
+            F.bool_or("state.died").alias("ever_died"),
+        )
         .select(CASE_ID, "newest.*", "n_deliveries", "ever_died")
     )
     return StreamJob(CURRENT_CASES, cases, store, _upsert_into(CURRENT_CASES, [CASE_ID]))
@@ -127,8 +131,4 @@ def risk_scores(reports: DataFrame, model: DeathModel, store: Store) -> StreamJo
 
 
 def _upsert_into(table: str, keys: Sequence[str]) -> Callable[[Update, DataFrame], None]:
-    def write(update: Update, changed: DataFrame) -> None:
-        spark = update.store.spark
-        Buckets.of(update, keys, shuffle_partitions(spark)).upsert(update, table, materialize(changed, spark))
-
-    return write
+    return lambda update, changed: upsert(update, table, materialize(changed, update.store.spark), keys)

@@ -140,7 +140,8 @@ class _OddRows:
 
     def case_id(self) -> str | None:
         number = self.random.randrange(500)
-        return self.random.choices([HOT_CASE, None, "", f"{number}", f"{number}-1", f"{number} "], [35, 30, 0.2, 30, 3, 2])[0]
+        ids = [HOT_CASE, None, "", f"{number}", f"{number}-1", f"{number} "]
+        return self.random.choices(ids, [35, 30, 0.2, 30, 3, 2])[0]
 
     def value(self, name: str) -> str | None:
         return self.random.choice(_CHOICES.get(name, _NAMES))

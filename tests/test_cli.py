@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 import pytest
 
 from casemill.cli import parse_arguments
-from casemill.jobs.load import UNREADABLE_FILES
+from casemill.jobs.catalogue import BREAKDOWNS, stored_breakdown
 from casemill.schema import CASE_ID
 from casemill.sources.database import Database
+from casemill.sources.stage import UNREADABLE_FILES
 from casemill.sources.store import Store
 from tests.comparing import rows_of
 from tests.tables import TWO_ROUTES, report
@@ -33,7 +34,8 @@ def deliver(path, content, when="2020-01-01"):
 
 def test_from_files_to_the_catalogue_and_a_database(spark, run, tmp_path, capsys):
     source, target = tmp_path / "reports", tmp_path / "tables"
-    deliver(source / "2016q3" / "a.json", [{**report("1", occurcountry="US"), "ref.no": "R1"}, report("2", [TWO_ROUTES])])
+    drifted = {**report("1", occurcountry="US"), "ref.no": "R1", "notes": ["a", "b"]}
+    deliver(source / "2016q3" / "a.json", [drifted, report("2", [TWO_ROUTES])])
     deliver(source / "2017" / "b c.json", [report("3", occurcountry="US", seriousnessdeath="1")])
     deliver(source / "2017" / "cut.json", '{"results": [')
     deliver(source / "2017" / "empty.json", "")
@@ -53,6 +55,38 @@ def test_from_files_to_the_catalogue_and_a_database(spark, run, tmp_path, capsys
     database = Database.of_session(spark)
     run("export", "--target", target, "--url", database.url)
     assert rows_of(database.read(spark, "badCases")) == [(2016, "2")]
+    assert rows_of(database.read(spark, "patients").select("notes")) == [(None,), (None,), ('["a","b"]',)]
+
+
+def test_a_database_can_be_explored_and_can_serve_the_catalogue(spark, run, tmp_path):
+    source, target, explored = tmp_path / "reports" / "2016" / "a.json", tmp_path / "tables", tmp_path / "explored"
+    deliver(source, [report("1", [{"brand_name": ["A"]}] * 2, seriousnessdeath="2"), report("2", [TWO_ROUTES])])
+    database = Database.of_session(spark)
+    run("load", "--source", source, "--target", target, "--years", "2016")
+    run("export", "--target", target, "--url", database.url, "--connections", 2)
+
+    run("catalogue", "--url", database.url, "--target", explored, "--count-flags")
+    store = Store(spark, str(explored))
+    assert rows_of(stored_breakdown(store, "brand_name")) == [("drugs", "brand_name", "A", 1, 2)]
+    run("export", BREAKDOWNS, "--target", explored, "--url", database.url)
+    assert rows_of(database.read(spark, BREAKDOWNS)) == rows_of(store.read(BREAKDOWNS))
+
+
+def test_a_saved_stage_is_loaded_again_with_other_limits(spark, run, tmp_path, capsys):
+    source, target = tmp_path / "reports", tmp_path / "tables"
+    deliver(source / "2016" / "a.json", [report("two", [TWO_ROUTES]), report("three", [{"route": ["A", "B", "C"]}])])
+    deliver(source / "2017" / "b.json", [report("later", [TWO_ROUTES])])
+    deliver(source / "2017" / "cut.json", '{"results": [')
+    run("stage", "--source", source / "*" / "*.json", "--target", target)
+    store = Store(spark, str(target))
+
+    run("load", "--target", target, "--years", "2016", "--limits", "5,5,3")
+    assert rows_of(store.read("bad_cases")) == [(2016, "three")] and store.read(UNREADABLE_FILES).isEmpty()
+    run("load", "--target", target, "--years", "2016-2017")
+    run("compact", "bad_cases", "--target", target)
+    assert rows_of(store.read("bad_cases")) == [(2016, "three"), (2016, "two"), (2017, "later")]
+    assert store.read(UNREADABLE_FILES).count() == 1
+    assert capsys.readouterr().out.count("/bad_cases/load=") == 3
 
 
 def test_refresh_takes_the_quarter_to_run(spark, run, tmp_path):
@@ -75,6 +109,9 @@ def test_a_query_by_name(spark, run, sample_dir, tmp_path):
     "line",
     [
         "load --source a --target b --years 2020-2004",
+        "load --source a --target b --limits 5,5",
+        "load --source a --target b --years-per-step 0",
+        "export --target b",
         "refresh --source a --target b --quarter 2021Q5",
         "query no_such_query --tables a",
         "query date_audit --tables a --target b",

@@ -3,11 +3,14 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
 from casemill.operators.entities import ENTITIES
+from casemill.operators.sketches import estimated_breakdown
 from casemill.plans import estimates
 from casemill.plans.archive_sql import DIED, WEIGHT_KG
 from casemill.plans.exploration_sql import FEATURE_CATALOGUE
+from casemill.schema import CASE_ID
 from tests.comparing import sql_rows
 from tests.tables import read_rows
 
@@ -36,13 +39,22 @@ def test_estimated_breakdown(spark, folder):
     assert all(0 <= row.deaths <= row.cases for row in estimated)
 
 
+def test_estimates_hold_when_every_bit_is_shared_by_several_cases(spark):
+    n_cases = 1_000_000
+    rows = spark.range(n_cases).selectExpr(f"string(id) AS {CASE_ID}", "id % 7 = 0 AS died", "length(id) AS digits")
+    estimated = estimated_breakdown(rows, rows.drop("digits"), ["digits"], n_cases).collect()
+    exact = rows.groupBy(F.lit("digits"), F.col("digits").cast("string")).agg(F.count("*"), F.count_if("died"))
+    assert_counts_are_close(estimated, exact.collect())
+
+
 def test_running_cases_count_each_id_once(spark, folder):
     exact = """
         WITH seen AS (
             SELECT DISTINCT safetyreportid, date_trunc('quarter', delivered_at)::DATE AS quarter,
                 unnest(patient.drug).activesubstance.activesubstancename AS substance
             FROM case_reports WHERE safetyreportid IS NOT NULL)
-        SELECT substance, quarter, count(*), sum(count(*) FILTER (is_new)) OVER (PARTITION BY substance ORDER BY quarter)
+        SELECT substance, quarter, count(*),
+            sum(count(*) FILTER (is_new)) OVER (PARTITION BY substance ORDER BY quarter)
         FROM (SELECT *, quarter = min(quarter) OVER (PARTITION BY substance, safetyreportid) AS is_new FROM seen)
         WHERE substance IS NOT NULL GROUP BY substance, quarter"""
     assert_counts_are_close(estimates.approx_running_cases(spark, folder).collect(), sql_rows(folder, exact))
@@ -62,7 +74,8 @@ def test_column_profiles(spark, folder):
 
 
 def test_percentiles_are_observed_weights_near_their_rank(spark, folder):
-    exact = f"SELECT occurcountry, {DIED}, list(kg ORDER BY kg) FROM (SELECT *, {WEIGHT_KG} AS kg FROM patients) WHERE kg > 0 GROUP BY ALL"
+    weighed = f"FROM (SELECT *, {WEIGHT_KG} AS kg FROM patients) WHERE kg > 0"
+    exact = f"SELECT occurcountry, {DIED}, list(kg ORDER BY kg) {weighed} GROUP BY ALL"
     groups = {row[:2]: row[2] for row in sql_rows(folder, exact)}
     for country, died, n_rows, *percentiles in estimates.approx_weight_quantiles(spark, folder).collect():
         weights = groups.pop((country, died))

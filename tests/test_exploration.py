@@ -13,7 +13,7 @@ from casemill.plans import exploration, quality
 from casemill.plans.archive import Archive
 from casemill.schema import CASE_ID
 from casemill.sources.store import Store
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.tables import TWO_ROUTES, write_tables
 
 
@@ -55,11 +55,22 @@ def test_a_feature_that_is_not_offered_is_rejected(spark, folder, feature):
 
 
 def test_headline_figures_use_half_even_and_truncation(spark):
-    counts = [("a", "x", 2), ("a", "y", 3), ("b", "x", 3), ("b", "y", 4), ("c", None, 29), ("c", "x", 71), ("d", None, 0)]
+    counts = [("a", "x", 2), ("a", "y", 3), ("b", "x", 3), ("b", "y", 4)]
+    counts += [("c", None, 29), ("c", "x", 71), ("d", None, 0)]
     figures = charts.headline_figures(spark.createDataFrame(counts, ["feature", "value", "cases"]))
     assert rows_of(figures) == [("a", 2, 2, "0 %"), ("b", 2, 4, "0 %"), ("c", 2, 50, "28 %"), ("d", 1, 0, "0 %")]
 
 
+def test_equal_counts_have_no_trend_however_they_are_split_over_tasks(spark):
+    """In doubles, 49 times 1/49 is not 1, so the merged variance of two times 49 ones is not zero."""
+    points = spark.range(0, 98, numPartitions=2).selectExpr(
+        "string(id) AS value", "stack(2, 'upright', 1L, id % 2, 'level', id, 1L) AS (feature, cases, deaths)"
+    )
+    assert_same_rows(
+        rows_of(charts.trend_lines(points)), [("level", 98, 0.0, 1.0, None), ("upright", 98, None, None, None)]
+    )
+
+
 def test_one_feature_is_read_from_the_catalogue_alone(spark, folder, tmp_path, capsys):
     exploration.feature_catalogue(spark, folder, str(tmp_path))
     store = Store(spark, str(tmp_path))
@@ -97,4 +108,5 @@ def test_all_features_take_one_scan_and_no_shuffle_of_unpivoted_rows(spark, samp
 
 def test_one_feature_reads_only_its_column(spark, sample_dir, capsys):
     exploration.scatter_points(spark, sample_dir).explain("formatted")
-    assert "ReadSchema: struct<safetyreportid:string,occurcountry:string,seriousnessdeath:string>" in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<safetyreportid:string,occurcountry:string,seriousnessdeath:string>" in plan

@@ -1,19 +1,21 @@
 """Parsing report files, and following their schema. The broken and drifting texts are made up for the tests."""
 
 import json
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
 from casemill.functions.json_walk import read_document
 from casemill.functions.nested import leaves
 from casemill.jobs.discover import saved_schema
-from casemill.jobs.load import UNREADABLE_FILES
 from casemill.operators import drift
+from casemill.operators.entities import fields_for
 from casemill.plans import files, loading
 from casemill.schema import REPORT_SCHEMA
 from casemill.sources.landing import ReportFiles, land_files, read_landed_files
-from casemill.sources.stage import Stage
+from casemill.sources.stage import STAGED_UNREADABLE_FILES, UNREADABLE_FILES, Stage
 from casemill.sources.store import Store
 from casemill.sources.tables import InputTables
 from tests.comparing import assert_same_rows, rows_of
@@ -28,23 +30,51 @@ def staged(spark, folder, *contents) -> Stage:
 def test_unreadable_files_are_kept_with_their_text(spark, tmp_path):
     bodies = [*UNREADABLE_BODIES, '{"results": [NaN]}', '{"results": [{},]}']
     stage = staged(spark, tmp_path, *bodies, [], ' \n{"meta": 3, "results": [{}]}\n')
-    assert rows_of(stage.unreadable().select("file_id", "body")) == list(enumerate(bodies))
-    assert (stage.readable().count(), stage.reports().count()) == (2, 1)
+    assert rows_of(stage.unreadable.select("file_id", "body")) == list(enumerate(bodies))
+    assert (stage.readable.count(), stage.reports.count()) == (2, 1)
     assert not any(map(read_document, bodies))
 
 
-@pytest.mark.parametrize("query", [files.file_validation, files.stage_reports, loading.full_load])
-def test_queries_quarantine_unreadable_files(spark, tmp_path, query):
+def test_randomly_damaged_files_are_judged_like_a_strict_parser_does(spark, tmp_path):
+    content = report("1", [{"route": ["a", "b"]}], [{"reactionoutcome": "1"}], patientonsetage=1.5, duplicatenumb="é")
+    document = {"meta": {"results": {"skip": 0, "total": 2}}, "other": [1, {"a": True}], "results": [content, {}]}
+    chance, bodies = random.Random(1), ['{"meta": {]"results": {}}, "results": []}']
+    for _ in range(5000):
+        text = json.dumps(dict(chance.sample(list(document.items()), 3)))
+        at = chance.randrange(len(text))
+        bodies.append(text[:at] + chance.choice([*'{}[]",:0x\\\n.e-', "", "7,"]) + text[at + chance.randrange(3) :])
+
+    stage, documents = staged(spark, tmp_path, *bodies), list(enumerate(map(read_document, bodies)))
+    assert rows_of(stage.unreadable.select("file_id")) == [(n,) for n, document in documents if not document]
+    reports = [(n,) for n, document in documents for _ in document.get("results", ())]
+    assert rows_of(stage.reports.select("file_id")) == reports
+
+
+def test_a_load_parses_only_the_fields_of_its_tables():
+    names = [leaf.path[-1] for leaf in leaves(fields_for(["bad_cases"]))]
+    assert names == ["safetyreportid", "manufacturer_name", "product_type", "route"]
+    assert "drug" not in fields_for(["patients", "reactions"])["patient"].dataType.names
+
+
+@pytest.mark.parametrize(
+    ("query", "quarantine"),
+    [
+        (files.file_validation, UNREADABLE_FILES),
+        (files.stage_reports, STAGED_UNREADABLE_FILES),
+        (loading.full_load, UNREADABLE_FILES),
+    ],
+)
+def test_queries_quarantine_unreadable_files(spark, tmp_path, query, quarantine):
     delivered = [report_file(1, '{"resul\n'), report_file(2, ""), report_file(3, [report("7")])]
     query(spark, write_tables(tmp_path / "in", report_files=delivered), str(tmp_path / "out"))
-    quarantined = Store(spark, str(tmp_path / "out")).read(UNREADABLE_FILES)
+    quarantined = Store(spark, str(tmp_path / "out")).read(quarantine)
     assert rows_of(quarantined.select("file_id", "body")) == [(1, '{"resul\n'), (2, "")]
 
 
 def test_numbers_and_texts_stay_as_they_were_written(spark, tmp_path):
     body = r"""{"results": [{"safetyreportid": 12, "companynumb": ": 1.50 \"a\": 2.50", "occurcountry": "é",
         "patient": {"patientonsetage" : 1e2, "patientweight":72.50}}]}"""
-    row = staged(spark, tmp_path, body).reports().first()
+    row = staged(spark, tmp_path, body).reports.first()
     assert (row.safetyreportid, row.companynumb, row.occurcountry) == ("12", ': 1.50 "a": 2.50', "é")
     assert (row.patient.patientonsetage, row.patient.patientweight) == ("1e2", "72.50")
 
@@ -53,7 +83,7 @@ def test_an_object_and_a_list_of_objects_are_both_accepted(spark, tmp_path):
     cited, again = {"duplicatenumb": "first"}, {"drugrecuraction": "Rash"}
     as_objects = {"reportduplicate": cited, "patient": {"drug": [{"drugrecurrence": again}]}}
     as_lists = {"reportduplicate": [cited, {"duplicatenumb": "x"}], "patient": {"drug": [{"drugrecurrence": [again]}]}}
-    reports = staged(spark, tmp_path, [as_objects, as_lists]).reports()
+    reports = staged(spark, tmp_path, [as_objects, as_lists]).reports
     read = reports.selectExpr("reportduplicate.duplicatenumb", "patient.drug[0].drugrecurrence.drugrecuraction")
     assert rows_of(read) == [("first", ["Rash"])] * 2
 
@@ -61,7 +91,7 @@ def test_an_object_and_a_list_of_objects_are_both_accepted(spark, tmp_path):
 def test_a_value_of_the_wrong_shape_costs_only_itself(spark, tmp_path):
     drugs = [42, {"product": {"route": "ORAL", "unii": ["U"]}, "medicinalproduct": "A"}]
     misfit = {"sender": "someone", "patient": {"drug": drugs, "patientsex": "2"}, "safetyreportid": "7"}
-    row = staged(spark, tmp_path, [misfit]).reports().first()
+    row = staged(spark, tmp_path, [misfit]).reports.first()
     assert (row.safetyreportid, row.sender, row.patient.patientsex, row.patient.drug[0]) == ("7", None, "2", None)
     entry = row.patient.drug[1]
     assert (entry.medicinalproduct, entry.product.route, entry.product.unii) == ("A", None, ["U"])
@@ -99,6 +129,32 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+def test_a_repeated_delivery_is_compared_case_by_case(spark, tmp_path):
+    first = [report("kept", patientsex="1", serious="1"), report("changed"), report("doubled"), report("removed")]
+    second = [report("added"), report("changed", [{}]), *[report("doubled")] * 2, report(None), first[0]]
+    bodies = [first, '{"results": [', json.dumps({"results": second}, sort_keys=True), []]
+    delivered = [report_file(number, body, path="a.json") for number, body in enumerate(bodies)]
+    changes = files.redelivery_changes(spark, write_tables(tmp_path, report_files=[*delivered, report_file(9, first)]))
+    assert rows_of(changes) == [(2, "a.json", 0, 1, 1, 2, 1), (3, "a.json", 2, 0, 4, 0, 0)]
+
+
+def test_changes_between_deliveries_equal_a_plain_comparison(spark, folder):
+    cases, deliveries = defaultdict(lambda: defaultdict(Counter)), defaultdict(list)
+    for row in Stage.of(InputTables(spark, folder).files).reports.where("safetyreportid IS NOT NULL").collect():
+        cases[row.file_id][row.safetyreportid][repr(row[4:])] += 1
+    for file, _ in readable_documents(folder):
+        deliveries[file["path"]].append((file["delivered_at"], file["file_id"]))
+    expected = []
+    for path, delivered in deliveries.items():
+        for (_, previous), (_, current) in pairwise(sorted(delivered)):
+            before, now = cases[previous], cases[current]
+            same = Counter(before[case] == now[case] for case in before.keys() & now)
+            added, removed = len(now.keys() - before), len(before.keys() - now)
+            expected.append((current, path, previous, added, removed, same[False], same[True]))
+    assert expected
+    assert_same_rows(rows_of(files.redelivery_changes(spark, folder)), expected)
+
+
 def test_census_equals_a_plain_walk(spark, folder):
     kinds = {dict: "object", list: "list", str: "string", int: "number", float: "number", bool: "boolean"}
     seen = defaultdict(list)

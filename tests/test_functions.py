@@ -87,7 +87,8 @@ def test_flatten_names_columns_after_their_leaves(spark):
 
 def test_flatten_merges_a_list_within_a_list(spark):
     text = '[{"inner": [{"x": 1}, {"x": 2}]}, {}, null, {"inner": [{"x": 3}]}]'
-    nested = spark.range(1).select(F.from_json(F.lit(text), "array<struct<inner: array<struct<x: int>>>>").alias("outer"))
+    outer = F.from_json(F.lit(text), "array<struct<inner: array<struct<x: int>>>>")
+    nested = spark.range(1).select(outer.alias("outer"))
     assert flatten(nested).first().asDict() == {"x": [1, 2, 3]}
 
 

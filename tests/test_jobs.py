@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casemill.jobs import retry
 from casemill.jobs.live_breakdown import BREAKDOWN, LiveBreakdown
-from casemill.jobs.load import FINISHED_YEARS, UNREADABLE_FILES, YearlyLoad
+from casemill.jobs.load import FINISHED_YEARS, YearlyLoad
 from casemill.jobs.merge import DELIVERIES_WITHOUT_ID, KEYED_DRUGS, PLAIN_COPIES, MergedCases
 from casemill.jobs.publish import publish
 from casemill.jobs.refresh import apply_files, refresh_quarter
@@ -19,6 +19,7 @@ from casemill.plans.archive import Archive
 from casemill.schema import CASE_ID
 from casemill.sources.database import Database
 from casemill.sources.landing import ReportFiles
+from casemill.sources.stage import UNREADABLE_FILES
 from casemill.sources.store import Store, Update
 from tests.comparing import rows_of
 from tests.tables import TWO_ROUTES, delivery, report, report_file, write_tables
@@ -49,7 +50,13 @@ def whole_report(case_id: str) -> dict:
 
 
 def files_of(spark, folder, *delivered) -> ReportFiles:
-    return ReportFiles.of(Archive(spark, write_tables(folder, report_files=list(delivered))).report_files)
+    return Archive(spark, write_tables(folder, report_files=list(delivered))).files
+
+
+def stored_files(store: Store, table: str, partition: str) -> list[str]:
+    files = sorted(file for file in store.read(table).inputFiles() if f"/{partition}/" in file)
+    assert files
+    return files
 
 
 def contents(store: Store, tables) -> dict[str, list]:
@@ -57,8 +64,8 @@ def contents(store: Store, tables) -> dict[str, list]:
 
 
 def test_a_load_replaces_the_one_before(spark, tmp_path):
-    files = files_of(spark, tmp_path, *[report_file(year, [whole_report(str(year))], year) for year in (2004, 2005, 2006)])
-    store = Store(spark)
+    delivered = [report_file(year, [whole_report(str(year))], year) for year in (2004, 2005, 2006)]
+    files, store = files_of(spark, tmp_path, *delivered), Store(spark)
     YearlyLoad(files, store, [2004, 2005]).run()
     YearlyLoad(files, store, [2005, 2006]).run()
     for table in TABLES:
@@ -83,7 +90,7 @@ def test_a_stopped_load_resumes_without_touching_finished_years(spark, tmp_path,
     assert store.progress(FINISHED_YEARS) == [2004]
 
     YearlyLoad(files, Store(spark, store.folder.location), range(2004, 2007)).resume()
-    assert store.read("drugs", [(2004,)]).inputFiles() == finished_files
+    assert stored_files(store, "drugs", "file_year=2004") == finished_files
     assert store.read(UNREADABLE_FILES).count() == 1
     for table in TABLES:
         assert rows_of(store.read(table).select(CASE_ID)) == [("half written",), ("moved",), ("not begun",)]
@@ -102,12 +109,12 @@ def test_a_refresh_restates_only_changed_periods_and_survives_a_failure(spark, t
     )
     store = Store(spark)
     refresh_quarter(files, store, date(2011, 1, 1))
-    unchanged_files = store.read("patients", [(2010, 1)]).inputFiles()
+    unchanged_files = stored_files(store, "patients", "file_quarter=1")
 
     fail_append(monkeypatch, "reactions")
     refresh_quarter(files, store, date(2021, 2, 15))
     assert pauses == [5]
-    assert store.read("patients", [(2010, 1)]).inputFiles() == unchanged_files
+    assert stored_files(store, "patients", "file_quarter=1") == unchanged_files
     for table in TABLES:
         assert rows_of(store.read(table).select(CASE_ID)) == [("corrected",), ("neighbour",), ("old 1",)]
 
@@ -224,7 +231,7 @@ def test_rows_inserted_twice_are_noticed_and_published_anew(spark, monkeypatch,
 
     monkeypatch.setattr(Database, "write", repeating_write)
     database = Database.of_session(spark)
-    publish(database, [{"patients": spark.range(5)}])
+    publish(spark, database, [{"patients": spark.range(5)}])
     assert database.read(spark, "patients").count() == 5 and pauses == [5]
 
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from casemill.models.evaluation import area_under_roc
+from casemill.models.evaluation import area_under_roc, calibration
 from casemill.models.predictors import PREDICTORS, case_predictors, report_predictors
 from casemill.operators.entities import entity_rows
 from casemill.plans import modelling, streams
@@ -26,7 +26,8 @@ def auc(rows) -> float:
 
 
 def test_area_under_roc_counts_ties_half(spark):
-    rows = [("mixed", True, 0.9), ("mixed", True, 0.5), ("mixed", False, 0.5), ("mixed", False, 0.1), ("dead", True, 0.2)]
+    rows = [("mixed", True, 0.9), ("mixed", True, 0.5), ("mixed", False, 0.5), ("mixed", False, 0.1)]
+    rows += [("dead", True, 0.2)]
     areas = area_under_roc(spark.createDataFrame(rows, ["group", "died", "risk"]), "group")
     assert rows_of(areas) == [("dead", None), ("mixed", 0.875)]
 
@@ -35,7 +36,8 @@ def test_a_report_has_the_same_tokens_as_its_archived_rows(spark, odd_dir):
     reports = Archive(spark, odd_dir).case_reports.withColumn(CASE_ID, F.col("delivery_id").cast("string"))
     archived = case_predictors(reports.select(CASE_ID), entity_rows(reports, "patients"), entity_rows(reports, "drugs"))
     arriving = reports.select(CASE_ID, report_predictors())
-    assert rows_of(arriving.select(CASE_ID, F.sort_array("tokens"))) == rows_of(archived.select(CASE_ID, F.sort_array("tokens")))
+    compared = CASE_ID, F.sort_array("tokens")
+    assert rows_of(arriving.select(*compared)) == rows_of(archived.select(*compared))
 
 
 @pytest.mark.parametrize(("tables", "least_auc"), [("sample_dir", 0.62), ("large_sample_dir", 0.70)])
@@ -54,7 +56,8 @@ def planted_cases(folder, flip_later_outcomes=False) -> str:
         later, substance = number >= 900, chance.choice(["deadly", "mild", "bland"])
         died = chance.random() < (0.8 if substance == "deadly" else 0.1)
         facts = {"receivedate": "201901" if later else "201501", "patientsex": chance.choice("12")}
-        patients.append({CASE_ID: str(number), "seriousnessdeath": "1" if died ^ (later and flip_later_outcomes) else "2", **facts})
+        flag = "1" if died ^ (later and flip_later_outcomes) else "2"
+        patients.append({CASE_ID: str(number), "seriousnessdeath": flag, **facts})
         drugs.append({CASE_ID: str(number), SUBSTANCE: substance})
     return write_tables(folder, patients=patients, drugs=drugs)
 
@@ -69,17 +72,34 @@ def test_scored_outcomes_do_not_affect_the_risks(spark, tmp_path):
 
 
 def test_importance_finds_the_predictor_that_matters(spark, tmp_path):
-    importance = {row.feature: row for row in modelling.death_feature_importance(spark, planted_cases(tmp_path)).collect()}
+    rows = modelling.death_feature_importance(spark, planted_cases(tmp_path)).collect()
+    importance = {row.feature: row for row in rows}
     assert set(importance) == set(PREDICTORS)
     assert importance["substance"].auc_drop > 0.2 > 0.05 > abs(importance["sex"].auc_drop)
     assert importance["substance"].mean_risk_change > 5 * importance["sex"].mean_risk_change
-    assert (importance["substance"].n_cases, importance["age"].n_cases, importance["age"].mean_risk_change) == (300, 0, 0)
+    assert (importance["substance"].n_cases, importance["age"].n_cases) == (300, 0)
+    assert importance["age"].mean_risk_change == 0
+
+
+def test_calibration_bands_cover_the_whole_scale(spark):
+    scores = spark.createDataFrame([(0.0, False), (0.2, True), (0.25, False), (1.0, True)], ["risk", "died"])
+    expected = [(0.0, 0.25, 2, 1, 0.1, 0.5), (0.25, 0.5, 1, 0, 0.25, 0.0), (0.75, 1.0, 1, 1, 1.0, 1.0)]
+    assert sorted(calibration(scores, bands=4).collect()) == expected
+
+
+def test_risks_are_close_to_the_death_rates_of_later_cases(spark, large_sample_dir):
+    bands = modelling.death_model_calibration(spark, large_sample_dir).collect()
+    later = f"WITH {CASES} SELECT count(*), count(*) FILTER (died) FROM cases WHERE year(received) >= 2018"
+    cases, deaths = sum(band.cases for band in bands), sum(band.deaths for band in bands)
+    assert [(cases, deaths)] == sql_rows(large_sample_dir, later)
+    assert sum(band.cases * abs(band.mean_risk - band.death_rate) for band in bands) / cases < 0.05
 
 
 def test_the_backtest_reports_on_the_scores_it_stores(spark, large_sample_dir, tmp_path):
     summary = modelling.death_model_backtest(spark, large_sample_dir, str(tmp_path)).collect()
     scores = Store(spark, str(tmp_path)).read("backtest_scores").collect()
-    cases = sql_rows(large_sample_dir, f"WITH {CASES} SELECT year(received), died FROM cases WHERE received IS NOT NULL")
+    dated = f"WITH {CASES} SELECT year(received), died FROM cases WHERE received IS NOT NULL"
+    cases = sql_rows(large_sample_dir, dated)
     assert sorted(row.test_year for row in summary) == list(range(2016, 2021))
     for test_year, n_train, n_test, test_deaths, area in summary:
         tested = [died for year, died in cases if year == test_year]
@@ -102,7 +122,8 @@ def test_odds_ratios_equal_newtons_solution(spark, request, tables):
     folder = request.getfixturevalue(tables)
     baskets = f"WITH {CASES} SELECT died, list({SUBSTANCE}) FROM cases LEFT JOIN exposures USING (safetyreportid, died)"
     cases = sql_rows(folder, f"{baskets} GROUP BY safetyreportid, died")
-    names = [name for name, n in Counter(s for _, taken in cases for s in taken).items() if n >= 20 and name is not None]
+    counts = Counter(name for _, taken in cases for name in taken)
+    names = [name for name, n in counts.items() if n >= 20 and name is not None]
     x = np.array([[name in taken for name in names] + [True] for _, taken in cases], dtype=float)
     y = np.array([died for died, _ in cases], dtype=float)
     weights, penalty = np.zeros(len(names) + 1), np.diag([1.0] * len(names) + [0.0])
@@ -123,7 +144,8 @@ def test_odds_ratios_need_both_outcomes(spark, tmp_path):
 
 
 def weighed_cases(folder: str) -> dict:
-    weights = f"SELECT safetyreportid, year(received), max({WEIGHT_KG}) FROM all_cases JOIN patients USING (safetyreportid)"
+    reports = "all_cases JOIN patients USING (safetyreportid)"
+    weights = f"SELECT safetyreportid, year(received), max({WEIGHT_KG}) FROM {reports}"
     return {case: (year, kg) for case, year, kg in sql_rows(folder, f"WITH {CASES} {weights} GROUP BY ALL")}
 
 
@@ -131,7 +153,8 @@ def test_imputed_weights_beat_the_median_on_later_cases(spark, sample_dir):
     cases = {case: facts for case, facts in weighed_cases(sample_dir).items() if all(facts)}
     predicted = {row[0]: row.predicted_kg for row in modelling.weight_imputation(spark, sample_dir).collect()}
     median = np.median([kg for year, kg in cases.values() if year < 2018])
-    errors = np.mean([(abs(predicted[case] - kg), abs(median - kg)) for case, (year, kg) in cases.items() if year >= 2018], axis=0)
+    later = {case: kg for case, (year, kg) in cases.items() if year >= 2018}
+    errors = np.mean([(abs(predicted[case] - kg), abs(median - kg)) for case, kg in later.items()], axis=0)
     assert errors[0] <= 0.9 * errors[1]
 
 
@@ -144,12 +167,14 @@ def test_every_case_gets_a_plausible_weight(spark, odd_dir):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_substances_lie_nearest_to_their_own_cluster(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    joined = f"FROM drugs JOIN reactions USING (safetyreportid) WHERE {SUBSTANCE} || reactionmeddrapt IS NOT NULL GROUP BY ALL"
+    both_known = f"{SUBSTANCE} || reactionmeddrapt IS NOT NULL"
+    joined = f"FROM drugs JOIN reactions USING (safetyreportid) WHERE {both_known} GROUP BY ALL"
     clusters = modelling.substance_reaction_clusters(spark, folder).collect()
     common = sql_rows(folder, f"SELECT {SUBSTANCE}, count(DISTINCT safetyreportid) AS n {joined} HAVING n >= 20")
     assert_same_rows([row[:2] for row in clusters], common)
 
-    counts = pd.DataFrame(sql_rows(folder, f"SELECT {SUBSTANCE}, reactionmeddrapt, count(DISTINCT safetyreportid) {joined}"))
+    cells = f"SELECT {SUBSTANCE}, reactionmeddrapt, count(DISTINCT safetyreportid) {joined}"
+    counts = pd.DataFrame(sql_rows(folder, cells))
     profiles = counts.pivot(index=0, columns=1, values=2).fillna(0).loc[[row[0] for row in clusters]].to_numpy(float)
     profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
     used, own = np.unique([row.cluster for row in clusters], return_inverse=True)
@@ -160,7 +185,8 @@ def test_substances_lie_nearest_to_their_own_cluster(spark, request, tables):
 
 def test_implausible_cases_score_highest(spark, tmp_path):
     adult, child = {"patientonsetage": "45", "patientweight": "70"}, {"patientonsetage": "3", "patientweight": "15"}
-    usual = {SUBSTANCE: "a", "drugadministrationroute": "ORAL", "drugstructuredosagenumb": "20", "drugstructuredosageunit": "003"}
+    usual = {SUBSTANCE: "a", "drugadministrationroute": "ORAL"}
+    usual |= {"drugstructuredosagenumb": "20", "drugstructuredosageunit": "003"}
     cases = {str(number): (child if number % 2 else adult, usual) for number in range(200)}
     cases["heavy child"] = ({**child, "patientweight": "70"}, usual)
     cases["overdose"] = (adult, {**usual, "drugstructuredosagenumb": "20000"})
@@ -181,5 +207,6 @@ def test_implausible_cases_score_highest(spark, tmp_path):
 @pytest.mark.usefixtures("no_broadcasts")
 def test_every_odd_case_gets_a_score(spark, odd_dir):
     scores = rows_of(modelling.unusual_case_scores(spark, odd_dir))
-    assert_same_rows([row[:1] for row in scores], sql_rows(odd_dir, f"WITH {CASES} SELECT safetyreportid FROM all_cases"))
+    cases = sql_rows(odd_dir, f"WITH {CASES} SELECT safetyreportid FROM all_cases")
+    assert_same_rows([row[:1] for row in scores], cases)
     assert all(row[1] >= 0 for row in scores)

@@ -5,7 +5,7 @@ import importlib.util
 
 import pytest
 
-from casemill.cli import named_queries
+from casemill.plans.index import named_queries
 from tests.comparing import assert_matches_sql
 
 

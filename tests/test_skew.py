@@ -9,8 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from casemill.operators import cooccurrence
+from casemill.operators.components import REMAINDER_EDGES, connected_components
 from casemill.operators.keys import with_rank_key
-from casemill.operators.linkage import connected_components
 from casemill.operators.skew import HotKeys, lookup_join, with_preceding
 from casemill.schema import CASE_ID
 from casemill.session import materialize
@@ -30,7 +30,8 @@ def skewed(spark):
 
 
 def largest_share(frame) -> float:
-    sizes = [size for _, size in materialize(frame.select(F.spark_partition_id().alias("task"))).groupBy("task").count().collect()]
+    tasks = materialize(frame.select(F.spark_partition_id().alias("task")))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -68,13 +69,16 @@ def test_ranks_of_hot_cases_equal_a_plain_window(skewed):
 def test_running_aggregates_carry_over_between_ranges(spark, configure, aggregate, fold):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbers = random.Random(3).choices(range(-500, 500), k=400)
-    rows = spark.createDataFrame([(g, at, n) for g in ("a", None) for at, n in enumerate(numbers)], "g string, at int, n long")
+    two_groups = [(g, at, n) for g in ("a", None) for at, n in enumerate(numbers)]
+    rows = spark.createDataFrame(two_groups, "g string, at int, n long")
     before = [None, *accumulate(numbers[:-1], fold)]
     expected = [(g, at, n, before[at]) for g in ("a", None) for at, n in enumerate(numbers)]
     assert_same_rows(rows_of(with_preceding(rows, ["g"], ["at"], "n", aggregate)), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
+@pytest.mark.parametrize("remainder_edges", [0, REMAINDER_EDGES])
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, monkeypatch, remainder_edges):
+    monkeypatch.setattr("casemill.operators.components.REMAINDER_EDGES", remainder_edges)
     chain, spokes, cycle = [f"c{n:04}" for n in range(1500)], [f"s{n}" for n in range(1500)], ["x", "y", "z"]
     edges = [*zip(chain, chain[1:]), *[(spoke, "zhub") for spoke in spokes], *zip(cycle, [*cycle[1:], "x"]), ("x", "x")]
     components = connected_components(spark.createDataFrame(edges, ["node", "other"]))
@@ -114,7 +118,8 @@ def test_shared_cases_with_wide_cases(spark, baskets, min_cases):
     first, second = slice(0, None, 2), slice(1, None, 2)
     expected = brute_force(baskets, lambda items: product(items[first], items[second]), min_cases)
     found = cooccurrence.shared_cases(items_of(spark, baskets, first), items_of(spark, baskets, second), min_cases)
-    assert_same_rows(rows_of(found.select("item", "other", "cases", "deaths")), [(*pair, n, d) for pair, n, d in expected])
+    counts = rows_of(found.select("item", "other", "cases", "deaths"))
+    assert_same_rows(counts, [(*pair, n, deaths) for pair, n, deaths in expected])
 
 
 def test_a_case_with_every_item_costs_no_pairs(spark):

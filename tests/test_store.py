@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from casemill.jobs.upsert import upsert
 from casemill.session import clear_scratch, default_settings, scratch_folder
 from casemill.sources.store import Store
 from tests.comparing import rows_of
@@ -24,9 +25,28 @@ def test_replace_append_and_replace_partitions(store, rows):
     store.save("t", rows("(1, 'old')"), ["year"])
     assert rows_of(store.save("t", rows("(2, 'a'), (3, 'b'), (4, 'c')"), ["year"])) == [(2, "a"), (3, "b"), (4, "c")]
     with store.update() as update:
-        update.append("t", rows("(2, 'x'), (4, 'y')"), ["year"], replacing=[(2,), (3,)])
+        update.drop_partitions("t", [(2,), (3,), (9,)])
+        update.append("t", rows("(2, 'x'), (4, 'y')"), ["year"])
     assert rows_of(store.read("t")) == [(2, "x"), (4, "c"), (4, "y")]
-    assert rows_of(store.read("t", [(2,), (9,)])) == [(2, "x")]
+    store.compact("t")
+    assert rows_of(store.read("t")) == [(2, "x"), (4, "c"), (4, "y")] and len(store.read("t").inputFiles()) == 2
+
+
+def test_an_upsert_rewrites_only_the_files_of_its_keys(store, rows):
+    untouched = store.save("t", rows("(1, 'a'), (2, 'b')").coalesce(1)).inputFiles()
+    with store.update() as update:
+        update.append("t", rows("(3, 'c'), (3, 'c again'), (NULL, 'd'), (4, 'e')").coalesce(1))
+    with store.update() as update:
+        upsert(update, "t", rows("(3, 'x'), (NULL, 'y'), (5, 'z')"), ["year"])
+    assert rows_of(store.read("t")) == [(None, "y"), (1, "a"), (2, "b"), (3, "x"), (4, "e"), (5, "z")]
+    assert set(untouched) < set(store.read("t").inputFiles()) and len(store.superseded_loads()) == 1
+
+
+def test_a_reader_sees_what_another_process_publishes(spark, store, rows, tmp_path):
+    store.save("t", rows("(1, 'a')"))
+    for name in "bc":
+        Store(spark, str(tmp_path)).save("t", rows(f"(1, '{name}')"))
+    assert rows_of(store.read("t")) == [(1, "c")]
 
 
 def test_a_failed_update_publishes_nothing(store, rows):
