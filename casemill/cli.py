@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 import re
 from collections.abc import Callable, Sequence
@@ -14,7 +15,7 @@ from casemill.jobs.catalogue import explore_store, store_catalogue, stored_break
 from casemill.jobs.discover import saved_schema, store_census
 from casemill.jobs.load import LOAD_YEARS, YearlyLoad
 from casemill.jobs.publish import explore_database, publish
-from casemill.jobs.refresh import apply_files, refresh_quarter
+from casemill.jobs.refresh import Refresh
 from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits
 from casemill.operators.charts import commonest_values, headline_figures
 from casemill.operators.entities import TABLES
@@ -23,7 +24,7 @@ from casemill.schema import REPORT_SCHEMA
 from casemill.session import build_session, clear_scratch
 from casemill.sources.database import DEFAULT_CONNECTIONS, Database
 from casemill.sources.landing import ReportFiles, read_json_files
-from casemill.sources.stage import Stage
+from casemill.sources.stage import UNREADABLE_FILES, Stage
 from casemill.sources.store import Store
 from casemill.sources.tables import InputTables
 
@@ -32,6 +33,8 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 # Environment variables that hold the database credentials, which keeps them out of the process list.
 CREDENTIALS = {"user": "CASEMILL_DB_USER", "password": "CASEMILL_DB_PASSWORD"}
 
+log = logging.getLogger(__name__)
+
 
 def discover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find every field in the report files and save the schema for --all-fields."""
@@ -53,15 +56,18 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
         job.resume()
     else:
         job.run()
+    _warn_of_unreadable_files(store)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply one quarter's deliveries to the four tables, or all deliveries if no quarter is given."""
     delivered, store = _files(spark, args.source), Store(spark, args.target)
+    job = Refresh(store, args.limits, _schema(store, args))
     if args.quarter:
-        refresh_quarter(delivered, store, args.quarter, args.limits)
+        job.run_quarter(delivered, args.quarter)
     else:
-        apply_files(delivered, store, args.limits)
+        job.apply(delivered)
+    _warn_of_unreadable_files(store)
 
 
 def catalogue(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,6 +121,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     args = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("casemill").setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf))
     try:
         args.command(spark, args)
@@ -159,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     offer(discover, required=["--source", "--target"])
     offer(stage, "--all-fields", required=["--source", "--target"])
     offer(load, "--source", "--years", "--years-per-step", "--resume", "--all-fields", "--limits")
-    offer(refresh, "--quarter", "--limits", required=["--source", "--target"])
+    offer(refresh, "--quarter", "--all-fields", "--limits", required=["--source", "--target"])
     offer(catalogue, "--count-flags", "--url", "--connections")
     offer(show, "feature")
     offer(export, "names", "--connections", required=["--target", "--url"])
@@ -174,6 +182,11 @@ def _files(spark: SparkSession, source: str) -> ReportFiles:
     return InputTables(spark, source).files
 
 
+def _warn_of_unreadable_files(store: Store) -> None:
+    if count := store.read(UNREADABLE_FILES).count():
+        log.warning("files that could not be read and are kept in the table %s: %d", UNREADABLE_FILES, count)
+
+
 def _schema(store: Store, args: argparse.Namespace) -> StructType:
     return saved_schema(store) if args.all_fields else REPORT_SCHEMA
 

@@ -15,6 +15,11 @@ def quoted(*path: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in path)
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def list_length(values: Column | str) -> Column:
     """The number of elements of a list, null ones included; 0 for a null list."""
     return F.coalesce(F.array_size(values), F.lit(0))

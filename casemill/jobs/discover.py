@@ -1,14 +1,18 @@
-"""Discover the schema of the report files and keep it for later loads."""
+"""Discover the schema of the report files for later loads, and rescue what the declared one leaves out."""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from casemill.operators.drift import SchemaTooWide, discovered_schema, field_census
+from casemill.operators.drift import SchemaTooWide, discovered_schema, field_census, undeclared_values
+from casemill.session import default_settings
+from casemill.sources.documents import DOCUMENT_SETTINGS
 from casemill.sources.store import Store
 
 FIELD_CENSUS = "field_census"
+UNDECLARED_VALUES = "undeclared_values"
+
 DISCOVERED_SCHEMA = "discovered schema"
 
 log = logging.getLogger(__name__)
@@ -16,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def store_census(documents: DataFrame, store: Store) -> DataFrame:
     """Store and return the census of the files' fields, and save the report schema that covers them all."""
-    with store.update() as update:
+    with default_settings(store.spark, DOCUMENT_SETTINGS), store.update() as update:
         update.replace(FIELD_CENSUS, field_census(documents))
         try:
             update.progress[DISCOVERED_SCHEMA] = discovered_schema(update.written(FIELD_CENSUS)).jsonValue()
@@ -32,3 +36,9 @@ def saved_schema(store: Store) -> StructType:
     if schema is None:
         raise LookupError(f"no schema has been discovered for {store.folder.location}")
     return StructType.fromJson(schema)
+
+
+def store_undeclared_values(documents: DataFrame, store: Store) -> DataFrame:
+    """Store and return the side table of reported values that the declared schema has no field for."""
+    with default_settings(store.spark, DOCUMENT_SETTINGS):
+        return store.save(UNDECLARED_VALUES, undeclared_values(documents))

@@ -22,6 +22,7 @@ def upsert(
         gone = (rows if replaced is None else replaced).select(key)
         stored_keys = update.store.read_with_file(table).select(key, FILE)
         hot = HotKeys.for_join(stored_keys, gone, "_key")
+        # At most the table's list of files, which Spark holds anyway in order to plan the scan.
         files = [file for (file,) in hot.join(stored_keys, gone, "left_semi").select(FILE).distinct().collect()]
         if files:
             kept = hot.join(update.store.read(table, files).select("*", key), gone, "left_anti").drop("_key")

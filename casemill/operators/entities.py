@@ -13,8 +13,8 @@ from casemill.functions.values import blank_unknown
 from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits, offending_entries
 from casemill.operators.keys import with_rank_key
 from casemill.operators.shaping import first_elements, flatten
-from casemill.operators.skew import HotKeys
-from casemill.schema import CASE_ID, PRODUCT_LISTS, PROVENANCE, REPORT_DATES, REPORT_SCHEMA
+from casemill.operators.skew import NO_HOT_KEYS, HotKeys
+from casemill.schema import CASE_ID, FILE_COLUMNS, PRODUCT_LISTS, PROVENANCE, REPORT_DATES, REPORT_SCHEMA
 
 ENTITIES = ("patients", "drugs", "reactions")
 TABLES = (*ENTITIES, "bad_cases")
@@ -71,47 +71,43 @@ def clean_drugs(drugs: DataFrame) -> DataFrame:
     return first_elements(drugs, PRODUCT_LISTS).withColumn("drugindication", blank_unknown(F.col("drugindication")))
 
 
-def table_rows(
-    reports: DataFrame, table: str, carry: Sequence[str] = (), limits: ListLimits = DEFAULT_LIMITS
-) -> DataFrame:
-    """The cleaned rows that the reports add to one of the `TABLES`, still without keys.
+def table_rows(reports: DataFrame, table: str, limits: ListLimits = DEFAULT_LIMITS) -> DataFrame:
+    """The cleaned rows that reports from files add to one of the `TABLES`, under their file and without keys.
 
     The bad-case table has a row for every offending drug entry, so it may name a case more than once.
     """
     match table:
         case "patients":
-            return clean_patients(entity_rows(reports, "patients", carry))
+            return clean_patients(entity_rows(reports, "patients", FILE_COLUMNS))
         case "drugs":
-            return clean_drugs(entity_rows(reports, "drugs", carry))
+            return clean_drugs(entity_rows(reports, "drugs", FILE_COLUMNS))
         case "reactions":
-            return entity_rows(reports, "reactions", carry)
+            return entity_rows(reports, "reactions", FILE_COLUMNS)
         case "bad_cases":
-            return offending_entries(entity_rows(reports, "drugs", carry), limits).select(*carry, CASE_ID)
+            return offending_entries(entity_rows(reports, "drugs", FILE_COLUMNS), limits).select(*FILE_COLUMNS, CASE_ID)
     raise ValueError(f"unknown table {table!r}; choose from {', '.join(TABLES)}")
 
 
-def with_keys(rows: DataFrame, table: str, hot: HotKeys | None = None, within: Sequence[str] = ()) -> DataFrame:
-    """Add `index` and the key column to the cleaned rows of a child table; see `with_rank_key`."""
-    return with_rank_key(rows, *CHILD_KEYS[table], within, hot)
+def with_keys(rows: DataFrame, table: str, within: Sequence[str] = (), hot: HotKeys | None = None) -> DataFrame:
+    """Give the cleaned rows of a child table their `index` and key, in place of any old ones; see `with_rank_key`."""
+    order, key = CHILD_KEYS[table]
+    return with_rank_key(rows.drop("index", key), order, key, within, hot)
 
 
 def year_rows(reports: DataFrame, table: str, limits: ListLimits = DEFAULT_LIMITS) -> DataFrame:
-    """A table's rows under their year, with keys ranked over all reports of the case in that year."""
-    rows = table_rows(reports, table, ["file_year"], limits)
+    """`table_rows` with keys that are ranked over all of a case's reports in the same year."""
+    rows = table_rows(reports, table, limits)
     if table not in CHILD_KEYS:
         return rows
     entry, narrow_field = ENTRY_LISTS[table]
     sizes = reports.select("file_year", CASE_ID, list_length(f"patient.{entry}.{narrow_field}").alias("entries"))
-    return with_keys(rows, table, HotKeys.find(sizes, "file_year", CASE_ID, weight="entries"), ["file_year"])
+    return with_keys(rows, table, ["file_year"], HotKeys.find(sizes, "file_year", CASE_ID, weight="entries"))
 
 
 def file_rows(reports: DataFrame, table: str, limits: ListLimits = DEFAULT_LIMITS) -> DataFrame:
-    """A table's rows under their file and period, with keys ranked within the file.
-
-    They depend on no other file, so files can be added and taken away one by one.
-    """
-    rows = table_rows(reports, table, ["file_id", "file_year", "file_quarter"], limits)
+    """`table_rows` with keys that are ranked within the file, and so depend on no other file."""
+    rows = table_rows(reports, table, limits)
     if table not in CHILD_KEYS:
         return rows
     # A file was read by one task, so none of its cases can be too large for one.
-    return with_keys(rows, table, HotKeys(("file_id", CASE_ID)), ["file_id"])
+    return with_keys(rows, table, ["file_id"], NO_HOT_KEYS)

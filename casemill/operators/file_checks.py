@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 from casemill.functions.nested import quoted
 from casemill.operators.skew import HotKeys, with_preceding
 from casemill.schema import CASE_ID, PROVENANCE
-from casemill.session import materialize
-from casemill.sources.documents import open_documents
+from casemill.session import default_settings, materialize
+from casemill.sources.documents import DOCUMENT_SETTINGS, open_documents
 from casemill.sources.landing import ReportFiles
 from casemill.sources.stage import Stage, file_recency, newest_per_path
 
@@ -23,7 +23,8 @@ def check_files(files: ReportFiles) -> DataFrame:
         F.array_size(without_id).cast("long").alias("n_without_id"),
         "unreadable_body",
     )
-    checked = files.deliveries.join(materialize(counts), "file_id")
+    with default_settings(counts.sparkSession, DOCUMENT_SETTINGS):
+        checked = files.deliveries.join(materialize(counts), "file_id")
     readable = F.col("n_reports").isNotNull()
     current = newest_per_path(checked.where(readable)).select("file_id", F.lit(True).alias("is_current"))
     status = (

@@ -79,6 +79,10 @@ class HotKeys:
         return [*HotKeys(self.keys).join_parts(ordinary, lookup, how, cluster), hot.join(partners, keys, how)]
 
 
+# For rows that are known to have no key too large for one task.
+NO_HOT_KEYS = HotKeys(())
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join rows that are cheap to read to a table with at most one row per key, whatever the skew."""
     return HotKeys.for_join(rows, lookup, *keys).join(rows, lookup, how)

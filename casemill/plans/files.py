@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.nested import list_length
-from casemill.jobs.discover import saved_schema, store_census
+from casemill.jobs.discover import saved_schema, store_census, store_undeclared_values
 from casemill.jobs.load import YearlyLoad
-from casemill.operators.drift import undeclared_values
 from casemill.operators.file_checks import changes_between_deliveries, check_files
 from casemill.schema import CASE_ID
 from casemill.sources.landing import DELIVERY_COLUMNS
@@ -51,7 +50,7 @@ def schema_census(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def undeclared_fields(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the reported values that the declared schema has no column for, so that nothing is lost."""
-    return Store(spark, target).save("undeclared_values", undeclared_values(InputTables(spark, data_dir).report_files))
+    return store_undeclared_values(InputTables(spark, data_dir).report_files, Store(spark, target))
 
 
 def load_discovered_patients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -59,4 +58,4 @@ def load_discovered_patients(spark: SparkSession, data_dir: str, target: str | N
     files, store = InputTables(spark, data_dir).files, Store(spark, target)
     store_census(files.documents, store)
     YearlyLoad(files, store, tables=["patients"], schema=saved_schema(store)).run_at_once()
-    return store.read("patients")
+    return store.read("patients").drop("file_id", "file_quarter")

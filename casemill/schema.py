@@ -71,7 +71,8 @@ KNOWN_BEFOREHAND = {
 }
 
 # Columns that the jobs add to say where a row came from.
-PROVENANCE = ("file_id", "file_year", "file_quarter", "position", "delivery_id", "delivered_at")
+FILE_COLUMNS = ("file_id", "file_year", "file_quarter")
+PROVENANCE = (*FILE_COLUMNS, "position", "delivery_id", "delivered_at")
 
 
 def _struct(*fields: str | tuple[str, DataType]) -> StructType:

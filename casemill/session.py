@@ -4,7 +4,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -93,6 +93,12 @@ def clear_scratch(spark: SparkSession) -> None:
         folder.file_system.delete(folder.path(), True)
 
 
+def write_new(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet files to a new folder. Nobody learns its name before it is whole, so it needs no success mark."""
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once into shared scratch space and return a scan of it, in its own session or in `spark`.
 
@@ -101,7 +107,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, "step")
-    frame.write.parquet(folder)
+    write_new(frame, folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

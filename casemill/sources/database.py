@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ DEFAULT_CONNECTIONS = 8
 SLICE_COLUMN = "read_slice"
 
 
+def embedded_address(folder: str) -> str:
+    """The address of a new Derby database in the folder, or in memory if the folder isn't on this machine."""
+    location = urlsplit(folder)
+    storage = "directory" if location.scheme in ("", "file") else "memory"
+    return f"jdbc:derby:{storage}:{location.path};create=true"
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC address, options such as `user` and `password`, and how many connections a table may take."""
@@ -40,9 +48,7 @@ class Database:
         url, connections = options.pop("url", None), int(options.pop("connections", DEFAULT_CONNECTIONS))
         if url is None and not is_single_process(spark):
             raise RuntimeError(f"set {SETTING_PREFIX}url to a database that every executor can reach")
-        if url is None:
-            url = f"jdbc:derby:{scratch_folder(spark, 'database').removeprefix('file:')};create=true"
-        return cls(url, options, connections)
+        return cls(url or embedded_address(scratch_folder(spark, "database")), options, connections)
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
         """Replace the table (`overwrite`) or add to it (`append`). Each task commits its rows as one transaction."""

@@ -8,13 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from casemill.functions.nested import type_at, with_text_at
-from casemill.schema import REPORT_SCHEMA
+from casemill.functions.nested import type_at, with_text_at, with_value
+from casemill.schema import FILE_COLUMNS, REPORT_SCHEMA
 
 # Fields that some files give as an object and others as a list of objects.
 DUPLICATE_PATH = ("reportduplicate",)
 RECURRENCE_PATH = ("patient", "drug", "drugrecurrence")
 
+# Settings for the scans that read whole documents, unless the user has chosen others.
+DOCUMENT_SETTINGS = {
+    # Such rows are far too large for the usual batches of 4,096.
+    "spark.sql.parquet.columnarReaderBatchSize": "16",
+    # Parsing is so much work per byte that even a small input is worth splitting over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 # The colon after a key, and behind it a number with a fraction or an exponent.
@@ -27,28 +35,26 @@ def open_documents(files: DataFrame, schema: StructType) -> DataFrame:
     A file is readable if it is exactly one JSON object with a results list. For any other, both are null and
     the text is kept in `unreadable_body`.
     """
+    body = F.col("body")
     # Spark would respell 72.50 as 72.5; in quotes, the number stays as it was reported.
-    body = F.regexp_replace("body", _FRACTIONAL_VALUE, ':"$1"')
+    text = F.when(body.rlike(_FRACTIONAL_VALUE), F.regexp_replace(body, _FRACTIONAL_VALUE, ':"$1"')).otherwise(body)
     # The parser ignores whatever follows the first value. Only if nothing does will it arrive at the end mark.
-    framed = F.concat(F.lit('{"documents":['), body, F.lit('],"end":true}'))
-    parsed = files.withColumn("typed", _parse_frame(framed, schema))
-
-    # After a value of the wrong shape the parser may lose its place. The rare documents that have one are cut
-    # into the texts of their reports, which are read as variants: slower, but it nulls nothing but that value.
-    misfit = F.col("typed.misfit")
-    well_formed = F.from_json(misfit, "end boolean", _STRICT_JSON)["end"]
-    parsed = parsed.withColumn("texts", F.when(well_formed, _parse_frame(misfit, StringType())))
-    cut = _only_document(F.col("texts"))
-    reread = F.transform(cut["results"], lambda report: F.try_parse_json(report).try_cast(schema))
-    document = F.when(misfit.isNull(), _only_document(F.col("typed"))).otherwise(cut.withField("results", reread))
-
-    readable = F.col("document.results").isNotNull()
-    return parsed.withColumn("document", document).select(
-        *[name for name in files.columns if name != "body"],
-        "document.results",
-        F.when(readable, F.col("document.meta.results.total")).alias("n_declared"),
-        F.when(~readable, F.coalesce("body", F.lit(""))).alias("unreadable_body"),
-    )
+    framed = F.concat(F.lit('{"documents":['), text, F.lit('],"end":true}'))
+
+    def document_in(frame: Column) -> Column:
+        return F.when(frame["misfit"].isNull(), _only_document(frame)).otherwise(_reread(frame["misfit"], schema))
+
+    def contents_of(document: Column) -> Column:
+        readable = document["results"].isNotNull()
+        return F.struct(
+            document["results"].alias("results"),
+            F.when(readable, document["meta"]["results"]["total"]).alias("n_declared"),
+            F.when(~readable, F.coalesce(body, F.lit(""))).alias("unreadable_body"),
+        )
+
+    # One expression does it all, because every further projection would hold another copy of the document.
+    contents = with_value(with_value(_parse_frame(framed, schema), document_in), contents_of)
+    return files.select(*[name for name in files.columns if name != "body"], F.inline(F.array(contents)))
 
 
 def split_documents(files: DataFrame, schema: StructType = REPORT_SCHEMA) -> DataFrame:
@@ -57,10 +63,9 @@ def split_documents(files: DataFrame, schema: StructType = REPORT_SCHEMA) -> Dat
     `schema` may leave declared fields out and add others. A file without reports leaves one row with a null
     position, which has `unreadable_body` if the file is broken.
     """
-    file_columns = ["file_id", "file_year", "file_quarter", "unreadable_body"]
     return (
         open_documents(files, with_text_at(schema, {DUPLICATE_PATH, RECURRENCE_PATH}))
-        .select(*file_columns, F.posexplode_outer("results").alias("position", "report"))
+        .select(*FILE_COLUMNS, "unreadable_body", F.posexplode_outer("results").alias("position", "report"))
         .withColumns({"position": F.col("position") + 1, "report": _settle_shapes(F.col("report"), schema)})
     )
 
@@ -77,6 +82,23 @@ def _only_document(frame: Column) -> Column:
     return F.when(frame["end"] & (F.array_size(frame["documents"]) == 1), F.get(frame["documents"], 0))
 
 
+def _reread(framed: Column, schema: StructType) -> Column:
+    """The document in a framed text that didn't fit the schema; null if it isn't valid JSON.
+
+    After a value of the wrong shape the parser may lose its place, or read on past a syntax error. So the text
+    is first checked with nothing to convert, then cut into reports, which are read as variants. That is slower,
+    but nulls nothing except that value.
+    """
+
+    def with_typed_reports(frame: Column) -> Column:
+        document = _only_document(frame)
+        reports = F.transform(document["results"], lambda report: F.try_parse_json(report).try_cast(schema))
+        return document.withField("results", reports)
+
+    well_formed = F.from_json(framed, "end boolean", _STRICT_JSON)["end"]
+    return F.when(well_formed, with_value(_parse_frame(framed, StringType()), with_typed_reports))
+
+
 def _settle_shapes(report: Column, schema: StructType) -> Column:
     """Parse the drifting fields, which were read as text. With a list schema, a lone object is a list of one."""
     settled = report

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.dates import utc_wall_clock
 from casemill.session import default_settings, shuffle_partitions
+from casemill.sources.documents import DOCUMENT_SETTINGS
 from casemill.sources.folders import Folder
 
 DELIVERY_COLUMNS = ("file_id", "path", "file_year", "file_quarter", "delivered_at")
@@ -54,32 +55,23 @@ def read_json_files(spark: SparkSession, pattern: str) -> ReportFiles:
     A file's period comes from a folder named like `2016` or `2016q3` (a year alone counts as its first
     quarter), and its delivery time is its modification time.
     """
-    found = _read_whole_files(spark, pattern, "value string").selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_modification_time AS modified", "value AS body"
-    )
+    texts = _read_whole_files(spark, pattern, "value string")
+    files = _as_deliveries(texts, F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
     # Spark passes over empty files, which must be quarantined like any other broken delivery.
     if empty := Folder(spark, pattern).empty_files():
-        listed = spark.createDataFrame(empty, "path string, millis bigint")
-        found = found.union(listed.selectExpr("path", "timestamp_millis(millis)", "''"))
-
-    path, modified = F.col("path"), F.col("modified")
-    year, quarter = (F.regexp_extract(path, _PERIOD_FOLDER, group).try_cast("int") for group in (1, 2))
-    no_period = F.raise_error(F.concat(F.lit("no folder named like 2016 or 2016q3 above "), path))
-    files = found.select(
-        F.xxhash64(path, modified).alias("file_id"),
-        path,
-        F.coalesce(year, no_period).alias("file_year"),
-        F.coalesce(quarter, F.lit(1)).alias("file_quarter"),
-        utc_wall_clock(modified).alias("delivered_at"),
-        "body",
-    )
+        listed = spark.createDataFrame(empty, "address string, millis bigint").withColumn("value", F.lit(""))
+        files = files.union(_as_deliveries(listed, F.col("address"), F.timestamp_millis("millis")))
     return ReportFiles.of(files)
 
 
 def land_files(files: ReportFiles, folder: str) -> None:
     """Lay every body out as a file of its own in a new landing folder, by year, beside the list of deliveries."""
-    spread = files.documents.repartition(shuffle_partitions(files.documents.sparkSession), "file_id")
-    spread.write.partitionBy("file_year", "file_quarter", "file_id").text(f"{folder}/documents")
+    spark = files.documents.sparkSession
+    spread = files.documents.repartition(shuffle_partitions(spark), "file_id")
+    # Each task moves its own files into place. A repeated task writes the same files, so that is safe here.
+    writer = spread.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    with default_settings(spark, DOCUMENT_SETTINGS):
+        writer.partitionBy(*BY_PERIOD, "file_id").text(f"{folder}/documents")
     files.deliveries.write.parquet(f"{folder}/deliveries")
 
 
@@ -89,11 +81,24 @@ def read_landed_files(spark: SparkSession, folder: str) -> ReportFiles:
     if not Folder(spark, base).children():
         return ReportFiles.of(deliveries.withColumn("body", F.lit("")))
     schema = "value string, file_year int, file_quarter int, file_id bigint"
-    texts = _read_whole_files(spark, f"{base}/file_year=*/*/*", schema, basePath=base)
+    texts = _read_whole_files(spark, f"{base}/file_year=*/file_quarter=*", schema, basePath=base)
     without_added_newline = F.left("value", F.length("value") - 1)
     return ReportFiles(deliveries, texts.withColumn("body", without_added_newline).select(*DOCUMENT_COLUMNS))
 
 
+def _as_deliveries(texts: DataFrame, path: Column, modified: Column) -> DataFrame:
+    year, quarter = (F.regexp_extract(path, _PERIOD_FOLDER, group).try_cast("int") for group in (1, 2))
+    no_period = F.raise_error(F.concat(F.lit("no folder named like 2016 or 2016q3 above "), path))
+    return texts.select(
+        F.xxhash64(path, modified).alias("file_id"),
+        path.alias("path"),
+        F.coalesce(year, no_period).alias("file_year"),
+        F.coalesce(quarter, F.lit(1)).alias("file_quarter"),
+        utc_wall_clock(modified).alias("delivered_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def _read_whole_files(spark: SparkSession, pattern: str, schema: str, **options: str) -> DataFrame:
     # Left alone, Spark starts a task for every single path that it has to list.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}

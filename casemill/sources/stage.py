@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemill.schema import REPORT_SCHEMA
-from casemill.session import materialize
-from casemill.sources.documents import split_documents
+from casemill.session import default_settings, materialize
+from casemill.sources.documents import DOCUMENT_SETTINGS, split_documents
 from casemill.sources.landing import BY_YEAR, ReportFiles, filed_in
 from casemill.sources.store import Store
 
@@ -48,7 +48,8 @@ class Stage:
     @classmethod
     def of(cls, files: ReportFiles, schema: StructType = REPORT_SCHEMA) -> "Stage":
         """Parse the files into scratch space."""
-        rows = materialize(split_documents(files.documents, schema))
+        with default_settings(files.documents.sparkSession, DOCUMENT_SETTINGS):
+            rows = materialize(split_documents(files.documents, schema))
         reports = rows.where("position IS NOT NULL")
         first_rows = rows.where("unreadable_body IS NULL AND (position = 1 OR position IS NULL)")
         broken = rows.where("unreadable_body IS NOT NULL").selectExpr("file_id", "unreadable_body AS body")

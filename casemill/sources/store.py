@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from casemill.functions.nested import quoted
-from casemill.session import scratch_folder
+from casemill.session import scratch_folder, write_new
 from casemill.sources.folders import Folder
 
 LEDGER = "_ledger"
@@ -77,14 +77,29 @@ class Store:
         """The names of the published tables."""
         return sorted(self._ledger().tables)
 
+    def partitioning(self, table: str) -> list[str]:
+        """The columns that a table is partitioned by."""
+        return self._entry(table).partition_by
+
     def progress(self, name: str, default: Any = None) -> Any:
         """What a job last recorded under `name`, together with the tables it published."""
         return self._ledger().progress.get(name, default)
 
-    def read(self, table: str, files: Sequence[str] | None = None) -> DataFrame:
-        """The table as last published, or only some of the files that `read_with_file` names."""
+    def read(self, table: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """The table as last published, or only the `paths` that `folders_of` or `read_with_file` named."""
+        entry = self._entry(table)
+        return self._scan(table, entry if paths is None else replace(entry, paths=list(paths)))
+
+    def folders_of(self, table: str, partitions: Collection[Partition]) -> list[str]:
+        """The paths that hold some partitions of a table; none if there is no such table."""
+        if table not in self:
+            return []
         entry = self._entry(table)
-        return self._scan(table, entry if files is None else replace(entry, paths=list(files)))
+        folders = [zip(entry.partition_by, partition, strict=True) for partition in partitions]
+        names = ["/".join(f"{column}={value}" for column, value in folder) for folder in folders]
+        possible = [f"{load}/{name}" for load in sorted(entry.loads()) for name in names]
+        published = tuple(f"{path}/" for path in entry.paths)
+        return [path for path in possible if f"{path}/".startswith(published) and self.folder.exists(table, path)]
 
     def read_with_file(self, table: str) -> DataFrame:
         """An unpartitioned table with the additional column `FILE`."""
@@ -98,7 +113,7 @@ class Store:
 
     def compact(self, table: str) -> None:
         """Rewrite a table that has grown by many small additions as one load of large files."""
-        partition_by = self._entry(table).partition_by
+        partition_by = self.partitioning(table)
         self.save(table, self.read(table).hint("rebalance", *partition_by), partition_by)
 
     @contextmanager
@@ -170,14 +185,6 @@ class Update:
         """Unpublish the table, if there is one."""
         self._tables.pop(table, None)
 
-    def drop_partitions(self, table: str, partitions: Collection[Partition]) -> None:
-        """Unpublish whatever the table holds in these partitions."""
-        if entry := self._tables.get(table):
-            folders = [zip(entry.partition_by, partition, strict=True) for partition in partitions]
-            names = ["/".join(f"{column}={value}" for column, value in folder) for folder in folders]
-            possible = [f"{load}/{name}" for load in entry.loads() for name in names]
-            self.drop_paths(table, [path for path in possible if self.store.folder.exists(table, path)])
-
     def drop_paths(self, table: str, paths: Collection[str]) -> None:
         """Unpublish some of the table's files or folders."""
         dropped = set(paths)
@@ -190,8 +197,8 @@ class Update:
             elif path not in dropped:
                 yield path
 
-        entry = self._tables[table]
-        self._tables[table] = replace(entry, paths=[kept for path in entry.paths for kept in remains_of(path)])
+        if entry := self._tables.get(table):
+            self._tables[table] = replace(entry, paths=[kept for path in entry.paths for kept in remains_of(path)])
 
     def written(self, table: str) -> DataFrame:
         """The rows that this update last wrote to the table."""
@@ -199,6 +206,6 @@ class Update:
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> _Table:
         load = f"load={uuid.uuid4()}"
-        rows.write.parquet(f"{self.store.folder.location}/{table}/{load}", partitionBy=list(partition_by) or None)
+        write_new(rows, f"{self.store.folder.location}/{table}/{load}", partition_by)
         self._written[table] = _Table(rows.schema.jsonValue(), list(partition_by), [load])
         return self._written[table]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits
 from casemill.operators.entities import TABLES, fields_for, file_rows
 from casemill.session import in_parallel
+from casemill.sources.documents import DOCUMENT_SETTINGS
 from casemill.sources.landing import BY_YEAR, ReportFiles
 from casemill.sources.stage import UNREADABLE_FILES, Stage
 from casemill.sources.store import Store, Update
@@ -28,4 +29,4 @@ def file_load(files: DataFrame, store: Store, limits: ListLimits = DEFAULT_LIMIT
 
         in_parallel(store.spark, append, [*TABLES, UNREADABLE_FILES])
 
-    return StreamJob("file_load", files, store, write)
+    return StreamJob("file_load", files, store, write, DOCUMENT_SETTINGS)

@@ -16,12 +16,12 @@ from casemill.jobs.merge import DELIVERIES_WITHOUT_ID
 from casemill.jobs.upsert import upsert
 from casemill.models.death import DeathModel
 from casemill.models.predictors import report_predictors
-from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits
+from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits, case_ids
 from casemill.operators.cases import all_cases
 from casemill.operators.skew import lookup_join
 from casemill.operators.versions import recency
 from casemill.schema import CASE_ID
-from casemill.session import materialize, shuffle_partitions
+from casemill.session import fits_broadcast, materialize, shuffle_partitions
 from casemill.sources.store import Store, Update
 from casemill.streaming.sink import StreamJob
 
@@ -118,7 +118,9 @@ def followup_matches(reports: DataFrame, patients: DataFrame, store: Store) -> S
     newly_fatal = (F.col("fatal") & F.col("died").eqNullSafe(False)).alias("newly_fatal")
 
     def write(update: Update, batch: DataFrame) -> None:
-        matched = lookup_join(batch, archive, CASE_ID, how="left")
+        # Cut down to the batch's cases, a large archive is only scanned for each batch and not shuffled.
+        known = archive if fits_broadcast(archive) else archive.join(materialize(case_ids(batch)), CASE_ID, "left_semi")
+        matched = lookup_join(batch, known, CASE_ID, how="left")
         update.append(MATCHES, matched.select("delivery_id", CASE_ID, version, stored, status, newly_fatal))
 
     return StreamJob(MATCHES, arrivals, store, write)

@@ -1,7 +1,7 @@
 """Write a stream to a store so that every batch takes effect exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +29,7 @@ class StreamJob:
     stream: DataFrame
     store: Store
     write: Callable[[Update, DataFrame], None]
+    settings: Mapping[str, str] = field(default_factory=lambda: STATE_SETTINGS)
 
     def run(self, every: str | None = None) -> Store:
         """Work off what has arrived and return, or keep looking for more at an interval such as `1 minute`."""
@@ -38,7 +39,7 @@ class StreamJob:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._take_batch)
         )
-        with default_settings(self.store.spark, STATE_SETTINGS):
+        with default_settings(self.store.spark, self.settings):
             query = writer.start()
         query.awaitTermination()
         return self.store

@@ -54,7 +54,7 @@ def test_from_files_to_the_catalogue_and_a_database(spark, run, tmp_path, capsys
 
     database = Database.of_session(spark)
     run("export", "--target", target, "--url", database.url)
-    assert rows_of(database.read(spark, "badCases")) == [(2016, "2")]
+    assert rows_of(database.read(spark, "badCases").select("file_year", CASE_ID)) == [(2016, "2")]
     assert rows_of(database.read(spark, "patients").select("notes")) == [(None,), (None,), ('["a","b"]',)]
 
 
@@ -81,10 +81,12 @@ def test_a_saved_stage_is_loaded_again_with_other_limits(spark, run, tmp_path, c
     store = Store(spark, str(target))
 
     run("load", "--target", target, "--years", "2016", "--limits", "5,5,3")
-    assert rows_of(store.read("bad_cases")) == [(2016, "three")] and store.read(UNREADABLE_FILES).isEmpty()
+    assert rows_of(store.read("bad_cases").select("file_year", CASE_ID)) == [(2016, "three")]
+    assert store.read(UNREADABLE_FILES).isEmpty()
     run("load", "--target", target, "--years", "2016-2017")
     run("compact", "bad_cases", "--target", target)
-    assert rows_of(store.read("bad_cases")) == [(2016, "three"), (2016, "two"), (2017, "later")]
+    bad_cases = store.read("bad_cases").select("file_year", CASE_ID)
+    assert rows_of(bad_cases) == [(2016, "three"), (2016, "two"), (2017, "later")]
     assert store.read(UNREADABLE_FILES).count() == 1
     assert capsys.readouterr().out.count("/bad_cases/load=") == 3
 

@@ -11,13 +11,13 @@ from casemill.jobs.live_breakdown import BREAKDOWN, LiveBreakdown
 from casemill.jobs.load import FINISHED_YEARS, YearlyLoad
 from casemill.jobs.merge import DELIVERIES_WITHOUT_ID, KEYED_DRUGS, PLAIN_COPIES, MergedCases
 from casemill.jobs.publish import publish
-from casemill.jobs.refresh import apply_files, refresh_quarter
+from casemill.jobs.refresh import Refresh
 from casemill.jobs.repair import store_distinct_rows
 from casemill.operators.entities import ENTITIES, TABLES
 from casemill.plans import loading, quality, updates
 from casemill.plans.archive import Archive
 from casemill.schema import CASE_ID
-from casemill.sources.database import Database
+from casemill.sources.database import Database, embedded_address
 from casemill.sources.landing import ReportFiles
 from casemill.sources.stage import UNREADABLE_FILES
 from casemill.sources.store import Store, Update
@@ -108,22 +108,38 @@ def test_a_refresh_restates_only_changed_periods_and_survives_a_failure(spark, t
         report_file(8, [whole_report("next quarter")], quarter=4, when="2021-04-01"),
     )
     store = Store(spark)
-    refresh_quarter(files, store, date(2011, 1, 1))
+    Refresh(store).run_quarter(files, date(2011, 1, 1))
     unchanged_files = stored_files(store, "patients", "file_quarter=1")
 
     fail_append(monkeypatch, "reactions")
-    refresh_quarter(files, store, date(2021, 2, 15))
+    Refresh(store).run_quarter(files, date(2021, 2, 15))
     assert pauses == [5]
     assert stored_files(store, "patients", "file_quarter=1") == unchanged_files
     for table in TABLES:
         assert rows_of(store.read(table).select(CASE_ID)) == [("corrected",), ("neighbour",), ("old 1",)]
 
     after_once = contents(store, [*TABLES, UNREADABLE_FILES])
-    refresh_quarter(files, store, date(2021, 2, 15))
-    apply_files(files.where(F.col("file_id") <= 4), store)
+    Refresh(store).run_quarter(files, date(2021, 2, 15))
+    Refresh(store).apply(files.where(F.col("file_id") <= 4))
     assert contents(store, after_once) == after_once and len(after_once[UNREADABLE_FILES]) == 1
 
 
+def test_a_refreshed_load_equals_a_load_of_everything(spark, odd_dir):
+    files, years = Archive(spark, odd_dir).files, range(2003, 2022)
+    refreshed, loaded = Store(spark), Store(spark)
+    YearlyLoad(files.where(F.col("file_id") < 30), refreshed, years).run()
+    Refresh(refreshed).apply(files.where(F.col("file_id") >= 20))
+    YearlyLoad(files, loaded, years).run_at_once()
+    assert contents(refreshed, loaded.tables()) == contents(loaded, loaded.tables())
+
+
+def test_a_refresh_refuses_tables_whose_files_it_does_not_know(spark, odd_dir):
+    store = Store(spark)
+    store.save("patients", spark.range(1))
+    with pytest.raises(ValueError, match="not made by a load"):
+        Refresh(store).apply(Archive(spark, odd_dir).files)
+
+
 def test_a_second_failure_is_not_retried(pauses):
     with pytest.raises(ZeroDivisionError):
         retry.with_retry(lambda: 1 / 0)
@@ -235,6 +251,13 @@ def test_rows_inserted_twice_are_noticed_and_published_anew(spark, monkeypatch,
     assert database.read(spark, "patients").count() == 5 and pauses == [5]
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://", "s3a://bucket"])
+def test_an_embedded_database_opens_wherever_scratch_space_is(spark, tmp_path, scheme):
+    database = Database(embedded_address(f"{scheme}{tmp_path}/database"))
+    database.write(spark.range(3), "numbers", "overwrite")
+    assert database.count(spark, "numbers") == 3
+
+
 def test_the_session_names_the_database(spark, configure):
     # The address and credentials are made up for the test.
     for option, value in {"url": "jdbc:postgresql://db.invalid/cases", "user": "loader", "password": "made-up"}.items():

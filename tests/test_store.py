@@ -25,9 +25,10 @@ def test_replace_append_and_replace_partitions(store, rows):
     store.save("t", rows("(1, 'old')"), ["year"])
     assert rows_of(store.save("t", rows("(2, 'a'), (3, 'b'), (4, 'c')"), ["year"])) == [(2, "a"), (3, "b"), (4, "c")]
     with store.update() as update:
-        update.drop_partitions("t", [(2,), (3,), (9,)])
+        update.drop_paths("t", store.folders_of("t", [(2,), (3,), (9,)]))
         update.append("t", rows("(2, 'x'), (4, 'y')"), ["year"])
     assert rows_of(store.read("t")) == [(2, "x"), (4, "c"), (4, "y")]
+    assert rows_of(store.read("t", store.folders_of("t", [(2,), (9,)]))) == [(2, "x")]
     store.compact("t")
     assert rows_of(store.read("t")) == [(2, "x"), (4, "c"), (4, "y")] and len(store.read("t").inputFiles()) == 2
 
