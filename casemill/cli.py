@@ -21,7 +21,8 @@ from casemill.operators.charts import commonest_values, headline_figures
 from casemill.operators.entities import TABLES
 from casemill.plans.index import named_queries
 from casemill.schema import REPORT_SCHEMA
-from casemill.session import build_session, clear_scratch
+from casemill.scratch import clear_scratch
+from casemill.session import build_session
 from casemill.sources.database import DEFAULT_CONNECTIONS, Database
 from casemill.sources.landing import ReportFiles, read_json_files
 from casemill.sources.stage import UNREADABLE_FILES, Stage

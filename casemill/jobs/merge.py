@@ -11,7 +11,8 @@ from casemill.operators.bad_cases import case_ids, offending_entries
 from casemill.operators.entities import ENTITIES, clean_drugs, entity_rows, with_keys
 from casemill.operators.versions import recency
 from casemill.schema import CASE_ID
-from casemill.session import in_parallel, materialize
+from casemill.scratch import job_scratch, materialize
+from casemill.session import in_parallel
 from casemill.sources.store import Store
 
 DELIVERIES_WITHOUT_ID = "deliveries_without_id"
@@ -50,7 +51,7 @@ class MergedCases:
         undelivered = {"delivery_id": F.lit(None).cast("long"), "delivered_at": F.lit(None).cast("timestamp_ntz")}
         entities = {**archive, "patients": archive["patients"].withColumns(undelivered)}
         has_id = F.col(CASE_ID).isNotNull()
-        with self.store.update() as update:
+        with job_scratch(self.store.spark), self.store.update() as update:
 
             def fill(table: str) -> None:
                 recipe = self.recipes[table]
@@ -62,9 +63,9 @@ class MergedCases:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Let each case's newest delivery replace all its rows, unless something newer is stored."""
-        winners = materialize(self._winners(deliveries))
-        reports = deliveries.join(winners.select("delivery_id"), "delivery_id", "left_semi")
-        with self.store.update() as update:
+        with job_scratch(self.store.spark), self.store.update() as update:
+            winners = materialize(self._winners(deliveries))
+            reports = deliveries.join(winners.select("delivery_id"), "delivery_id", "left_semi")
 
             def rewrite(table: str) -> None:
                 if table == DELIVERIES_WITHOUT_ID:

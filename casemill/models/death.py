@@ -16,7 +16,8 @@ from casemill.models.predictors import PREDICTORS, predictor_of
 from casemill.operators.cases import cases_and_deaths
 from casemill.operators.shaping import union_all, with_blank_row
 from casemill.schema import CASE_ID
-from casemill.session import in_parallel, materialize
+from casemill.scratch import materialize
+from casemill.session import in_parallel
 from casemill.sources.store import Store
 
 # The ridge penalty on the summed log loss, and the cases that a token needs to get a weight.

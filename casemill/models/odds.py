@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casemill.operators.cases import case_substances, cases_and_deaths
 from casemill.operators.skew import counted_join
 from casemill.schema import CASE_ID, SUBSTANCE
-from casemill.session import materialize
+from casemill.scratch import materialize
 
 
 def adjusted_odds_ratios(drugs: DataFrame, cases: DataFrame, min_cases: int = 20, penalty: float = 1.0) -> DataFrame:
@@ -35,6 +35,7 @@ def adjusted_odds_ratios(drugs: DataFrame, cases: DataFrame, min_cases: int = 20
         .count()
     )
     vocabulary = CountVectorizer(inputCol="taken", outputCol="features", vocabSize=n_predictors).fit(patterns)
+    # The weights are the result, so the search goes on until rounding stops it, which Spark may log as a failure.
     regression = LogisticRegression(
         weightCol="count", regParam=penalty / n_cases, standardization=False, tol=1e-13, maxIter=1000
     )

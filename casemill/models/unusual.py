@@ -10,7 +10,7 @@ from casemill.operators.cases import all_cases
 from casemill.operators.shaping import union_all
 from casemill.operators.skew import HotKeys, lookup_join
 from casemill.schema import CASE_ID, SUBSTANCE
-from casemill.session import materialize
+from casemill.scratch import materialize
 
 _OBSERVATION = ["aspect", "context", "value"]
 

@@ -9,7 +9,7 @@ from casemill.functions.values import KNOWN_SEXES, MAX_WEIGHT_KG, clamp
 from casemill.models.evaluation import split_by_year
 from casemill.operators.cases import all_cases, first_country, first_received, patient_facts
 from casemill.schema import CASE_ID
-from casemill.session import materialize
+from casemill.scratch import materialize
 
 # Ages at which the growth curve may bend, and the years over which the sexes grow apart.
 AGE_KNOTS = (0, 2, 12, 18, 22, 60)

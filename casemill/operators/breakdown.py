@@ -19,7 +19,7 @@ from casemill.operators.cases import cases_and_deaths, sound_cases
 from casemill.operators.shaping import name_at, packed, union_all
 from casemill.operators.skew import HotKeys
 from casemill.schema import CASE_ID, PROVENANCE
-from casemill.session import materialize
+from casemill.scratch import materialize
 
 
 def features_of(table: DataFrame, excluded: Collection[str]) -> list[str]:

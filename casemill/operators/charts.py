@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.values import clamp
-from casemill.session import materialize
+from casemill.scratch import materialize
 
 
 def without_null_value(breakdown: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.skew import HotKeys
-from casemill.session import materialize
+from casemill.scratch import materialize
 
 # Once contraction has left no more edges than this, one task finishes sooner than further passes could start.
 REMAINDER_EDGES = 100_000

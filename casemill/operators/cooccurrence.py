@@ -16,7 +16,8 @@ from casemill.operators.cases import case_values, cases_and_deaths
 from casemill.operators.shaping import union_all
 from casemill.operators.skew import counted_join
 from casemill.schema import CASE_ID
-from casemill.session import in_parallel, materialize, shuffle_partitions
+from casemill.scratch import materialize
+from casemill.session import in_parallel, shuffle_partitions
 
 # A case with more items than this is wide.
 WIDE_CASE_ITEMS = 200

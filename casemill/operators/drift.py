@@ -53,31 +53,45 @@ def discovered_schema(census: DataFrame, declared: StructType = REPORT_SCHEMA) -
     fields = seen.select("field_path", "kind").take(MAX_SCHEMA_FIELDS + 1)
     if len(fields) > MAX_SCHEMA_FIELDS:
         raise SchemaTooWide(f"the reports have more than {MAX_SCHEMA_FIELDS} different fields")
-    kinds, keys = defaultdict(set), defaultdict(set)
-    for path, kind in fields:
-        parent, _, key = path.rpartition("/")
-        kinds[path].add(kind)
-        keys[parent] |= {key} - {"[]", ""}
-
-    def extend(known: DataType | None, places: set[str]) -> DataType:
-        in_lists = {f"{place}/[]" for place in places}
-        seen_kinds = {kind for place in places for kind in kinds[place]}
-        if isinstance(known, ArrayType):
-            return ArrayType(extend(known.elementType, places))
-        if known is None and seen_kinds == {"list"}:
-            return ArrayType(extend(None, in_lists))
-        if not isinstance(known, StructType) and (known is not None or seen_kinds != {"object"}):
-            return StringType()
-        # A declared struct may come as an object or as a list of objects; its fields are looked for in both.
-        places = places | in_lists
-        types: dict[str, DataType | None] = {field.name: field.dataType for field in known or ()}
-        for key in sorted({key for place in places for key in keys[place]}):
+    return _SeenFields(fields).extend(declared, {REPORT_PATH})
+
+
+class _SeenFields:
+    """The kinds of value and the keys that a census found at each path."""
+
+    def __init__(self, fields: Iterable[tuple[str, str]]):
+        self.kinds: dict[str, set[str]] = defaultdict(set)
+        self.keys: dict[str, set[str]] = defaultdict(set)
+        for path, kind in fields:
+            parent, _, key = path.rpartition("/")
+            self.kinds[path].add(kind)
+            if key not in ("[]", ""):
+                self.keys[parent].add(key)
+
+    def extend(self, declared: DataType | None, paths: set[str]) -> DataType:
+        """The type of the field at `paths`: its declared one with all fields seen below it, or else a new one."""
+        elements = {f"{path}/[]" for path in paths}
+        kinds = {kind for path in paths for kind in self.kinds[path]}
+        match declared:
+            case ArrayType():
+                return ArrayType(self.extend(declared.elementType, paths))
+            case StructType():
+                # A declared struct may come as an object or as a list of objects.
+                return self._struct(declared, paths | elements)
+            case None if kinds == {"list"}:
+                return ArrayType(self.extend(None, elements))
+            case None if kinds == {"object"}:
+                return self._struct(StructType(), paths) or StringType()
+        return StringType()
+
+    def _struct(self, declared: StructType, paths: set[str]) -> StructType:
+        types: dict[str, DataType | None] = {field.name: field.dataType for field in declared}
+        for key in sorted({key for path in paths for key in self.keys[path]}):
+            # Spark can't tell apart names that differ only in case.
             if key.lower() not in map(str.lower, types):
                 types[key] = None
-        extended = [StructField(k, extend(t, {f"{place}/{k}" for place in places})) for k, t in types.items()]
-        return StructType(extended) if extended else StringType()
-
-    return extend(declared, {REPORT_PATH})
+        below = {key: {f"{path}/{key}" for path in paths} for key in types}
+        return StructType([StructField(key, self.extend(known, below[key])) for key, known in types.items()])
 
 
 def _walk(documents: DataFrame, carried: str, walk: Callable[[str], Iterable[tuple]], columns: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 from casemill.functions.nested import quoted
 from casemill.operators.skew import HotKeys, with_preceding
 from casemill.schema import CASE_ID, PROVENANCE
-from casemill.session import default_settings, materialize
+from casemill.scratch import materialize
+from casemill.session import default_settings
 from casemill.sources.documents import DOCUMENT_SETTINGS, open_documents
 from casemill.sources.landing import ReportFiles
 from casemill.sources.stage import Stage, file_recency, newest_per_path

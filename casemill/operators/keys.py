@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.operators.skew import HotKeys, lookup_join, with_preceding
+from casemill.operators.skew import HotKeys, counted_join, with_preceding
 from casemill.schema import CASE_ID
 from casemill.session import shuffle_partitions
 
@@ -40,9 +40,10 @@ def with_rank_key(
     # A rank is one more than the number of smaller rows, so a huge case is counted per value, not sorted.
     ordinary, large = hot.split(rows)
     tie = F.struct(*group, order).alias("_tie")
-    counts = with_preceding(large.groupBy(*group, order).count(), group, [order], "count")
-    ranked = lookup_join(large.select("*", tie), counts.select(tie, _first_index().alias("index")), "_tie")
-    return ordinary.withColumn("index", rank).unionByName(ranked.drop("_tie")).withColumn(key, child_key())
+    ties = with_preceding(large.groupBy(*group, order).count(), group, [order], "count")
+    ranks = ties.select(tie, _first_index().alias("index"), F.col("count").alias("_tied"))
+    ranked = counted_join(large.select("*", tie), ranks, "_tie", count="_tied").drop("_tie", "_tied")
+    return ordinary.withColumn("index", rank).unionByName(ranked).withColumn(key, child_key())
 
 
 def unique_keys(rows: DataFrame, order: Sequence[str]) -> DataFrame:

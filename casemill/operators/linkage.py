@@ -8,7 +8,7 @@ from casemill.operators.cases import all_cases, first_country, patient_facts
 from casemill.operators.components import connected_components
 from casemill.operators.skew import lookup_join
 from casemill.schema import CASE_ID, SUBSTANCE
-from casemill.session import materialize
+from casemill.scratch import materialize
 
 
 def with_components(members: DataFrame, tokens: DataFrame) -> DataFrame:

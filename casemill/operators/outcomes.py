@@ -13,7 +13,7 @@ from casemill.operators.breakdown import case_breakdown
 from casemill.operators.cases import case_substances, case_values, cases_and_deaths
 from casemill.operators.skew import HotKeys, lookup_join, with_preceding
 from casemill.schema import CASE_ID, SUBSTANCE
-from casemill.session import materialize
+from casemill.scratch import materialize
 
 
 def subtotals(rows: DataFrame, cases: DataFrame, **features: Column) -> DataFrame:

@@ -57,13 +57,17 @@ def estimated_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[st
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, in a single pass: the rows, the nulls and an estimate of the distinct values."""
     profiles = [
-        f"named_struct('n_null', count_if({column} IS NULL), 'unique_values', "
-        f"hll_sketch_estimate(hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {LOG2_REGISTERS + 1})))"
+        f"struct(count_if({column} IS NULL) AS n_null, "
+        f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {LOG2_REGISTERS + 1}) AS sketch)"
         for column in map(quoted, rows.columns)
     ]
     totals = first_elements(rows).selectExpr("count(*) AS n_rows", f"array({', '.join(profiles)}) AS profiles")
-    columns = totals.select("n_rows", F.posexplode("profiles").alias("place", "profile"))
-    return columns.select(name_at(rows.columns, "place").alias("column_name"), "n_rows", "profile.*")
+    return totals.select("n_rows", F.posexplode("profiles").alias("place", "profile")).select(
+        name_at(rows.columns, "place").alias("column_name"),
+        "n_rows",
+        "profile.n_null",
+        _estimate(F.col("profile.sketch")).alias("unique_values"),
+    )
 
 
 def estimated_percentiles(
@@ -90,6 +94,11 @@ def cases_to_date(sketches: DataFrame) -> DataFrame:
     return sketches.select(
         SUBSTANCE,
         "quarter_start",
-        F.hll_sketch_estimate("sketch").alias("quarter_cases"),
-        F.hll_sketch_estimate(so_far).alias("running_cases"),
+        _estimate(F.col("sketch")).alias("quarter_cases"),
+        _estimate(so_far).alias("running_cases"),
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    """Merged with itself, a sketch forgets the order in which it was filled, so equal sets give equal estimates."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

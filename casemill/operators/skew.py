@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.operators.shaping import union_all
-from casemill.session import fits_broadcast, materialize, shuffle_partitions
+from casemill.scratch import materialize
+from casemill.session import fits_broadcast, shuffle_partitions
 
 # A key with no more rows than this is never hot, however small the table.
 MIN_HOT_ROWS = 1_000

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemill.operators.breakdown import distinct_observations, with_feature_names
 from casemill.operators.skew import lookup_join
 from casemill.schema import CASE_ID
-from casemill.session import materialize
+from casemill.scratch import materialize
 
 
 def yearly_shift(rows: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:

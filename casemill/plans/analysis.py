@@ -13,7 +13,8 @@ from casemill.operators.shaping import union_all
 from casemill.operators.stability import yearly_shift
 from casemill.plans.archive import Archive
 from casemill.schema import KNOWN_BEFOREHAND, SUBSTANCE
-from casemill.session import in_parallel, materialize
+from casemill.scratch import materialize
+from casemill.session import in_parallel
 
 
 def country_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from casemill.operators.bad_cases import offending_entries
 from casemill.operators.cases import first_received, sound_cases
 from casemill.operators.entities import ENTITIES, clean_drugs, clean_patients
 from casemill.operators.explorer import Explorer
-from casemill.session import materialize
+from casemill.scratch import materialize
 from casemill.sources.tables import InputTables
 
 

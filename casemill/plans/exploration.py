@@ -42,10 +42,14 @@ def feature_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scatter_points(
-    spark: SparkSession, data_dir: str, feature: str = DEFAULT_FEATURE, include_nulls: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    feature: str = DEFAULT_FEATURE,
+    include_nulls: bool = False,
+    count_flags: bool = False,
 ) -> DataFrame:
     """One feature's values as points of cases against deaths."""
-    return charts.scatter(_one_feature(spark, data_dir, feature), include_nulls)
+    return charts.scatter(_one_feature(spark, data_dir, feature, count_flags), include_nulls)
 
 
 def pie_shares(spark: SparkSession, data_dir: str, feature: str = DEFAULT_FEATURE) -> DataFrame:
@@ -106,5 +110,10 @@ def all_elements_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdown.element_breakdown(archive.drugs, archive.cases(), features)
 
 
-def _one_feature(spark: SparkSession, data_dir: str, feature: str) -> DataFrame:
-    return Archive(spark, data_dir).explorer("drugs", "reactions").feature_breakdown(feature)
+def _one_feature(spark: SparkSession, data_dir: str, feature: str, count_flags: bool = False) -> DataFrame:
+    """A feature's breakdown. The child tables are looked into only if the patients don't offer it."""
+    archive = Archive(spark, data_dir)
+    explorer = archive.explorer()
+    if feature not in explorer.features("patients"):
+        explorer = archive.explorer("drugs", "reactions")
+    return explorer.feature_breakdown(feature, count_flags)

@@ -1,19 +1,15 @@
-"""Session set-up, shared scratch space and running independent Spark actions side by side."""
+"""Session set-up, what the jobs ask of a session, and running independent Spark actions side by side."""
 
 import re
-import tempfile
-import threading
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.sources.folders import Folder
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -23,13 +19,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every column triples the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat their plans year after year and batch after batch, with more classes than the usual 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 MAX_PARALLEL_ACTIONS = 8
 
-_scratch_roots: dict[str, str] = {}
-_scratch_lock = threading.Lock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Without `master`, the one given to spark-submit applies."""
@@ -66,53 +61,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not is_single_process(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return tempfile.gettempdir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path below this application's own folder in `spark.checkpoint.dir`."""
-    application = spark.sparkContext.applicationId
-    with _scratch_lock:
-        if application not in _scratch_roots:
-            _scratch_roots[application] = f"{_shared_folder(spark)}/casemill-{uuid.uuid4().hex}"
-        return f"{_scratch_roots[application]}/{purpose}-{uuid.uuid4().hex}"
-
-
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this application made. Frames that read from it stop working."""
-    with _scratch_lock:
-        root = _scratch_roots.pop(spark.sparkContext.applicationId, None)
-    if root:
-        folder = Folder(spark, root)
-        folder.file_system.delete(folder.path(), True)
-
-
-def write_new(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet files to a new folder. Nobody learns its name before it is whole, so it needs no success mark."""
-    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(folder, partitionBy=list(partition_by) or None)
-
-
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `frame` once into shared scratch space and return a scan of it, in its own session or in `spark`.
-
-    The copy survives the loss of executors, cuts the lineage, lets later steps read only the columns
-    they need, and tells the optimizer the frame's true size.
-    """
-    spark = spark or frame.sparkSession
-    folder = scratch_folder(spark, "step")
-    write_new(frame, folder)
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply `action` to the items side by side, so that one job's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

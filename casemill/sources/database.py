@@ -1,13 +1,15 @@
 """A relational database reached over JDBC, written and read by several tasks at once."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.session import is_single_process, scratch_folder
+from casemill.scratch import scratch_folder
+from casemill.session import is_single_process
+from casemill.sources.folders import mounted_path
 
 # Session settings that name a database: `url`, `connections` and any option of Spark's JDBC source.
 SETTING_PREFIX = "spark.casemill.jdbc."
@@ -20,9 +22,8 @@ SLICE_COLUMN = "read_slice"
 
 def embedded_address(folder: str) -> str:
     """The address of a new Derby database in the folder, or in memory if the folder isn't on this machine."""
-    location = urlsplit(folder)
-    storage = "directory" if location.scheme in ("", "file") else "memory"
-    return f"jdbc:derby:{storage}:{location.path};create=true"
+    path = mounted_path(folder)
+    return f"jdbc:derby:directory:{path};create=true" if path else f"jdbc:derby:memory:{uuid.uuid4()};create=true"
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Small files in a folder of any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -8,6 +9,12 @@ from pyspark.sql import SparkSession
 _HIDDEN = ("_", ".")
 
 
+def mounted_path(location: str) -> str | None:
+    """The location as a path of the operating system, or None if it is in HDFS, an object store or the like."""
+    parts = urlsplit(location)
+    return {"": location, "file": parts.path}.get(parts.scheme)
+
+
 class Folder:
     """A folder addressed through Hadoop, so that it shares the session's file systems and credentials."""
 
@@ -21,6 +28,10 @@ class Folder:
         """The Hadoop path of the folder or of something below it."""
         return self._new_path("/".join((self.location, *names)))
 
+    def address(self) -> str:
+        """The location in full, with the scheme of the file system that it is on."""
+        return self.file_system.makeQualified(self.path()).toString()
+
     def exists(self, *names: str) -> bool:
         """Whether there is such a file or subfolder."""
         return self.file_system.exists(self.path(*names))

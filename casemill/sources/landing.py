@@ -1,15 +1,17 @@
 """Report files as they lie in a folder or an object store: one multi-line JSON document per file."""
 
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.dates import utc_wall_clock
-from casemill.session import default_settings, shuffle_partitions
+from casemill.session import default_settings
 from casemill.sources.documents import DOCUMENT_SETTINGS
-from casemill.sources.folders import Folder
+from casemill.sources.folders import Folder, mounted_path
 
 DELIVERY_COLUMNS = ("file_id", "path", "file_year", "file_quarter", "delivered_at")
 DOCUMENT_COLUMNS = ("file_year", "file_quarter", "file_id", "body")
@@ -67,11 +69,12 @@ def read_json_files(spark: SparkSession, pattern: str) -> ReportFiles:
 def land_files(files: ReportFiles, folder: str) -> None:
     """Lay every body out as a file of its own in a new landing folder, by year, beside the list of deliveries."""
     spark = files.documents.sparkSession
-    spread = files.documents.repartition(shuffle_partitions(spark), "file_id")
-    # Each task moves its own files into place. A repeated task writes the same files, so that is safe here.
-    writer = spread.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    address = Folder(spark, f"{folder}/documents").address()
     with default_settings(spark, DOCUMENT_SETTINGS):
-        writer.partitionBy(*BY_PERIOD, "file_id").text(f"{folder}/documents")
+        if path := mounted_path(address):
+            _write_to_mounted_folder(files.documents, path)
+        else:
+            files.documents.write.partitionBy(*BY_PERIOD, "file_id").text(address)
     files.deliveries.write.parquet(f"{folder}/deliveries")
 
 
@@ -99,6 +102,22 @@ def _as_deliveries(texts: DataFrame, path: Column, modified: Column) -> DataFram
     )
 
 
+def _write_to_mounted_folder(documents: DataFrame, root: str) -> None:
+    """The layout of Spark's text writer, which on a mounted folder may start three `chmod` processes per file.
+
+    Each file is renamed into place when it is whole, so a task that is lost or repeated does no harm.
+    """
+
+    def write(document: Row) -> None:
+        folder = Path(root, *[f"{name}={document[name]:d}" for name in (*BY_PERIOD, "file_id")])
+        folder.mkdir(parents=True, exist_ok=True)
+        draft = folder / f"_{uuid.uuid4().hex}"
+        draft.write_bytes(document.body + b"\n")
+        draft.replace(folder / "reports.json")
+
+    documents.withColumn("body", F.col("body").cast("binary")).foreach(write)
+
+
 def _read_whole_files(spark: SparkSession, pattern: str, schema: str, **options: str) -> DataFrame:
     # Left alone, Spark starts a task for every single path that it has to list.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}

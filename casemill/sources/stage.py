@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemill.schema import REPORT_SCHEMA
-from casemill.session import default_settings, materialize
+from casemill.scratch import materialize
+from casemill.session import default_settings
 from casemill.sources.documents import DOCUMENT_SETTINGS, split_documents
 from casemill.sources.landing import BY_YEAR, ReportFiles, filed_in
 from casemill.sources.store import Store

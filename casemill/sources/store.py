@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from casemill.functions.nested import quoted
-from casemill.session import scratch_folder, write_new
+from casemill.scratch import scratch_folder, write_new
 from casemill.sources.folders import Folder
 
 LEDGER = "_ledger"

@@ -21,7 +21,8 @@ from casemill.operators.cases import all_cases
 from casemill.operators.skew import lookup_join
 from casemill.operators.versions import recency
 from casemill.schema import CASE_ID
-from casemill.session import fits_broadcast, materialize, shuffle_partitions
+from casemill.scratch import materialize
+from casemill.session import fits_broadcast, shuffle_partitions
 from casemill.sources.store import Store, Update
 from casemill.streaming.sink import StreamJob
 

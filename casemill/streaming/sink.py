@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from casemill.scratch import job_scratch
 from casemill.session import default_settings
 from casemill.sources.store import Store, Update
 
@@ -50,6 +51,6 @@ class StreamJob:
             # Stateful operators save their state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.update() as update:
+        with job_scratch(self.store.spark), self.store.update() as update:
             self.write(update, batch)
             update.progress[last_batch] = number

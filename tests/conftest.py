@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from casemill.session import build_session, clear_scratch
+from casemill.scratch import clear_scratch
+from casemill.session import build_session
 from tests.tables import write_odd_tables, write_tables
 
 
@@ -15,8 +16,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemill.operators.entities import ENTITIES
-from casemill.operators.sketches import estimated_breakdown
+from casemill.operators.sketches import cases_to_date, estimated_breakdown, quarterly_case_sketches
 from casemill.plans import estimates
 from casemill.plans.archive_sql import DIED, WEIGHT_KG
 from casemill.plans.exploration_sql import FEATURE_CATALOGUE
 from casemill.schema import CASE_ID
-from tests.comparing import sql_rows
+from casemill.sources.tables import InputTables
+from tests.comparing import rows_of, sql_rows
 from tests.tables import read_rows
 
 
@@ -60,6 +61,13 @@ def test_running_cases_count_each_id_once(spark, folder):
     assert_counts_are_close(estimates.approx_running_cases(spark, folder).collect(), sql_rows(folder, exact))
 
 
+def test_running_cases_ignore_repeats_and_the_order_of_deliveries(spark, large_sample_dir):
+    deliveries = InputTables(spark, large_sample_dir).case_reports
+    shuffled = deliveries.union(deliveries).repartition(5)
+    once, twice = (rows_of(cases_to_date(quarterly_case_sketches(rows))) for rows in (deliveries, shuffled))
+    assert once == twice
+
+
 def test_column_profiles(spark, folder):
     profiles = {row[:2]: row[2:] for row in estimates.approx_unique_values(spark, folder).collect()}
     for table in ENTITIES:

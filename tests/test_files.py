@@ -97,7 +97,10 @@ def test_a_value_of_the_wrong_shape_costs_only_itself(spark, tmp_path):
     assert (entry.medicinalproduct, entry.product.route, entry.product.unii) == ("A", None, ["U"])
 
 
-def test_landed_files_read_back_exactly(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_landed_files_read_back_exactly(spark, odd_dir, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr("casemill.sources.landing.mounted_path", lambda address: None)
     delivered = ReportFiles.of(InputTables(spark, odd_dir).report_files)
     land_files(delivered, str(tmp_path))
     landed = read_landed_files(spark, str(tmp_path))

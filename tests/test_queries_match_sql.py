@@ -1,7 +1,8 @@
-"""Every query that has cross-check SQL returns the same columns and rows as that SQL."""
+"""Every query that has cross-check SQL returns the same columns and rows as that SQL, by a plan that scales."""
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
@@ -24,8 +25,11 @@ def test_on_the_sample_tables(spark, sample_dir, query):
 
 @with_sql
 @pytest.mark.usefixtures("no_broadcasts")
-def test_on_odd_and_skewed_tables(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, sql_of(query))
+def test_on_odd_and_skewed_tables(spark, odd_dir, query, capsys):
+    result = query(spark, odd_dir)
+    assert_matches_sql(result, odd_dir, sql_of(query))
+    result.explain()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("query", named_queries().values())

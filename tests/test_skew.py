@@ -13,7 +13,7 @@ from casemill.operators.components import REMAINDER_EDGES, connected_components
 from casemill.operators.keys import with_rank_key
 from casemill.operators.skew import HotKeys, lookup_join, with_preceding
 from casemill.schema import CASE_ID
-from casemill.session import materialize
+from casemill.scratch import materialize
 from tests.comparing import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")

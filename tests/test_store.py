@@ -2,11 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from casemill.jobs.upsert import upsert
-from casemill.session import clear_scratch, default_settings, scratch_folder
+from casemill.scratch import clear_scratch, job_scratch, materialize, scratch_folder
+from casemill.session import default_settings, in_parallel
 from casemill.sources.store import Store
 from tests.comparing import rows_of
 
@@ -103,6 +105,16 @@ def test_clearing_scratch_removes_only_the_applications_own_folder(spark, tmp_pa
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
 
 
+def test_a_job_removes_what_it_and_its_threads_put_in_scratch_space_and_nothing_else(spark):
+    earlier = materialize(spark.range(3))
+    with job_scratch(spark):
+        frames = [materialize(earlier), *in_parallel(spark, materialize, [earlier])]
+        files = [Path(urlsplit(frame.inputFiles()[0]).path) for frame in frames]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert earlier.count() == materialize(earlier).count() == 3
+
+
 def test_a_cluster_needs_a_shared_folder(spark):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(other_application(spark, "yarn", None), "step")
