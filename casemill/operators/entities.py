@@ -84,7 +84,9 @@ def table_rows(reports: DataFrame, table: str, limits: ListLimits = DEFAULT_LIMI
         case "reactions":
             return entity_rows(reports, "reactions", FILE_COLUMNS)
         case "bad_cases":
-            return offending_entries(entity_rows(reports, "drugs", FILE_COLUMNS), limits).select(*FILE_COLUMNS, CASE_ID)
+            offending = offending_entries(entity_rows(reports, "drugs", FILE_COLUMNS), limits)
+            # Left where they are, these few short rows would be stored as a tiny file per task.
+            return offending.select(*FILE_COLUMNS, CASE_ID).hint("rebalance", "file_year")
     raise ValueError(f"unknown table {table!r}; choose from {', '.join(TABLES)}")
 
 
