@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemill.operators.entities import ENTITIES
 from casemill.operators.explorer import Explorer
 from casemill.operators.shaping import name_list, stack_tables
-from casemill.session import in_parallel
+from casemill.session import together
 from casemill.sources.store import Store
 
 FEATURES = "features"
@@ -22,15 +22,13 @@ def explore_store(store: Store) -> Explorer:
 
 def store_catalogue(explorer: Explorer, store: Store, count_flags: bool = False) -> None:
     """Store the list of offered features, and their breakdowns in a folder each; see `Explorer.breakdown`."""
+    breakdowns = explorer.catalogue(count_flags).hint("rebalance", *BY_FEATURE)
     with store.update() as update:
-
-        def write(table: str) -> None:
-            if table == FEATURES:
-                update.replace(table, _offered_features(explorer))
-            else:
-                update.replace(table, explorer.catalogue(count_flags).hint("rebalance", *BY_FEATURE), BY_FEATURE)
-
-        in_parallel(store.spark, write, [BREAKDOWNS, FEATURES])
+        together(
+            store.spark,
+            lambda: update.replace(BREAKDOWNS, breakdowns, BY_FEATURE),
+            lambda: update.replace(FEATURES, _offered_features(explorer)),
+        )
 
 
 def stored_breakdown(store: Store, feature: str) -> DataFrame:

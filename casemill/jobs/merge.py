@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from casemill.operators.entities import ENTITIES, clean_drugs, entity_rows, with
 from casemill.operators.versions import recency
 from casemill.schema import CASE_ID
 from casemill.scratch import job_scratch, materialize
-from casemill.session import in_parallel
+from casemill.session import in_parallel, together
 from casemill.sources.store import Store
 
 DELIVERIES_WITHOUT_ID = "deliveries_without_id"
@@ -67,15 +68,15 @@ class MergedCases:
             winners = materialize(self._winners(deliveries))
             reports = deliveries.join(winners.select("delivery_id"), "delivery_id", "left_semi")
 
-            def rewrite(table: str) -> None:
-                if table == DELIVERIES_WITHOUT_ID:
-                    update.append_new(table, deliveries.where(F.col(CASE_ID).isNull()), "delivery_id")
-                    return
-                recipe = self.recipes[table]
+            def rewrite(table: str, recipe: Recipe) -> None:
                 carry = ["delivery_id", "delivered_at"] if recipe.entity == "patients" else []
                 upsert(update, table, recipe.make(entity_rows(reports, recipe.entity, carry)), [CASE_ID], winners)
 
-            in_parallel(self.store.spark, rewrite, [*self.recipes, DELIVERIES_WITHOUT_ID])
+            together(
+                self.store.spark,
+                *[partial(rewrite, table, recipe) for table, recipe in self.recipes.items()],
+                lambda: update.append_new(DELIVERIES_WITHOUT_ID, deliveries.where(F.isnull(CASE_ID)), "delivery_id"),
+            )
 
     def _winners(self, deliveries: DataFrame) -> DataFrame:
         """The deliveries that beat their case's stored rows. Archived rows have no delivery time and so lose ties."""

@@ -17,7 +17,7 @@ from casemill.operators.shaping import union_all
 from casemill.operators.skew import counted_join
 from casemill.schema import CASE_ID
 from casemill.scratch import materialize
-from casemill.session import in_parallel, shuffle_partitions
+from casemill.session import in_parallel, shuffle_partitions, together
 
 # A case with more items than this is wide.
 WIDE_CASE_ITEMS = 200
@@ -48,13 +48,16 @@ class WideCases:
         cut = min(min_cases - 1, MASK_BITS)
         return cls(min_cases, widest[:cut], [case[CASE_ID] for case in widest[cut:]])
 
-    def frequent_items(self, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The frequent items with their cases and deaths, and their rows in unmasked cases with the item's `mask`."""
+    def frequent_items(self, items: DataFrame, at_least: int = 0) -> tuple[DataFrame, DataFrame]:
+        """The frequent items with their cases and deaths, and their rows in unmasked cases with the item's `mask`.
+
+        An item needs `min_cases` cases, or `at_least` if that is more.
+        """
         bit = F.lit(0).cast("long")
         for place, case in enumerate(self.masked):
             bit = F.when(F.col(CASE_ID) == case[CASE_ID], 1 << place).otherwise(bit)
         counts = items.groupBy("item").agg(*cases_and_deaths(), F.bit_or(bit).alias("mask"))
-        frequent = materialize(counts.where(F.col("cases") >= self.min_cases))
+        frequent = materialize(counts.where(F.col("cases") >= max(self.min_cases, at_least)))
         members = counted_join(items.where(bit == 0), frequent, "item", count="cases")
         return frequent.drop("mask"), members.drop("cases", "deaths")
 
@@ -102,11 +105,15 @@ def pair_death_rates(items: DataFrame, min_cases: int = 3) -> DataFrame:
     )
 
 
-def shared_cases(first: DataFrame, second: DataFrame, min_cases: int) -> DataFrame:
-    """The cases and deaths of each `item` of `first` with each `other` of `second`, and those of either alone."""
+def shared_cases(first: DataFrame, second: DataFrame, min_cases: int, min_item_cases: int = 0) -> DataFrame:
+    """The cases and deaths of each `item` of `first` with each `other` of `second`, and those of either alone.
+
+    The two need `min_cases` cases together, and the `item` needs `min_item_cases` in all.
+    """
     wide = WideCases.find(first.unionByName(second), min_cases)
-    frequent = in_parallel(first.sparkSession, wide.frequent_items, [first, second])
-    (first_totals, firsts), (second_totals, seconds) = frequent
+    (first_totals, firsts), (second_totals, seconds) = together(
+        first.sparkSession, lambda: wide.frequent_items(first, min_item_cases), lambda: wide.frequent_items(second)
+    )
     return _with_totals(wide.count(wide.combine(firsts, seconds), "item", "other"), first_totals, second_totals)
 
 

@@ -12,6 +12,7 @@ from casemill.operators.outcomes import effect_of_exclusion
 from casemill.operators.shaping import stack_tables
 from casemill.plans.archive import Archive
 from casemill.schema import CASE_ID, DRUG_DATES, REPORT_DATES
+from casemill.session import together
 from casemill.sources.store import Store
 
 
@@ -55,8 +56,11 @@ def bad_case_reasons(
     """Store each bad case once, with the limits that it breaks, and set the offending drug rows aside."""
     drugs, store = Archive(spark, data_dir).drugs, Store(spark, target)
     with store.update() as update:
-        update.replace("offending_drugs", bad_cases.offending_entries(drugs, limits))
-        update.replace("bad_cases", bad_cases.offence_summary(drugs, limits))
+        together(
+            spark,
+            lambda: update.replace("offending_drugs", bad_cases.offending_entries(drugs, limits)),
+            lambda: update.replace("bad_cases", bad_cases.offence_summary(drugs, limits)),
+        )
     return store.read("bad_cases")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,8 +62,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply `action` to the items side by side, so that one job's last tasks don't leave the cluster idle."""
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions side by side, so that one job's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply `action` to all items `together`."""
+    return together(spark, *[partial(action, item) for item in items])

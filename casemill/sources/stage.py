@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from casemill.schema import REPORT_SCHEMA
 from casemill.scratch import materialize
-from casemill.session import default_settings
+from casemill.session import default_settings, together
 from casemill.sources.documents import DOCUMENT_SETTINGS, split_documents
 from casemill.sources.landing import BY_YEAR, ReportFiles, filed_in
 from casemill.sources.store import Store
@@ -68,9 +68,12 @@ class Stage:
     def save(self, store: Store) -> None:
         """Keep the stage for later loads, by year and with the reports of large files spread over all tasks."""
         with store.update() as update:
-            update.replace(STAGED_REPORTS, self.reports.repartition("file_id", "position"), BY_YEAR)
-            update.replace(STAGED_FILES, self.readable)
-            update.replace(STAGED_UNREADABLE_FILES, self.unreadable)
+            together(
+                store.spark,
+                lambda: update.replace(STAGED_REPORTS, self.reports.repartition("file_id", "position"), BY_YEAR),
+                lambda: update.replace(STAGED_FILES, self.readable),
+                lambda: update.replace(STAGED_UNREADABLE_FILES, self.unreadable),
+            )
 
     def in_years(self, years: Collection[int]) -> "Stage":
         """Only the files that the source files under one of the years."""

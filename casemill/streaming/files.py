@@ -1,10 +1,12 @@
 """Load report files continuously, as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits
 from casemill.operators.entities import TABLES, fields_for, file_rows
-from casemill.session import in_parallel
+from casemill.session import together
 from casemill.sources.documents import DOCUMENT_SETTINGS
 from casemill.sources.landing import BY_YEAR, ReportFiles
 from casemill.sources.stage import UNREADABLE_FILES, Stage
@@ -20,13 +22,10 @@ def file_load(files: DataFrame, store: Store, limits: ListLimits = DEFAULT_LIMIT
 
     def write(update: Update, batch: DataFrame) -> None:
         stage = Stage.of(ReportFiles.of(batch), fields_for(TABLES))
-
-        def append(table: str) -> None:
-            if table == UNREADABLE_FILES:
-                update.append(table, stage.unreadable)
-            else:
-                update.append(table, file_rows(stage.reports, table, limits), BY_YEAR)
-
-        in_parallel(store.spark, append, [*TABLES, UNREADABLE_FILES])
+        together(
+            store.spark,
+            *[partial(update.append, table, file_rows(stage.reports, table, limits), BY_YEAR) for table in TABLES],
+            partial(update.append, UNREADABLE_FILES, stage.unreadable),
+        )
 
     return StreamJob("file_load", files, store, write, DOCUMENT_SETTINGS)

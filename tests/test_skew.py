@@ -129,3 +129,11 @@ def test_a_case_with_every_item_costs_no_pairs(spark):
     )
     pairs = cooccurrence.pair_death_rates(materialize(items.withColumn("died", F.col(CASE_ID) == "wide")))
     assert rows_of(pairs.groupBy("cases", "deaths").count()) == [(3, 1, 30_000)]
+
+
+def test_rare_items_of_a_wide_case_are_not_combined(spark):
+    """Spelled out, the combinations of the wide case would be 1.6 billion rows."""
+    wide = spark.range(40_000).selectExpr(f"'wide' AS {CASE_ID}", "false AS died", "string(id) AS item")
+    items = materialize(wide.union(spark.sql("SELECT 'narrow', true, '7'")))
+    found = cooccurrence.shared_cases(items, items, min_cases=1, min_item_cases=2)
+    assert rows_of(found.groupBy("item", "cases").count()) == [("7", 1, 39_999), ("7", 2, 1)]
