@@ -1,10 +1,13 @@
 """A relational database reached over JDBC, written and read by several tasks at once."""
 
+import secrets
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.scratch import scratch_folder
@@ -16,8 +19,12 @@ SETTING_PREFIX = "spark.casemill.jdbc."
 
 DEFAULT_CONNECTIONS = 8
 
-# A number stored with each row, by which a table is read back in parallel.
+# Stored with each row: the slice by which it is read back in parallel, and the task attempt that inserted it.
 SLICE_COLUMN = "read_slice"
+ATTEMPT_COLUMN = "write_attempt"
+
+# Each write numbers its attempts within a randomly chosen range of this size.
+_ATTEMPT_RANGE = 1 << 32
 
 
 def embedded_address(folder: str) -> str:
@@ -52,17 +59,46 @@ class Database:
         return cls(url or embedded_address(scratch_folder(spark, "database")), options, connections)
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
-        """Replace the table (`overwrite`) or add to it (`append`). Each task commits its rows as one transaction."""
-        sliced = rows.repartition(self.connections).withColumn(SLICE_COLUMN, F.spark_partition_id())
-        sliced.write.jdbc(self.url, table, mode, {"batchsize": "5000", **self.options})
+        """Replace the table (`overwrite`) or add to it (`append`).
+
+        Each task commits its slice of the rows as one transaction. A task that is lost just after that runs again
+        and commits the slice once more, so all but the last attempt at each slice are deleted afterwards.
+        """
+        first_attempt = secrets.randbits(30) * _ATTEMPT_RANGE
+        self._insert(rows, table, mode, first_attempt)
+        self._delete_repeated_attempts(rows.sparkSession, table, first_attempt)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table that `write` made."""
         slices = {"column": SLICE_COLUMN, "lowerBound": 0, "upperBound": self.connections}
         rows = spark.read.jdbc(self.url, table, numPartitions=self.connections, properties=dict(self.options), **slices)
-        return rows.drop(SLICE_COLUMN)
+        return rows.drop(SLICE_COLUMN, ATTEMPT_COLUMN)
 
     def count(self, spark: SparkSession, table: str) -> int:
         """A table's number of rows, counted by the database."""
-        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
-        return int(spark.read.jdbc(self.url, counted, properties=dict(self.options)).first()[0])
+        return int(self._select(spark, f"SELECT COUNT(*) AS n FROM {table}")[0][0])
+
+    def _insert(self, rows: DataFrame, table: str, mode: str, first_attempt: int) -> None:
+        @F.pandas_udf("long")
+        def attempt(slices: pd.Series) -> pd.Series:
+            return pd.Series(first_attempt + TaskContext.get().taskAttemptId(), slices.index)
+
+        sliced = rows.repartition(self.connections).withColumn(SLICE_COLUMN, F.spark_partition_id())
+        marked = sliced.withColumn(ATTEMPT_COLUMN, attempt.asNondeterministic()(SLICE_COLUMN))
+        marked.write.jdbc(self.url, table, mode, {"batchsize": "5000", **self.options})
+
+    def _delete_repeated_attempts(self, spark: SparkSession, table: str, first_attempt: int) -> None:
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        slice_, attempt = dialect.quoteIdentifier(SLICE_COLUMN), dialect.quoteIdentifier(ATTEMPT_COLUMN)
+        of_this_write = f"{attempt} >= {first_attempt} AND {attempt} < {first_attempt + _ATTEMPT_RANGE}"
+        query = f"SELECT DISTINCT {slice_}, {attempt} FROM {table} WHERE {of_this_write}"
+        committed = sorted(self._select(spark, query))
+        last = dict(committed)
+        if repeated := [str(number) for part, number in committed if number != last[part]]:
+            # Spark has no call for a plain statement, but runs one on request before it reads.
+            delete = f"DELETE FROM {table} WHERE {attempt} IN ({', '.join(repeated)})"
+            self._select(spark, query, sessionInitStatement=delete)
+
+    def _select(self, spark: SparkSession, query: str, **options: str) -> list[Row]:
+        """The few rows of a summary that the database computes."""
+        return spark.read.jdbc(self.url, f"({query}) summary", properties={**self.options, **options}).collect()

@@ -239,6 +239,20 @@ def test_publishing_twice_keeps_long_and_foreign_text_whole(spark, tmp_path):
     assert database.read(spark, "drugs").first().route == "ORAL"
 
 
+def test_tasks_that_commit_twice_leave_their_rows_once(spark, monkeypatch):
+    insert = Database._insert
+
+    def repeating_insert(database, rows, table, mode, first_attempt):
+        insert(database, rows, table, mode, first_attempt)
+        insert(database, rows, table, "append", first_attempt)
+
+    monkeypatch.setattr(Database, "_insert", repeating_insert)
+    database, rows = Database.of_session(spark), spark.range(30).selectExpr("id % 2 AS equal_rows_stay")
+    database.write(rows, "numbers", "overwrite")
+    database.write(rows, "numbers", "append")
+    assert rows_of(database.read(spark, "numbers")) == [(0,)] * 30 + [(1,)] * 30
+
+
 def test_rows_inserted_twice_are_noticed_and_published_anew(spark, monkeypatch, pauses):
     calls, write = count(1), Database.write
 
