@@ -1,4 +1,4 @@
-"""Hold cases out from training, and judge the risks predicted for them."""
+"""Hold cases out from training, and assess the risks predicted for them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

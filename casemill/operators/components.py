@@ -33,7 +33,7 @@ class _Pass:
         names = graph.groupBy("node").agg(first.alias("component"))
         return cls(names, HotKeys.for_join(graph, names, "node"))
 
-    def contract(self, graph: DataFrame) -> DataFrame:
+    def contracted(self, graph: DataFrame) -> DataFrame:
         """The graph between the merged nodes."""
         one_end = self.hubs.join(graph, self.names).selectExpr("other AS node", "component AS other")
         both_ends = self.hubs.join(one_end, self.names).selectExpr("component AS node", "other")
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = materialize(_both_ways(edges))
     while not passes or graph.count() > REMAINDER_EDGES:
         passes.append(_Pass.over(graph, len(passes)))
-        graph = materialize(passes[-1].contract(graph))
+        graph = materialize(passes[-1].contracted(graph))
 
     components = _components_of_remainder(graph)
     for contraction in reversed(passes):

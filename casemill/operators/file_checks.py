@@ -16,16 +16,11 @@ from casemill.sources.stage import Stage, file_recency, newest_per_path
 
 def check_files(files: ReportFiles) -> DataFrame:
     """Each delivery with its `status`, its counts, whether it `is_current` and, if it is broken, `unreadable_body`."""
-    without_id = F.filter(f"results.{CASE_ID}", lambda case_id: case_id.isNull())
-    counts = open_documents(files.documents, StructType().add(CASE_ID, "string")).select(
-        "file_id",
-        F.array_size("results").cast("long").alias("n_reports"),
-        "n_declared",
-        F.array_size(without_id).cast("long").alias("n_without_id"),
-        "unreadable_body",
-    )
-    with default_settings(counts.sparkSession, DOCUMENT_SETTINGS):
-        checked = files.deliveries.join(materialize(counts), "file_id")
+    opened = open_documents(files.documents, StructType().add(CASE_ID, "string"))
+    lists = {"n_reports": F.col("results"), "n_without_id": F.filter(f"results.{CASE_ID}", F.isnull)}
+    counted = opened.withColumns({name: F.array_size(values).cast("long") for name, values in lists.items()})
+    with default_settings(opened.sparkSession, DOCUMENT_SETTINGS):
+        checked = materialize(files.described(counted, *lists, "n_declared", "unreadable_body"))
     readable = F.col("n_reports").isNotNull()
     current = newest_per_path(checked.where(readable)).select("file_id", F.lit(True).alias("is_current"))
     status = (

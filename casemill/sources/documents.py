@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from casemill.functions.nested import type_at, with_text_at, with_value
-from casemill.schema import FILE_COLUMNS, REPORT_SCHEMA
+from casemill.schema import REPORT_SCHEMA
 
 # Fields that some files give as an object and others as a list of objects.
 DUPLICATE_PATH = ("reportduplicate",)
@@ -58,14 +58,15 @@ def open_documents(files: DataFrame, schema: StructType) -> DataFrame:
 
 
 def split_documents(files: DataFrame, schema: StructType = REPORT_SCHEMA) -> DataFrame:
-    """One row per report: its file and period, its `position` from 1 and the nested `report`.
+    """One row per report: its file's columns, its `position` from 1 and the nested `report`.
 
     `schema` may leave declared fields out and add others. A file without reports leaves one row with a null
     position, which has `unreadable_body` if the file is broken.
     """
     return (
         open_documents(files, with_text_at(schema, {DUPLICATE_PATH, RECURRENCE_PATH}))
-        .select(*FILE_COLUMNS, "unreadable_body", F.posexplode_outer("results").alias("position", "report"))
+        .selectExpr("*", "posexplode_outer(results) AS (position, report)")
+        .drop("results", "n_declared")
         .withColumns({"position": F.col("position") + 1, "report": _settle_shapes(F.col("report"), schema)})
     )
 

@@ -32,7 +32,10 @@ def filed_in(years: Collection[int]) -> Column:
 
 @dataclass(frozen=True)
 class ReportFiles:
-    """Delivered files. What is known about them is kept apart from their texts, which are too big to join."""
+    """Delivered files: `deliveries` has the `DELIVERY_COLUMNS`, and `documents` at least the `DOCUMENT_COLUMNS`.
+
+    The texts are too big to join, so whatever else `documents` lacks is added to results, by `described`.
+    """
 
     deliveries: DataFrame
     documents: DataFrame
@@ -40,7 +43,13 @@ class ReportFiles:
     @classmethod
     def of(cls, files: DataFrame) -> "ReportFiles":
         """The files of a table that has both the `DELIVERY_COLUMNS` and a `body`."""
-        return cls(files.select(*DELIVERY_COLUMNS), files.select(*DOCUMENT_COLUMNS))
+        return cls(files.select(*DELIVERY_COLUMNS), files.select(*DELIVERY_COLUMNS, "body"))
+
+    def described(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """Rows made from the documents, with all `DELIVERY_COLUMNS` and then the `kept` expressions."""
+        if missing := [name for name in DELIVERY_COLUMNS if name not in rows.columns]:
+            rows = rows.join(self.deliveries.select("file_id", *missing), "file_id")
+        return rows.selectExpr(*DELIVERY_COLUMNS, *kept)
 
     def where(self, wanted: Column) -> "ReportFiles":
         """Only the files that meet a condition on their `DELIVERY_COLUMNS`."""
@@ -68,13 +77,13 @@ def read_json_files(spark: SparkSession, pattern: str) -> ReportFiles:
 
 def land_files(files: ReportFiles, folder: str) -> None:
     """Lay every body out as a file of its own in a new landing folder, by year, beside the list of deliveries."""
-    spark = files.documents.sparkSession
+    spark, documents = files.documents.sparkSession, files.documents.select(*DOCUMENT_COLUMNS)
     address = Folder(spark, f"{folder}/documents").address()
     with default_settings(spark, DOCUMENT_SETTINGS):
         if path := mounted_path(address):
-            _write_to_mounted_folder(files.documents, path)
+            _write_to_mounted_folder(documents, path)
         else:
-            files.documents.write.partitionBy(*BY_PERIOD, "file_id").text(address)
+            documents.write.partitionBy(*BY_PERIOD, "file_id").text(address)
     files.deliveries.write.parquet(f"{folder}/deliveries")
 
 

@@ -53,11 +53,11 @@ class Stage:
             rows = materialize(split_documents(files.documents, schema))
         reports = rows.where("position IS NOT NULL")
         first_rows = rows.where("unreadable_body IS NULL AND (position = 1 OR position IS NULL)")
-        broken = rows.where("unreadable_body IS NOT NULL").selectExpr("file_id", "unreadable_body AS body")
+        broken = rows.where("unreadable_body IS NOT NULL")
         return cls(
             reports.selectExpr("file_id", "position", "file_year", "file_quarter", "report.*"),
-            files.deliveries.join(first_rows.select("file_id"), "file_id", "left_semi"),
-            files.deliveries.join(broken, "file_id"),
+            files.described(first_rows),
+            files.described(broken, "unreadable_body AS body"),
         )
 
     @classmethod

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from casemill.scratch import job_scratch
 from casemill.session import default_settings
@@ -32,8 +33,13 @@ class StreamJob:
     write: Callable[[Update, DataFrame], None]
     settings: Mapping[str, str] = field(default_factory=lambda: STATE_SETTINGS)
 
-    def run(self, every: str | None = None) -> Store:
-        """Work off what has arrived and return, or keep looking for more at an interval such as `1 minute`."""
+    def run(self) -> Store:
+        """Work off what has arrived so far and return the store."""
+        self.start().awaitTermination()
+        return self.store
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start in the background. Given an interval such as `1 minute`, the job keeps looking for more."""
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.folder.location}/_checkpoints/{self.name}")
@@ -41,9 +47,7 @@ class StreamJob:
             .foreachBatch(self._take_batch)
         )
         with default_settings(self.store.spark, self.settings):
-            query = writer.start()
-        query.awaitTermination()
-        return self.store
+            return writer.start()
 
     def _take_batch(self, batch: DataFrame, number: int) -> None:
         last_batch = f"last batch of {self.name}"

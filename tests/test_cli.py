@@ -3,11 +3,13 @@
 import json
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from casemill.cli import parse_arguments
 from casemill.jobs.catalogue import BREAKDOWNS, stored_breakdown
+from casemill.plans.index import named_queries
 from casemill.schema import CASE_ID
 from casemill.sources.database import Database
 from casemill.sources.stage import UNREADABLE_FILES
@@ -107,6 +109,11 @@ def test_a_query_by_name(spark, run, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 108
 
 
+def test_every_query_is_documented():
+    listed = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in named_queries() if f"| `{name}`" not in listed] == []
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -35,7 +35,7 @@ def test_unreadable_files_are_kept_with_their_text(spark, tmp_path):
     assert not any(map(read_document, bodies))
 
 
-def test_randomly_damaged_files_are_judged_like_a_strict_parser_does(spark, tmp_path):
+def test_randomly_damaged_files_are_readable_only_if_a_strict_parser_agrees(spark, tmp_path):
     content = report("1", [{"route": ["a", "b"]}], [{"reactionoutcome": "1"}], patientonsetage=1.5, duplicatenumb="é")
     document = {"meta": {"results": {"skip": 0, "total": 2}}, "other": [1, {"a": True}], "results": [content, {}]}
     chance, bodies = random.Random(1), ['{"meta": {]"results": {}}, "results": []}']

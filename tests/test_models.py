@@ -1,4 +1,4 @@
-"""Models are judged on held-out cases, or against an exact solution, and must not see what they predict."""
+"""Models are tested on held-out cases, or against an exact solution, and must not see what they predict."""
 
 import random
 from collections import Counter

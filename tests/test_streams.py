@@ -11,7 +11,7 @@ from casemill.plans.archive_sql import VERSION
 from casemill.sources.folders import Folder
 from casemill.sources.store import Store
 from casemill.sources.tables import InputTables
-from casemill.streaming.reports import PASSED_REPORTS
+from casemill.streaming.reports import PASSED_REPORTS, WEEKLY_INTAKE, weekly_intake
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
 from tests.tables import read_rows, write_tables
 
@@ -71,3 +71,23 @@ def test_each_version_passes_once_and_whole(spark, run_with_stops, odd_dir, tmp_
     assert store.read(PASSED_REPORTS).subtract(InputTables(spark, odd_dir).case_reports).isEmpty()
     quarantined = rows_of(store.read(DELIVERIES_WITHOUT_ID).select("delivery_id"))
     assert quarantined == sorted((row[2],) for row in delivered if row[0] is None)
+
+
+def test_a_running_job_splits_its_backlog_and_picks_up_new_files(spark, odd_dir, tmp_path):
+    rows, store = read_rows(odd_dir, "case_reports"), Store(spark)
+    for part in range(2):
+        folder = write_tables(tmp_path / "in", case_reports=rows[part::3])
+    write_tables(tmp_path / "later", case_reports=rows[2::3])
+
+    feed = InputTables(spark, folder).stream("case_reports", max_bytes_per_batch=1)
+    query = weekly_intake(feed, store).start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "later/case_reports.parquet/part-0.parquet").rename(f"{folder}/case_reports.parquet/new.parquet")
+        # The first wait may end on a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert sum(batch.numInputRows > 0 for batch in query.recentProgress) == 3
+    finally:
+        query.stop()
+    assert_matches_sql(store.read(WEEKLY_INTAKE), odd_dir, streams_sql.STREAM_WEEKLY_INTAKE)
