@@ -50,6 +50,11 @@ def no_broadcasts(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture(scope="session")
+def small_sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -183,6 +183,26 @@ def test_substances_lie_nearest_to_their_own_cluster(spark, request, tables):
     assert np.mean(np.argmin(distances, axis=0) == own) >= 0.95
 
 
+def test_fewer_substances_than_clusters_get_one_each(spark, small_sample_dir):
+    clusters = [row.cluster for row in modelling.substance_reaction_clusters(spark, small_sample_dir).collect()]
+    assert 0 < len(clusters) == len(set(clusters)) < 10
+
+
+def test_models_cope_with_cases_that_are_all_alike(spark, tmp_path):
+    ids = [{CASE_ID: str(number)} for number in range(30)]
+    folder = write_tables(
+        tmp_path,
+        patients=[{**case, "receivedate": f"{2017 + at % 2}01", "patientweight": "60"} for at, case in enumerate(ids)],
+        drugs=[{**case, SUBSTANCE: name} for case in ids for name in "ab"],
+        reactions=[{**case, "reactionmeddrapt": "Rash"} for case in ids],
+    )
+    assert rows_of(modelling.substance_reaction_clusters(spark, folder)) == [("a", 30, 0), ("b", 30, 0)]
+    assert {row.predicted_kg for row in modelling.weight_imputation(spark, folder).collect()} == {60}
+    assert [row.risk < 0.5 for row in modelling.death_risk_scores(spark, folder).collect()] == [True] * 15
+    assert [row.auc for row in modelling.death_model_backtest(spark, folder).collect()] == [None] * 5
+    assert {row.auc_drop for row in modelling.death_feature_importance(spark, folder).collect()} == {None}
+
+
 def test_implausible_cases_score_highest(spark, tmp_path):
     adult, child = {"patientonsetage": "45", "patientweight": "70"}, {"patientonsetage": "3", "patientweight": "15"}
     usual = {SUBSTANCE: "a", "drugadministrationroute": "ORAL"}
