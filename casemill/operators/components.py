@@ -6,19 +6,14 @@ the work shrinks as they go (Bögeholz, Brand and Todor, "In-database connected
 Every contracted graph is stored, so a lost executor costs part of one pass.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.skew import HotKeys
 from casemill.scratch import materialize
 
-# Once contraction has left no more edges than this, one task finishes sooner than further passes could start.
-REMAINDER_EDGES = 100_000
-
 
 @dataclass(frozen=True)
 class _Pass:
@@ -51,11 +46,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` of the edges (`node`, `other`) a `component`, the name of some node connected to it."""
     passes: list[_Pass] = []
     graph = materialize(_both_ways(edges))
-    while not passes or graph.count() > REMAINDER_EDGES:
+    while not passes or not graph.isEmpty():
         passes.append(_Pass.over(graph, len(passes)))
         graph = materialize(passes[-1].contracted(graph))
 
-    components = _components_of_remainder(graph)
+    components = passes.pop().names
     for contraction in reversed(passes):
         components = contraction.expand(components)
     return components
@@ -70,24 +65,3 @@ def _in_order(node: str, number: int) -> Column:
     """The first pass uses plain order, in which a star around its smallest node collapses at once."""
     priority = F.xxhash64(F.lit(number), node) if number else F.lit(0)
     return F.struct(priority.alias("priority"), F.col(node).alias("name"))
-
-
-def _components_of_remainder(graph: DataFrame) -> DataFrame:
-    """Union-find over a graph that was counted and has at most `REMAINDER_EDGES` edges."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist(), strict=True):
-                parents[root(node)] = root(other)
-        if parents:
-            yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})
-
-    return graph.coalesce(1).mapInArrow(label, "node string, component string")
