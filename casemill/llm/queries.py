@@ -11,10 +11,12 @@ from casemill.llm import warc
 from casemill.llm.bpe import BytePairCodec
 from casemill.llm.decontamination import find_overlaps
 from casemill.llm.language import LanguageIdentifier
+from casemill.llm.line_dedup import dedup_lines
+from casemill.llm.near_dedup import near_duplicates
 from casemill.llm.pseudo_likelihood import MaskedLanguageModel
 from casemill.llm.quality import QualityClassifier
 from casemill.llm.top_k import quantize, top_inner_products
-from casemill.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, apply_rules
+from casemill.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, label_by_words
 from casemill.scratch import scratch_folder
 from casemill.sources.tables import InputTables
 
@@ -29,6 +31,15 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
+# Words by which advertising, gambling, pharmacy, adult and piracy sites give themselves away in their addresses.
+UNWANTED_URL_WORDS = (
+    *("ads", "adserver", "clicks", "popup", "tracker"),
+    *("bet", "bets", "betting", "casino", "jackpot", "poker", "slots"),
+    *("pills", "steroids", "viagra"),
+    *("escort", "porn", "xxx"),
+    *("keygen", "torrent", "warez"),
+)
+
 
 def default_codec(folder: str | None = None) -> BytePairCodec:
     """The corpus's tokenizer, from `folder` or else from the one that the variable TOKENIZER_DIR names."""
@@ -59,11 +70,15 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier one."""
+    return dedup_lines(_documents(spark, sf_dir))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block every page: by `URL_RULES`, or else by trees that learned from the URLs those rules decide."""
+    """Allow or block every page: by `URL_RULES`, or else by trees that learned from the URLs with unwanted words."""
     pages = InputTables(spark, sf_dir).read("pages")
-    labelled = apply_rules(pages, URL_RULES).withColumn("blocked", F.col("verdict") == BLOCK)
-    return UrlClassifier.fit(labelled).judge(pages, URL_RULES).drop("url")
+    return UrlClassifier.fit(label_by_words(pages, UNWANTED_URL_WORDS)).judge(pages, URL_RULES).drop("url")
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,6 +87,11 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies."""
+    return near_duplicates(_documents(spark, sf_dir))
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages as web archives that store each payload once, and report what reading them back gives."""
     folder = scratch_folder(spark, "archives")
