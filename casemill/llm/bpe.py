@@ -7,10 +7,8 @@ normalizes and splits into words, so that its Unicode tables apply. It never see
 
 import json
 import re
-from array import array
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 from typing import Any
 
@@ -34,9 +32,8 @@ _BYTE_OF_SYMBOL = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
 # The bytes with which a white-space character can begin in UTF-8.
 _BEGINS_SPACE = np.isin(np.arange(0x100), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_SLICE_BYTES = 1 << 21
-_REMEMBERED_STRETCHES = 400_000
-_LONGEST_REMEMBERED = 48
+_SLICE_BYTES = 1 << 22
+_REMEMBERED_BYTES = 48 << 20
 
 
 @dataclass(frozen=True)
@@ -101,13 +98,7 @@ class BytePairCodec:
     def _encode_texts(self, texts: list[str]) -> pa.ListArray:
         stretches, bounds = _cut_at_blanks(texts)
         distinct = stretches.dictionary_encode()
-        encode, remembered = self._stretch_encoders
-        packed = [
-            remembered(stretch) if len(stretch) <= _LONGEST_REMEMBERED else encode(stretch)
-            for stretch in distinct.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32)).take(distinct.indices)
+        ids = self._stretch_encoder.encode(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
     def _decode_lists(self, lists: pa.ListArray) -> pa.StringArray:
@@ -119,25 +110,47 @@ class BytePairCodec:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     @cached_property
-    def _stretch_encoders(self) -> tuple[Callable[[bytes], bytes], Callable[[bytes], bytes]]:
-        """From a stretch of UTF-8 to its packed ids: plainly, and with a memory that lasts as long as the worker."""
-        splitter = Tokenizer.from_str(self.word_splitter)
-        normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
-        split, encode_word = splitter.pre_tokenizer.pre_tokenize_str, self.automaton.encode
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
-        specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        def encode(stretch: bytes) -> bytes:
-            ids = []
-            for piece in specials.split(stretch.decode()):
-                if piece in self.special_ids:
-                    ids.append(self.special_ids[piece])
-                else:
-                    for word, _ in split(normalize(piece)):
-                        ids += encode_word(word)
-            return array("i", ids).tobytes()
-
-        return encode, lru_cache(_REMEMBERED_STRETCHES)(encode)
+    def _stretch_encoder(self) -> "_StretchEncoder":
+        """Made when a worker first needs it, and then kept from task to task with the broadcast codec."""
+        return _StretchEncoder(self)
+
+
+class _StretchEncoder:
+    """Encodes stretches of UTF-8 and remembers the results. When its memory is full, it keeps only the latest."""
+
+    def __init__(self, codec: BytePairCodec):
+        splitter = Tokenizer.from_str(codec.word_splitter)
+        self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
+        self._split, self._encode_word = splitter.pre_tokenizer.pre_tokenize_str, codec.automaton.encode
+        self._special_ids = codec.special_ids
+        longest_first = sorted(codec.special_ids, key=len, reverse=True)
+        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._stretches, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each of the stretches, which must all differ."""
+        places = pc.index_in(self._stretches, distinct).fill_null(-1).to_numpy()
+        known, rows = np.flatnonzero(places >= 0), np.full(len(distinct), -1)
+        rows[places[known]] = known
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._stretches) + np.arange(len(new))
+
+        self._stretches = pa.concat_arrays([self._stretches, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(map(self._encode_one, new.to_pylist()), self._ids.type)])
+        found = self._ids.take(rows)
+        if self._stretches.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._stretches, self._ids = distinct, found
+        return found
+
+    def _encode_one(self, stretch: bytes) -> list[int]:
+        ids = []
+        for piece in self._specials.split(stretch.decode()):
+            if piece in self._special_ids:
+                ids.append(self._special_ids[piece])
+            else:
+                for word, _ in self._split(self._normalize(piece)):
+                    ids += self._encode_word(word)
+        return ids
 
 
 def _cut_at_blanks(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
