@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from casemill.llm.batches import Batches, map_batches, map_texts, text_slices
 from casemill.llm.documents import numbered, prompt_cleanup, stored
-from casemill.llm.window_network import NetworkShape, WindowNetwork
+from casemill.llm.window_network import BATCH_SIZE, NetworkShape, WindowNetwork
 from casemill.llm.words import Words
 
 # The network's symbol for all words that have none of their own.
 _RARE = 0
 
-_BATCH_WORDS = 4_096
-_MIXED_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 21
 _PIECE_VALUES = 8_192
 _NETWORKS_PER_GROUP = 1_024
 
@@ -74,13 +73,13 @@ class MaskedLanguageModel:
         def score_texts(texts: list[str]) -> tuple:
             words = Words.of(texts)
             neighbours, targets = _examples(words, network, common)
-            logs = [network.log_probabilities(neighbours[rows], targets[rows]) for rows in _batches(len(targets))]
+            logs = network.log_probabilities(neighbours, targets)
             rare, hashes = np.flatnonzero(targets == _RARE), words.hashes.view(np.int64)
             rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), hashes[rare])
-            return words.counts, np.bincount(words.text_of, np.concatenate([[], *logs]), len(texts)), rare_words
+            return words.counts, np.bincount(words.text_of, logs, len(texts)), rare_words
 
         columns = "n_tokens long, by_network double, rare_words array<long>"
-        scored = numbered(map_texts(docs.select("doc_id", "text"), score_texts, columns), "row")
+        scored = numbered(map_texts(docs.select("doc_id", "text"), score_texts, columns, _SLICE_BYTES), "row")
         counted = scored.select("row", F.explode("rare_words").alias("word")).join(self.counts, "word", "left")
         shares = counted.groupBy("row").agg(F.sum(F.log((F.zeroifnull("count") + 1) / self.rare_weight)).alias("rare"))
         total = F.col("by_network") + F.zeroifnull("rare")
@@ -93,7 +92,7 @@ class MaskedLanguageModel:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for _, texts in text_slices(batches, _MIXED_BYTES):
+    for _, texts in text_slices(batches, _SLICE_BYTES):
         words, counts = np.unique(Words.of(texts).hashes.view(np.int64), return_counts=True)
         yield pa.record_batch({"word": words, "count": counts})
 
@@ -104,20 +103,17 @@ def _examples(words: Words, network: WindowNetwork, common: pa.Array) -> tuple[n
     return words.around(symbols, np.arange(len(symbols)), network.shape.offsets, network.edge), symbols
 
 
-def _batches(size: int) -> list[slice]:
-    return [slice(start, start + _BATCH_WORDS) for start in range(0, size, _BATCH_WORDS)]
-
-
 def _train_round(texts: DataFrame, start: WindowNetwork, common: pa.Array) -> WindowNetwork:
     """The mean of the networks that the tasks reach from `start`, weighted by their words."""
 
     def train(batches: Batches) -> Batches:
         network, seen, random = replace(start, state=start.state.copy()), 0, np.random.default_rng(0)
-        for _, part in text_slices(batches, _MIXED_BYTES):
+        for _, part in text_slices(batches, _SLICE_BYTES):
             neighbours, targets = _examples(Words.of(part), network, common)
             order = random.permutation(len(targets))
-            for rows in _batches(len(targets)):
-                network.learn(neighbours.take(order[rows], axis=0), targets[order[rows]])
+            for first in range(0, len(order), BATCH_SIZE):
+                batch = order[first : first + BATCH_SIZE]
+                network.learn(neighbours.take(batch, axis=0), targets[batch])
             seen += len(targets)
         if seen:
             flat = network.state.ravel()

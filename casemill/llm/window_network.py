@@ -7,6 +7,7 @@ and the symbol within that class, so a prediction costs about the root of the vo
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +15,12 @@ import numpy as np
 _LEARNING_RATE = 0.15
 _FIRST_SQUARED_GRADIENT = 1.0
 
+# The examples of one training step, and as many as are scored at once.
+BATCH_SIZE = 4_096
+
+# Logits are kept within this, so that neither their exponentials nor the ratios of those leave single precision.
+_LARGEST_LOGIT = 35
+
 
 @dataclass(frozen=True)
 class NetworkShape:
@@ -64,18 +71,19 @@ class WindowNetwork:
 
     def log_probabilities(self, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, given its row of neighbours."""
-        order = np.argsort(targets)
-        _, hidden = self._activate(neighbours[order])
-        layers, logs = self._layers(self.state[0]), np.zeros(len(targets))
-        for layer, choices, rows, chosen in self._decisions(targets[order]):
-            odds = _odds(layers[layer][choices], hidden[rows])
-            logs[order[rows]] += np.log(odds[chosen, np.arange(len(chosen))] / odds.sum(axis=0))
+        order, layers, logs = self._by_target(targets), self._layers(self.state[0]), np.zeros(len(targets))
+        for start in range(0, len(order), BATCH_SIZE):
+            batch = order[start : start + BATCH_SIZE]
+            _, hidden = self._activate(neighbours.take(batch, axis=0))
+            for layer, choices, rows, chosen in self._decisions(targets[batch]):
+                odds = _odds(layers[layer][choices], hidden[rows])
+                logs[batch[rows]] += np.log(odds[chosen, np.arange(len(chosen))] / odds.sum(axis=0))
         return logs
 
     def gradient(self, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the targets' summed negative log-probabilities."""
-        order = np.argsort(targets)
-        neighbours, gradient = neighbours[order], np.zeros_like(self.state[0])
+        order = self._by_target(targets)
+        neighbours, gradient = neighbours.take(order, axis=0), np.zeros_like(self.state[0])
         inputs, hidden = self._activate(neighbours)
         layers, slopes, back = self._layers(self.state[0]), self._layers(gradient), np.zeros_like(hidden)
         for layer, choices, rows, chosen in self._decisions(targets[order]):
@@ -85,8 +93,8 @@ class WindowNetwork:
             slopes[layer][choices] = errors @ hidden[rows]
             back[rows] += errors.T @ layers[layer][choices]
         back *= 1 - hidden**2
-        slopes[1][:, :-1], slopes[1][:, -1] = back.T @ inputs, back.sum(axis=0)
-        cells = neighbours.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
+        slopes[1][:, :-1], slopes[1][:, -1] = back.T @ inputs, hidden[:, -1] @ back
+        cells = _cell_numbers(*layers[0].shape).take(neighbours, axis=0)
         np.add.at(gradient, cells.ravel(), (back @ layers[1][:, :-1]).ravel())
         return gradient
 
@@ -99,6 +107,10 @@ class WindowNetwork:
         gradient /= np.sqrt(squared)
         parameters -= gradient
 
+    def _by_target(self, targets: np.ndarray) -> np.ndarray:
+        """The order that brings each class's examples together. Small integers are sorted by radix."""
+        return np.argsort(targets.astype(np.min_scalar_type(self.edge)), kind="stable")
+
     def _layers(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of the embeddings and of three matrices whose last columns are biases: hidden, class and symbol."""
         layers, start = [], 0
@@ -117,9 +129,9 @@ class WindowNetwork:
 
     def _decisions(self, targets: np.ndarray) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
         """For sorted targets: each decision's layer, its choices there, the rows that face it and what they chose."""
-        starts = np.searchsorted(targets, self.class_bounds)
+        starts = np.searchsorted(targets, self.class_bounds).tolist()
         yield 2, slice(None), slice(None), np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        for (low, high), (start, end) in zip(pairwise(self.class_bounds), pairwise(starts), strict=True):
+        for (low, high), (start, end) in zip(pairwise(self.class_bounds.tolist()), pairwise(starts), strict=True):
             if start < end and high - low > 1:
                 yield 3, slice(low, high), slice(start, end), targets[start:end] - low
 
@@ -130,8 +142,12 @@ def _layer_shapes(shape: NetworkShape, class_bounds: np.ndarray) -> list[tuple[i
     return [(symbols + 1, shape.embedding), (shape.hidden, inputs + 1), *outputs]
 
 
+@cache
+def _cell_numbers(rows: int, columns: int) -> np.ndarray:
+    return np.arange(rows * columns).reshape(rows, columns)
+
+
 def _odds(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
     """Positive numbers in proportion to the softmax, with a row per choice and a column per example."""
     logits = weights @ hidden.T
-    logits -= logits.max(axis=0)
-    return np.exp(np.maximum(logits, -60, out=logits), out=logits)
+    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
