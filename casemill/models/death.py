@@ -38,11 +38,13 @@ class DeathModel:
         """Learn from rows with `tokens` and `died`, which are read several times."""
         spark = training.sparkSession
         # A few deaths and survivors with a token of their own keep the fit defined whatever the training rows lack.
-        prior = spark.range(0, 2 * MIN_TOKEN_CASES, numPartitions=1).selectExpr("array(-1)", f"id < {MIN_TOKEN_CASES}")
-        rows = training.select("tokens", "died").union(prior)
-        rows = _with_words(rows).withColumn("label", F.col("died").cast("double"))
-        vocabulary = CountVectorizer(inputCol="words", outputCol="features", minDF=MIN_TOKEN_CASES, binary=True)
-        regression = LogisticRegression(regParam=PENALTY / rows.count(), standardization=False, tol=1e-3)
+        prior = spark.range(0, 2 * MIN_TOKEN_CASES, numPartitions=1).selectExpr("array('')", f"id < {MIN_TOKEN_CASES}")
+        rows = training.select("tokens", "died").union(prior).withColumn("label", F.col("died").cast("double"))
+        n_rows, n_tokens = rows.agg(F.count("*"), F.sum(F.size("tokens"))).first()
+        vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", minDF=MIN_TOKEN_CASES, binary=True)
+        # Room for every token that can have enough cases; a vector has no more than 2^31 places.
+        vocabulary.setVocabSize(min(n_tokens // MIN_TOKEN_CASES, 2**31 - 1))
+        regression = LogisticRegression(regParam=PENALTY / n_rows, standardization=False, tol=1e-3)
         pipeline = Pipeline(stages=[vocabulary, regression]).fit(rows)
         # The training summary holds on to the session, which can't always be serialized into scoring tasks.
         pipeline.stages[-1]._java_obj.setSummary(spark._jvm.scala.Option.empty())
@@ -66,14 +68,10 @@ class DeathModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace the rows' `tokens` by `risk`, the predicted probability of death. Works on streams too."""
-        scored = self.pipeline.transform(_with_words(rows))
+        scored = self.pipeline.transform(rows)
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("risk")).drop("tokens")
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("words", F.col("tokens").cast("array<string>"))
-
-
 def backtest_scores(cases: DataFrame, years: Sequence[int]) -> DataFrame:
     """Score the cases of each `test_year` with a model that has seen only earlier ones."""
 

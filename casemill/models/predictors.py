@@ -11,9 +11,6 @@ from casemill.schema import CASE_ID, SUBSTANCE
 
 PREDICTORS = ("age", "sex", "weight", "country", "substance", "drug_class", "indication", "route", "dose")
 
-# A predictor's values are hashed into this many tokens, which bounds the tokens of even the largest case.
-TOKENS_PER_PREDICTOR = 1 << 18
-
 # Gives a field by its name, from a flat row or from a struct of a nested report.
 Fields = Callable[[str], Column]
 
@@ -28,7 +25,7 @@ def feature_table(patients: DataFrame, drugs: DataFrame, bad_cases: DataFrame) -
 
 
 def case_predictors(cases: DataFrame, patients: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Add `tokens` to `cases`: the distinct predictor tokens of all their archived rows."""
+    """Add `tokens` to `cases`: the distinct `predictor=value` texts of all their archived rows."""
     of_patients = patients.select(CASE_ID, F.inline(_patient_values(F.col, F.col("occurcountry"))))
     of_drugs = drugs.select(CASE_ID, F.inline(_drug_values(F.col, F.col(SUBSTANCE), F.col)))
     tokens = (
@@ -57,11 +54,11 @@ def report_predictors() -> Column:
 
 def predictor_of(token: Column) -> Column:
     """The name of the predictor that a token belongs to."""
-    return F.get(F.lit(list(PREDICTORS)), F.floor(token / TOKENS_PER_PREDICTOR).cast("int"))
+    return F.substring_index(token, "=", 1)
 
 
 def _token(predictor: Column, value: Column) -> Column:
-    return predictor * TOKENS_PER_PREDICTOR + F.pmod(F.hash(value), TOKENS_PER_PREDICTOR)
+    return F.concat(predictor, F.lit("="), value)
 
 
 def _patient_values(patient: Fields, country: Column) -> Column:
@@ -87,10 +84,10 @@ def _drug_values(entry: Fields, substance: Column, product: Fields) -> Column:
 
 
 def _listed(**lists: Column) -> Column:
-    """A list of structs: the number of a `predictor` and its `values` as text."""
+    """A list of structs: the name of a `predictor` and its `values` as text."""
     return F.array(
         *[
-            F.struct(F.lit(PREDICTORS.index(name)).alias("predictor"), values.cast("array<string>").alias("values"))
+            F.struct(F.lit(name).alias("predictor"), values.cast("array<string>").alias("values"))
             for name, values in lists.items()
         ]
     )

@@ -1,6 +1,6 @@
 """Fill in body weight, which most reports lack, from age, sex and country."""
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casemill.functions.values import KNOWN_SEXES, MAX_WEIGHT_KG, clamp
 from casemill.models.evaluation import split_by_year
 from casemill.operators.cases import all_cases, first_country, first_received, patient_facts
+from casemill.operators.skew import lookup_join
 from casemill.schema import CASE_ID
 from casemill.scratch import materialize
 
@@ -15,7 +16,9 @@ from casemill.scratch import materialize
 AGE_KNOTS = (0, 2, 12, 18, 22, 60)
 ADOLESCENCE = (12, 20)
 
-COUNTRY_SLOTS = 256
+# A country's offset is shrunk as if it had so many more cases that lie on the curve.
+COUNTRY_PRIOR_CASES = 10
+
 MIN_WEIGHT_KG = 0.5
 
 # The guess when there is nothing to learn from.
@@ -25,20 +28,21 @@ TYPICAL_WEIGHT_KG = 70.0
 def imputed_weights(patients: DataFrame, train_before: int) -> DataFrame:
     """Every case's `observed_kg` and `predicted_kg`, and `weight_kg`, the first of the two that is known.
 
-    The model is a piecewise linear growth curve per sex with an offset per country, fitted in a single pass
-    over the weighed cases received before the year `train_before`.
+    The model is a piecewise linear growth curve per sex, and a table of how far each country lies from it. Both
+    are fitted to the weighed cases received before the year `train_before`.
     """
     cases = materialize(all_cases(patients, first_received(), first_country(), *patient_facts()))
     curve = _growth_curve_terms()
-    countries = FeatureHasher(inputCols=["country"], outputCol="slots", numFeatures=COUNTRY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*curve, "slots"], outputCol="features")
-    inputs = assembler.transform(countries.transform(cases.withColumns(curve)))
+    inputs = VectorAssembler(inputCols=list(curve), outputCol="features").transform(cases.withColumns(curve))
     training = split_by_year(inputs, train_before)[0].where(F.col("weight_kg").isNotNull())
     if training.isEmpty():
-        scored = inputs.withColumn("prediction", F.lit(TYPICAL_WEIGHT_KG))
+        scored = inputs.withColumns({"prediction": F.lit(TYPICAL_WEIGHT_KG), "offset": F.lit(0.0)})
     else:
-        scored = LinearRegression(labelCol="weight_kg", solver="normal", regParam=0.001).fit(training).transform(inputs)
-    predicted = clamp(F.col("prediction"), MIN_WEIGHT_KG, MAX_WEIGHT_KG)
+        model = LinearRegression(labelCol="weight_kg", solver="normal", regParam=0.001).fit(training)
+        offset = F.expr(f"sum(weight_kg - prediction) / (count(*) + {COUNTRY_PRIOR_CASES})").alias("offset")
+        offsets = materialize(model.transform(training).groupBy("country").agg(offset))
+        scored = lookup_join(model.transform(inputs), offsets, "country", how="left")
+    predicted = clamp(F.col("prediction") + F.zeroifnull("offset"), MIN_WEIGHT_KG, MAX_WEIGHT_KG)
     return scored.select(
         CASE_ID,
         F.col("weight_kg").alias("observed_kg"),

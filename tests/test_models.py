@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from casemill.models.death import DeathModel
 from casemill.models.evaluation import area_under_roc, calibration
 from casemill.models.predictors import PREDICTORS, case_predictors, report_predictors
 from casemill.operators.entities import entity_rows
@@ -183,6 +184,28 @@ def test_substances_lie_nearest_to_their_own_cluster(spark, request, tables):
     assert np.mean(np.argmin(distances, axis=0) == own) >= 0.95
 
 
+def test_terms_with_equal_hashes_stay_apart(spark, tmp_path):
+    names = spark.range(5000).selectExpr("string(id) AS term")
+    terms = names.groupBy(F.pmod(F.xxhash64("term"), 1 << 20)).agg(F.collect_list("term").alias("terms"))
+    pair = terms.where("size(terms) = 2").first().terms
+    cases = [{CASE_ID: f"{term} {n}", SUBSTANCE: term, "reactionmeddrapt": term} for term in pair for n in range(20)]
+    clusters = modelling.substance_reaction_clusters(spark, write_tables(tmp_path, drugs=cases, reactions=cases))
+    assert clusters.select("cluster").distinct().count() == 2
+
+
+def test_each_of_very_many_countries_has_an_offset_of_its_own(spark, tmp_path):
+    facts = [{CASE_ID: f"{n:04}", "occurcountry": str(n), "patientweight": str(40 + n / 100)} for n in range(5000)]
+    folder = write_tables(tmp_path, patients=[{**case, "receivedate": "201501"} for case in facts])
+    predicted = [row[2] for row in rows_of(modelling.weight_imputation(spark, folder))]
+    assert predicted == sorted(set(predicted))
+
+
+def test_every_common_value_gets_a_weight_under_its_own_text(spark, tmp_path):
+    model = DeathModel.fit(Archive(spark, planted_cases(tmp_path)).modelled_cases())
+    tokens = {"sex=1", "sex=2", "substance=bland", "substance=deadly", "substance=mild"}
+    assert set(model.pipeline.stages[0].vocabulary) - {""} == tokens
+
+
 def test_fewer_substances_than_clusters_get_one_each(spark, small_sample_dir):
     clusters = [row.cluster for row in modelling.substance_reaction_clusters(spark, small_sample_dir).collect()]
     assert 0 < len(clusters) == len(set(clusters)) < 10
