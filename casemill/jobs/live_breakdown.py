@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.functions.nested import list_length
 from casemill.functions.values import reports_death
 from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits, offending_entries
+from casemill.operators.key_filter import narrowed_to
 from casemill.operators.shaping import union_all
-from casemill.operators.skew import lookup_join
+from casemill.operators.skew import counted_join
 from casemill.schema import CASE_ID
 from casemill.sources.store import Update
 
@@ -25,8 +27,8 @@ class LiveBreakdown:
     """Cases and deaths per value of one `feature` of the drug or reaction `entries` (`drug` or `reaction`).
 
     Beside the breakdown, two append-only tables remember each case's state and distinct values. An addition
-    looks up only the cases that it touches, takes back what they contributed before and adds what they
-    contribute now. Adding the same reports again therefore changes nothing.
+    picks the cases that it touches out of them as they are scanned, takes back what those contributed before
+    and adds what they contribute now. Adding the same reports again therefore changes nothing.
     """
 
     entries: str
@@ -38,30 +40,37 @@ class LiveBreakdown:
         states = [
             patients.select(CASE_ID, F.when(reports_death(), DEAD).otherwise(ALIVE).alias("state")),
             offending_entries(drugs, self.limits).select(CASE_ID, F.lit(BAD).alias("state")),
-            rows.select(CASE_ID, F.lit(UNREPORTED).alias("state")),
+            rows.select(CASE_ID, F.lit(UNREPORTED).alias("state"), F.lit(1).alias("entries")),
         ]
         self._add(update, union_all(states), rows.select(CASE_ID, self.feature))
 
     def add_reports(self, update: Update, reports: DataFrame) -> None:
         """Add nested reports."""
         state = F.when(self.limits.report_offends(), BAD).when(reports_death(), DEAD).otherwise(ALIVE)
-        values = F.explode(f"patient.{self.entries}.{self.feature}").alias(self.feature)
-        self._add(update, reports.select(CASE_ID, state.alias("state")), reports.select(CASE_ID, values))
+        values = f"patient.{self.entries}.{self.feature}"
+        states = reports.select(CASE_ID, state.alias("state"), list_length(values).alias("entries"))
+        self._add(update, states, reports.select(CASE_ID, F.explode(values).alias(self.feature)))
 
     def _add(self, update: Update, states: DataFrame, values: DataFrame) -> None:
+        """A case's count of `entries` is kept with its state, so that hot cases are known without counting again."""
         store, has_id = update.store, F.col(CASE_ID).isNotNull()
         started = BREAKDOWN in store
-        states = states.where(has_id).withColumn("before", F.lit(UNREPORTED))
-        values = values.where(has_id).withColumn("known", F.lit(False))
+        states = states.where(has_id).withColumns({"before": F.lit(UNREPORTED), "added": F.lit(True)})
         if started:
-            stored_states = store.read(CASE_STATES).where(F.col("state") > F.col("before"))
-            earlier = stored_states.join(states.select(CASE_ID).distinct(), CASE_ID, "left_semi")
-            states = states.unionByName(earlier.withColumn("before", F.col("state")))
-            first_mentions = store.read(CASE_VALUES).where(~F.col("known"))
-            values = values.unionByName(first_mentions.select(CASE_ID, self.feature, F.lit(True).alias("known")))
+            earlier = narrowed_to(store.read(CASE_STATES), states, CASE_ID)
+            states = union_all([states, earlier.selectExpr(CASE_ID, "state", "state AS before", "entries")])
+        merged = states.groupBy(CASE_ID).agg(
+            *[F.max(name).alias(name) for name in ("state", "before", "added")],
+            F.expr("sum(entries) FILTER (WHERE added) AS entries"),
+            F.sum("entries").alias("all_entries"),
+        )
+        update.append(CASE_STATES, merged.where("added").drop("added"))
 
-        update.append(CASE_STATES, states.groupBy(CASE_ID).agg(*[F.max(c).alias(c) for c in ("state", "before")]))
-        touched = lookup_join(values, update.written(CASE_STATES), CASE_ID)
+        cases, values = update.written(CASE_STATES), values.where(has_id).withColumn("known", F.lit(False))
+        if started:
+            first_mentions = narrowed_to(store.read(CASE_VALUES).where(~F.col("known")), cases, CASE_ID)
+            values = values.unionByName(first_mentions.select(CASE_ID, self.feature, F.lit(True).alias("known")))
+        touched = counted_join(values, cases, CASE_ID, count="all_entries")
         mentions = touched.groupBy(CASE_ID, self.feature, "state", "before").agg(F.bool_or("known").alias("known"))
         changes = mentions.where(~F.col("known") | (F.col("state") != F.col("before"))).select(
             CASE_ID, self.feature, "known", _change(ALIVE, DEAD).alias("cases"), _change(DEAD).alias("deaths")

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.jobs.upsert import upsert
 from casemill.operators.bad_cases import case_ids, offending_entries
 from casemill.operators.entities import ENTITIES, clean_drugs, entity_rows, with_keys
+from casemill.operators.key_filter import narrowed_to
 from casemill.operators.versions import recency
 from casemill.schema import CASE_ID
 from casemill.scratch import job_scratch, materialize
@@ -41,7 +41,8 @@ class MergedCases:
     """Tables in which a case has either its archived rows or those of its newest delivery.
 
     Patient rows record the delivery they came from. A delivery can so be compared with what is stored, and
-    merging the same deliveries twice, or in any order, gives the same tables.
+    merging the same deliveries twice, or in any order, gives the same tables. A merge shuffles and writes only
+    the cases of its deliveries.
     """
 
     store: Store
@@ -68,13 +69,13 @@ class MergedCases:
             winners = materialize(self._winners(deliveries))
             reports = deliveries.join(winners.select("delivery_id"), "delivery_id", "left_semi")
 
-            def rewrite(table: str, recipe: Recipe) -> None:
+            def upsert(table: str, recipe: Recipe) -> None:
                 carry = ["delivery_id", "delivered_at"] if recipe.entity == "patients" else []
-                upsert(update, table, recipe.make(entity_rows(reports, recipe.entity, carry)), [CASE_ID], winners)
+                update.upsert(table, recipe.make(entity_rows(reports, recipe.entity, carry)), [CASE_ID], winners)
 
             together(
                 self.store.spark,
-                *[partial(rewrite, table, recipe) for table, recipe in self.recipes.items()],
+                *[partial(upsert, table, recipe) for table, recipe in self.recipes.items()],
                 lambda: update.append_new(DELIVERIES_WITHOUT_ID, deliveries.where(F.isnull(CASE_ID)), "delivery_id"),
             )
 
@@ -82,6 +83,8 @@ class MergedCases:
         """The deliveries that beat their case's stored rows. Archived rows have no delivery time and so lose ties."""
         identified = deliveries.where(F.col(CASE_ID).isNotNull())
         newest = identified.groupBy(CASE_ID).agg(F.max(recency()).alias("newest"))
-        stored = self.store.read("patients").groupBy(CASE_ID).agg(F.max(recency()).alias("stored"))
+        # A replaced row is older than the one that replaced it, so it can't change the maximum.
+        touched = narrowed_to(self.store.read_with_replaced("patients"), identified, CASE_ID)
+        stored = touched.groupBy(CASE_ID).agg(F.max(recency()).alias("stored"))
         wins = F.col("stored").isNull() | (F.col("newest") > F.col("stored"))
         return newest.join(stored, CASE_ID, "left").where(wins).select(CASE_ID, "newest.delivery_id")

@@ -30,13 +30,13 @@ def job_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _job_folder.reset(outer)
-    _remove_own_folder(spark, folder)
+    remove_own_folder(spark, folder)
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this application made. Frames that read from it stop working."""
     if folder := _application_folders.pop(spark.sparkContext.applicationId, None):
-        _remove_own_folder(spark, folder)
+        remove_own_folder(spark, folder)
 
 
 def write_new(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -57,6 +57,12 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Only for the randomly named folders that the library made in this run."""
+    folder = Folder(spark, location)
+    folder.file_system.delete(folder.path(), True)
+
+
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
@@ -71,9 +77,3 @@ def _shared_folder(spark: SparkSession) -> str:
     if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return tempfile.gettempdir()
-
-
-def _remove_own_folder(spark: SparkSession, location: str) -> None:
-    """Only for the randomly named folders that this module made in this run."""
-    folder = Folder(spark, location)
-    folder.file_system.delete(folder.path(), True)

@@ -43,10 +43,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The frame's size, as the optimizer derives it from its files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size, as the optimizer derives it from its files, is within the broadcast limit."""
+    """Whether the frame's estimated size is within the broadcast limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(frame) <= limit
 
 
 @contextmanager

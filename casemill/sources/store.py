@@ -2,11 +2,15 @@
 
 Every write goes to a new `<table>/load=<id>` folder. When all of a job's writes have succeeded, one small
 ledger file lists the paths that now make up each table. Readers therefore see all of a job's changes or
-none, a job can rewrite a table that it is reading, and a job that fails can simply be run again. Nothing is
-ever deleted: `Store.superseded_loads` names what may be cleared away. A store has one writer at a time.
+none, a job can rewrite a table that it is reading, and a job that fails can simply be run again. A store has
+one writer at a time.
+
+An upsert writes only its own rows and the keys that they replace. Readers leave the replaced rows out, until
+`Store.compact` rewrites the table without them.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -15,16 +19,24 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemill.functions.nested import quoted
-from casemill.scratch import scratch_folder, write_new
+from casemill.scratch import remove_own_folder, scratch_folder, write_new
+from casemill.session import estimated_bytes
 from casemill.sources.folders import Folder
 
 LEDGER = "_ledger"
 
-# The column in which `Store.read_with_file` says where a row lies.
-FILE = "_file"
+# The size of the files that compaction aims for.
+FILE_BYTES = 256 << 20
+
+# The keys that upserts replaced in a table are kept as a table with this prefix.
+_REPLACED = "_replaced/"
+
+# The load folders that this process made, which are the only ones it ever removes.
+_own_loads: set[str] = set()
 
 # The values of a table's integer partition columns, such as (2016, 3) for a year and quarter.
 Partition = tuple[int, ...]
@@ -32,7 +44,7 @@ Partition = tuple[int, ...]
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's schema and paths: whole loads, or the folders and files that remain of a load."""
+    """A table's schema and paths: whole loads, or the folders that remain of a load."""
 
     schema: dict[str, Any]
     partition_by: list[str]
@@ -75,7 +87,7 @@ class Store:
 
     def tables(self) -> list[str]:
         """The names of the published tables."""
-        return sorted(self._ledger().tables)
+        return sorted(name for name in self._ledger().tables if not name.startswith(_REPLACED))
 
     def partitioning(self, table: str) -> list[str]:
         """The columns that a table is partitioned by."""
@@ -86,9 +98,26 @@ class Store:
         return self._ledger().progress.get(name, default)
 
     def read(self, table: str, paths: Sequence[str] | None = None) -> DataFrame:
-        """The table as last published, or only the `paths` that `folders_of` or `read_with_file` named."""
-        entry = self._entry(table)
-        return self._scan(table, entry if paths is None else replace(entry, paths=list(paths)))
+        """The table as last published, or only the `paths` that `folders_of` named."""
+        ledger = self._ledger()
+        entry, replaced = self._entry(table, ledger), ledger.tables.get(_REPLACED + table)
+        entry = entry if paths is None else replace(entry, paths=list(paths))
+        if replaced is None:
+            return self._scan(table, entry)
+        rows, keys = self._scan(table, entry, "load"), self._scan(_REPLACED + table, replaced, "load")
+        same_key = [rows[name].eqNullSafe(keys[name]) for name in keys.columns[:-1]]
+        # The name of a load begins with the number of the update that wrote it.
+        written, replaced_at = (F.substring_index(side["load"], "-", 1) for side in (rows, keys))
+        return rows.join(keys, [*same_key, written < replaced_at], "left_anti").drop("load")
+
+    def read_with_replaced(self, table: str) -> DataFrame:
+        """The table and the rows that upserts have replaced since its last compaction. This needs no join."""
+        return self._scan(table, self._entry(table))
+
+    def read_folder(self, table: str) -> DataFrame:
+        """Every data file in the table's folder, published or not, as a tool that knows no ledger reads it."""
+        schema = StructType.fromJson(self._entry(table).schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder.location}/{table}").drop("load")
 
     def folders_of(self, table: str, partitions: Collection[Partition]) -> list[str]:
         """The paths that hold some partitions of a table; none if there is no such table."""
@@ -101,39 +130,43 @@ class Store:
         published = tuple(f"{path}/" for path in entry.paths)
         return [path for path in possible if f"{path}/".startswith(published) and self.folder.exists(table, path)]
 
-    def read_with_file(self, table: str) -> DataFrame:
-        """An unpartitioned table with the additional column `FILE`."""
-        return self._scan(table, self._entry(table), f"substring_index(_metadata.file_path, '/', -2) AS {FILE}")
-
     def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a single table and return it as read back."""
         with self.update() as update:
             update.replace(table, rows, partition_by)
         return self.read(table)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that has grown by many small additions as one load of large files."""
-        partition_by = self.partitioning(table)
-        self.save(table, self.read(table).hint("rebalance", *partition_by), partition_by)
+    def compact(self, table: str, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite a table that has grown by many additions and upserts as one load of large files."""
+        with self.update() as update:
+            update.compact(table, self.read(table), file_bytes)
 
     @contextmanager
     def update(self) -> Iterator["Update"]:
         """Publish all writes of the block together when it ends, or none if it raises."""
         before = self._ledger()
         after = _Ledger(before.number + 1, dict(before.tables), deepcopy(before.progress))
-        yield Update(self, after.tables, after.progress)
+        yield Update(self, after)
         self.folder.create_text(json.dumps(asdict(after)), LEDGER, before.next_file())
         self._last_seen = after
 
     def superseded_loads(self) -> list[str]:
         """Load folders that no table uses. They may be removed while no job is reading or writing."""
+        used = {(name, load) for name, entry in self._ledger().tables.items() for load in entry.loads()}
         return [
             f"{self.folder.location}/{name}/{load}"
-            for name, entry in self._ledger().tables.items()
-            for load in sorted(set(self.folder.children(name)) - entry.loads())
-            if load.startswith("load=")
+            for table in self.tables()
+            for name in (table, _REPLACED + table)
+            for load in self.folder.children(name)
+            if load.startswith("load=") and (name, load) not in used
         ]
 
+    def remove_superseded(self) -> None:
+        """Remove those `superseded_loads` that this process wrote. Frames that read from them stop working."""
+        for folder in _own_loads.intersection(self.superseded_loads()):
+            remove_own_folder(self.spark, folder)
+            _own_loads.remove(folder)
+
     def _ledger(self) -> _Ledger:
         if self._last_seen.number == 0 or self.folder.exists(LEDGER, self._last_seen.next_file()):
             files = self.folder.children(LEDGER)
@@ -141,15 +174,15 @@ class Store:
                 self._last_seen = _Ledger.parse(self.folder.read_text(LEDGER, files[-1]))
         return self._last_seen
 
-    def _entry(self, table: str) -> _Table:
-        entry = self._ledger().tables.get(table)
+    def _entry(self, table: str, ledger: _Ledger | None = None) -> _Table:
+        entry = (ledger or self._ledger()).tables.get(table)
         if entry is None:
             raise LookupError(f"no table {table!r} has been published in {self.folder.location}")
         return entry
 
     def _scan(self, table: str, entry: _Table, *extra_columns: str) -> DataFrame:
         schema, base = StructType.fromJson(entry.schema), f"{self.folder.location}/{table}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
+        reader = self.spark.read.schema(StructType([*schema]).add("load", "string")).option("basePath", base)
         rows = reader.parquet(*[f"{base}/{path}" for path in entry.paths])
         return rows.selectExpr(*map(quoted, schema.names), *extra_columns)
 
@@ -157,15 +190,24 @@ class Store:
 class Update:
     """Writes that are not published yet. Different tables may be written from different threads."""
 
-    def __init__(self, store: Store, tables: dict[str, _Table], progress: dict[str, Any]):
+    def __init__(self, store: Store, ledger: _Ledger):
         self.store = store
-        self.progress = progress
-        self._tables = tables
+        self.progress = ledger.progress
+        self._number = ledger.number
+        self._tables = ledger.tables
         self._written: dict[str, _Table] = {}
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make the rows the table's whole content."""
-        self._tables[table] = self._write(table, rows, partition_by)
+        self.drop(table)
+        self.append(table, rows, partition_by)
+
+    def compact(self, table: str, rows: DataFrame, file_bytes: int = FILE_BYTES) -> None:
+        """Replace a stored table by some or all of its rows, in files of about `file_bytes` within each partition."""
+        entry = self._tables[table]
+        files = max(math.ceil(estimated_bytes(self.store._scan(table, entry, "load")) / file_bytes), 1)
+        spread = rows.repartitionByRange(files, *entry.partition_by, F.xxhash64(*map(quoted, rows.columns)))
+        self.replace(table, spread, entry.partition_by)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to the table, creating it if necessary."""
@@ -181,12 +223,22 @@ class Update:
             rows = rows.join(self.store._scan(table, self._tables[table]).select(key), key, "left_anti")
         self.append(table, rows)
 
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> None:
+        """Add rows to a table, in place of what earlier updates stored under the same `keys`.
+
+        `replaced` lists the keys, once each, if they are not just those of the rows. Null is a key like any other.
+        """
+        self.append(table, rows)
+        if table in self.store:
+            self.append(_REPLACED + table, (self.written(table) if replaced is None else replaced).select(*keys))
+
     def drop(self, table: str) -> None:
         """Unpublish the table, if there is one."""
         self._tables.pop(table, None)
+        self._tables.pop(_REPLACED + table, None)
 
     def drop_paths(self, table: str, paths: Collection[str]) -> None:
-        """Unpublish some of the table's files or folders."""
+        """Unpublish some of the table's folders."""
         dropped = set(paths)
         parents = {path.rsplit("/", up)[0] for path in dropped for up in range(1, path.count("/") + 1)}
 
@@ -205,7 +257,9 @@ class Update:
         return self.store._scan(table, self._written[table])
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> _Table:
-        load = f"load={uuid.uuid4()}"
-        write_new(rows, f"{self.store.folder.location}/{table}/{load}", partition_by)
+        load = f"load={self._number:012d}-{uuid.uuid4().hex}"
+        folder = f"{self.store.folder.location}/{table}/{load}"
+        _own_loads.add(folder)
+        write_new(rows, folder, partition_by)
         self._written[table] = _Table(rows.schema.jsonValue(), list(partition_by), [load])
         return self._written[table]

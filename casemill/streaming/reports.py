@@ -4,8 +4,6 @@ Reports may be years late and none may be dropped for it, so no job has a waterm
 how the reports are ordered or cut into batches.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +11,15 @@ from casemill.functions.nested import list_length
 from casemill.functions.values import report_version, reports_death
 from casemill.jobs.live_breakdown import LiveBreakdown
 from casemill.jobs.merge import DELIVERIES_WITHOUT_ID
-from casemill.jobs.upsert import upsert
 from casemill.models.death import DeathModel
 from casemill.models.predictors import report_predictors
-from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits, case_ids
+from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits
 from casemill.operators.cases import all_cases
+from casemill.operators.key_filter import narrowed_to
 from casemill.operators.skew import lookup_join
 from casemill.operators.versions import recency
 from casemill.schema import CASE_ID
 from casemill.scratch import materialize
-from casemill.session import fits_broadcast, shuffle_partitions
 from casemill.sources.store import Store, Update
 from casemill.streaming.sink import StreamJob
 
@@ -52,23 +49,21 @@ def bad_case_alerts(reports: DataFrame, store: Store, limits: ListLimits = DEFAU
 def drop_resends(reports: DataFrame, store: Store) -> StreamJob:
     """Append each version of a case once, whole, and quarantine the reports that have no id.
 
-    Deduplication has no map-side step, so a version that is sent very often is first thinned out in slices.
+    The table of passed reports is the job's only memory. A batch picks the first delivery of each version by its
+    keys alone, combining on the map side, and looks up just its own cases in that table.
     """
-    anonymous = F.col(CASE_ID).isNull()
-    identity = [CASE_ID, "version", "_anonymous_delivery"]
-    marks = {
-        "version": report_version(),
-        "_anonymous_delivery": F.when(anonymous, F.col("delivery_id")),
-        "_slice": F.pmod(F.xxhash64("delivery_id"), shuffle_partitions(store.spark)),
-    }
-    firsts = reports.withColumns(marks).dropDuplicates([*identity, "_slice"]).dropDuplicates(identity)
+    anonymous, identity = F.col(CASE_ID).isNull(), [CASE_ID, report_version().alias("version")]
 
     def write(update: Update, batch: DataFrame) -> None:
-        batch = materialize(batch, store.spark)
-        update.append(PASSED_REPORTS, batch.where(~anonymous))
+        firsts = batch.where(~anonymous).groupBy(*identity).agg(F.min("delivery_id").alias("delivery_id"))
+        if PASSED_REPORTS in store:
+            passed = narrowed_to(store.read(PASSED_REPORTS).select(*identity), batch, CASE_ID)
+            firsts = firsts.join(passed, [CASE_ID, "version"], "left_anti")
+        chosen = materialize(firsts.select("delivery_id"), store.spark)
+        update.append(PASSED_REPORTS, batch.join(chosen, "delivery_id", "left_semi"))
         update.append(DELIVERIES_WITHOUT_ID, batch.where(anonymous))
 
-    return StreamJob(PASSED_REPORTS, firsts.drop(*marks), store, write)
+    return StreamJob(PASSED_REPORTS, reports, store, write)
 
 
 def current_cases(reports: DataFrame, store: Store) -> StreamJob:
@@ -85,7 +80,7 @@ def current_cases(reports: DataFrame, store: Store) -> StreamJob:
         )
         .select(CASE_ID, "newest.*", "n_deliveries", "ever_died")
     )
-    return StreamJob(CURRENT_CASES, cases, store, _upsert_into(CURRENT_CASES, [CASE_ID]))
+    return StreamJob(CURRENT_CASES, cases, store, lambda update, batch: update.upsert(CURRENT_CASES, batch, [CASE_ID]))
 
 
 def live_breakdown(reports: DataFrame, store: Store, breakdown: LiveBreakdown) -> StreamJob:
@@ -101,7 +96,8 @@ def weekly_intake(reports: DataFrame, store: Store, limits: ListLimits = DEFAULT
         F.count_if(reports_death()).alias("n_deaths"),
         F.count_if(limits.report_offends()).alias("n_bad"),
     )
-    return StreamJob(WEEKLY_INTAKE, weeks, store, _upsert_into(WEEKLY_INTAKE, ["week_start", "senderorganization"]))
+    keys = ["week_start", "senderorganization"]
+    return StreamJob(WEEKLY_INTAKE, weeks, store, lambda update, batch: update.upsert(WEEKLY_INTAKE, batch, keys))
 
 
 def followup_matches(reports: DataFrame, patients: DataFrame, store: Store) -> StreamJob:
@@ -119,9 +115,7 @@ def followup_matches(reports: DataFrame, patients: DataFrame, store: Store) -> S
     newly_fatal = (F.col("fatal") & F.col("died").eqNullSafe(False)).alias("newly_fatal")
 
     def write(update: Update, batch: DataFrame) -> None:
-        # Cut down to the batch's cases, a large archive is only scanned for each batch and not shuffled.
-        known = archive if fits_broadcast(archive) else archive.join(materialize(case_ids(batch)), CASE_ID, "left_semi")
-        matched = lookup_join(batch, known, CASE_ID, how="left")
+        matched = lookup_join(batch, narrowed_to(archive, batch, CASE_ID), CASE_ID, how="left")
         update.append(MATCHES, matched.select("delivery_id", CASE_ID, version, stored, status, newly_fatal))
 
     return StreamJob(MATCHES, arrivals, store, write)
@@ -131,7 +125,3 @@ def risk_scores(reports: DataFrame, model: DeathModel, store: Store) -> StreamJo
     """Append each report's predicted risk of death. Scoring looks at one report at a time and needs no shuffle."""
     inputs = reports.select("delivery_id", CASE_ID, reports_death().alias("died"), report_predictors())
     return StreamJob(RISK_SCORES, model.score(inputs), store, lambda update, batch: update.append(RISK_SCORES, batch))
-
-
-def _upsert_into(table: str, keys: Sequence[str]) -> Callable[[Update, DataFrame], None]:
-    return lambda update, changed: upsert(update, table, materialize(changed, update.store.spark), keys)

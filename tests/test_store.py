@@ -6,7 +6,6 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from casemill.jobs.upsert import upsert
 from casemill.scratch import clear_scratch, job_scratch, materialize, scratch_folder
 from casemill.session import default_settings, in_parallel
 from casemill.sources.store import Store
@@ -35,14 +34,19 @@ def test_replace_append_and_replace_partitions(store, rows):
     assert rows_of(store.read("t")) == [(2, "x"), (4, "c"), (4, "y")] and len(store.read("t").inputFiles()) == 2
 
 
-def test_an_upsert_rewrites_only_the_files_of_its_keys(store, rows):
-    untouched = store.save("t", rows("(1, 'a'), (2, 'b')").coalesce(1)).inputFiles()
+def test_upserts_rewrite_no_file_until_the_table_is_compacted(store, rows):
+    untouched = store.save("t", rows("(1, 'a'), (2, 'b'), (3, 'c'), (3, 'c again'), (NULL, 'd')")).inputFiles()
     with store.update() as update:
-        update.append("t", rows("(3, 'c'), (3, 'c again'), (NULL, 'd'), (4, 'e')").coalesce(1))
+        update.upsert("t", rows("(3, 'x'), (NULL, 'y'), (5, 'z')"), ["year"])
     with store.update() as update:
-        upsert(update, "t", rows("(3, 'x'), (NULL, 'y'), (5, 'z')"), ["year"])
-    assert rows_of(store.read("t")) == [(None, "y"), (1, "a"), (2, "b"), (3, "x"), (4, "e"), (5, "z")]
-    assert set(untouched) < set(store.read("t").inputFiles()) and len(store.superseded_loads()) == 1
+        update.upsert("t", rows("(5, 'later')"), ["year"], replaced=rows("(2, ''), (5, '')"))
+    expected = [(None, "y"), (1, "a"), (3, "x"), (5, "later")]
+    assert rows_of(store.read("t")) == expected and set(untouched) < set(store.read("t").inputFiles())
+
+    store.compact("t")
+    store.remove_superseded()
+    assert rows_of(store.read_folder("t")) == rows_of(store.read("t")) == expected
+    assert len(store.read("t").inputFiles()) == 1 and store.tables() == ["t"] and not store.superseded_loads()
 
 
 def test_a_reader_sees_what_another_process_publishes(spark, store, rows, tmp_path):
@@ -63,7 +67,7 @@ def test_a_failed_update_publishes_nothing(store, rows):
     assert "other" not in store and store.progress("done") is None
 
 
-def test_nothing_is_deleted_but_superseded_loads_are_named(store, rows, tmp_path):
+def test_a_write_deletes_nothing_but_superseded_loads_are_named(store, rows, tmp_path):
     (tmp_path / "t").mkdir()
     (tmp_path / "t" / "notes.txt").write_text("someone else's")
     first = store.save("t", rows("(1, 'a')"))
@@ -72,6 +76,24 @@ def test_nothing_is_deleted_but_superseded_loads_are_named(store, rows, tmp_path
     assert [Path(load).name for load in store.superseded_loads()] == [Path(first.inputFiles()[0]).parent.name]
 
 
+def test_only_superseded_loads_of_this_process_are_removed(store, rows, tmp_path):
+    rows("(0, 'of an earlier run')").write.parquet(str(tmp_path / "other" / "load=earlier"))
+    store.save("other", rows("(1, 'a')"))
+    for name in "ab":
+        store.save("t", rows(f"(1, '{name}')"), ["year"])
+    (tmp_path / "t" / "_notes.txt").write_text("someone else's")
+    store.remove_superseded()
+    assert rows_of(store.read_folder("t").select("year", "name")) == [(1, "b")]
+    assert (tmp_path / "t" / "_notes.txt").exists() and store.superseded_loads() == [f"{tmp_path}/other/load=earlier"]
+
+
+def test_compaction_makes_files_of_about_the_wanted_size(spark, store):
+    store.save("t", spark.range(100_000).selectExpr("int(id % 10 = 0) AS year", "xxhash64(id) AS noise"), ["year"])
+    store.compact("t", file_bytes=200_000)
+    sizes = [Path(urlsplit(file).path).stat().st_size for file in store.read("t").inputFiles()]
+    assert 4 <= len(sizes) <= 6 and max(sizes) < 250_000 and store.read("t").count() == 100_000
+
+
 def test_appending_other_columns_is_refused(store, rows):
     store.save("t", rows("(1, 'a')"))
     with pytest.raises(ValueError, match="columns"), store.update() as update:

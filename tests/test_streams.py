@@ -1,18 +1,22 @@
 """Streams give the same result however their input is cut into batches, and across stops."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from casemill.jobs.merge import DELIVERIES_WITHOUT_ID
+from casemill.models.death import DeathModel
+from casemill.models.predictors import report_predictors
 from casemill.plans import streams, streams_sql
+from casemill.plans.archive import Archive
 from casemill.plans.archive_sql import VERSION
 from casemill.sources.folders import Folder
 from casemill.sources.store import Store
 from casemill.sources.tables import InputTables
 from casemill.streaming.reports import PASSED_REPORTS, WEEKLY_INTAKE, weekly_intake
-from tests.comparing import assert_matches_sql, rows_of, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.tables import read_rows, write_tables
 
 
@@ -73,14 +77,23 @@ def test_each_version_passes_once_and_whole(spark, run_with_stops, odd_dir, tmp_
     assert quarantined == sorted((row[2],) for row in delivered if row[0] is None)
 
 
-def test_a_running_job_splits_its_backlog_and_picks_up_new_files(spark, odd_dir, tmp_path):
+def test_every_report_is_scored_once_despite_stops(spark, run_with_stops, odd_dir, tmp_path):
+    archive = Archive(spark, odd_dir)
+    model = DeathModel.fit(archive.modelled_cases())
+    model.save(Store(spark, str(tmp_path / "out")))
+    scores = run_with_stops(streams.stream_risk_scores, "case_reports").select("delivery_id", "risk")
+    at_once = model.score(archive.case_reports.select("delivery_id", report_predictors()))
+    assert_same_rows(rows_of(scores), rows_of(at_once))
+
+
+def test_a_running_job_splits_its_backlog_compacts_and_picks_up_new_files(spark, odd_dir, tmp_path):
     rows, store = read_rows(odd_dir, "case_reports"), Store(spark)
     for part in range(2):
         folder = write_tables(tmp_path / "in", case_reports=rows[part::3])
     write_tables(tmp_path / "later", case_reports=rows[2::3])
 
     feed = InputTables(spark, folder).stream("case_reports", max_bytes_per_batch=1)
-    query = weekly_intake(feed, store).start(every="100 milliseconds")
+    query = replace(weekly_intake(feed, store), compact_every=3).start(every="100 milliseconds")
     try:
         query.processAllAvailable()
         (tmp_path / "later/case_reports.parquet/part-0.parquet").rename(f"{folder}/case_reports.parquet/new.parquet")
@@ -91,3 +104,4 @@ def test_a_running_job_splits_its_backlog_and_picks_up_new_files(spark, odd_dir,
     finally:
         query.stop()
     assert_matches_sql(store.read(WEEKLY_INTAKE), odd_dir, streams_sql.STREAM_WEEKLY_INTAKE)
+    assert len(store.read(WEEKLY_INTAKE).inputFiles()) == 1
