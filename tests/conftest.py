@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from casemill.scratch import clear_scratch
 from casemill.session import build_session
+from tests.measuring import physical_plan
 from tests.tables import write_odd_tables, write_tables
 
 
@@ -50,6 +52,19 @@ def no_broadcasts(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all frames that are written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -8,6 +8,7 @@ import pytest
 
 from casemill.plans.index import named_queries
 from tests.comparing import assert_matches_sql
+from tests.measuring import physical_plan
 
 
 def sql_of(query) -> str | None:
@@ -25,11 +26,11 @@ def test_on_the_sample_tables(spark, sample_dir, query):
 
 @with_sql
 @pytest.mark.usefixtures("no_broadcasts")
-def test_on_odd_and_skewed_tables(spark, odd_dir, query, capsys):
+def test_on_odd_and_skewed_tables(spark, odd_dir, query, written_plans):
     result = query(spark, odd_dir)
     assert_matches_sql(result, odd_dir, sql_of(query))
-    result.explain()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+    for plan in [*written_plans, physical_plan(result)]:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("query", named_queries().values())
