@@ -1,6 +1,5 @@
 """Approximate counts and quantiles from mergeable sketches."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,50 +7,37 @@ from pyspark.sql import functions as F
 
 from casemill.functions.dates import quarter_start
 from casemill.functions.nested import quoted
-from casemill.operators.breakdown import observations, with_feature_names
-from casemill.operators.shaping import first_elements, name_at, packed, union_all
+from casemill.operators.breakdown import with_feature_names
+from casemill.operators.shaping import first_elements, name_at, packed
+from casemill.operators.skew import lookup_join
 from casemill.schema import CASE_ID, SUBSTANCE
-from casemill.session import shuffle_partitions
+from casemill.scratch import materialize
+from casemill.session import default_settings
 
 # 2^13 registers give a standard error of about 1.1% in 8 KiB; small sets are counted almost exactly.
 LOG2_REGISTERS = 13
 
-# A bitmap of at least this size, with at most this many cases to a bit, has a standard error below 0.7%.
-MIN_BITMAP_BITS = 1 << 16
-CASES_PER_BIT = 4
-WORD_BITS = 64
+# Left alone, a task that has made 128 sketches sorts all its remaining rows instead of making more.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000"}
 
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 2_000
 
 
-def estimated_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str], max_cases: int) -> DataFrame:
-    """`case_breakdown` by linear counting (Whang, Vander-Zanden and Taylor, 1990), given at most `max_cases` cases.
+def estimated_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`case_breakdown` from HyperLogLog sketches of each value's dead and other cases.
 
-    Every case sets one hashed bit in the bitmap of each of its values, and the share of bits left clear tells
-    how many cases there were. A bitmap is kept as one row per word in use, so up to 256 cases take the place
-    that each takes in an exact count, and unlike with sketch objects the aggregation stays in generated code.
+    A sketch counts a case once wherever its rows lie. So if the cases' outcomes can be broadcast, the rows are not
+    shuffled at all, and each task sends on just two sketches per value.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    # With a whole number of words per task, all cases of a word meet in the same task.
-    words = tasks * math.ceil(max(MIN_BITMAP_BITS, max_cases / CASES_PER_BIT) / WORD_BITS / tasks)
-    bit = f"shiftleft(1L, int(pmod(xxhash64({CASE_ID}), {WORD_BITS})))"
-    marks = cases.selectExpr(
-        CASE_ID, f"pmod(hash({CASE_ID}), {words}) AS word", f"{bit} AS cases", f"if(died, {bit}, 0) AS deaths"
-    )
-
-    def estimate(bitmap: str) -> Column:
-        bits = words * WORD_BITS
-        return F.round(-bits * F.log1p(-F.sum(F.bit_count(bitmap)) / bits)).cast("long").alias(bitmap)
-
-    totals = (
-        union_all(observations(rows, marks, packed(features)))
-        .groupBy("place", "value", "word")
-        .agg(F.bit_or("cases").alias("cases"), F.bit_or("deaths").alias("deaths"))
-        .groupBy("place", "value")
-        .agg(estimate("cases"), estimate("deaths"))
-    )
-    return with_feature_names(totals, features)
+    identified = rows.where(F.col(CASE_ID).isNotNull()).select(CASE_ID, packed(features).alias("values"))
+    marked = lookup_join(identified, materialize(cases.select(CASE_ID, "died")), CASE_ID)
+    observed = marked.selectExpr(f"xxhash64({CASE_ID}) AS hash", "died", "posexplode(values) AS (place, value)")
+    hashes = [F.when(F.col("died") == died, F.col("hash")) for died in (True, False)]
+    deaths, others = (_estimate(F.hll_sketch_agg(counted, LOG2_REGISTERS)) for counted in hashes)
+    totals = observed.groupBy("place", "value").agg((deaths + others).alias("cases"), deaths.alias("deaths"))
+    with default_settings(rows.sparkSession, SKETCH_SETTINGS):
+        return with_feature_names(materialize(totals), features)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

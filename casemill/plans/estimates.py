@@ -18,7 +18,7 @@ def approx_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     drugs = clean_drugs(archive.drugs)
     features = features_of(drugs, NOT_FEATURES["drugs"])
-    return sketches.estimated_breakdown(drugs, archive.cases(), features, max_cases=archive.patients.count())
+    return sketches.estimated_breakdown(drugs, archive.cases(), features)
 
 
 def approx_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from casemill.operators.entities import ENTITIES
 from casemill.operators.sketches import cases_to_date, estimated_breakdown, quarterly_case_sketches
-from casemill.plans import estimates
+from casemill.plans import estimates, exploration
 from casemill.plans.archive_sql import DIED, WEIGHT_KG
 from casemill.plans.exploration_sql import FEATURE_CATALOGUE
 from casemill.schema import CASE_ID
 from casemill.sources.tables import InputTables
 from tests.comparing import rows_of, sql_rows
+from tests.measuring import work_done
 from tests.tables import read_rows
 
 
@@ -40,14 +41,23 @@ def test_estimated_breakdown(spark, folder):
     assert all(0 <= row.deaths <= row.cases for row in estimated)
 
 
-def test_estimates_hold_when_every_bit_is_shared_by_several_cases(spark):
+def test_estimates_hold_for_a_million_cases(spark):
     n_cases = 1_000_000
     rows = spark.range(n_cases).selectExpr(f"string(id) AS {CASE_ID}", "id % 7 = 0 AS died", "length(id) AS digits")
-    estimated = estimated_breakdown(rows, rows.drop("digits"), ["digits"], n_cases).collect()
+    estimated = estimated_breakdown(rows, rows.drop("digits"), ["digits"]).collect()
     exact = rows.groupBy(F.lit("digits"), F.col("digits").cast("string")).agg(F.count("*"), F.count_if("died"))
     assert_counts_are_close(estimated, exact.collect())
 
 
+def test_estimating_shuffles_less_than_counting(spark, large_sample_dir):
+    shuffled = []
+    for query in (estimates.approx_breakdown, exploration.drug_breakdown):
+        with work_done(spark) as work:
+            query(spark, large_sample_dir).write.format("noop").mode("append").save()
+        shuffled.append(work["shuffled_bytes"])
+    assert shuffled[0] < 0.6 * shuffled[1]
+
+
 def test_running_cases_count_each_id_once(spark, folder):
     exact = """
         WITH seen AS (
