@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from casemill.functions.nested import list_columns
 from casemill.jobs.catalogue import BREAKDOWNS, BY_FEATURE, store_catalogue
 from casemill.operators import breakdown, charts
+from casemill.operators.entities import clean_drugs
 from casemill.operators.explorer import DEFAULT_FEATURE
+from casemill.operators.redundancy import explained_shares
 from casemill.plans.archive import Archive
 from casemill.schema import KNOWN_BEFOREHAND, NOT_FEATURES
 from casemill.sources.store import Store
@@ -110,6 +112,14 @@ def all_elements_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdown.element_breakdown(archive.drugs, archive.cases(), features)
 
 
+def feature_redundancy(
+    spark: SparkSession, data_dir: str, excluded: Collection[str] = NOT_FEATURES["drugs"]
+) -> DataFrame:
+    """How far each drug feature determines every other, to find the columns that can be dropped."""
+    drugs = clean_drugs(Archive(spark, data_dir).drugs)
+    return explained_shares(drugs, breakdown.features_of(drugs, excluded))
+
+
 def _one_feature(spark: SparkSession, data_dir: str, feature: str, count_flags: bool = False) -> DataFrame:
     """A feature's breakdown. The child tables are looked into only if the patients don't offer it."""
     archive = Archive(spark, data_dir)

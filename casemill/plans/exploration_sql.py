@@ -136,3 +136,19 @@ elements AS (SELECT safetyreportid, feature, unnest(value) AS value FROM {unpivo
 SELECT feature, value, {DISTINCT_COUNTS}
 FROM elements JOIN cases USING (safetyreportid) WHERE value IS NOT NULL GROUP BY ALL
 """
+
+FEATURE_REDUNDANCY = f"""
+WITH {_VALUES},
+numbered AS MATERIALIZED (SELECT row_number() OVER () AS entry, * EXCLUDE (safetyreportid) FROM drug_features),
+known AS (FROM {unpivoted("numbered", "entry")} WHERE value IS NOT NULL),
+together AS (
+    SELECT a.feature, b.feature AS other, a.value, b.value AS other_value, count(*) AS n
+    FROM known a JOIN known b ON a.entry = b.entry AND a.feature != b.feature GROUP BY ALL),
+blind AS (
+    SELECT feature, other, sum(n)::BIGINT AS n_rows, max(n)::BIGINT AS n_base
+    FROM (SELECT feature, other, other_value, sum(n) AS n FROM together GROUP BY ALL) GROUP BY ALL),
+informed AS (
+    SELECT feature, other, sum(n)::BIGINT AS n_matched
+    FROM (SELECT feature, other, value, max(n) AS n FROM together GROUP BY ALL) GROUP BY ALL)
+SELECT *, (n_matched - n_base) / nullif(n_rows - n_base, 0) AS explained FROM blind JOIN informed USING (feature, other)
+"""
