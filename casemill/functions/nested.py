@@ -97,6 +97,22 @@ def with_text_at(data_type: DataType, paths: Collection[FieldPath], here: FieldP
     return data_type
 
 
+def with_distinct_names(data_type: DataType, reserved: Collection[str]) -> DataType:
+    """The type with `_` behind each field name that is empty, reserved, or an earlier sibling's in another case."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(with_distinct_names(data_type.elementType, reserved))
+    if not isinstance(data_type, StructType):
+        return data_type
+    fields, taken = [], {"", *reserved}
+    for field in data_type:
+        name = field.name
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        fields.append(StructField(name, with_distinct_names(field.dataType, reserved)))
+    return StructType(fields)
+
+
 def keep_leaves(data_type: DataType, wanted: Callable[[FieldPath], bool], here: FieldPath = ()) -> DataType | None:
     """The type with only the `wanted` leaves and what holds them, or None if it has none."""
     if isinstance(data_type, ArrayType):

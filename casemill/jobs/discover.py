@@ -1,41 +1,29 @@
 """Discover the schema of the report files for later loads, and rescue what the declared one leaves out."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from casemill.operators.drift import SchemaTooWide, discovered_schema, field_census, undeclared_values
+from casemill.operators.drift import discovered_schema, field_census, report_fields, undeclared_values
 from casemill.session import default_settings
 from casemill.sources.documents import DOCUMENT_SETTINGS
 from casemill.sources.store import Store
 
 FIELD_CENSUS = "field_census"
+DISCOVERED_FIELDS = "discovered_fields"
 UNDECLARED_VALUES = "undeclared_values"
 
-DISCOVERED_SCHEMA = "discovered schema"
-
-log = logging.getLogger(__name__)
-
 
 def store_census(documents: DataFrame, store: Store) -> DataFrame:
-    """Store and return the census of the files' fields, and save the report schema that covers them all."""
+    """Store and return the census of the files' fields, and store the reports' schema as a table of any length."""
     with default_settings(store.spark, DOCUMENT_SETTINGS), store.update() as update:
         update.replace(FIELD_CENSUS, field_census(documents))
-        try:
-            update.progress[DISCOVERED_SCHEMA] = discovered_schema(update.written(FIELD_CENSUS)).jsonValue()
-        except SchemaTooWide as error:
-            update.progress.pop(DISCOVERED_SCHEMA, None)
-            log.warning("the census is stored without a schema: %s", error)
-    return store.read(FIELD_CENSUS)
+        update.replace(DISCOVERED_FIELDS, report_fields(update.written(FIELD_CENSUS)))
+    return store.read(FIELD_CENSUS).drop("steps")
 
 
 def saved_schema(store: Store) -> StructType:
-    """The report schema that `store_census` saved."""
-    schema = store.progress(DISCOVERED_SCHEMA)
-    if schema is None:
-        raise LookupError(f"no schema has been discovered for {store.folder.location}")
-    return StructType.fromJson(schema)
+    """The report schema that covers every field that `store_census` found."""
+    return discovered_schema(store.read(DISCOVERED_FIELDS))
 
 
 def store_undeclared_values(documents: DataFrame, store: Store) -> DataFrame:

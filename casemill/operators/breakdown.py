@@ -57,6 +57,16 @@ def case_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str], *
     return with_feature_names(values.agg(*cases_and_deaths(), *totals), features)
 
 
+def death_and_flag_breakdown(
+    rows: DataFrame, patients: DataFrame, bad_cases: DataFrame, features: Sequence[str]
+) -> DataFrame:
+    """`case_breakdown` with `death_flags`, the `deaths` of `flag_breakdown`, from the same pass."""
+    cases = sound_cases(patients, bad_cases, F.count("seriousnessdeath").alias("death_flags"))
+    flags, parts = F.sum("death_flags").alias("death_flags"), observations(rows, cases, packed(features))
+    per_case = union_all(part.groupBy(CASE_ID, "died", "place", "value").agg(flags) for part in parts)
+    return with_feature_names(per_case.groupBy("place", "value").agg(*cases_and_deaths(), flags), features)
+
+
 def element_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:
     """`case_breakdown` for list features, counting a case under every non-null element."""
     elements = union_all(

@@ -2,75 +2,99 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from copy import deepcopy
 from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from casemill.functions import json_walk
-from casemill.functions.nested import leaves
-from casemill.schema import REPORT_SCHEMA
+from casemill.functions.nested import leaves, type_at
+from casemill.schema import DRUG_SCHEMA, REACTION_SCHEMA, REPORT_SCHEMA
 
 # The walks travel with the tasks, so this package needn't be installed on the executors.
 cloudpickle.register_pickle_by_value(json_walk)
 
-# Files with more fields than this use data as keys, and no table could have a column for each.
-MAX_SCHEMA_FIELDS = 10_000
+# The key under which `with_undeclared_gathered` puts an entry's undeclared values.
+UNDECLARED = "undeclared"
 
-REPORT_PATH = "results/[]"
+# The keys that lead to a value, with None for the step into a list.
+Steps = tuple[str | None, ...]
 
-
-class SchemaTooWide(ValueError):
-    """The files have more fields than a schema can hold."""
+_REPORT_STEPS = ("results", None)
 
 
 def field_census(documents: DataFrame) -> DataFrame:
-    """Every path and kind of value in the readable files: how often, in how many files and in which years."""
-    per_file = _walk(documents, "file_year", json_walk.count_fields, "field_path string, kind string, n bigint")
+    """Every path and kind of value in the readable files: how often, in how many files and in which years.
+
+    `steps` has the series of keys that the path stands for, of which there is more than one only if a key holds `/`.
+    """
+    columns = "field_path string, kind string, n bigint, steps array<string>"
+    spelled = F.array_distinct(F.flatten(F.collect_set("steps")))
+    per_file = _walk(documents, "file_year", json_walk.count_fields, columns)
     return per_file.groupBy("field_path", "kind").agg(
         F.sum("n").alias("n_values"),
         F.count("*").alias("n_files"),
         F.min("file_year").alias("first_year"),
         F.max("file_year").alias("last_year"),
+        F.transform(spelled, lambda steps: F.from_json(steps, "array<string>")).alias("steps"),
     )
 
 
+def report_fields(census: DataFrame) -> DataFrame:
+    """The reports' schema as a table: the `steps` to every field of a `field_census`, with each `kind` it has."""
+    fields = census.where("kind != 'null'").select(F.explode("steps").alias("steps"), "kind")
+    return fields.where(F.get("steps", 0) == _REPORT_STEPS[0])
+
+
 def undeclared_values(documents: DataFrame, schema: StructType = REPORT_SCHEMA) -> DataFrame:
     """One row per value in a report of a readable file for which `schema` has no field."""
     walk = partial(json_walk.values_outside, declared={leaf.path for leaf in leaves(schema)})
     return _walk(documents, "file_id", walk, "position int, field_path string, value string")
 
 
-def discovered_schema(census: DataFrame, declared: StructType = REPORT_SCHEMA) -> StructType:
-    """The declared report schema, extended by every other field in a `field_census`.
+def with_undeclared_gathered(documents: DataFrame, schema: StructType) -> tuple[DataFrame, StructType]:
+    """The documents with an `UNDECLARED` map in their drug and reaction entries, and `schema` extended to read it."""
+    declared = {
+        name: {leaf.path[:end] for leaf in leaves(entry) for end in range(1, len(leaf.path) + 1)}
+        for name, entry in (("drug", DRUG_SCHEMA), ("reaction", REACTION_SCHEMA))
+    }
+    gather = partial(json_walk.gather_undeclared, declared=declared, key=UNDECLARED)
+
+    def gather_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch.assign(body=batch["body"].map(gather)) for batch in batches)
+
+    extended = deepcopy(schema)
+    for name in declared:
+        type_at(extended, ("patient", name)).elementType.add(UNDECLARED, MapType(StringType(), StringType()))
+    return documents.mapInPandas(gather_batches, documents.schema), extended
+
+
+def discovered_schema(fields: DataFrame, declared: StructType = REPORT_SCHEMA) -> StructType:
+    """The declared report schema, extended by all other `report_fields`.
 
     A new field that changes its kind is typed as text, which holds any JSON value.
     """
-    seen = census.where(F.col("field_path").startswith(REPORT_PATH) & (F.col("kind") != "null"))
-    fields = seen.select("field_path", "kind").take(MAX_SCHEMA_FIELDS + 1)
-    if len(fields) > MAX_SCHEMA_FIELDS:
-        raise SchemaTooWide(f"the reports have more than {MAX_SCHEMA_FIELDS} different fields")
-    return _SeenFields(fields).extend(declared, {REPORT_PATH})
+    return _SeenFields(fields.toLocalIterator()).extend(declared, {_REPORT_STEPS})
 
 
 class _SeenFields:
     """The kinds of value and the keys that a census found at each path."""
 
-    def __init__(self, fields: Iterable[tuple[str, str]]):
-        self.kinds: dict[str, set[str]] = defaultdict(set)
-        self.keys: dict[str, set[str]] = defaultdict(set)
-        for path, kind in fields:
-            parent, _, key = path.rpartition("/")
-            self.kinds[path].add(kind)
-            if key not in ("[]", ""):
-                self.keys[parent].add(key)
+    def __init__(self, fields: Iterable[tuple[list[str | None], str]]):
+        self.kinds: dict[Steps, set[str]] = defaultdict(set)
+        self.keys: dict[Steps, set[str]] = defaultdict(set)
+        for steps, kind in fields:
+            self.kinds[tuple(steps)].add(kind)
+            if steps[-1] is not None:
+                self.keys[tuple(steps[:-1])].add(steps[-1])
 
-    def extend(self, declared: DataType | None, paths: set[str]) -> DataType:
+    def extend(self, declared: DataType | None, paths: set[Steps]) -> DataType:
         """The type of the field at `paths`: its declared one with all fields seen below it, or else a new one."""
-        elements = {f"{path}/[]" for path in paths}
+        elements = {(*path, None) for path in paths}
         kinds = {kind for path in paths for kind in self.kinds[path]}
         match declared:
             case ArrayType():
@@ -84,13 +108,11 @@ class _SeenFields:
                 return self._struct(StructType(), paths) or StringType()
         return StringType()
 
-    def _struct(self, declared: StructType, paths: set[str]) -> StructType:
+    def _struct(self, declared: StructType, paths: set[Steps]) -> StructType:
         types: dict[str, DataType | None] = {field.name: field.dataType for field in declared}
         for key in sorted({key for path in paths for key in self.keys[path]}):
-            # Spark can't tell apart names that differ only in case.
-            if key.lower() not in map(str.lower, types):
-                types[key] = None
-        below = {key: {f"{path}/{key}" for path in paths} for key in types}
+            types.setdefault(key, None)
+        below = {key: {(*path, key) for path in paths} for key in types}
         return StructType([StructField(key, self.extend(known, below[key])) for key, known in types.items()])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casemill.functions.nested import list_length
 from casemill.jobs.discover import saved_schema, store_census, store_undeclared_values
 from casemill.jobs.load import YearlyLoad
+from casemill.jobs.undeclared import load_with_undeclared, store_undeclared_breakdowns
 from casemill.operators.file_checks import changes_between_deliveries, check_files
 from casemill.schema import CASE_ID
 from casemill.sources.landing import DELIVERY_COLUMNS
@@ -59,3 +60,10 @@ def load_discovered_patients(spark: SparkSession, data_dir: str, target: str | N
     store_census(files.documents, store)
     YearlyLoad(files, store, tables=["patients"], schema=saved_schema(store)).run_at_once()
     return store.read("patients").drop("file_id", "file_quarter")
+
+
+def undeclared_breakdown(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the undeclared drug and reaction fields as columns, and count cases, deaths and death flags per value."""
+    store = Store(spark, target)
+    load_with_undeclared(InputTables(spark, data_dir).files, store)
+    return store_undeclared_breakdowns(store)

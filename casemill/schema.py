@@ -74,6 +74,9 @@ KNOWN_BEFOREHAND = {
 FILE_COLUMNS = ("file_id", "file_year", "file_quarter")
 PROVENANCE = (*FILE_COLUMNS, "position", "delivery_id", "delivered_at")
 
+# All columns that the jobs may put beside a report's own fields.
+ADDED_COLUMNS = (*PROVENANCE, "index", "drug_key", "reaction_key", "load", "read_slice", "write_attempt")
+
 
 def _struct(*fields: str | tuple[str, DataType]) -> StructType:
     """A struct whose fields are strings unless they come with a type."""

@@ -4,12 +4,14 @@ A document is parsed with a declared schema by the task that reads it, so its te
 fields that the schema leaves out are skipped. A value of an unexpected shape costs that value, not the file.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from casemill.functions.nested import type_at, with_text_at, with_value
-from casemill.schema import REPORT_SCHEMA
+from casemill.functions.nested import type_at, with_distinct_names, with_text_at, with_value
+from casemill.schema import ADDED_COLUMNS, REPORT_SCHEMA
 
 # Fields that some files give as an object and others as a list of objects.
 DUPLICATE_PATH = ("reportduplicate",)
@@ -25,8 +27,15 @@ DOCUMENT_SETTINGS = {
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
-# The colon after a key, and behind it a number with a fraction or an exponent.
-_FRACTIONAL_VALUE = r':(?=\s*+-?\d++[.eE])(?<=\w"\s{0,16}:)\s*+(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?)'
+# The key that marks the end of a framed text. It is random, so that no file can bring its own.
+_END = f"end_{secrets.token_hex(16)}"
+
+# From the last match on: whole strings, integers and punctuation, and then a number with a fraction or an exponent.
+_UP_TO_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}\]])"
+)
+_MAY_HAVE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
 
 
 def open_documents(files: DataFrame, schema: StructType) -> DataFrame:
@@ -37,9 +46,9 @@ def open_documents(files: DataFrame, schema: StructType) -> DataFrame:
     """
     body = F.col("body")
     # Spark would respell 72.50 as 72.5; in quotes, the number stays as it was reported.
-    text = F.when(body.rlike(_FRACTIONAL_VALUE), F.regexp_replace(body, _FRACTIONAL_VALUE, ':"$1"')).otherwise(body)
+    text = F.when(body.rlike(_MAY_HAVE_FRACTION), F.regexp_replace(body, _UP_TO_FRACTION, '$1"$2"')).otherwise(body)
     # The parser ignores whatever follows the first value. Only if nothing does will it arrive at the end mark.
-    framed = F.concat(F.lit('{"documents":['), text, F.lit('],"end":true}'))
+    framed = F.concat(F.lit('{"documents":['), text, F.lit(f'],"{_END}":true}}'))
 
     def document_in(frame: Column) -> Column:
         return F.when(frame["misfit"].isNull(), _only_document(frame)).otherwise(_reread(frame["misfit"], schema))
@@ -60,27 +69,34 @@ def open_documents(files: DataFrame, schema: StructType) -> DataFrame:
 def split_documents(files: DataFrame, schema: StructType = REPORT_SCHEMA) -> DataFrame:
     """One row per report: its file's columns, its `position` from 1 and the nested `report`.
 
-    `schema` may leave declared fields out and add others. A file without reports leaves one row with a null
-    position, which has `unreadable_body` if the file is broken.
+    `schema` may leave declared fields out and add others, which are renamed where Spark would take them for an
+    earlier field or for a column that the jobs add. A file without reports leaves one row with a null position,
+    which has `unreadable_body` if the file is broken.
     """
+    as_read = with_text_at(schema, {DUPLICATE_PATH, RECURRENCE_PATH})
     return (
-        open_documents(files, with_text_at(schema, {DUPLICATE_PATH, RECURRENCE_PATH}))
+        open_documents(files, as_read)
         .selectExpr("*", "posexplode_outer(results) AS (position, report)")
         .drop("results", "n_declared")
+        .withColumn("report", _renamed(F.col("report"), as_read))
         .withColumns({"position": F.col("position") + 1, "report": _settle_shapes(F.col("report"), schema)})
     )
 
 
+def _renamed(value: Column, data_type: DataType) -> Column:
+    return value.cast(with_distinct_names(data_type, ADDED_COLUMNS))
+
+
 def _parse_frame(text: Column, report_type: DataType) -> Column:
-    """The `documents` and the `end` mark of a framed text; `misfit` is the text itself if anything didn't fit."""
+    """The `documents` and the end mark of a framed text; `misfit` is the text itself if anything didn't fit."""
     meta = StructType().add("results", StructType().add("total", "long"))
     document = StructType().add("meta", meta).add("results", ArrayType(report_type))
-    frame = StructType().add("documents", ArrayType(document)).add("end", "boolean").add("misfit", "string")
+    frame = StructType().add("documents", ArrayType(document)).add(_END, "boolean").add("misfit", "string")
     return F.from_json(text, frame, _STRICT_JSON)
 
 
 def _only_document(frame: Column) -> Column:
-    return F.when(frame["end"] & (F.array_size(frame["documents"]) == 1), F.get(frame["documents"], 0))
+    return F.when(frame[_END] & (F.array_size(frame["documents"]) == 1), F.get(frame["documents"], 0))
 
 
 def _reread(framed: Column, schema: StructType) -> Column:
@@ -91,12 +107,16 @@ def _reread(framed: Column, schema: StructType) -> Column:
     but nulls nothing except that value.
     """
 
+    def typed(report: Column) -> Column:
+        # No variant can hold an object that repeats a key.
+        plainly = F.when(report.startswith("{"), F.from_json(report, schema))
+        return F.coalesce(F.try_parse_json(report).try_cast(schema), plainly)
+
     def with_typed_reports(frame: Column) -> Column:
         document = _only_document(frame)
-        reports = F.transform(document["results"], lambda report: F.try_parse_json(report).try_cast(schema))
-        return document.withField("results", reports)
+        return document.withField("results", F.transform(document["results"], typed))
 
-    well_formed = F.from_json(framed, "end boolean", _STRICT_JSON)["end"]
+    well_formed = F.from_json(framed, f"{_END} boolean", _STRICT_JSON)[_END]
     return F.when(well_formed, with_value(_parse_frame(framed, StringType()), with_typed_reports))
 
 
@@ -105,11 +125,12 @@ def _settle_shapes(report: Column, schema: StructType) -> Column:
     settled = report
     if duplicate_type := type_at(schema, DUPLICATE_PATH):
         duplicates = F.from_json(report["reportduplicate"], ArrayType(duplicate_type))
-        settled = settled.withField("reportduplicate", F.get(duplicates, 0))
+        settled = settled.withField("reportduplicate", _renamed(F.get(duplicates, 0), duplicate_type))
     if recurrence_type := type_at(schema, RECURRENCE_PATH):
-        drugs = F.transform(
-            report["patient"]["drug"],
-            lambda drug: drug.withField("drugrecurrence", F.from_json(drug["drugrecurrence"], recurrence_type)),
-        )
-        settled = settled.withField("patient.drug", drugs)
+
+        def with_recurrences(drug: Column) -> Column:
+            recurrences = F.from_json(drug["drugrecurrence"], recurrence_type)
+            return drug.withField("drugrecurrence", _renamed(recurrences, recurrence_type))
+
+        settled = settled.withField("patient.drug", F.transform(report["patient"]["drug"], with_recurrences))
     return settled

@@ -102,6 +102,8 @@ UNREADABLE_BODIES = [
     '{"results": []}{"results": []}',
     '{"results": []},{"results": []}',
     '{"results": []}]',
+    '{"results": []}],"end":true} junk',
+    '{"results": [{1.5: 2}]}',
     '[{"results": []}]',
     "{'results': []}",
     '{"results": [{"patient": {"patientweight": 01.5}}]}',

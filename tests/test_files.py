@@ -10,7 +10,7 @@ import pytest
 from casemill.functions.json_walk import read_document
 from casemill.functions.nested import leaves
 from casemill.jobs.discover import saved_schema
-from casemill.operators import drift
+from casemill.jobs.undeclared import UNDECLARED_BREAKDOWNS
 from casemill.operators.entities import fields_for
 from casemill.plans import files, loading
 from casemill.schema import REPORT_SCHEMA
@@ -19,7 +19,7 @@ from casemill.sources.stage import STAGED_UNREADABLE_FILES, UNREADABLE_FILES, St
 from casemill.sources.store import Store
 from casemill.sources.tables import InputTables
 from tests.comparing import assert_same_rows, rows_of
-from tests.tables import UNREADABLE_BODIES, read_rows, report, report_file, write_tables
+from tests.tables import TWO_ROUTES, UNREADABLE_BODIES, read_rows, report, report_file, write_tables
 
 
 def staged(spark, folder, *contents) -> Stage:
@@ -79,6 +79,21 @@ def test_numbers_and_texts_stay_as_they_were_written(spark, tmp_path):
     assert (row.patient.patientonsetage, row.patient.patientweight) == ("1e2", "72.50")
 
 
+def test_numbers_keep_their_spelling_in_any_layout(spark, tmp_path):
+    patient = f"""{{"patientweight"{" " * 2000}:\n72.50, "drug": [{{"product": {{"unii": [1.0,-2.50E+1]}}}}]}}"""
+    long_text = json.dumps('a \\ "b": 1.50, ' * 100_000)
+    body = f'{{"results": [{{"companynumb": {long_text}, "patient": {patient}}}]}}'
+    row = staged(spark, tmp_path, body).reports.first()
+    assert (row.patient.patientweight, row.patient.drug[0].product.unii) == ("72.50", ["1.0", "-2.50E+1"])
+    assert row.companynumb == json.loads(long_text)
+
+
+def test_a_repeated_key_costs_no_report_in_a_file_with_a_misfit(spark, tmp_path):
+    results = '"results": [{"safetyreportid": "7", "serious": "2", "serious": "1"}]'
+    stage = staged(spark, tmp_path, f"{{{results}}}", f'{{"meta": {{"results": {{"total": "1"}}}}, {results}}}')
+    assert rows_of(stage.reports.select("safetyreportid", "serious")) == [("7", "1")] * 2
+
+
 def test_an_object_and_a_list_of_objects_are_both_accepted(spark, tmp_path):
     cited, again = {"duplicatenumb": "first"}, {"drugrecuraction": "Rash"}
     as_objects = {"reportduplicate": cited, "patient": {"drug": [{"drugrecurrence": again}]}}
@@ -97,10 +112,7 @@ def test_a_value_of_the_wrong_shape_costs_only_itself(spark, tmp_path):
     assert (entry.medicinalproduct, entry.product.route, entry.product.unii) == ("A", None, ["U"])
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_landed_files_read_back_exactly(spark, odd_dir, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr("casemill.sources.landing.mounted_path", lambda address: None)
+def test_landed_files_read_back_exactly(spark, odd_dir, tmp_path):
     delivered = ReportFiles.of(InputTables(spark, odd_dir).report_files)
     land_files(delivered, str(tmp_path))
     landed = read_landed_files(spark, str(tmp_path))
@@ -210,9 +222,53 @@ def test_discovered_fields_leave_the_declared_columns_alone(spark, folder):
     assert rows_of(files.load_discovered_patients(spark, folder).select(declared.columns)) == rows_of(declared)
 
 
-def test_a_census_too_wide_for_a_schema_is_still_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(drift, "MAX_SCHEMA_FIELDS", 5)
-    folder = write_tables(tmp_path / "in", report_files=[report_file(1, [{f"key{n}": n for n in range(9)}])])
-    assert files.schema_census(spark, folder, str(tmp_path / "out")).count() == 11
-    with pytest.raises(LookupError):
-        saved_schema(Store(spark, str(tmp_path / "out")))
+def test_discovered_fields_are_kept_whatever_their_names(spark, tmp_path):
+    names = ["mg/kg", "[]", "Serious", "position", "delivery_id", "file_id", "load", ""]
+    content = {**report("7", serious="1"), **{name: f"of {name}" for name in names}, "mg": {"kg": "nested"}}
+    content["reportduplicate"] = [{"DuplicateNumb": "cited"}]
+    folder = write_tables(tmp_path, report_files=[report_file(1, [content])])
+    row = files.load_discovered_patients(spark, folder).first()
+    assert Counter(filter(None, row)) == Counter([2010, "7", "1", "nested", "cited", *[f"of {name}" for name in names]])
+    assert (row["serious"], row["Serious_"], row["mg/kg"]) == ("1", "of Serious", "of mg/kg")
+    assert rows_of(files.schema_census(spark, folder).where("field_path = 'results/[]/mg/kg'"))[0][2:4] == (2, 1)
+
+
+def test_a_schema_is_saved_however_many_fields_there_are(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", report_files=[report_file(1, [{f"key{n}": n for n in range(10_001)}])])
+    assert files.schema_census(spark, folder, str(tmp_path / "out")).count() == 10_003
+    assert len(saved_schema(Store(spark, str(tmp_path / "out")))) == len(REPORT_SCHEMA) + 10_001
+
+
+def test_undeclared_entry_fields_of_changing_shape_become_features(spark, tmp_path):
+    first = [{"lot": "A", "LOT": True, "product": {"lot": [["B"], "C"]}, "drugrecurrence": {"x": 1}}, {"lot": ["A"]}]
+    second = [{"lot": {"no": 1.5}, "medicinalproduct": {"lot": [None, "D"]}}, None]
+    reports = [
+        {**report("1", seriousnessdeath="1"), "patient": {"drug": first}},
+        {**report("1", seriousnessdeath="2"), "patient": {"reaction": [{"undeclared": {"index": "E"}}]}},
+        {**report("2"), "patient": {"drug": second}},
+        report("bad", [TWO_ROUTES], [{}]),
+    ]
+    superseded = report_file(1, [{"patient": {"drug": [{"gone": 1}]}}], path="a.json")
+    folder = write_tables(tmp_path / "in", report_files=[superseded, report_file(2, reports, path="a.json")])
+    assert rows_of(files.undeclared_breakdown(spark, folder, str(tmp_path / "out"))) == [
+        ("drugs", "LOT", None, 2, 1, 2),
+        ("drugs", "LOT", "true", 1, 1, 2),
+        ("drugs", "lot", None, 1, 0, 0),
+        ("drugs", "lot", "A", 1, 1, 4),
+        ("drugs", "lot/no", None, 2, 1, 4),
+        ("drugs", "lot/no", "1.5", 1, 0, 0),
+        ("drugs", "medicinalproduct/lot", None, 2, 1, 4),
+        ("drugs", "product/lot", None, 2, 1, 2),
+        ("drugs", "product/lot", "B", 1, 1, 2),
+        ("reactions", "undeclared/index", "E", 1, 1, 2),
+    ]
+    store = Store(spark, str(tmp_path / "out"))
+    assert {"extra/LOT", "extra2/lot", "extra/product/lot", "drug_key"} < set(store.read("drugs").columns)
+    assert store.partitioning(UNDECLARED_BREAKDOWNS) == ["table_name", "feature"]
+
+
+def test_every_undeclared_entry_field_of_the_sample_is_broken_down(spark, sample_dir):
+    rescued = rows_of(files.undeclared_fields(spark, sample_dir).select("field_path").distinct())
+    features = rows_of(files.undeclared_breakdown(spark, sample_dir).select("table_name", "feature").distinct())
+    of_entries = [path for (path,) in rescued if path.startswith(("patient/drug/", "patient/reaction/"))]
+    assert [f"patient/{table[:-1]}/{feature}" for table, feature in features] == of_entries != []
