@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from casemill.jobs.catalogue import explore_store, store_catalogue, stored_breakdown
 from casemill.jobs.discover import saved_schema, store_census
 from casemill.jobs.load import LOAD_YEARS, YearlyLoad
-from casemill.jobs.publish import explore_database, publish
+from casemill.jobs.publish import explore_database, export_changes
 from casemill.jobs.refresh import Refresh
 from casemill.operators.bad_cases import DEFAULT_LIMITS, ListLimits
 from casemill.operators.charts import commonest_values, headline_figures
@@ -26,7 +26,7 @@ from casemill.session import build_session
 from casemill.sources.database import DEFAULT_CONNECTIONS, Database
 from casemill.sources.landing import ReportFiles, read_json_files
 from casemill.sources.stage import UNREADABLE_FILES, Stage
-from casemill.sources.store import Store
+from casemill.sources.store import FILE_BYTES, Store
 from casemill.sources.tables import InputTables
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -61,13 +61,15 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply one quarter's deliveries to the four tables, or all deliveries if no quarter is given."""
+    """Apply one quarter's deliveries to the four tables, or all of them, and send the changes to any --url."""
     delivered, store = _files(spark, args.source), Store(spark, args.target)
     job = Refresh(store, args.limits, _schema(store, args))
     if args.quarter:
         job.run_quarter(delivered, args.quarter)
     else:
         job.apply(delivered)
+    if args.url:
+        export_changes(store, _database(args))
     _warn_of_unreadable_files(store)
 
 
@@ -86,16 +88,16 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace tables of a relational database by the stored ones."""
-    store = Store(spark, args.target)
-    publish(spark, _database(args), [{table: store.read(table) for table in args.names or TABLES}])
+    """Bring tables of a relational database up to date with the stored ones, sending only the years that changed."""
+    export_changes(Store(spark, args.target), _database(args), args.names or TABLES)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite stored tables as large files, and print the folders that are no longer needed."""
+    """Rewrite stored tables as large files, and print the folders of earlier runs that may now be removed."""
     store = Store(spark, args.target)
     for table in args.names or store.tables():
-        store.compact(table)
+        store.compact(table, args.file_megabytes << 20)
+    store.remove_superseded()
     print(*store.superseded_loads(), sep="\n")
 
 
@@ -143,13 +145,14 @@ def _parser() -> argparse.ArgumentParser:
         "--target": dict(help="folder of the stored tables"),
         "--all-fields": dict(action="store_true", help="use the schema that `discover` saved"),
         "--years": dict(type=_years, default=LOAD_YEARS, help="such as 2004-2020, or one year"),
-        "--years-per-step": dict(type=_positive, help="years to publish at a time (default: all)"),
+        "--years-per-step": dict(type=_positive, help="years to parse and publish at a time"),
         "--resume": dict(action="store_true", help="finish a load that stopped"),
         "--limits": dict(type=_limits, default=DEFAULT_LIMITS, help="product types, makers and routes of a bad case"),
         "--quarter": dict(type=_quarter, help="quarter of delivery, such as 2021Q1"),
         "--count-flags": dict(action="store_true", help="for drugs and reactions, count death flags, not deaths"),
         "--url": dict(help=f"JDBC address; credentials come from {' and '.join(CREDENTIALS.values())}"),
         "--connections": dict(type=_positive, default=DEFAULT_CONNECTIONS, help="database connections per table"),
+        "--file-megabytes": dict(type=_positive, default=FILE_BYTES >> 20, help="size of the files to write"),
         "--tables": dict(help="folder of the input tables"),
         "--output": dict(help="new folder for the result; without it, the first rows are printed"),
         "feature": dict(help="a column of the patient, drug or reaction table"),
@@ -168,11 +171,11 @@ def _parser() -> argparse.ArgumentParser:
     offer(discover, required=["--source", "--target"])
     offer(stage, "--all-fields", required=["--source", "--target"])
     offer(load, "--source", "--years", "--years-per-step", "--resume", "--all-fields", "--limits")
-    offer(refresh, "--quarter", "--all-fields", "--limits", required=["--source", "--target"])
+    offer(refresh, "--quarter", "--all-fields", "--limits", "--url", "--connections", required=["--source", "--target"])
     offer(catalogue, "--count-flags", "--url", "--connections")
     offer(show, "feature")
     offer(export, "names", "--connections", required=["--target", "--url"])
-    offer(compact, "names")
+    offer(compact, "names", "--file-megabytes")
     offer(query, "name", "--target", "--output", required=["--tables"])
     return parser
 

@@ -98,6 +98,22 @@ LEFT JOIN published ON source = table_name
 GROUP BY ALL
 """
 
+DATABASE_REFRESH = f"""
+WITH {CURRENT_FILES},
+cleaned AS (
+    SELECT table_name, file_year, safetyreportid,
+        coalesce(drug ->> '$.product.brand_name[0]', reaction ->> '$.reactionmeddrapt') AS name,
+        CASE table_name WHEN 'patients' THEN {as_date("(report ->> '$.receivedate')")} IS NULL
+            WHEN 'drugs' THEN coalesce((drug ->> '$.drugindication') LIKE '%UNK%', true) END AS is_blank
+    FROM stored)
+SELECT replace(table_name, 'bad_cases', 'badCases') AS table_name, file_year, count(*) AS n_rows,
+    count(DISTINCT safetyreportid) AS n_cases,
+    CASE WHEN cleaned.table_name IN ('drugs', 'reactions')
+        THEN count(DISTINCT [safetyreportid, name]) FILTER (safetyreportid IS NOT NULL) END AS n_keys,
+    sum(is_blank::INTEGER)::BIGINT AS n_blank
+FROM cleaned GROUP BY cleaned.table_name, file_year
+"""
+
 FILES_TO_BREAKDOWN = f"""
 WITH {LOADED_FILES}
 SELECT report ->> '$.occurcountry' AS occurcountry, count(DISTINCT safetyreportid) AS cases,

@@ -90,3 +90,15 @@ known AS (
     QUALIFY row_number() OVER (PARTITION BY as_of, safetyreportid ORDER BY {NEWEST_FIRST}) = 1)
 SELECT as_of, occurcountry, {DISTINCT_COUNTS} FROM known WHERE NOT is_bad GROUP BY ALL
 """
+
+COMPACT_TABLES = f"""
+WITH {DELIVERIES},
+judged AS (
+    SELECT safetyreportid, year({as_date("receivedate")})::INTEGER AS received_year,
+        1::BIGINT AS patients, n_drugs AS drugs, n_reactions AS reactions,
+        safetyreportid IS NULL OR row_number() OVER (PARTITION BY safetyreportid ORDER BY {NEWEST_FIRST}) = 1 AS stays
+    FROM deliveries)
+SELECT table_name, received_year, sum(n)::BIGINT AS rows_before, sum(if(stays, n, 0))::BIGINT AS rows_after,
+    count(DISTINCT safetyreportid) FILTER (stays) AS n_cases
+FROM judged UNPIVOT (n FOR table_name IN (patients, drugs, reactions)) WHERE n > 0 GROUP BY ALL
+"""

@@ -2,10 +2,12 @@
 
 import secrets
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 import pandas as pd
+from py4j.java_gateway import JavaObject
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +76,36 @@ class Database:
         rows = spark.read.jdbc(self.url, table, numPartitions=self.connections, properties=dict(self.options), **slices)
         return rows.drop(SLICE_COLUMN, ATTEMPT_COLUMN)
 
-    def count(self, spark: SparkSession, table: str) -> int:
-        """A table's number of rows, counted by the database."""
-        return int(self._select(spark, f"SELECT COUNT(*) AS n FROM {table}")[0][0])
+    def count(self, spark: SparkSession, table: str, condition: str = "1 = 1") -> int:
+        """How many of a table's rows meet an SQL condition, counted by the database."""
+        return int(self._select(spark, f"SELECT COUNT(*) AS n FROM {table} WHERE {condition}")[0][0])
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table can be read."""
+        with self._connection(spark, table) as (connection, options):
+            return spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils.tableExists(connection, options)
+
+    def delete(self, spark: SparkSession, table: str, condition: str) -> None:
+        """Delete the rows that meet an SQL condition, in one transaction."""
+        with self._connection(spark, table) as (connection, _):
+            connection.createStatement().executeUpdate(f"DELETE FROM {table} WHERE {condition}")
+
+    def is_among(self, spark: SparkSession, column: str, numbers: Collection[int]) -> str:
+        """The SQL condition that an integer column has one of the values."""
+        listed = ", ".join(f"{number:d}" for number in numbers)
+        return f"{self._dialect(spark).quoteIdentifier(column)} IN ({listed})" if numbers else "1 = 0"
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    @contextmanager
+    def _connection(self, spark: SparkSession, table: str) -> Iterator[tuple[JavaObject, JavaObject]]:
+        """A connection made as Spark makes its own, for the plain statements that it has no call for."""
+        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        source = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = source.JdbcOptionsInWrite(self.url, table, settings)
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            yield connection, options
 
     def _insert(self, rows: DataFrame, table: str, mode: str, first_attempt: int) -> None:
         @F.pandas_udf("long")
@@ -88,17 +117,14 @@ class Database:
         marked.write.jdbc(self.url, table, mode, {"batchsize": "5000", **self.options})
 
     def _delete_repeated_attempts(self, spark: SparkSession, table: str, first_attempt: int) -> None:
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        slice_, attempt = dialect.quoteIdentifier(SLICE_COLUMN), dialect.quoteIdentifier(ATTEMPT_COLUMN)
+        slice_, attempt = map(self._dialect(spark).quoteIdentifier, (SLICE_COLUMN, ATTEMPT_COLUMN))
         of_this_write = f"{attempt} >= {first_attempt} AND {attempt} < {first_attempt + _ATTEMPT_RANGE}"
         query = f"SELECT DISTINCT {slice_}, {attempt} FROM {table} WHERE {of_this_write}"
         committed = sorted(self._select(spark, query))
         last = dict(committed)
-        if repeated := [str(number) for part, number in committed if number != last[part]]:
-            # Spark has no call for a plain statement, but runs one on request before it reads.
-            delete = f"DELETE FROM {table} WHERE {attempt} IN ({', '.join(repeated)})"
-            self._select(spark, query, sessionInitStatement=delete)
+        if repeated := [number for part, number in committed if number != last[part]]:
+            self.delete(spark, table, self.is_among(spark, ATTEMPT_COLUMN, repeated))
 
-    def _select(self, spark: SparkSession, query: str, **options: str) -> list[Row]:
+    def _select(self, spark: SparkSession, query: str) -> list[Row]:
         """The few rows of a summary that the database computes."""
-        return spark.read.jdbc(self.url, f"({query}) summary", properties={**self.options, **options}).collect()
+        return spark.read.jdbc(self.url, f"({query}) summary", properties=dict(self.options)).collect()

@@ -1,10 +1,11 @@
 """Small files in a folder of any file system that Spark can reach."""
 
 import uuid
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _HIDDEN = ("_", ".")
 
@@ -43,15 +44,6 @@ class Folder:
         found = (status.getPath().getName() for status in self.file_system.listStatus(self.path(*names)))
         return sorted(name for name in found if not name.startswith(_HIDDEN))
 
-    def empty_files(self) -> list[tuple[str, int]]:
-        """The address and modification time, in milliseconds, of each empty file that a wildcard location matches."""
-        found = []
-        for matched in self.file_system.globStatus(self.path()) or ():
-            for entry in self.file_system.listStatus(matched.getPath()) if matched.isDirectory() else [matched]:
-                if entry.getLen() == 0 and entry.isFile() and not entry.getPath().getName().startswith(_HIDDEN):
-                    found.append((entry.getPath().toUri().toString(), entry.getModificationTime()))
-        return found
-
     def read_text(self, *names: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self.file_system.open(self.path(*names))
@@ -70,3 +62,20 @@ class Folder:
             stream.close()
         if self.file_system.exists(final) or not self.file_system.rename(draft, final):
             raise FileExistsError(final.toString())
+
+
+def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """The address and modification time, in milliseconds, of each empty file that a wildcard path matches.
+
+    They are the files that Spark lists but doesn't scan, so no call is made for any file that has content.
+    """
+    files, jvm = spark.read.format("binaryFile").load(pattern), spark._jvm
+    addresses = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(addresses, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    address = F.regexp_replace("value", "^([^:]+):///", "$1:/")
+    scanned = files.selectExpr("_metadata.file_path AS value").select(address)
+    found = []
+    for (empty,) in DataFrame(listed, spark).select(address).subtract(scanned).collect():
+        file = Folder(spark, unquote(empty))
+        found.append((empty, file.file_system.getFileStatus(file.path()).getModificationTime()))
+    return found

@@ -1,17 +1,15 @@
 """Report files as they lie in a folder or an object store: one multi-line JSON document per file."""
 
-import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.dates import utc_wall_clock
-from casemill.session import default_settings
+from casemill.session import default_settings, fits_broadcast
 from casemill.sources.documents import DOCUMENT_SETTINGS
-from casemill.sources.folders import Folder, mounted_path
+from casemill.sources.folders import Folder, empty_files
 
 DELIVERY_COLUMNS = ("file_id", "path", "file_year", "file_quarter", "delivered_at")
 DOCUMENT_COLUMNS = ("file_year", "file_quarter", "file_id", "body")
@@ -69,7 +67,7 @@ def read_json_files(spark: SparkSession, pattern: str) -> ReportFiles:
     texts = _read_whole_files(spark, pattern, "value string")
     files = _as_deliveries(texts, F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
     # Spark passes over empty files, which must be quarantined like any other broken delivery.
-    if empty := Folder(spark, pattern).empty_files():
+    if empty := empty_files(spark, pattern):
         listed = spark.createDataFrame(empty, "address string, millis bigint").withColumn("value", F.lit(""))
         files = files.union(_as_deliveries(listed, F.col("address"), F.timestamp_millis("millis")))
     return ReportFiles.of(files)
@@ -78,12 +76,11 @@ def read_json_files(spark: SparkSession, pattern: str) -> ReportFiles:
 def land_files(files: ReportFiles, folder: str) -> None:
     """Lay every body out as a file of its own in a new landing folder, by year, beside the list of deliveries."""
     spark, documents = files.documents.sparkSession, files.documents.select(*DOCUMENT_COLUMNS)
-    address = Folder(spark, f"{folder}/documents").address()
+    if fits_broadcast(documents):
+        # So small a table is read by one task, which would then create all files one after another.
+        documents = documents.repartition(spark.sparkContext.defaultParallelism, *BY_PERIOD)
     with default_settings(spark, DOCUMENT_SETTINGS):
-        if path := mounted_path(address):
-            _write_to_mounted_folder(documents, path)
-        else:
-            documents.write.partitionBy(*BY_PERIOD, "file_id").text(address)
+        documents.write.partitionBy(*BY_PERIOD, "file_id").text(f"{folder}/documents")
     files.deliveries.write.parquet(f"{folder}/deliveries")
 
 
@@ -111,22 +108,6 @@ def _as_deliveries(texts: DataFrame, path: Column, modified: Column) -> DataFram
     )
 
 
-def _write_to_mounted_folder(documents: DataFrame, root: str) -> None:
-    """The layout of Spark's text writer, which on a mounted folder may start three `chmod` processes per file.
-
-    Each file is renamed into place when it is whole, so a task that is lost or repeated does no harm.
-    """
-
-    def write(document: Row) -> None:
-        folder = Path(root, *[f"{name}={document[name]:d}" for name in (*BY_PERIOD, "file_id")])
-        folder.mkdir(parents=True, exist_ok=True)
-        draft = folder / f"_{uuid.uuid4().hex}"
-        draft.write_bytes(document.body + b"\n")
-        draft.replace(folder / "reports.json")
-
-    documents.withColumn("body", F.col("body").cast("binary")).foreach(write)
-
-
 def _read_whole_files(spark: SparkSession, pattern: str, schema: str, **options: str) -> DataFrame:
     # Left alone, Spark starts a task for every single path that it has to list.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}

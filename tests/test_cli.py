@@ -40,7 +40,7 @@ def test_from_files_to_the_catalogue_and_a_database(spark, run, tmp_path, capsys
     deliver(source / "2016q3" / "a.json", [drifted, report("2", [TWO_ROUTES])])
     deliver(source / "2017" / "b c.json", [report("3", occurcountry="US", seriousnessdeath="1")])
     deliver(source / "2017" / "cut.json", '{"results": [')
-    deliver(source / "2017" / "empty.json", "")
+    deliver(source / "2017" / "empty 100%.json", "")
     deliver(source / "2018q1" / "later.json", [report("4")])
 
     run("discover", "--source", source / "*" / "*.json", "--target", target)
@@ -90,18 +90,18 @@ def test_a_saved_stage_is_loaded_again_with_other_limits(spark, run, tmp_path, c
     bad_cases = store.read("bad_cases").select("file_year", CASE_ID)
     assert rows_of(bad_cases) == [(2016, "three"), (2016, "two"), (2017, "later")]
     assert store.read(UNREADABLE_FILES).count() == 1
-    assert capsys.readouterr().out.count("/bad_cases/load=") == 3
+    assert store.read_folder("bad_cases").count() == 3 and "load=" not in capsys.readouterr().out
 
 
 def test_refresh_takes_the_quarter_to_run(spark, run, tmp_path):
-    source, target = tmp_path / "reports", tmp_path / "tables"
+    source, target, database = tmp_path / "reports", tmp_path / "tables", Database.of_session(spark)
     deliver(source / "2016q3" / "a.json", [report("first")])
     run("refresh", "--source", source / "*" / "*.json", "--target", target)
     deliver(source / "2016q3" / "a.json", [report("corrected")], "2021-03-31 23:00")
     deliver(source / "2021q1" / "b.json", [report("too late")], "2021-04-01")
-    run("refresh", "--source", source / "*" / "*.json", "--target", target, "--quarter", "2021Q1")
-    patients = Store(spark, str(target)).read("patients")
-    assert rows_of(patients.select("file_year", "file_quarter", CASE_ID)) == [(2016, 3, "corrected")]
+    run("refresh", "--source", source / "*/*.json", "--target", target, "--quarter", "2021Q1", "--url", database.url)
+    for patients in (Store(spark, str(target)).read("patients"), database.read(spark, "patients")):
+        assert rows_of(patients.select("file_year", "file_quarter", CASE_ID)) == [(2016, 3, "corrected")]
 
 
 def test_a_query_by_name(spark, run, sample_dir, tmp_path):

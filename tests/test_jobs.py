@@ -4,24 +4,30 @@ from datetime import date
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.jobs import retry
+from casemill.jobs import refresh, retry
+from casemill.jobs.compact import append_deliveries, drop_superseded_reports
 from casemill.jobs.live_breakdown import BREAKDOWN, LiveBreakdown
 from casemill.jobs.load import FINISHED_YEARS, YearlyLoad
 from casemill.jobs.merge import DELIVERIES_WITHOUT_ID, KEYED_DRUGS, PLAIN_COPIES, MergedCases
-from casemill.jobs.publish import publish
+from casemill.jobs.publish import export_changes, publish
 from casemill.jobs.refresh import Refresh
 from casemill.jobs.repair import store_distinct_rows
+from casemill.jobs.steps import years_in_steps
 from casemill.operators.entities import ENTITIES, TABLES
+from casemill.operators.shaping import union_all
 from casemill.plans import loading, quality, updates
 from casemill.plans.archive import Archive
 from casemill.schema import CASE_ID
+from casemill.scratch import materialize
 from casemill.sources.database import Database, embedded_address
 from casemill.sources.landing import ReportFiles
-from casemill.sources.stage import UNREADABLE_FILES
+from casemill.sources.stage import UNREADABLE_FILES, Stage
 from casemill.sources.store import Store, Update
 from tests.comparing import rows_of
+from tests.measuring import work_done
 from tests.tables import TWO_ROUTES, delivery, report, report_file, write_tables
 
 
@@ -96,6 +102,25 @@ def test_a_stopped_load_resumes_without_touching_finished_years(spark, tmp_path,
         assert rows_of(store.read(table).select(CASE_ID)) == [("half written",), ("moved",), ("not begun",)]
 
 
+def test_a_stop_while_parsing_a_late_year_leaves_the_earlier_ones_finished(spark, tmp_path, monkeypatch):
+    files = files_of(spark, tmp_path, *[report_file(n, [whole_report(str(n))], n) for n in range(2004, 2007)])
+    store, parse = Store(spark), Stage.of
+
+    def failing(parsed, schema):
+        if not parsed.documents.where("file_year = 2006").isEmpty():
+            raise OSError("stopped by the test")
+        return parse(parsed, schema)
+
+    monkeypatch.setattr(Stage, "of", failing)
+    with pytest.raises(OSError):
+        YearlyLoad(files, store, range(2004, 2007), years_per_step=1).run()
+    assert store.progress(FINISHED_YEARS) == [2004, 2005] and store.read("drugs").count() == 2
+
+
+def test_only_small_years_share_a_step():
+    assert years_in_steps({1: 0, 2: 6, 3: 4, 4: 50, 5: 0, 6: 11}, 10) == [[1, 2, 3], [4], [5], [6]]
+
+
 def test_a_refresh_restates_only_changed_periods_and_survives_a_failure(spark, tmp_path, monkeypatch, pauses):
     files = files_of(
         spark,
@@ -124,7 +149,9 @@ def test_a_refresh_restates_only_changed_periods_and_survives_a_failure(spark, t
     assert contents(store, after_once) == after_once and len(after_once[UNREADABLE_FILES]) == 1
 
 
-def test_a_refreshed_load_equals_a_load_of_everything(spark, odd_dir):
+@pytest.mark.parametrize("named_files", [0, 1000])
+def test_a_refreshed_load_equals_a_load_of_everything(spark, odd_dir, monkeypatch, named_files):
+    monkeypatch.setattr(refresh, "_NAMED_FILES", named_files)
     files, years = Archive(spark, odd_dir).files, range(2003, 2022)
     refreshed, loaded = Store(spark), Store(spark)
     YearlyLoad(files.where(F.col("file_id") < 30), refreshed, years).run()
@@ -209,6 +236,50 @@ def test_a_live_breakdown_adopts_orphans_and_retracts_bad_cases(spark, tmp_path)
         assert rows_of(store.read(BREAKDOWN)) == expected
 
 
+def archive_of(spark, folder, n_cases: int) -> tuple[dict, DataFrame]:
+    """Archive tables with a row for each of many cases, and follow-ups of twenty of them."""
+    followups = [delivery(n, "2021-01-01", whole_report(str(n))) for n in range(20)]
+    archive = Archive(spark, write_tables(folder / str(n_cases), case_reports=followups))
+    ids = spark.range(n_cases, numPartitions=1).selectExpr(f"string(id) AS {CASE_ID}")
+    tables = {name: materialize(union_all([rows, ids])) for name, rows in archive.entities().items()}
+    return tables, archive.case_reports
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_batch_costs_the_same_when_the_archive_is_ten_times_larger(spark, tmp_path):
+    costs = []
+    for n_cases in (2_000, 20_000):
+        tables, followups = archive_of(spark, tmp_path, n_cases)
+        merged, live = MergedCases(Store(spark), PLAIN_COPIES), LiveBreakdown("reaction", "reactionmeddrapt")
+        merged.create(tables)
+        merged.merge(followups.where("delivery_id = 0"))
+        with merged.store.update() as update:
+            live.add_archive(update, *tables.values())
+        with work_done(spark) as work:
+            merged.merge(followups)
+            with merged.store.update() as update:
+                live.add_reports(update, followups)
+        costs.append((work["shuffled_rows"], work["written_rows"]))
+    assert costs[0] == costs[1] and 0 < max(costs[0]) < 600
+
+
+def test_a_stopped_compaction_loses_nothing_and_a_repeated_one_changes_nothing(spark, tmp_path, monkeypatch):
+    versions = [("7", "2"), ("7", "10"), ("7", "9"), (None, "1"), (None, "1")]
+    reports = [report(case, [{}] * 2, [{}], safetyreportversion=version) for case, version in versions]
+    rows = [delivery(number, "2021-01-01", content) for number, content in enumerate(reports)]
+    deliveries, store = Archive(spark, write_tables(tmp_path, case_reports=rows)).case_reports, Store(spark)
+    for parity in range(2):
+        append_deliveries(store, deliveries.where(F.col("delivery_id") % 2 == parity))
+    fail_append(monkeypatch, "drugs")
+    with pytest.raises(OSError):
+        drop_superseded_reports(store)
+    assert store.read("drugs").count() == 10
+    for _ in range(2):
+        drop_superseded_reports(Store(spark, store.folder.location))
+        plain = spark.read.parquet(f"{store.folder.location}/drugs")
+        assert rows_of(plain.groupBy("delivery_id").count()) == [(1, 2), (3, 2), (4, 2)]
+
+
 def test_repairing_a_repaired_table_removes_nothing(spark, odd_dir, tmp_path):
     quality.remove_repeated_rows(spark, odd_dir, str(tmp_path))
     repaired = {table: Store(spark, str(tmp_path)).read(table) for table in ENTITIES}
@@ -239,6 +310,32 @@ def test_publishing_twice_keeps_long_and_foreign_text_whole(spark, tmp_path):
     assert database.read(spark, "drugs").first().route == "ORAL"
 
 
+def test_an_export_sends_only_restated_years_and_survives_a_stop(spark, tmp_path, monkeypatch, pauses):
+    files = files_of(
+        spark,
+        tmp_path,
+        *[report_file(n, [whole_report(f"old {n}")], 2010 + n, path=f"{n}.json") for n in (1, 2, 3)],
+        report_file(4, [whole_report("corrected")], 2012, path="2.json", when="2021-01-01"),
+        report_file(5, [], 2013, path="3.json", when="2021-01-01"),
+    )
+    store, database, sent, write = Store(spark), Database.of_session(spark), [], Database.write
+    Refresh(store).run_quarter(files, date(2011, 1, 1))
+    export_changes(store, database, ["drugs"])
+
+    def stopping_once(database, rows, table, mode):
+        write(database, rows, table, mode)
+        if table == "drugs":
+            sent.extend(row.file_year for row in rows.collect())
+            assert len(sent) > 1, "stopped by the test"
+
+    monkeypatch.setattr(Database, "write", stopping_once)
+    Refresh(store).run_quarter(files, date(2021, 1, 1))
+    for _ in range(2):
+        export_changes(store, database, ["drugs"])
+        assert rows_of(database.read(spark, "drugs").select("drug_key")) == [("corrected-1",), ("old 1-1",)]
+    assert sent == [2012, 2012] and pauses == [5]
+
+
 def test_tasks_that_commit_twice_leave_their_rows_once(spark, monkeypatch):
     insert = Database._insert
 
