@@ -38,10 +38,10 @@ class HotKeys:
         """
         shares = max(MIN_SHARES, shuffle_partitions(rows.sparkSession))
         hashed = rows.select(F.xxhash64(*keys).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("n"))
-        counts = hashed.rollup("key").agg(F.sum("n").alias("n")).where(F.col("n") > MIN_HOT_ROWS)
-        largest = dict(counts.orderBy(F.desc("n")).take(shares + 1))
-        total = largest.pop(None, 0)
-        return cls(keys, tuple(sorted(key for key, n in largest.items() if n * shares > total)))
+        counts = hashed.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > MIN_HOT_ROWS)
+        largest = counts.orderBy(F.desc("n")).take(shares)
+        total = hashed.agg(F.sum("n")).first()[0] if largest else 0
+        return cls(keys, tuple(sorted(key for key, n in largest if n * shares > total)))
 
     @classmethod
     def for_join(cls, rows: DataFrame, lookup: DataFrame, *keys: str, weight: str | None = None) -> "HotKeys":
