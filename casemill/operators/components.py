@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from casemill.operators.skew import HotKeys
 from casemill.scratch import materialize
 
+_MIN_HUB_EDGES = 100
+
 
 @dataclass(frozen=True)
 class _Pass:
@@ -25,8 +27,9 @@ class _Pass:
     @classmethod
     def over(cls, graph: DataFrame, number: int) -> "_Pass":
         first = F.min(F.least(_in_order("node", number), _in_order("other", number)))["name"]
-        names = graph.groupBy("node").agg(first.alias("component"))
-        return cls(names, HotKeys.for_join(graph, names, "node"))
+        nodes = materialize(graph.groupBy("node").agg(first.alias("component"), F.count("*").alias("edges")))
+        names = nodes.drop("edges")
+        return cls(names, HotKeys.for_join(nodes, names, "node", weight="edges", min_rows=_MIN_HUB_EDGES))
 
     def contracted(self, graph: DataFrame) -> DataFrame:
         """The graph between the merged nodes."""

@@ -15,7 +15,7 @@ from casemill.operators.shaping import union_all
 from casemill.scratch import materialize
 from casemill.session import fits_broadcast, shuffle_partitions
 
-# A key with no more rows than this is never hot, however small the table.
+# By default, a key with no more rows than this is not hot, however small the table.
 MIN_HOT_ROWS = 1_000
 
 # A key is hot above one share of the rows. There is a share per shuffle partition, and at least this many.
@@ -30,7 +30,7 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, *keys: str, weight: str | None = None) -> "HotKeys":
+    def find(cls, rows: DataFrame, *keys: str, weight: str | None = None, min_rows: int = MIN_HOT_ROWS) -> "HotKeys":
         """Count the rows per key, null included, or add up `weight` if the rows are counts already.
 
         This runs a job over the key columns, so give it rows that are cheap to read. No more keys than
@@ -38,15 +38,15 @@ class HotKeys:
         """
         shares = max(MIN_SHARES, shuffle_partitions(rows.sparkSession))
         hashed = rows.select(F.xxhash64(*keys).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("n"))
-        counts = hashed.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > MIN_HOT_ROWS)
+        counts = hashed.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > min_rows)
         largest = counts.orderBy(F.desc("n")).take(shares)
         total = hashed.agg(F.sum("n")).first()[0] if largest else 0
         return cls(keys, tuple(sorted(key for key, n in largest if n * shares > total)))
 
     @classmethod
-    def for_join(cls, rows: DataFrame, lookup: DataFrame, *keys: str, weight: str | None = None) -> "HotKeys":
+    def for_join(cls, rows: DataFrame, lookup: DataFrame, *keys: str, **options: str | int) -> "HotKeys":
         """`find`, unless Spark will broadcast `lookup` anyway, in which case the join moves no rows."""
-        return cls(keys) if fits_broadcast(lookup) else cls.find(rows, *keys, weight=weight)
+        return cls(keys) if fits_broadcast(lookup) else cls.find(rows, *keys, **options)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
