@@ -23,6 +23,7 @@ _WORD = r"[\p{LD}\p{M}]+"
 _BITS = 64
 _ROUNDING = 1e-9
 _BLOCK_LINES = 256
+_PIECE_WORDS = 500
 
 
 @dataclass(frozen=True)
@@ -174,10 +175,22 @@ def _spelled(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _similar(likeness: LineLikeness) -> Column:
-    """Whether `words` and `other_words` are within the allowed edits. Spark gives up on a pair beyond them."""
+    """Whether `words` and `other_words` are within the allowed edits.
+
+    Edit distance takes quadratic time. Long lines are therefore first edited piece by piece, which can only take more
+    edits than the best way, and are compared whole only if that doesn't settle it.
+    """
     first, second = F.col("words"), F.col("other_words")
-    allowed = likeness.allowed_edits(F.greatest(F.length(first), F.length(second)))
-    return F.call_function("levenshtein", first, second, allowed) >= 0
+    longer = F.greatest(F.length(first), F.length(second))
+    allowed = likeness.allowed_edits(longer)
+
+    def add_piece(edits: Column, start: Column) -> Column:
+        one, other = (F.substr(words, start, F.lit(_PIECE_WORDS)) for words in (first, second))
+        return edits + F.when(one == other, 0).otherwise(F.levenshtein(one, other))
+
+    piecewise = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS)), F.lit(0), add_piece)
+    whole = F.call_function("levenshtein", first, second, allowed) >= 0
+    return F.when((longer > _PIECE_WORDS) & (piecewise <= allowed), True).otherwise(whole)
 
 
 def _words(line: Column) -> Column:

@@ -91,7 +91,7 @@ def test_the_sample_documents_equal_all_pairs(spark, small_sample_dir):
 
 def test_odd_rows_stay_and_emptied_documents_go(spark):
     many_lines = "\n".join(f"line {n % 20_000}" for n in range(40_000))
-    added = [(7, "a text without an ID\n--"), (8, f"new\n\n{LONG_TEXT}\nNEW\r\n"), (9, many_lines)]
+    added = [(7, "a text without an ID\n--"), (8, f"new\n\n{LONG_TEXT[7:]}\nNEW\r\n"), (9, many_lines)]
     docs = documents(spark, [*ODD_ROWS, *added])
     kept = drop_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
@@ -99,5 +99,15 @@ def test_odd_rows_stay_and_emptied_documents_go(spark):
     assert rows_of(kept) == rows_of(documents(spark, expected))
 
 
+def test_long_lines_are_linked_up_to_exactly_the_allowed_edits(spark):
+    """Moving words from the front to the back takes two edits each, and more than that piece by piece."""
+    rows = []
+    for seed, moved in enumerate([200, 201]):
+        words = prose(2000, seed).split()
+        rows += [(2 * seed, " ".join(words)), (2 * seed + 1, " ".join(words[moved:] + words[:moved]))]
+    removed = dedup_lines(documents(spark, rows)).select("doc_id", "lines_removed")
+    assert rows_of(removed) == [(0, 0), (1, 1), (2, 0), (3, 0)]
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
