@@ -42,6 +42,7 @@ _LONGEST_GRAM = 3
 _EXCERPT_CHARACTERS = 40
 _MISFIT_COST = 10.0
 _EPOCHS = 8
+_MAX_MODEL_BYTES = 256 << 20
 
 # The log odds that a margin of 1 stands for.
 _LOG_ODDS_PER_MARGIN = 3.0
@@ -69,13 +70,17 @@ class LanguageIdentifier:
         """Learn the column `lang` from at most `max_examples` documents per language, drawn by a hash of their ids.
 
         Documents without a language or without a letter are left out, and a repeated id counts once. The model
-        takes `4 * 2 ** bits` bytes for every pair of families and every pair of languages in a family.
+        takes `4 * 2 ** bits` bytes for every pair of families and every pair of languages in a family. It goes to
+        every task, so one of more than 256 MB is refused: list more `families` then, or use fewer `bits`.
         """
         examples = stored(_ranked_sample(docs, max_examples))
-        languages = {row.lang for row in examples.where("rank = 1").select("lang").collect()}
+        max_machines = _MAX_MODEL_BYTES // (4 << bits)
+        languages = {row.lang for row in examples.where("rank = 1").select("lang").take(max_machines + 2)}
         listed = [tuple(sorted(languages.intersection(members))) for members in families.values()]
         learned = sorted([*filter(None, listed), *zip(languages.difference(*listed))])
         rivals = [pair for sides in (learned, *map(_singles, learned)) for pair in combinations(sides, 2)]
+        if len(rivals) > max_machines:
+            raise ValueError(f"these languages need more than the {max_machines} machines that fit in a model")
         return cls(learned, _train_machines(examples, rivals, max_examples, bits) if rivals else {}, bits)
 
     def predict(self, docs: DataFrame) -> DataFrame:

@@ -104,3 +104,8 @@ def test_close_languages_are_separated_within_their_family(spark):
     kept = model.keep_identified(docs.where("doc_id NOT BETWEEN 4 AND 6"))
     assert kept.columns == docs.columns and rows_of(kept.select("doc_id")) == list(zip(unseen))
     assert model.keep_identified(docs.where("doc_id >= 1000"), wanted=["sv"]).count() == 10
+
+
+def test_more_languages_than_a_model_can_hold_are_refused(spark):
+    with pytest.raises(ValueError, match="machines"):
+        LanguageIdentifier.fit(spark.range(100).selectExpr("id AS doc_id", "'words' AS text", "string(id) AS lang"))
