@@ -11,7 +11,7 @@ from casemill.llm.documents import stored
 from casemill.llm.language import LanguageIdentifier
 from casemill.llm.line_dedup import drop_repeated_lines
 from casemill.llm.near_dedup import drop_near_duplicates
-from casemill.llm.queries import default_codec
+from casemill.llm.queries import default_codec, token_digest_columns
 from casemill.sources.tables import InputTables
 
 
@@ -36,8 +36,8 @@ def remove_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `n_tokens` and token `ids`."""
-    return default_codec().encode(docs).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Each document's token `ids`, with their number and checksums of them and of the text that they decode to."""
+    return default_codec().encode(docs, decoded=True).select("doc_id", *token_digest_columns(), "ids")
 
 
 STAGES = [
