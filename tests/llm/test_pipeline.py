@@ -42,4 +42,4 @@ def test_empty_tables_run_through(spark, small_sample_dir, tmp_path):
     for name in ("documents", "benchmark"):
         InputTables(spark, small_sample_dir).read(name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "n_tokens", "ids"] and result.isEmpty()
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"] and result.isEmpty()
