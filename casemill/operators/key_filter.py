@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.nested import quoted
+from casemill.session import fits_broadcast
 
 # The filter has one row per cell in use, so this bounds what is broadcast however many keys there are.
 _CELLS = 1 << 22
@@ -13,8 +14,10 @@ def narrowed_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """All rows whose `key` occurs in the batch, and a few others, which an exact join must still remove.
 
     This is a Bloom filter in which a key sets three bits of one 64-bit cell. Of the other rows it passes hardly any
-    for a million keys, and one in 25 for 30 million.
+    for a million keys, and one in 25 for 30 million. Keys that Spark would broadcast anyway serve as they are.
     """
+    if fits_broadcast(keys := batch.select(F.col(quoted(key)).alias("_key"))):
+        return rows.join(F.broadcast(keys), F.col(quoted(key)).eqNullSafe(F.col("_key")), "left_semi")
     hashed = f"xxhash64({quoted(key)})"
     cell = F.expr(f"shiftright({hashed}, 18) & {_CELLS - 1}")
     marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
