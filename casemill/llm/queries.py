@@ -55,47 +55,48 @@ def token_digest_columns() -> list[Column]:
     ]
 
 
-def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: its number of tokens and checksums of both results."""
-    encoded = default_codec().encode(_documents(spark, sf_dir), decoded=True)
+    encoded = default_codec().encode(_documents(spark, data_dir), decoded=True)
     return encoded.select("doc_id", *token_digest_columns())
 
 
-def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a classifier that never saw the labels of the held-out fifth."""
-    docs, held_out = _documents(spark, sf_dir), _in_fold(0, of=5)
-    labels = InputTables(spark, sf_dir).read("labels").where(~held_out).selectExpr("doc_id", "quality = 1 AS label")
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
+    labels = InputTables(spark, data_dir).read("labels").where(~held_out).selectExpr("doc_id", "quality = 1 AS label")
     scores = QualityClassifier.fit(docs, labels).score(docs)
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat or nearly repeat an earlier one."""
-    return dedup_lines(_documents(spark, sf_dir))
+    return dedup_lines(_documents(spark, data_dir))
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by `URL_RULES`, or else by trees that learned from the URLs with unwanted words."""
-    pages = InputTables(spark, sf_dir).read("pages")
+    pages = InputTables(spark, data_dir).read("pages")
     return UrlClassifier.fit(label_by_words(pages, UNWANTED_URL_WORDS)).judge(pages, URL_RULES).drop("url")
 
 
-def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product in steps of 1/256."""
-    vectors = InputTables(spark, sf_dir).read("embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
+    embeddings = InputTables(spark, data_dir).read("embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", 256).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
-def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies."""
-    return near_duplicates(_documents(spark, sf_dir))
+    return near_duplicates(_documents(spark, data_dir))
 
 
-def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as web archives that store each payload once, and report what reading them back gives."""
     folder = scratch_folder(spark, "archives")
-    warc.write_archives(InputTables(spark, sf_dir).read("pages"), folder, datetime.now(UTC))
+    warc.write_archives(InputTables(spark, data_dir).read("pages"), folder, datetime.now(UTC))
     facts = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
     page_id = F.regexp_extract(facts, r"page-id: (\S+)", 1).try_cast("long").alias("page_id")
     kept = ("record_id", "record_type", "concurrent_to", "refers_to", "payload_bytes", "payload_digest", page_id)
@@ -108,26 +109,26 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify every document's language with a model that never saw the held-out quarter."""
-    docs, held_out = _documents(spark, sf_dir), _in_fold(2, of=4)
+    docs, held_out = _documents(spark, data_dir), _in_fold(2, of=4)
     predicted = LanguageIdentifier.fit(docs.where(~held_out)).predict(docs)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a masked language model of the whole corpus."""
-    docs = _documents(spark, sf_dir)
+    docs = _documents(spark, data_dir)
     return MaskedLanguageModel.fit(docs).score(docs)
 
 
-def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether and where it holds passages of the benchmark."""
-    return find_overlaps(_documents(spark, sf_dir), InputTables(spark, sf_dir).read("benchmark"))
+    return find_overlaps(_documents(spark, data_dir), InputTables(spark, data_dir).read("benchmark"))
 
 
-def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return InputTables(spark, sf_dir).read("documents")
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return InputTables(spark, data_dir).read("documents")
 
 
 def _in_fold(fold: int, of: int) -> Column:
