@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.llm.decontamination import drop_contaminated
-from casemill.llm.documents import stored
+from casemill.llm.documents import prompt_cleanup
 from casemill.llm.language import LanguageIdentifier
 from casemill.llm.line_dedup import drop_repeated_lines
 from casemill.llm.near_dedup import drop_near_duplicates
 from casemill.llm.queries import default_codec, token_digest_columns
+from casemill.scratch import job_scratch, scratch_folder
 from casemill.sources.tables import InputTables
 
 
@@ -52,6 +53,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, writing each result as Parquet and reading it back for the next."""
     docs = InputTables(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with job_scratch(spark), prompt_cleanup(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
