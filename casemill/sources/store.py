@@ -219,9 +219,10 @@ class Update:
 
     def append_new(self, table: str, rows: DataFrame, key: str) -> None:
         """Add those rows whose unique `key` the table doesn't hold yet."""
-        if table in self._tables:
-            rows = rows.join(self.store._scan(table, self._tables[table]).select(key), key, "left_anti")
-        self.append(table, rows)
+        if table not in self._tables:
+            self.append(table, rows)
+        elif not rows.isEmpty():
+            self.append(table, rows.join(self.store._scan(table, self._tables[table]).select(key), key, "left_anti"))
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> None:
         """Add rows to a table, in place of what earlier updates stored under the same `keys`.
