@@ -62,7 +62,7 @@ def values_outside(body: str, declared: Container[tuple[str, ...]]) -> Iterator[
 
 
 def gather_undeclared(body: str, declared: Mapping[str, Container[tuple[str, ...]]], key: str) -> str:
-    """The document with a further `key` in the entries of the patient's lists that `declared` has paths for.
+    """The results with a further `key` in the entries of the patient's lists that `declared` has paths for.
 
     It maps the entry's other paths to the scalar reached through each list's first element, or else to null. An
     unreadable text, and one without such paths, is returned as it is.
@@ -78,7 +78,7 @@ def gather_undeclared(body: str, declared: Mapping[str, Container[tuple[str, ...
                         found["/".join(path)] = text if leading else None
                 if found or _member(entry, key, dict):
                     entry[key], changed = found, True
-    return json.dumps(document) if changed else body
+    return json.dumps({"results": document["results"]}) if changed else body
 
 
 def _member(holder: Any, key: str, kind: type) -> Any:

@@ -35,6 +35,8 @@ FILE_BYTES = 256 << 20
 # The keys that upserts replaced in a table are kept as a table with this prefix.
 _REPLACED = "_replaced/"
 
+_LAST_MERGE = "last merge of loads"
+
 # The load folders that this process made, which are the only ones it ever removes.
 _own_loads: set[str] = set()
 
@@ -141,6 +143,18 @@ class Store:
         with self.update() as update:
             update.compact(table, self.read(table), file_bytes)
 
+    def merge_recent_loads(self) -> None:
+        """Rewrite as one load what each table has gained since the last such merge, so that no row is merged twice."""
+        with self.update() as update:
+            since = update.progress.get(_LAST_MERGE, 0)
+            for name, entry in self._ledger().tables.items():
+                recent = [path for path in entry.paths if path >= f"load={since + 1:012d}"]
+                if len(recent) > 1:
+                    rows = self.read(name, recent).distinct() if name.startswith(_REPLACED) else self.read(name, recent)
+                    update.drop_paths(name, recent)
+                    update.append(name, rows.hint("rebalance", *entry.partition_by), entry.partition_by)
+            update.progress[_LAST_MERGE] = update.number
+
     @contextmanager
     def update(self) -> Iterator["Update"]:
         """Publish all writes of the block together when it ends, or none if it raises."""
@@ -193,7 +207,7 @@ class Update:
     def __init__(self, store: Store, ledger: _Ledger):
         self.store = store
         self.progress = ledger.progress
-        self._number = ledger.number
+        self.number = ledger.number
         self._tables = ledger.tables
         self._written: dict[str, _Table] = {}
 
@@ -258,7 +272,7 @@ class Update:
         return self.store._scan(table, self._written[table])
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> _Table:
-        load = f"load={self._number:012d}-{uuid.uuid4().hex}"
+        load = f"load={self.number:012d}-{uuid.uuid4().hex}"
         folder = f"{self.store.folder.location}/{table}/{load}"
         _own_loads.add(folder)
         write_new(rows, folder, partition_by)

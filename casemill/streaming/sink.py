@@ -24,8 +24,8 @@ class StreamJob:
     """A stream whose batches are handed to `write`. Started again on the same store, it goes on where it stopped.
 
     A batch's number is published together with its rows. If the job stops before Spark has noted the batch as
-    done, Spark offers it again, and the job recognises it. After `compact_every` batches the store's tables are
-    compacted, so that the number of paths that a reader opens stays bounded.
+    done, Spark offers it again, and the job recognises it. The small files of every `merge_every` batches are
+    merged, so that readers have few paths to open however long the job runs.
     """
 
     name: str
@@ -33,7 +33,7 @@ class StreamJob:
     store: Store
     write: Callable[[Update, DataFrame], None]
     settings: Mapping[str, str] = field(default_factory=lambda: STATE_SETTINGS)
-    compact_every: int = 2_000
+    merge_every: int = 500
 
     def run(self) -> Store:
         """Work off what has arrived so far and return the store."""
@@ -60,6 +60,5 @@ class StreamJob:
         with job_scratch(self.store.spark), self.store.update() as update:
             self.write(update, batch)
             update.progress[last_batch] = number
-        if (number + 1) % self.compact_every == 0:
-            for table in self.store.tables():
-                self.store.compact(table)
+        if (number + 1) % self.merge_every == 0:
+            self.store.merge_recent_loads()

@@ -49,6 +49,20 @@ def test_upserts_rewrite_no_file_until_the_table_is_compacted(store, rows):
     assert len(store.read("t").inputFiles()) == 1 and store.tables() == ["t"] and not store.superseded_loads()
 
 
+def test_merging_recent_loads_keeps_the_rows_and_leaves_earlier_merges_alone(store, rows):
+    def upsert_and_merge(*batches: str) -> list[str]:
+        for batch in batches:
+            with store.update() as update:
+                update.upsert("t", rows(batch), ["year"])
+        store.merge_recent_loads()
+        return store.read_with_replaced("t").inputFiles()
+
+    first = upsert_and_merge("(1, 'a'), (2, 'a'), (3, 'a')", "(2, 'b')")
+    second = upsert_and_merge("(3, 'c'), (4, 'c')", "(4, 'd')")
+    assert rows_of(store.read("t")) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    assert len(first) == 1 and len(second) == 2 and first[0] in second
+
+
 def test_a_reader_sees_what_another_process_publishes(spark, store, rows, tmp_path):
     store.save("t", rows("(1, 'a')"))
     for name in "bc":

@@ -86,14 +86,14 @@ def test_every_report_is_scored_once_despite_stops(spark, run_with_stops, odd_di
     assert_same_rows(rows_of(scores), rows_of(at_once))
 
 
-def test_a_running_job_splits_its_backlog_compacts_and_picks_up_new_files(spark, odd_dir, tmp_path):
+def test_a_running_job_splits_its_backlog_merges_its_loads_and_picks_up_new_files(spark, odd_dir, tmp_path):
     rows, store = read_rows(odd_dir, "case_reports"), Store(spark)
     for part in range(2):
         folder = write_tables(tmp_path / "in", case_reports=rows[part::3])
     write_tables(tmp_path / "later", case_reports=rows[2::3])
 
     feed = InputTables(spark, folder).stream("case_reports", max_bytes_per_batch=1)
-    query = replace(weekly_intake(feed, store), compact_every=3).start(every="100 milliseconds")
+    query = replace(weekly_intake(feed, store), merge_every=3).start(every="100 milliseconds")
     try:
         query.processAllAvailable()
         (tmp_path / "later/case_reports.parquet/part-0.parquet").rename(f"{folder}/case_reports.parquet/new.parquet")
@@ -104,4 +104,4 @@ def test_a_running_job_splits_its_backlog_compacts_and_picks_up_new_files(spark,
     finally:
         query.stop()
     assert_matches_sql(store.read(WEEKLY_INTAKE), odd_dir, streams_sql.STREAM_WEEKLY_INTAKE)
-    assert len(store.read(WEEKLY_INTAKE).inputFiles()) == 1
+    assert len(store.read_with_replaced(WEEKLY_INTAKE).inputFiles()) == 1
