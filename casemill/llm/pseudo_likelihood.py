@@ -75,12 +75,13 @@ class MaskedLanguageModel:
             neighbours, targets = _examples(words, network, common)
             logs = network.log_probabilities(neighbours, targets)
             rare, hashes = np.flatnonzero(targets == _RARE), words.hashes.view(np.int64)
-            rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), hashes[rare])
-            return words.counts, np.bincount(words.text_of, logs, len(texts)), rare_words
+            rare_lists = pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), hashes[rare])
+            return words.counts, np.bincount(words.text_of, logs, len(texts)), rare_lists
 
         columns = "n_tokens long, by_network double, rare_words array<long>"
         scored = numbered(map_texts(docs.select("doc_id", "text"), score_texts, columns, _SLICE_BYTES), "row")
-        counted = scored.select("row", F.explode("rare_words").alias("word")).join(self.counts, "word", "left")
+        rare_words = scored.select("row", F.explode("rare_words").alias("word"))
+        counted = rare_words.join(self.counts.hint("shuffle_hash"), "word", "left")
         shares = counted.groupBy("row").agg(F.sum(F.log((F.zeroifnull("count") + 1) / self.rare_weight)).alias("rare"))
         total = F.col("by_network") + F.zeroifnull("rare")
         return scored.join(shares, "row", "left").select(
@@ -92,15 +93,21 @@ class MaskedLanguageModel:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for _, texts in text_slices(batches, _SLICE_BYTES):
-        words, counts = np.unique(Words.of(texts).hashes.view(np.int64), return_counts=True)
+    for batch in batches:
+        hashes = [Words.of(texts).hashes.view(np.int64) for _, texts in text_slices([batch])]
+        words, counts = np.unique(np.concatenate([np.empty(0, np.int64), *hashes]), return_counts=True)
         yield pa.record_batch({"word": words, "count": counts})
 
 
 def _examples(words: Words, network: WindowNetwork, common: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of every word's neighbours, and its own."""
     symbols = pc.index_in(words.hashes.view(np.int64), common).fill_null(_RARE - 1).to_numpy() + 1
-    return words.around(symbols, np.arange(len(symbols)), network.shape.offsets, network.edge), symbols
+    # With a window of edge symbols around every text, each neighbour lies at a fixed distance.
+    window = network.shape.window
+    places = np.arange(len(symbols)) + window * words.text_of
+    padded = np.full(len(symbols) + window * len(words.bounds), network.edge, np.int32)
+    padded[window:][places] = symbols
+    return np.column_stack([padded[window + offset :].take(places) for offset in network.shape.offsets]), symbols
 
 
 def _train_round(texts: DataFrame, start: WindowNetwork, common: pa.Array) -> WindowNetwork:

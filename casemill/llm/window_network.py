@@ -77,7 +77,7 @@ class WindowNetwork:
             _, hidden = self._activate(neighbours.take(batch, axis=0))
             for layer, choices, rows, chosen in self._decisions(targets[batch]):
                 odds = _odds(layers[layer][choices], hidden[rows])
-                logs[batch[rows]] += np.log(odds[chosen, np.arange(len(chosen))] / odds.sum(axis=0))
+                logs[batch[rows]] += np.log(odds.take(chosen) / odds.sum(axis=0))
         return logs
 
     def gradient(self, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -87,11 +87,12 @@ class WindowNetwork:
         inputs, hidden = self._activate(neighbours)
         layers, slopes, back = self._layers(self.state[0]), self._layers(gradient), np.zeros_like(hidden)
         for layer, choices, rows, chosen in self._decisions(targets[order]):
-            errors = _odds(layers[layer][choices], hidden[rows])
-            errors /= errors.sum(axis=0)
-            errors[chosen, np.arange(len(chosen))] -= 1
-            slopes[layer][choices] = errors @ hidden[rows]
-            back[rows] += errors.T @ layers[layer][choices]
+            weights, facing = layers[layer][choices], hidden[rows]
+            errors = _odds(weights, facing)
+            errors *= np.reciprocal(np.add.reduce(errors))
+            errors.ravel()[chosen] -= 1
+            np.dot(errors, facing, out=slopes[layer][choices])
+            back[rows] += np.dot(errors.T, weights)
         back *= 1 - hidden**2
         slopes[1][:, :-1], slopes[1][:, -1] = back.T @ inputs, hidden[:, -1] @ back
         cells = _cell_numbers(*layers[0].shape).take(neighbours, axis=0)
@@ -102,9 +103,10 @@ class WindowNetwork:
         """Take one AdaGrad step, in place."""
         gradient = self.gradient(neighbours, targets)
         parameters, squared = self.state
-        squared += gradient**2
+        scales = np.square(gradient)
+        squared += scales
+        gradient /= np.sqrt(squared, out=scales)
         gradient *= _LEARNING_RATE
-        gradient /= np.sqrt(squared)
         parameters -= gradient
 
     def _by_target(self, targets: np.ndarray) -> np.ndarray:
@@ -123,17 +125,26 @@ class WindowNetwork:
         """The inputs and the hidden layer, whose last unit is always 1."""
         embeddings, mixing, *_ = self._layers(self.state[0])
         inputs = embeddings.take(neighbours, axis=0).reshape(len(neighbours), mixing.shape[1] - 1)
-        hidden = np.tanh(inputs @ mixing[:, :-1].T + mixing[:, -1].copy())
+        hidden = inputs @ mixing[:, :-1].T
+        hidden += mixing[:, -1].copy()
+        np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1
         return inputs, hidden
 
     def _decisions(self, targets: np.ndarray) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
-        """For sorted targets: each decision's layer, its choices there, the rows that face it and what they chose."""
-        starts = np.searchsorted(targets, self.class_bounds).tolist()
-        yield 2, slice(None), slice(None), np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        for (low, high), (start, end) in zip(pairwise(self.class_bounds.tolist()), pairwise(starts), strict=True):
+        """For sorted targets: each decision's layer, its choices there, the rows that face it and what they chose.
+
+        A row's choice is given as its cell in a matrix of choices by rows.
+        """
+        starts, rows = np.searchsorted(targets, self.class_bounds), np.arange(len(targets))
+        sizes = np.diff(starts)
+        classes = np.repeat(np.arange(len(sizes)), sizes)
+        yield 2, slice(None), slice(None), classes * len(targets) + rows
+        cells = (targets - self.class_bounds[classes]) * sizes[classes] + rows - starts[classes]
+        spans = zip(pairwise(self.class_bounds.tolist()), pairwise(starts.tolist()), strict=True)
+        for (low, high), (start, end) in spans:
             if start < end and high - low > 1:
-                yield 3, slice(low, high), slice(start, end), targets[start:end] - low
+                yield 3, slice(low, high), slice(start, end), cells[start:end]
 
 
 def _layer_shapes(shape: NetworkShape, class_bounds: np.ndarray) -> list[tuple[int, int]]:
@@ -149,5 +160,5 @@ def _cell_numbers(rows: int, columns: int) -> np.ndarray:
 
 def _odds(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
     """Positive numbers in proportion to the softmax, with a row per choice and a column per example."""
-    logits = weights @ hidden.T
+    logits = np.dot(weights, hidden.T)
     return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
