@@ -1,5 +1,6 @@
 """Prepare a text corpus for training language models: identify, filter, deduplicate, score and tokenize it.
 
 Operators on documents read the columns `doc_id` and `text`. They ignore all other columns or pass them through
-untouched, whatever their names. A null text counts as empty, and a null id is an id like any other.
+untouched, whatever their names. A null text counts as empty, and a null id is an id like any other. Texts are read
+whole however long they are, and an empty table gives an empty result with the usual columns.
 """

@@ -69,7 +69,8 @@ class BytePairCodec:
         """One row per input row: `doc_id` and the `ids` of its whole text; none if the text is null or empty.
 
         Special tokens are recognized in the text, but none is added. With `decoded`, a column of that name has what
-        `decode` makes of the ids, without a second trip to Python.
+        `decode` makes of the ids, without a second trip to Python. Repeated rows and null ids are encoded like any
+        other, further columns are ignored, and an empty table gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

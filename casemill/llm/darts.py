@@ -19,9 +19,10 @@ _DARTS_IN_CELL = (np.cumsum([math.exp(-1) / math.factorial(n) for n in range(17)
 
 
 def dart_minhash(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_sets: int, size: int) -> np.ndarray:
-    """A row of `size` coordinates per set. Set `owners[i]` has the hash `elements[i]` with a weight of 1 or so upwards.
+    """A row of `size` coordinates per set. Set `owners[i]` has the hash `elements[i]` with a positive weight.
 
-    Each dart is dealt to one coordinate, which keeps its earliest. Time runs on for a set until none is empty.
+    Each dart is dealt to one coordinate, which keeps its earliest. Time runs on for a set until none is empty. The
+    narrowest region has the width 1, so weights far below that waste darts and should be scaled up.
     """
     signatures, earliest = np.zeros(n_sets * size, np.uint64), np.full(n_sets * size, np.inf)
     deadlines = size * (math.log(size) + 2) / np.bincount(owners, weights, n_sets)[owners]

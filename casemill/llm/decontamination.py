@@ -66,7 +66,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     """One row per row of `docs`: `doc_id`, `contaminated`, and the `overlaps` with `benchmark` (`item_id`, `text`).
 
     Each overlap has the `item_id` and the characters from `start` (counted from 0) up to `end` that match it. Null
-    and empty texts, on either side, overlap nothing; repeated items are reported once.
+    and empty texts, on either side, overlap nothing; repeated items are reported once, and repeated documents each.
+    Texts of any length are searched whole and further columns are ignored. An empty benchmark leaves all rows clean.
     """
     overlap = F.struct("item_id", "start", "end")
     found = _spans(docs, benchmark, rule).groupBy("doc").agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))

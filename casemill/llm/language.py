@@ -87,7 +87,8 @@ class LanguageIdentifier:
         """One row per input row: `doc_id`, `lang_pred` and `score`, a confidence from 0 to 1, for the whole text.
 
         A text that is null or has no letter is `und` with score 0, and so is every text if nothing was learned.
-        Tied votes go to the side whose worst margin is best, and then to the first in the alphabet.
+        Tied votes go to the side whose worst margin is best, and then to the first in the alphabet. Repeated rows
+        and null ids are judged like any other, further columns are ignored, and an empty table gives no rows.
         """
         return map_texts(docs.select("doc_id", "text"), self._identify, "lang_pred string, score double")
 

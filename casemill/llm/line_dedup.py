@@ -59,7 +59,8 @@ def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> Dat
 
     Of each group of lines, the first in the document with the smallest id stays; a null id comes first. Lines without
     a word always stay and are not counted, so null and empty texts are unchanged. Rows with equal ids and texts are
-    one document and get the same result.
+    one document and get the same result. Lines of any length are compared whole, further columns are ignored, and an
+    empty table gives no rows.
     """
     return _rewritten(docs, likeness).select("row.doc_id", "text", "lines_kept", "lines_removed")
 

@@ -58,7 +58,8 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
 
     A class is named after its smallest id, and that document is the one to keep; a null id comes first. Words are
     runs of letters and digits, in any case. A text with too few of them is a single shingle, and one with none
-    resembles only equal texts, null being equal to empty. Rows with equal ids and texts get the same result.
+    resembles only equal texts, null being equal to empty. Rows with equal ids and texts get the same result. Texts of
+    any length are compared whole, further columns are ignored, and an empty table gives no rows.
     """
     return _classified(docs, resemblance).selectExpr(
         "doc.doc_id", "first.doc_id AS class_id", "class_size", "doc = first AS keep"

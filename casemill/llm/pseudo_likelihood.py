@@ -66,7 +66,8 @@ class MaskedLanguageModel:
         """One row per input row: `doc_id`, `n_tokens`, `log_likelihood` and `perplexity` of the whole text.
 
         The pseudo-log-likelihood sums the natural logarithms of all words' conditional probabilities. It is 0 for a
-        text that is null or has no word, whose perplexity is null.
+        text that is null or has no word, whose perplexity is null. Repeated rows and null ids are scored like any
+        other, further columns are ignored, and an empty table gives no rows.
         """
         network, common = self.network, self.common
 

@@ -77,7 +77,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id` and `score`, the probability of label 1 given the whole text.
 
-        Null and empty texts get the score of the intercept alone.
+        Null and empty texts get the score of the intercept alone. Repeated rows and null ids are scored like any
+        other, further columns are ignored, and an empty table gives no rows.
         """
 
         def scores(texts: list[str]) -> list[np.ndarray]:

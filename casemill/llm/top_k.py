@@ -44,7 +44,8 @@ def top_inner_products(
     Both inputs have an integer `vec_id` and an integer `vector`. Ties go to the smaller id, and with `skip_own` no
     query finds a row of its own id. Rows with a null id, vector or component take no part. Shorter vectors are padded
     with zeros, and scores saturate at the ends of 64 bits. A repeated data row is found as often as it occurs; a
-    repeated query id is answered once, for its smallest vector.
+    repeated query id is answered once, for its smallest vector. Further columns are ignored, and if either input is
+    empty so is the result.
 
     A task compares about `group_queries` queries with `tile_rows` data rows. Where the data has no clusters, no bound
     excludes anything and each data row goes to every group, so raise `group_queries` as far as memory allows.

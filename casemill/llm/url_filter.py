@@ -105,7 +105,8 @@ class UrlClassifier:
         """`apply_rules`, with every URL's `block_score` from 0 to 1, which gives the verdict where no rule fits.
 
         Such a URL is blocked if it scores above `threshold`. A null URL is scored as an empty one, and a classifier
-        that had no examples scores everything 0.
+        that had no examples scores everything 0. Very long URLs, repeated rows and null ids are judged like any
+        other, further columns are ignored, and an empty table gives no rows.
         """
         ruled = apply_rules(pages, rules)
         if self.trees is None:

@@ -53,6 +53,7 @@ def write_archives(pages: DataFrame, folder: str, fetched_at: datetime, min_revi
     Every page gives a request, a response, and metadata with its `page-id`. Of pages with equal payloads of at least
     `min_revisit_bytes`, the smallest id is the response, null last, and the others revisit it. Null html is an empty
     payload and a null URL is `about:blank`; what a URL may not contain is percent-encoded. Equal rows are one capture.
+    Payloads of any size are written whole, further columns are ignored, and an empty table leaves an empty folder.
 
     A task publishes its file by renaming it, under a name that a repeated task would use again.
     """
