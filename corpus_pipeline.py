@@ -1,6 +1,9 @@
 """From raw documents to tokens: identify languages, remove repeats and benchmark passages, and encode what is left.
 
-Each stage takes the documents that the one before it kept, and the folder of the input tables.
+Each stage takes the documents that the one before it kept, and the folder of the input tables. All but the last pass
+on whatever columns they are given. Null and empty texts are dropped by the first stage; any other stage takes them as
+texts without words. Repeated rows stay until near duplicates are removed, ties go to the smallest id, texts are read
+whole however long they are, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
