@@ -44,6 +44,11 @@ _own_loads: set[str] = set()
 Partition = tuple[int, ...]
 
 
+def _load_prefix(update: int) -> str:
+    """How the names of an update's loads begin. They sort by update, and after loads that are named by a bare UUID."""
+    return f"load=u{update:012d}"
+
+
 @dataclass(frozen=True)
 class _Table:
     """A table's schema and paths: whole loads, or the folders that remain of a load."""
@@ -108,7 +113,6 @@ class Store:
             return self._scan(table, entry)
         rows, keys = self._scan(table, entry, "load"), self._scan(_REPLACED + table, replaced, "load")
         same_key = [rows[name].eqNullSafe(keys[name]) for name in keys.columns[:-1]]
-        # The name of a load begins with the number of the update that wrote it.
         written, replaced_at = (F.substring_index(side["load"], "-", 1) for side in (rows, keys))
         return rows.join(keys, [*same_key, written < replaced_at], "left_anti").drop("load")
 
@@ -148,7 +152,7 @@ class Store:
         with self.update() as update:
             since = update.progress.get(_LAST_MERGE, 0)
             for name, entry in self._ledger().tables.items():
-                recent = [path for path in entry.paths if path >= f"load={since + 1:012d}"]
+                recent = [path for path in entry.paths if path >= _load_prefix(since + 1)]
                 if len(recent) > 1:
                     rows = self.read(name, recent).distinct() if name.startswith(_REPLACED) else self.read(name, recent)
                     update.drop_paths(name, recent)
@@ -272,7 +276,7 @@ class Update:
         return self.store._scan(table, self._written[table])
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> _Table:
-        load = f"load={self.number:012d}-{uuid.uuid4().hex}"
+        load = f"{_load_prefix(self.number)}-{uuid.uuid4().hex}"
         folder = f"{self.store.folder.location}/{table}/{load}"
         _own_loads.add(folder)
         write_new(rows, folder, partition_by)
