@@ -10,6 +10,7 @@ networks are averaged by a tree of bounded groups.
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -27,6 +28,9 @@ _SLICE_BYTES = 1 << 21
 _PIECE_VALUES = 8_192
 _NETWORKS_PER_GROUP = 1_024
 
+# The counts of at most this many words are sent to the scoring tasks. All others are fetched by a join.
+_SENT_COUNTS = 1_000_000
+
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
@@ -69,22 +73,26 @@ class MaskedLanguageModel:
         text that is null or has no word, whose perplexity is null. Repeated rows and null ids are scored like any
         other, further columns are ignored, and an empty table gives no rows.
         """
-        network, common = self.network, self.common
+        network, common, rare_weight = self.network, self.common, self.rare_weight
+        sent = docs.sparkSession.sparkContext.broadcast(_largest_counts(self.counts))
 
         def score_texts(texts: list[str]) -> tuple:
             words = Words.of(texts)
             neighbours, targets = _examples(words, network, common)
             logs = network.log_probabilities(neighbours, targets)
             rare, hashes = np.flatnonzero(targets == _RARE), words.hashes.view(np.int64)
+            places = sent.value.index.get_indexer(hashes[rare])
+            logs[rare[places >= 0]] += np.log((sent.value.to_numpy()[places[places >= 0]] + 1) / rare_weight)
+            rare = rare[places < 0]
             rare_lists = pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), hashes[rare])
             return words.counts, np.bincount(words.text_of, logs, len(texts)), rare_lists
 
-        columns = "n_tokens long, by_network double, rare_words array<long>"
+        columns = "n_tokens long, in_task double, rare_words array<long>"
         scored = numbered(map_texts(docs.select("doc_id", "text"), score_texts, columns, _SLICE_BYTES), "row")
         rare_words = scored.select("row", F.explode("rare_words").alias("word"))
         counted = rare_words.join(self.counts.hint("shuffle_hash"), "word", "left")
         shares = counted.groupBy("row").agg(F.sum(F.log((F.zeroifnull("count") + 1) / self.rare_weight)).alias("rare"))
-        total = F.col("by_network") + F.zeroifnull("rare")
+        total = F.col("in_task") + F.zeroifnull("rare")
         return scored.join(shares, "row", "left").select(
             "doc_id",
             "n_tokens",
@@ -100,6 +108,14 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": words, "count": counts})
 
 
+def _largest_counts(counts: DataFrame) -> pd.Series:
+    """The counts, by word, from the lowest power of two at which they are no more than `_SENT_COUNTS`."""
+    bands = counts.groupBy(F.length(F.bin("count")).alias("bits")).agg(F.count("*")).collect()
+    bits = min(bits for bits in range(64) if sum(words for band, words in bands if band > bits) <= _SENT_COUNTS)
+    largest = counts.where(F.col("count") >= 1 << bits).toArrow()
+    return pd.Series(largest["count"].to_numpy(), largest["word"].to_numpy())
+
+
 def _examples(words: Words, network: WindowNetwork, common: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of every word's neighbours, and its own."""
     symbols = pc.index_in(words.hashes.view(np.int64), common).fill_null(_RARE - 1).to_numpy() + 1

@@ -89,14 +89,13 @@ class WindowNetwork:
         for layer, choices, rows, chosen in self._decisions(targets[order]):
             weights, facing = layers[layer][choices], hidden[rows]
             errors = _odds(weights, facing)
-            errors *= np.reciprocal(np.add.reduce(errors))
+            errors /= np.add.reduce(errors)
             errors.ravel()[chosen] -= 1
             np.dot(errors, facing, out=slopes[layer][choices])
             back[rows] += np.dot(errors.T, weights)
         back *= 1 - hidden**2
         slopes[1][:, :-1], slopes[1][:, -1] = back.T @ inputs, hidden[:, -1] @ back
-        cells = _cell_numbers(*layers[0].shape).take(neighbours, axis=0)
-        np.add.at(gradient, cells.ravel(), (back @ layers[1][:, :-1]).ravel())
+        _add_to_rows(slopes[0], neighbours, back @ layers[1][:, :-1])
         return gradient
 
     def learn(self, neighbours: np.ndarray, targets: np.ndarray) -> None:
@@ -153,6 +152,13 @@ def _layer_shapes(shape: NetworkShape, class_bounds: np.ndarray) -> list[tuple[i
     return [(symbols + 1, shape.embedding), (shape.hidden, inputs + 1), *outputs]
 
 
+def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add to rows that may repeat. Pairs of cells are taken as complex numbers, which halves the scattered steps."""
+    if matrix.shape[1] % 2 == 0:
+        matrix, values = matrix.view(np.complex64), values.view(np.complex64)
+    np.add.at(matrix.ravel(), _cell_numbers(*matrix.shape).take(rows, axis=0).ravel(), values.ravel())
+
+
 @cache
 def _cell_numbers(rows: int, columns: int) -> np.ndarray:
     return np.arange(rows * columns).reshape(rows, columns)

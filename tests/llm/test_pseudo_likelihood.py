@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from casemill.llm import queries
+from casemill.llm import pseudo_likelihood, queries
 from casemill.llm.pseudo_likelihood import MaskedLanguageModel
 from casemill.llm.window_network import NetworkShape, WindowNetwork
 from tests.comparing import rows_of
@@ -40,7 +40,9 @@ def test_the_gradient_equals_finite_differences(network):
     assert gradient == pytest.approx(slopes, abs=0.005)
 
 
-def test_an_untrained_model_scores_odd_rows_by_their_exact_counts(spark):
+def test_an_untrained_model_scores_odd_rows_by_their_exact_counts(spark, monkeypatch):
+    """The counts of repeated words are sent to the tasks, and those of all others are joined."""
+    monkeypatch.setattr(pseudo_likelihood, "_SENT_COUNTS", 100)
     rows = [*ODD_ROWS, (7, "a a a text text")]
     counts = Counter(word for _, text in rows for word in words_of(text))
     common, n_words = dict(counts.most_common(2)), counts.total()
