@@ -33,10 +33,10 @@ URL_RULES = (
 
 # Words by which advertising, gambling, pharmacy, adult and piracy sites give themselves away in their addresses.
 UNWANTED_URL_WORDS = (
-    *("ads", "adserver", "clicks", "popup", "tracker"),
+    *("ads", "adserver", "clicks", "popup", "spam", "tracker"),
     *("bet", "bets", "betting", "casino", "jackpot", "poker", "slots"),
     *("pills", "steroids", "viagra"),
-    *("escort", "porn", "xxx"),
+    *("adult", "escort", "porn", "xxx"),
     *("keygen", "torrent", "warez"),
 )
 
