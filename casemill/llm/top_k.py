@@ -1,6 +1,7 @@
 """Exact search for the highest inner products, as a Voronoi k-nearest-neighbour join (Lu et al., VLDB 2012).
 
 One more coordinate gives all data vectors the same norm, after which the highest product is the smallest distance.
+A query's length doesn't change its answers, so it is scaled to that norm too and comes to lie among the data.
 Queries and data fall into the cells of their nearest pivots. Small summaries of the cells bound how far from a pivot
 the answers of its queries can lie, and a data row is sent only to the groups of cells that it is within reach of.
 Each group is solved in tiles of bounded size, so a crowded cell is spread over many tasks.
@@ -109,24 +110,30 @@ def route_to_tiles(
 
 @dataclass(frozen=True)
 class _Cells:
-    """The `pivots`, in the space where the last coordinate lifts every data vector to the squared norm `height`."""
+    """The `pivots`, in the space where the last coordinate lifts every data vector to the squared norm `height`.
+
+    No query's product with a data vector lies further from 0 than `largest_score`.
+    """
 
     pivots: np.ndarray
     height: float
+    largest_score: float
 
     @classmethod
     def around_sample(cls, queries: DataFrame, data: DataFrame, count: int) -> "_Cells":
         norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-        sizes = data.select(F.size("vector").alias("size"), norm.alias("norm"))
-        size, height = sizes.union(queries.select(F.size("vector"), F.lit(0.0))).groupBy().max().first()
+        of_data = data.select(F.size("vector"), norm, F.lit(0.0)).toDF("size", "height", "query_norm")
+        of_queries = queries.select(F.size("vector"), F.lit(0.0), norm)
+        size, height, query_norm = of_data.union(of_queries).groupBy().max().first()
         sample = data.orderBy(F.xxhash64("vec_id")).limit(count).toArrow()
-        return cls(np.unique(_points(sample["vector"], size, height), axis=0), height)
+        return cls(np.unique(_lifted(sample["vector"], size, height), axis=0), height, math.sqrt(height * query_norm))
 
     def apart(self) -> np.ndarray:
         return _distances(self.pivots, self.pivots)
 
     def distances(self, vectors: pa.Array, lifted: bool) -> np.ndarray:
-        return _distances(_points(vectors, self.pivots.shape[1] - 1, self.height if lifted else 0), self.pivots)
+        place = _lifted if lifted else _scaled
+        return _distances(place(vectors, self.pivots.shape[1] - 1, self.height), self.pivots)
 
     def locate(self, rows: DataFrame, lifted: bool) -> DataFrame:
         """Add each row's `cell` and its `distance` from that cell's pivot."""
@@ -155,12 +162,11 @@ class _Cells:
         rank = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
         central = located_data.withColumn("rank", rank).where(F.col("rank") <= k + 1).toArrow()
         central = central.take(np.unique(central["vec_id"], return_index=True)[1])
-        largest = math.sqrt(self.height) + query_radii.max()
         # Saturated scores tie although their distances differ, so then no distance may rule out a row.
-        if len(central) <= k or math.sqrt(self.height) * largest >= _LONG.max / 2:
+        if len(central) <= k or self.largest_score >= _LONG.max / 2:
             return np.full(len(self.pivots), np.inf)
         upper = self.apart()[:, central["cell"].to_numpy()] + central["distance"].to_numpy()
-        return 2 * query_radii + np.partition(upper, k, axis=1)[:, k] + _SLACK * largest
+        return 2 * query_radii + np.partition(upper, k, axis=1)[:, k] + _SLACK * math.sqrt(self.height)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -191,11 +197,17 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, size: int = 0) -> np.ndarray:
     return matrix
 
 
-def _points(vectors: pa.Array | pa.ChunkedArray, size: int, height: float) -> np.ndarray:
+def _lifted(vectors: pa.Array | pa.ChunkedArray, size: int, height: float) -> np.ndarray:
     flat = _matrix(vectors, size).astype(np.float64)
     return np.column_stack([flat, np.sqrt(np.maximum(height - (flat**2).sum(axis=1), 0))])
 
 
+def _scaled(vectors: pa.Array | pa.ChunkedArray, size: int, height: float) -> np.ndarray:
+    """Queries as points of the squared norm `height`. A zero vector stays at the origin, equally far from all data."""
+    flat = _matrix(vectors, size + 1).astype(np.float64)
+    return flat * np.sqrt(height / np.maximum((flat**2).sum(axis=1, keepdims=True), 1))
+
+
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     squared = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
     return np.sqrt(np.maximum(squared, 0))

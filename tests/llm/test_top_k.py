@@ -48,6 +48,17 @@ def test_clustered_rows_go_to_few_groups(spark):
     assert offered.count() < 0.4 * len(rows) * asking.select("group").distinct().count()
 
 
+def test_short_and_long_queries_are_pruned_as_well_and_answered_exactly(spark):
+    rows, factors = clustered(1200), (0.2, 1, 50)
+    stretched = [(n, [round(x * factors[n % 3]) for x in vector]) for n, vector in rows[::10]]
+    asking, offered = route_to_tiles(vectors(spark, stretched), vectors(spark, rows), 4, 96, 12, 1000)
+    assert offered.count() < 0.4 * len(rows) * asking.select("group").distinct().count()
+
+    stretched.append((-1, [0] * 8))
+    found = top_inner_products(vectors(spark, stretched), vectors(spark, rows), 4, pivots=96, group_queries=12)
+    assert_same_rows(rows_of(found), brute_force(stretched, rows, 4))
+
+
 def test_odd_vectors_and_fewer_rows_than_wanted(spark):
     usable = [(0, [1, 2]), (1, [3]), (1, [3]), (2, []), (3, [-1, 0, 9]), (4, [2**62, 1]), (5, [2**31 + 1, 0])]
     table = with_clashing_columns(vectors(spark, [*usable, (6, None), (7, [1, None]), (None, [1, 1])]))
