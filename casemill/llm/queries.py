@@ -16,7 +16,7 @@ from casemill.llm.near_dedup import near_duplicates
 from casemill.llm.pseudo_likelihood import MaskedLanguageModel
 from casemill.llm.quality import QualityClassifier
 from casemill.llm.top_k import quantize, top_inner_products
-from casemill.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, label_by_words
+from casemill.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier
 from casemill.scratch import scratch_folder
 from casemill.sources.tables import InputTables
 
@@ -31,15 +31,6 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
-# Words by which advertising, gambling, pharmacy, adult and piracy sites give themselves away in their addresses.
-UNWANTED_URL_WORDS = (
-    *("ads", "adserver", "clicks", "popup", "spam", "tracker"),
-    *("bet", "bets", "betting", "casino", "jackpot", "poker", "slots"),
-    *("pills", "steroids", "viagra"),
-    *("adult", "escort", "porn", "xxx"),
-    *("keygen", "torrent", "warez"),
-)
-
 
 def default_codec(folder: str | None = None) -> BytePairCodec:
     """The corpus's tokenizer, from `folder` or else from the one that the variable TOKENIZER_DIR names."""
@@ -75,10 +66,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(_documents(spark, data_dir))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by `URL_RULES`, or else by trees that learned from the URLs with unwanted words."""
-    pages = InputTables(spark, data_dir).read("pages")
-    return UrlClassifier.fit(label_by_words(pages, UNWANTED_URL_WORDS)).judge(pages, URL_RULES).drop("url")
+def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Allow or block every page: by `URL_RULES`, or else by trees that learned from `labelled` (`url`, `blocked`)."""
+    return UrlClassifier.fit(labelled).judge(pages, URL_RULES).drop("url")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

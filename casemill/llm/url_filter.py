@@ -62,16 +62,6 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return _with_parts(pages.select("page_id", "url")).withColumns({"rule": chosen[0], "verdict": chosen[1]})
 
 
-def label_by_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Examples for want of hand-made ones: each `url`, `blocked` if its host or path has one of the lower-case words.
-
-    The trees never see the words themselves, so they learn what such URLs look like and find unlisted ones too.
-    """
-    tokens = F.split(F.lower(F.concat("host", "path")), "[^a-z]+")
-    blocked = F.arrays_overlap(tokens, F.lit(list(words)).cast("array<string>"))
-    return _with_parts(pages.select("url")).select("url", blocked.alias("blocked"))
-
-
 @dataclass(frozen=True)
 class UrlClassifier:
     """The `trees`, and the statistics of the `suffixes` in their bounded sample. Without examples there are none."""

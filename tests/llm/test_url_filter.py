@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casemill.llm import queries
 from casemill.llm.url_filter import Rule, UrlClassifier, apply_rules, lexical_features
+from casemill.sources.tables import InputTables
 from tests.comparing import rows_of
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -74,7 +75,10 @@ def test_without_examples_only_rules_block(spark):
 
 
 def test_every_sample_page_gets_a_verdict_and_spam_hosts_score_high(spark, sample_dir):
-    rows = queries.url_verdicts(spark, sample_dir).collect()
+    sample = InputTables(spark, sample_dir).read("pages")
+    # Labels made up for the test.
+    labelled = sample.selectExpr("url", "url RLIKE '://[^/]*(ads|bets|casino|clicks|pills|spam)' AS blocked")
+    rows = queries.url_verdicts(sample, labelled).collect()
     assert len(rows) == 250 and {row.verdict for row in rows} == {"allow", "block"}
     spam = [row.block_score for row in rows if "casino" in row.host or "bets" in row.host]
     assert min(spam) > 0.5 > max(row.block_score for row in rows if "-" not in row.host)
