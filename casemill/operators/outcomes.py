@@ -92,6 +92,33 @@ def quarterly_trend(drugs: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def quarterly_spikes(drugs: DataFrame, cases: DataFrame, min_cases: int, min_ratio: int) -> DataFrame:
+    """The quarters in which a substance has at least `min_cases` cases and `min_ratio` times as many as `expected`.
+
+    Expected is its share of all cases `received` in the four quarters before, applied to this quarter's, so that a
+    general rise in reporting is no spike. A substance that had no case then is taken to have had one, and a quarter
+    that follows a year without any case is not judged.
+    """
+    dated = materialize(cases.select(CASE_ID, "died", quarter_number("received").alias("quarter")).dropna())
+
+    def year_before(count: str, *group: str) -> Column:
+        return F.sum(count).over(Window.partitionBy(*group).orderBy("quarter").rangeBetween(-4, -1))
+
+    # Years have four digits, so there are at most 40,000 quarters.
+    totals = dated.groupBy("quarter").agg(F.count("*").alias("total")).withColumn("total_before", year_before("total"))
+    counts = case_substances(drugs, dated).groupBy(SUBSTANCE, "quarter").agg(*cases_and_deaths())
+    with_history = counts.withColumn("before", F.greatest(year_before("cases", SUBSTANCE), F.lit(1)))
+    observed, usual = F.expr("double(cases) * total_before"), F.expr("double(before) * total")
+    spikes = with_history.join(F.broadcast(totals), "quarter").where(observed >= min_ratio * usual)
+    return spikes.where(F.col("cases") >= min_cases).select(
+        SUBSTANCE,
+        quarter_from_number(F.col("quarter")).alias("quarter_start"),
+        "cases",
+        "deaths",
+        (usual / F.col("total_before")).alias("expected"),
+    )
+
+
 def earlier_outcomes(drugs: DataFrame, cases: DataFrame) -> DataFrame:
     """For each dated case and substance, the cases and deaths with that substance `received` on earlier days.
 

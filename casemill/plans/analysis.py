@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.dates import parse_date
 from casemill.functions.values import ascii_upper
-from casemill.operators import cooccurrence, linkage, outcomes
+from casemill.operators import cooccurrence, linkage, outcomes, treatment
 from casemill.operators.cases import first_received, patient_facts
 from casemill.operators.shaping import union_all
 from casemill.operators.stability import yearly_shift
@@ -54,6 +54,24 @@ def substance_quarter_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.quarterly_trend(archive.drugs, archive.cases(first_received()))
 
 
+def reporting_spikes(spark: SparkSession, data_dir: str, min_cases: int = 5, min_ratio: int = 3) -> DataFrame:
+    """The quarters in which a substance was reported far more often than its share of the year before explains."""
+    archive = Archive(spark, data_dir)
+    return outcomes.quarterly_spikes(archive.drugs, archive.cases(first_received()), min_cases, min_ratio)
+
+
+def concurrent_drug_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The death rate by the greatest number of substances that a patient took on the same day."""
+    archive = Archive(spark, data_dir)
+    return treatment.death_rates_by_peak(archive.drugs, archive.cases())
+
+
+def withdrawal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often patients recovered when a suspect substance was withdrawn, and how often when it was continued."""
+    archive = Archive(spark, data_dir)
+    return treatment.recovery_after_withdrawal(archive.drugs, archive.reactions, archive.cases())
+
+
 def dose_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths above and not above the median dose, for every substance and dose unit."""
     archive = Archive(spark, data_dir)

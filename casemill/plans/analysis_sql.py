@@ -36,6 +36,57 @@ WINDOW so_far AS (PARTITION BY activesubstancename ORDER BY quarter_start),
     last_year AS (PARTITION BY activesubstancename ORDER BY quarter_start ROWS 3 PRECEDING)
 """
 
+REPORTING_SPIKES = f"""
+WITH {CASES},
+totals AS (
+    SELECT date_trunc('quarter', received)::DATE AS quarter_start, count(*) AS total
+    FROM cases WHERE received IS NOT NULL GROUP BY ALL),
+counted AS (
+    SELECT activesubstancename, date_trunc('quarter', received)::DATE AS quarter_start, {DISTINCT_COUNTS}
+    FROM exposures WHERE received IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT this.*, total,
+        (SELECT sum(total) FROM totals past
+         WHERE date_diff('month', past.quarter_start, this.quarter_start) BETWEEN 3 AND 12) AS total_before,
+        coalesce((SELECT sum(cases) FROM counted past WHERE past.activesubstancename = this.activesubstancename
+            AND date_diff('month', past.quarter_start, this.quarter_start) BETWEEN 3 AND 12), 1) AS cases_before
+    FROM counted this JOIN totals USING (quarter_start))
+SELECT activesubstancename, quarter_start, cases, deaths, cases_before * total / total_before AS expected
+FROM compared WHERE cases >= 5 AND cases * total_before >= 3 * cases_before * total
+"""
+
+CONCURRENT_DRUG_BREAKDOWN = f"""
+WITH {CASES},
+courses AS (
+    SELECT DISTINCT safetyreportid, activesubstancename,
+        {as_date("drugstartdate")} AS first_day, {as_date("drugenddate")} AS last_day
+    FROM drugs WHERE activesubstancename IS NOT NULL AND length(drugstartdate) = 8 AND length(drugenddate) = 8),
+days AS (
+    SELECT safetyreportid, begun.first_day, count(DISTINCT taken.activesubstancename) AS n_substances
+    FROM courses begun JOIN courses taken USING (safetyreportid)
+    WHERE begun.first_day BETWEEN taken.first_day AND taken.last_day GROUP BY ALL),
+peaks AS (SELECT safetyreportid, max(n_substances) AS n_substances FROM days GROUP BY ALL),
+counted AS (SELECT n_substances, {DISTINCT_COUNTS} FROM peaks JOIN cases USING (safetyreportid) GROUP BY ALL)
+SELECT *, deaths / cases AS death_rate FROM counted
+"""
+
+WITHDRAWAL_OUTCOMES = f"""
+WITH {CASES},
+followed AS (
+    SELECT safetyreportid, NOT died AND max(reactionoutcome) <= '2' AS recovered
+    FROM cases JOIN reactions USING (safetyreportid)
+    WHERE reactionoutcome IN ('1', '2', '3', '4', '5') GROUP BY safetyreportid, died),
+suspects AS (
+    SELECT safetyreportid, activesubstancename, min(actiondrug) = '1' AS withdrawn FROM drugs
+    WHERE activesubstancename IS NOT NULL AND drugcharacterization = '1' AND actiondrug IN ('1', '3', '4') GROUP BY ALL)
+SELECT activesubstancename,
+    count(*) FILTER (withdrawn) AS withdrawn_cases, count(*) FILTER (withdrawn AND recovered) AS withdrawn_recovered,
+    count(*) FILTER (NOT withdrawn) AS continued_cases,
+    count(*) FILTER (NOT withdrawn AND recovered) AS continued_recovered,
+    avg(recovered::INTEGER) FILTER (withdrawn) - avg(recovered::INTEGER) FILTER (NOT withdrawn) AS recovery_gain
+FROM suspects JOIN followed USING (safetyreportid) GROUP BY ALL
+"""
+
 DOSE_BREAKDOWN = f"""
 WITH {CASES},
 doses AS (

@@ -68,6 +68,50 @@ def test_breakdown_as_of(spark, followups):
     ]
 
 
+def test_reporting_spikes(run):
+    """Reporting doubles in 2011, which explains the rise of "steady" but not that of "rising" or "new"."""
+    quarters = {
+        "201001": {"steady": 8, "rising": 1, "mild": 1, "gone": 10},
+        "201103": {"steady": 16, "rising": 6, "mild": 5, "new": 13},
+        "201204": {"after a gap": 9},
+    }
+    taken = [(month, name) for month, counts in quarters.items() for name, n in counts.items() for _ in range(n)]
+    cases = [case(str(n), taking(name), taking(name), receivedate=month) for n, (month, name) in enumerate(taken)]
+    assert rows_of(run(analysis.reporting_spikes, *cases, case("undated", taking("mild")))) == [
+        ("new", date(2011, 1, 1), 13, 0, 2.0),
+        ("rising", date(2011, 1, 1), 6, 0, 2.0),
+    ]
+
+
+def test_concurrent_drug_breakdown(run):
+    def course(substance: str, first: int, last: int) -> dict:
+        return {**taking(substance), "drugstartdate": f"202001{first:02d}", "drugenddate": f"202001{last:02d}"}
+
+    always = {**taking("c"), "drugstartdate": "19000101", "drugenddate": "99991231"}
+    cases = [
+        case("one after the other", course("a", 1, 5), course("b", 6, 9)),
+        case("one substance twice", course("a", 1, 5), course("a", 3, 9), course("b", 9, 1), **DEAD),
+        case("one shared day", course("a", 1, 5), course("b", 5, 5)),
+        case("within a pause", course("a", 1, 2), course("a", 8, 9), course("b", 3, 7), always),
+        case("all at once", course("a", 1, 9), course("a", 2, 3), course("b", 5, 6), always, **DEAD),
+        case("only months", {**taking("a"), "drugstartdate": "202001", "drugenddate": "202002"}),
+    ]
+    assert rows_of(run(analysis.concurrent_drug_breakdown, *cases)) == [(1, 2, 1, 0.5), (2, 2, 0, 0.0), (3, 1, 1, 1.0)]
+
+
+def test_withdrawal_outcomes(run):
+    def treated(case_id: str, actions: str, outcomes: str, substance: str = "s", role: str = "1", **patient) -> dict:
+        drugs = [{**taking(substance), "drugcharacterization": role, "actiondrug": action} for action in actions]
+        reactions = [{CASE_ID: case_id, "reactionoutcome": outcome} for outcome in outcomes]
+        return {**case(case_id, *drugs, **patient), "reactions": reactions}
+
+    withdrawn = [treated("a", "1", "126"), treated("b", "41", "2"), treated("c", "1", "1"), treated("d", "1", "13")]
+    continued = [treated("e", "3", "1"), treated("f", "44", "1", **DEAD)]
+    left_out = [treated("g", "1", "6"), treated("h", "25", "1"), treated("i", "1", "1", role="2")]
+    result = run(analysis.withdrawal_outcomes, *withdrawn, *continued, *left_out, treated("j", "1", "4", "t"))
+    assert rows_of(result) == [("s", 4, 3, 2, 1, 0.25), ("t", 1, 0, 0, 0, None)]
+
+
 def test_dose_breakdown(run):
     def dose(amount: str, unit: str = "003") -> dict:
         return {**taking("s"), "drugstructuredosagenumb": amount, "drugstructuredosageunit": unit}
