@@ -30,9 +30,18 @@ def make_importable(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for a function that uses this package."""
+    """`mapInArrow` for a function that uses this package.
+
+    Workers outlive their tasks, so each task hands its freed memory back instead of adding it to later stages' needs.
+    """
+
+    def run_task(batches: Batches) -> Batches:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     make_importable(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run_task, schema)
 
 
 def map_texts(

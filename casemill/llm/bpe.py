@@ -32,7 +32,7 @@ _BYTE_OF_SYMBOL = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
 # The bytes with which a white-space character can begin in UTF-8.
 _BEGINS_SPACE = np.isin(np.arange(0x100), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 _REMEMBERED_BYTES = 48 << 20
 
 

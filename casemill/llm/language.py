@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.llm.batches import make_importable, map_texts, text_slices
+from casemill.llm.batches import Batches, make_importable, map_batches, map_texts, text_slices
 from casemill.llm.documents import stored
 from casemill.llm.sparse import SparseRows, sigmoid
 from casemill.llm.words import GOLDEN_GAMMA, code_points, symbol_table
@@ -94,11 +94,16 @@ class LanguageIdentifier:
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5, wanted: Sequence[str] = ()) -> DataFrame:
         """The rows of `docs` whose language is determined with at least `min_score` and, if any are, `wanted`."""
-        rows = docs.select(F.struct("*").alias("row"), "text")
-        judged = map_texts(rows, self._identify, "lang_pred string, score double")
-        language = F.col("lang_pred")
-        accepted = language.isin(*wanted) if wanted else language != UNDETERMINED
-        return judged.where(accepted & (F.col("score") >= min_score)).select("row.*")
+
+        def keep(batches: Batches) -> Batches:
+            for part, texts in text_slices(batches):
+                languages, scores = self._identify(texts)
+                accepted = np.isin(languages, list(wanted)) if wanted else languages != UNDETERMINED
+                yield part.filter(accepted & (scores >= min_score))
+
+        # The other columns travel under their numbers, since not every name can be passed to a Python function.
+        rows = docs.toDF(*["text" if name.lower() == "text" else f"_{n}" for n, name in enumerate(docs.columns)])
+        return map_batches(rows, keep, rows.schema).toDF(*docs.columns)
 
     def _identify(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
