@@ -18,6 +18,9 @@ SLICE_BYTES = 1 << 18
 # What a row counts for besides its text, which also bounds the rows of a slice.
 _ROW_BYTES = 256
 
+# A batch on its way to Python is copied several times outside the JVM's heap, where executors have little room.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -33,6 +36,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     """`mapInArrow` for a function that uses this package.
 
     Workers outlive their tasks, so each task hands its freed memory back instead of adding it to later stages' needs.
+    Unless the user has chosen a size for Arrow batches, the session gets a small one, since the result is run later.
     """
 
     def run_task(batches: Batches) -> Batches:
@@ -40,7 +44,10 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
 
-    make_importable(rows.sparkSession)
+    spark = rows.sparkSession
+    make_importable(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return rows.mapInArrow(run_task, schema)
 
 
