@@ -1,23 +1,27 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. Everything is built-in Spark functions.
 
-A line is normalized to its words: runs of letters and digits in lower case. Equal lines are collapsed first. Each
-distinct line has a 64-bit SimHash, cut into blocks; fingerprints that differ in few bits must agree in most blocks,
-so lines are joined on combinations of blocks (Manku, Jain and Das Sarma, WWW 2007). Candidates are verified by edit
-distance over words, and the verified links are closed into groups.
+A line is normalized to its words: runs of letters and digits in lower case. Equal lines are collapsed first. Distinct
+lines are then put into buckets of two kinds. Combinations of blocks of a 64-bit SimHash gather the closest copies
+(Manku, Jain and Das Sarma, WWW 2007). Short runs of words, chosen so that any two similar lines have one in common,
+find all the rest (prefix filtering; Xiao, Wang and Lin, VLDB 2008). Candidates are verified by edit distance over
+words, and the verified links are closed into groups, which are those that a comparison of all pairs would give.
 
-Texts are shuffled only to fetch candidates and to rewrite documents. All other steps move fingerprints and numbers.
+Texts are shuffled only to fetch the distinct lines and to rewrite documents. All other steps move hashes and numbers.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.nested import with_value
-from casemill.llm.documents import document_key, keyed_rows, numbered, stored
+from casemill.llm.documents import document_key, keyed_rows, numbered, prompt_cleanup, stored
 from casemill.llm.grouping import TILE, components_of, merge_components, open_tiles, shared_buckets
-from casemill.operators.skew import lookup_join
+from casemill.operators.skew import HotKeys, lookup_join
+from casemill.scratch import job_scratch, scratch_folder, write_new
 
 _WORD = r"[\p{LD}\p{M}]+"
 _BITS = 64
@@ -25,13 +29,23 @@ _ROUNDING = 1e-9
 _BLOCK_LINES = 256
 _PIECE_WORDS = 500
 
+# A word's code has 20 bits of its hash, placed as in a surrogate pair, and above them its length.
+_CODE_HASH = 0x03FF03FF
+_CODE_LENGTH_SHIFT = 26
+
+# The columns of a 256-bit map of a line's words.
+_BITMAP = tuple(f"bits_{part}" for part in range(4))
+
+# The share of lines from which buckets too large for one task are recognized. It affects only the plan.
+_PLANNING_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class LineLikeness:
-    """Two lines are linked if they are compared and at most `1 - min_similarity` of the longer's words need editing.
+    """Two lines are linked if at most `1 - min_similarity` of the longer's words need editing.
 
-    They are compared if all but `max_distance` of their fingerprints' `blocks` agree, as they must when at most that
-    many bits differ. Those blocks should have more bits together than it takes to count the corpus's distinct lines.
+    The other fields change only how early a link is found. Lines share a SimHash bucket if all but `max_distance` of
+    their fingerprints' `blocks` agree, as they must when at most that many bits differ.
     At a distance of 2, 4 blocks give 6 keys of 32 bits and 6 give 15 of 42; at a distance of 3, 6 give 20 of 32.
     """
 
@@ -130,49 +144,146 @@ def _surviving_lines(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The first `place` of every group."""
     equal = fingerprint_lines(docs).groupBy("content", "fingerprint", "n_words")
     lines = numbered(equal.agg(F.min("place").alias("place")).drop("content"), "node")
-    components = _link_similar(docs, lines, likeness)
+    spark = docs.sparkSession
+    folder = scratch_folder(spark, "components")
+    with job_scratch(spark), prompt_cleanup(spark):
+        linked = _link_similar(docs, lines, likeness)
+        write_new(linked, folder)
+    components = spark.read.schema(linked.schema).parquet(folder)
     firsts = lines.join(components, "node").groupBy("component").agg(F.min("place").alias("place"))
     return lines.join(components, "node", "left_anti").select("place").union(firsts.select("place"))
 
 
 def _link_similar(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The `component` of each distinct line that is linked to another."""
-    masks = likeness.key_masks()
     editable = lines.where(likeness.allowed_edits(F.col("n_words") + 1) > 0)
-    members = shared_buckets(editable.select("node", F.explode(F.array(*map(_bucket, masks))).alias("bucket")))
-    spelled = _spelled(docs, lines.join(members.select("node").distinct(), "node", "left_semi"))
-    others = spelled.toDF("other", "other_fingerprint", "other_words")
+    coded = _coded(docs, editable)
+    outlines = coded.select("node", "n_words", *_BITMAP)
+    others = outlines.toDF("other", *[f"other_{name}" for name in outlines.columns[1:]])
 
-    led = stored(members.where("node != leader").selectExpr("node", "leader AS other").distinct())
-    pairs = lookup_join(led, others, "other").join(spelled, "node")
-    components = components_of(pairs.where(_similar(likeness)).select("node", "other"))
+    blocks = editable.select("node", F.explode(F.array(*map(_bucket, likeness.key_masks()))).alias("bucket"))
+    members = _run_buckets(coded, likeness)
+    led = shared_buckets(blocks).unionByName(members).where("node != leader").selectExpr("node", "leader AS other")
+    pairs = lookup_join(stored(led.distinct()), others, "other").join(outlines, "node")
+    components = components_of(_verified(pairs.where(_within_reach(likeness)).select("node", "other"), coded, likeness))
 
+    # Similar lines always share a run's bucket, so the SimHash buckets need no further search.
     crowded = members.where("size > 2").selectExpr("bucket", "node", "1 AS load")
-    tiles = stored(open_tiles(crowded, components, _BLOCK_LINES).join(spelled, "node"))
-    lower = tiles.where("block = low").selectExpr(*TILE, "component AS node", "fingerprint", "words")
-    higher = tiles.where("block = high").select(*TILE, "component", "fingerprint", "words").toDF(*TILE, *others.columns)
-    unlinked = F.when(F.col("low") == F.col("high"), F.expr("node < other")).otherwise(F.expr("node != other"))
-    # A pair that meets in several buckets is verified in the first of them.
-    differing = F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint"))
-    first_shared = F.coalesce(*[F.when(differing.bitwiseAND(mask) == 0, _bucket(mask)) for mask in masks])
-    linked = F.when(unlinked & (first_shared == F.col("bucket")), _similar(likeness))
-    return merge_components(components, lower.join(higher, list(TILE)).where(linked).select("node", "other"))
-
-
-def _spelled(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """`node`, `fingerprint` and `words` of some lines: a string with one character, of a million, for each word."""
-    wanted = lines.groupBy("place.doc").agg(F.expr("collect_list(struct(node, fingerprint, place.line)) AS wanted"))
+    tiles = stored(open_tiles(crowded, components, _BLOCK_LINES)).join(outlines, "node")
+    lower = tiles.where("block = low").select(*TILE, "component", *outlines.columns)
+    higher = tiles.where("block = high").select(*lower.columns).toDF(*TILE, "other_component", *others.columns)
+    once = F.expr("component != other_component AND (low != high OR node < other)")
+    pairs = lower.join(higher, list(TILE)).where(once & _within_reach(likeness))
+    links = _verified(pairs.select("node", "other", "component", "other_component").distinct(), coded, likeness)
+    return merge_components(components, links.selectExpr("component AS node", "other_component AS other"))
+
+
+def _coded(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """`node` and `n_words` of some lines, with the `codes` of their words and the bitmap of those."""
+    wanted = lines.groupBy("place.doc").agg(F.expr("collect_list(struct(node, n_words, place.line)) AS wanted"))
     holders = docs.select(document_key(), "text").join(wanted.hint("shuffle_hash"), "doc")
+    # Repeated rows hold the same lines.
+    copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
+    holders = holders.withColumn("copy", copy).where("copy = 1")
 
     def pick(texts: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("line", F.get(texts, line["line"])))
 
-    def surrogate_pair(word: Column) -> Column:
-        return F.hex(F.xxhash64(word).bitwiseAND(0x03FF03FF).bitwiseOR(0xD800DC00))
+    def code(word: Column) -> Column:
+        length = F.shiftleft(F.least(F.octet_length(word), F.lit(31)), _CODE_LENGTH_SHIFT)
+        return F.xxhash64(word).bitwiseAND(_CODE_HASH).cast("int").bitwiseOR(length)
 
     picked = holders.select(F.inline(with_value(F.split("text", "\n"), pick)))
-    characters = F.decode(F.unhex(F.array_join(F.transform(_words(F.col("line")), surrogate_pair), "")), "UTF-16BE")
-    return stored(picked.select("node", "fingerprint", characters.alias("words")).distinct())
+    coded = picked.select("node", "n_words", _computed(F.transform(_words(F.col("line")), code).alias("codes")))
+    bitmap = [
+        f"aggregate(codes, 0L, (bits, code) -> if((code & 192) = {64 * part}, bits | shiftleft(1L, code & 63), bits))"
+        for part in range(len(_BITMAP))
+    ]
+    return stored(coded.withColumns(dict(zip(_BITMAP, map(F.expr, bitmap), strict=True))))
+
+
+def _run_keys(likeness: LineLikeness) -> Column:
+    """Keys of some runs of a line's `codes`, among which is one that any similar line chooses too.
+
+    Each word has one run: itself and its neighbours. An edit spoils at most `width` runs, so a similar line lacks at
+    most `width * (1 - min_similarity)` of a line's runs, and never all. All lines sort their runs in the same order and
+    take one more than can be lacking, which must include the first that two of them have in common. Runs with many
+    letters come first, because they are rare.
+    """
+    slack = 1 - likeness.min_similarity
+    width = next((width for width in (3, 2) if width * (slack + _ROUNDING) < 1), 1)
+
+    def key(code: Column, at: Column) -> Column:
+        run = [code, F.get("codes", at - 1), F.get("codes", at + 1)][:width]
+        letters = reduce(add, [F.coalesce(F.shiftright(word, _CODE_LENGTH_SHIFT), F.lit(0)) for word in run])
+        return F.shiftrightunsigned(F.xxhash64(*run), 16) - F.shiftleft(letters.cast("long"), _BITS - 16)
+
+    lacking = likeness.allowed_edits(F.col("n_words").cast("long") * width)
+    return F.slice(F.array_distinct(F.sort_array(F.transform("codes", key))), 1, lacking + 1)
+
+
+def _run_buckets(coded: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The `shared_buckets` of the lines' runs. Most runs are alone in theirs, so they are shuffled only once."""
+
+    def entries(lines: DataFrame) -> DataFrame:
+        keyed = lines.select("node", _run_keys(likeness).alias("keys"))
+        return keyed.select(F.explode_outer("keys").alias("bucket"), "node")
+
+    with prompt_cleanup(coded.sparkSession):
+        hot = HotKeys.find(entries(coded.sample(_PLANNING_SHARE, seed=0)), "bucket")
+    ordinary, crowds = hot.split(entries(coded))
+    bucket = Window.partitionBy("bucket")
+    facts = {"leader": F.min("node").over(bucket), "size": F.count("*").over(bucket)}
+    members = stored(ordinary.withColumns(facts).where("size > 1"))
+    return members.unionByName(shared_buckets(stored(crowds))) if hot else members
+
+
+def _within_reach(likeness: LineLikeness) -> Column:
+    """Whether two lines' lengths and bitmaps allow them to be similar.
+
+    A bit that only one of them has stands for a word of it that must be replaced or deleted. The shorter line needs
+    insertions on top of that.
+    """
+    longer = F.greatest("n_words", "other_n_words")
+
+    def least_edits(one: str, other: str) -> Column:
+        missing = F.expr(" + ".join(f"bit_count({one}{part} & ~{other}{part})" for part in _BITMAP))
+        return missing + longer - F.col(f"{one}n_words")
+
+    return F.greatest(least_edits("", "other_"), least_edits("other_", "")) <= likeness.allowed_edits(longer)
+
+
+def _verified(pairs: DataFrame, coded: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The `pairs` whose `node` and `other` are similar, as strings with one character, of a million, for each word."""
+
+    def surrogate_pair(code: Column) -> Column:
+        return F.hex(code.bitwiseAND(_CODE_HASH).cast("long").bitwiseOR(0xD800DC00))
+
+    pairs = stored(pairs)
+    ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    characters = F.decode(F.unhex(F.array_join(F.transform("codes", surrogate_pair), "")), "UTF-16BE")
+    wanted = coded.join(ends.hint("shuffle_hash"), "node", "left_semi")
+    bag = with_value(F.sort_array("codes"), _occurrences)
+    spelled = stored(wanted.select("node", characters.alias("words"), bag.alias("bag")))
+    both = lookup_join(pairs, spelled.toDF("other", "other_words", "other_bag"), "other").join(spelled, "node")
+    # Bitmaps say little of long or repetitive lines. Counting the words that must go spares those the edit distance.
+    longer = F.greatest(F.size("bag"), F.size("other_bag"))
+    least_edits = F.size(F.array_except("bag", "other_bag")) + longer - F.size("bag")
+    return both.where(F.when(least_edits <= likeness.allowed_edits(longer), _similar(likeness))).select(*pairs.columns)
+
+
+def _occurrences(codes: Column) -> Column:
+    """A hash for each of the sorted `codes` that tells a word's first occurrence from its second, and so on."""
+
+    def counted(starts: Column) -> Column:
+        def of_word(start: Column, at: Column) -> Column:
+            count = F.coalesce(F.get(starts, at + 1), F.size(codes)) - start
+            return F.transform(F.sequence(F.lit(1), count), lambda number: F.hash(F.get(codes, start), number))
+
+        return F.flatten(F.transform(starts, of_word))
+
+    firsts = F.transform(codes, lambda code, at: F.when(~code.eqNullSafe(F.get(codes, at - 1)), at))
+    return with_value(F.array_compact(firsts), counted)
 
 
 def _similar(likeness: LineLikeness) -> Column:

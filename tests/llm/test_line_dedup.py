@@ -1,6 +1,7 @@
 """Line deduplication equals a comparison of all pairs of lines."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ import xxhash
 
 from casemill.llm import line_dedup, queries
 from casemill.llm.line_dedup import LineLikeness, dedup_lines, drop_repeated_lines, fingerprint_lines
+from casemill.operators.skew import MIN_HOT_ROWS
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, replaced, smallest_connected, words_of
 from tests.tables import read_rows
@@ -27,6 +29,10 @@ def edit_distance(first, second) -> int:
     return row[-1]
 
 
+def occurrences(words) -> set[tuple[str, int]]:
+    return {(word, n) for word, count in Counter(words).items() for n in range(count)}
+
+
 def brute_force(rows, likeness: LineLikeness) -> tuple[list[tuple], int]:
     """The expected rows, and how many distinct lines go because they are similar to another."""
     firsts = {}
@@ -34,12 +40,13 @@ def brute_force(rows, likeness: LineLikeness) -> tuple[list[tuple], int]:
         for number, line in enumerate(text.split("\n")):
             firsts.setdefault(tuple(words_of(line)), (doc_id, number))
     firsts.pop((), None)
-    masks, lines = likeness.key_masks(), [(words, simhash(words)) for words in firsts]
+    lines, least = [(words, occurrences(words)) for words in firsts], likeness.min_similarity - 1e-9
     links = [
         (firsts[first], firsts[second])
         for (first, one), (second, other) in combinations(lines, 2)
-        if not all((one ^ other) & mask for mask in masks)
-        and 1 - edit_distance(first, second) / max(len(first), len(second)) >= likeness.min_similarity - 1e-9
+        # Only words that both lines have can stay unedited.
+        if len(one & other) / max(len(first), len(second)) >= least
+        and 1 - edit_distance(first, second) / max(len(first), len(second)) >= least
     ]
     kept, expected = set(smallest_connected(firsts.values(), links).values()), []
     for doc_id, text in rows:
@@ -82,6 +89,45 @@ def test_crowds_of_partly_similar_lines_equal_all_pairs(spark, monkeypatch):
     assert_same_rows(rows_of(dedup_lines(documents(spark, rows), LineLikeness())), expected)
 
 
+def test_evenly_spread_edits_are_linked_up_to_exactly_the_allowed_number(spark):
+    """Made-up lines in which every fifth word is replaced, left out or new, which spoils the most runs of words."""
+    pairs = []
+    for n in range(5, 65):
+        first, second, third = (prose(n, 3 * n + seed) for seed in range(3))
+        fifths = range(2, n - n % 5, 5)
+        pairs += [
+            (first, replaced(first, *fifths, by="muchlongerword"), 1),
+            (second, " ".join(word for at, word in enumerate(second.split()) if at not in fifths), 1),
+            (third, replaced(third, 0, *fifths), 0),
+        ]
+    docs = documents(spark, [(n, f"{line}\n{copy}") for n, (line, copy, _) in enumerate(pairs)])
+    expected = [(n, removed) for n, (_, _, removed) in enumerate(pairs)]
+    assert_same_rows(rows_of(dedup_lines(docs).select("doc_id", "lines_removed")), expected)
+
+
+@pytest.mark.parametrize("similarity", [0.9, 0.8, 2 / 3, 0.5])
+def test_randomly_edited_lines_equal_all_pairs(spark, similarity):
+    """Made-up lines of few distinct words, so that runs repeat within lines and between unrelated ones."""
+    chance, vocabulary, lines = random.Random(1), [letter * n for letter in "abcdef" for n in (1, 2, 5, 40)], []
+    for _ in range(150):
+        words = chance.choices(chance.sample(vocabulary, chance.randint(2, 12)), k=chance.randint(1, 30))
+        for _ in range(3):
+            lines.append(" ".join(words))
+            for _ in range(int(len(words) * (1 - similarity)) + chance.randint(0, 2)):
+                at, (old, new) = chance.randint(0, len(words)), chance.choice([(0, 1), (1, 0), (1, 1)])
+                words[at : at + old] = chance.choices(vocabulary, k=new)
+    rows, likeness = list(enumerate(lines)), LineLikeness(similarity)
+    expected, n_similar = brute_force(rows, likeness)
+    assert n_similar > 50
+    assert_same_rows(rows_of(dedup_lines(documents(spark, rows), likeness)), expected)
+
+
+def test_a_crowd_too_large_for_one_task_is_one_group(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_PLANNING_SHARE", 1.0)
+    rows = [(n, f"{prose(4, 0)} {n}") for n in range(2 * MIN_HOT_ROWS)]
+    assert rows_of(drop_repeated_lines(documents(spark, rows)).select("doc_id")) == [(0,)]
+
+
 def test_the_sample_documents_equal_all_pairs(spark, small_sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(small_sample_dir, "documents")]
     expected, n_similar = brute_force(rows, LineLikeness())
