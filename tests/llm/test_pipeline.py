@@ -6,7 +6,7 @@ import corpus_pipeline
 from casemill.llm.documents import stored
 from casemill.sources.tables import InputTables
 from tests.comparing import rows_of
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import documents, prose, replaced, with_clashing_columns
 from tests.tables import read_rows
 
 
@@ -38,6 +38,17 @@ def test_each_stage_removes_what_was_planted_for_it(spark, small_sample_dir):
     assert rows_of(encoded.select("doc_id")) == rows_of(docs.select("doc_id"))
 
 
+def test_a_copy_with_one_word_changed_in_every_line_loses_all_its_lines(spark, small_sample_dir):
+    # Made-up documents: an original, an edited copy, and another one that also has a line of its own.
+    lines, own = {n: prose(n, n) for n in range(10, 61)}, prose(30, 0)
+    original = "\n".join(lines.values())
+    copy = "\n".join(replaced(line, n // 2) for n, line in lines.items())
+    extended = "\n".join([*[replaced(line, n - 1) for n, line in lines.items()], own])
+    stage = dict(corpus_pipeline.STAGES)["line_dedup"]
+    kept = stage(spark, documents(spark, enumerate([original, copy, extended])), small_sample_dir)
+    assert rows_of(kept.select("doc_id", "text", "n_chars")) == [(0, original, len(original)), (2, own, len(own))]
+
+
 def test_empty_tables_run_through(spark, small_sample_dir, tmp_path):
     for name in ("documents", "benchmark"):
         InputTables(spark, small_sample_dir).read(name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
