@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from copy import deepcopy
 from functools import partial
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,6 +27,9 @@ Steps = tuple[str | None, ...]
 
 _REPORT_STEPS = ("results", None)
 
+# A walk hands its rows back after so many, however many a batch of files yields.
+_RESULT_ROWS = 10_000
+
 
 def field_census(documents: DataFrame) -> DataFrame:
     """Every path and kind of value in the readable files: how often, in how many files and in which years.
@@ -120,11 +124,11 @@ def _walk(documents: DataFrame, carried: str, walk: Callable[[str], Iterable[tup
     """The rows that `walk` yields for each `body`, behind the file's `carried` column."""
 
     def walk_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(key, *row) for key, body in batch.itertuples(index=False) for row in walk(body)]
-            if rows:
-                # JSON can escape half of a surrogate pair, which UTF-8 can't hold.
-                yield pd.DataFrame(rows).map(lambda v: v.encode(errors="replace").decode() if isinstance(v, str) else v)
+        files = (file for batch in batches for file in batch.itertuples(index=False))
+        found = ((key, *row) for key, body in files for row in walk(body))
+        while rows := list(islice(found, _RESULT_ROWS)):
+            # JSON can escape half of a surrogate pair, which UTF-8 can't hold.
+            yield pd.DataFrame(rows).map(lambda v: v.encode(errors="replace").decode() if isinstance(v, str) else v)
 
     key_type = documents.schema[carried].dataType.simpleString()
     return documents.select(carried, "body").mapInPandas(walk_batches, f"{carried} {key_type}, {columns}")

@@ -21,6 +21,8 @@ RECURRENCE_PATH = ("patient", "drug", "drugrecurrence")
 DOCUMENT_SETTINGS = {
     # Such rows are far too large for the usual batches of 4,096.
     "spark.sql.parquet.columnarReaderBatchSize": "16",
+    # Python workers hold a batch of them several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Parsing is so much work per byte that even a small input is worth splitting over all cores.
     "spark.sql.files.openCostInBytes": "256k",
 }
