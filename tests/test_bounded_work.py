@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from casemill.jobs.discover import store_undeclared_values
+from casemill.jobs.discover import store_census, store_undeclared_values
 from casemill.sources.store import Store
 
 
@@ -46,3 +46,9 @@ def small_batches_only(spark, monkeypatch):
 @pytest.mark.usefixtures("small_batches_only")
 def test_undeclared_values_are_rescued_in_small_batches(spark, long_files):
     assert store_undeclared_values(long_files, Store(spark)).count() == 60 * 500
+
+
+@pytest.mark.usefixtures("small_batches_only")
+def test_the_census_is_taken_in_small_batches(spark, long_files):
+    numbers = store_census(long_files, Store(spark)).where("kind = 'number'")
+    assert numbers.select("n_values", "n_files").collect() == [(60 * 500, 60)]
