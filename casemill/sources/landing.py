@@ -1,15 +1,18 @@
 """Report files as they lie in a folder or an object store: one multi-line JSON document per file."""
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.dates import utc_wall_clock
 from casemill.session import default_settings, fits_broadcast
 from casemill.sources.documents import DOCUMENT_SETTINGS
-from casemill.sources.folders import Folder, empty_files
+from casemill.sources.folders import Folder, empty_files, mounted_path
 
 DELIVERY_COLUMNS = ("file_id", "path", "file_year", "file_quarter", "delivered_at")
 DOCUMENT_COLUMNS = ("file_year", "file_quarter", "file_id", "body")
@@ -80,7 +83,10 @@ def land_files(files: ReportFiles, folder: str) -> None:
         # So small a table is read by one task, which would then create all files one after another.
         documents = documents.repartition(spark.sparkContext.defaultParallelism, *BY_PERIOD)
     with default_settings(spark, DOCUMENT_SETTINGS):
-        documents.write.partitionBy(*BY_PERIOD, "file_id").text(f"{folder}/documents")
+        if mounted := mounted_path(Folder(spark, folder).address()):
+            _write_to_mount(documents, f"{mounted}/documents")
+        else:
+            documents.write.partitionBy(*BY_PERIOD, "file_id").text(f"{folder}/documents")
     files.deliveries.write.parquet(f"{folder}/deliveries")
 
 
@@ -89,10 +95,34 @@ def read_landed_files(spark: SparkSession, folder: str) -> ReportFiles:
     deliveries, base = spark.read.parquet(f"{folder}/deliveries"), f"{folder}/documents"
     if not Folder(spark, base).children():
         return ReportFiles.of(deliveries.withColumn("body", F.lit("")))
-    schema = "value string, file_year int, file_quarter int, file_id bigint"
+    schema = "value string, file_year int, file_quarter int"
     texts = _read_whole_files(spark, f"{base}/file_year=*/file_quarter=*", schema, basePath=base)
+    file_id = F.regexp_extract("_metadata.file_path", r".*/file_id=([^/.]*)", 1).try_cast("long")
     without_added_newline = F.left("value", F.length("value") - 1)
-    return ReportFiles(deliveries, texts.withColumn("body", without_added_newline).select(*DOCUMENT_COLUMNS))
+    documents = texts.withColumns({"file_id": file_id, "body": without_added_newline})
+    return ReportFiles(deliveries, documents.select(*DOCUMENT_COLUMNS))
+
+
+def _write_to_mount(documents: DataFrame, folder: str) -> None:
+    """Let each task write its bodies straight into their periods' folders, under names that hold their ids.
+
+    Spark's writer needs a folder per id, starts processes to set each file's permissions, and moves every file again
+    when it commits. Here a file gets its name once it is whole, so a repeated task does no harm.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = f".{uuid.uuid4().hex}"
+        for batch in batches:
+            for name, content in zip(*batch.columns, strict=True):
+                path = Path(folder, f"{name.as_py()}.json")
+                path.parent.mkdir(parents=True, exist_ok=True)
+                path.with_name(unfinished).write_bytes((content.as_py() or b"") + b"\n")
+                path.with_name(unfinished).replace(path)
+            yield pa.record_batch({"files": [len(batch)]})
+
+    steps = [f"'{name}=' || nvl(string({name}), '__HIVE_DEFAULT_PARTITION__')" for name in (*BY_PERIOD, "file_id")]
+    named = documents.select(F.concat_ws("/", *map(F.expr, steps)).alias("name"), F.col("body").cast("binary"))
+    named.mapInArrow(write, "files long").write.format("noop").mode("append").save()
 
 
 def _as_deliveries(texts: DataFrame, path: Column, modified: Column) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemill.jobs.discover import store_census, store_undeclared_values
+from casemill.sources import landing
+from casemill.sources.landing import ReportFiles, land_files, read_landed_files
 from casemill.sources.store import Store
 
 
@@ -52,3 +54,16 @@ def test_undeclared_values_are_rescued_in_small_batches(spark, long_files):
 def test_the_census_is_taken_in_small_batches(spark, long_files):
     numbers = store_census(long_files, Store(spark)).where("kind = 'number'")
     assert numbers.select("n_values", "n_files").collect() == [(60 * 500, 60)]
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_landed_files_come_back_whole_and_need_no_folder_each_on_a_mount(
+    spark, long_files, tmp_path, monkeypatch, mounted
+):
+    if not mounted:
+        monkeypatch.setattr(landing, "mounted_path", lambda folder: None)
+    files = long_files.withColumns({"file_id": F.col("file_id") - 5, "body": F.concat(F.lit("é\n"), "path")})
+    land_files(ReportFiles.of(files), str(tmp_path))
+    landed = read_landed_files(spark, str(tmp_path)).documents
+    assert sorted(landed.collect()) == sorted(files.select(*landed.columns).collect())
+    assert [path.is_file() for path in tmp_path.glob("documents/*/*/*")] == [mounted] * 60
