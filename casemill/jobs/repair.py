@@ -2,24 +2,35 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.nested import quoted
+from casemill.operators.key_filter import split_by
 from casemill.operators.shaping import stack_tables
+from casemill.scratch import job_scratch, materialize
 from casemill.session import in_parallel
 from casemill.sources.store import Store
 
 
 def store_distinct_rows(tables: Mapping[str, DataFrame], store: Store) -> DataFrame:
-    """Store a copy of each table with every row once; return its rows before and after and the most copies seen."""
-    with store.update() as update:
+    """Store a copy of each table with every row once; return its rows before and after and the most copies seen.
+
+    A row whose hash occurs once has no copy and is written by the task that reads it. Only the others are shuffled,
+    to be compared in all their columns.
+    """
+    with job_scratch(store.spark), store.update() as update:
 
         def repair(name: str) -> int:
-            seen = Observation()
-            copies = tables[name].groupBy(*map(quoted, tables[name].columns)).agg(F.count("*").alias("_copies"))
-            update.replace(name, copies.observe(seen, F.max("_copies").alias("most")).drop("_copies"))
-            return seen.get.get("most") or 0
+            table = tables[name]
+            hashable = [quoted(column) for column, data_type in table.dtypes if "map<" not in data_type]
+            rows = table.withColumn("_hash", F.xxhash64(F.lit(0), *hashable))
+            # Most hashes occur once, so counting them before the shuffle would only fill memory.
+            counts = rows.select("_hash").repartition("_hash").groupBy("_hash").count()
+            suspects, single = split_by(rows, materialize(counts.where("count > 1").select("_hash")), "_hash")
+            copies = materialize(suspects.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("_copies")))
+            update.replace(name, single.drop("_hash").union(copies.drop("_copies")))
+            return copies.agg(F.max("_copies")).first()[0] or int(not table.isEmpty())
 
         most_copies = in_parallel(store.spark, repair, tables)
 

@@ -16,11 +16,20 @@ def narrowed_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     This is a Bloom filter in which a key sets three bits of one 64-bit cell. Of the other rows it passes hardly any
     for a million keys, and one in 25 for 30 million. Keys that Spark would broadcast anyway serve as they are.
     """
+    return _filtered(rows, batch, key, "left_semi")
+
+
+def split_by(rows: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of `narrowed_to`, and all others, whose `key` is certainly not in the batch."""
+    return narrowed_to(rows, batch, key), _filtered(rows, batch, key, "left_anti")
+
+
+def _filtered(rows: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
     if fits_broadcast(keys := batch.select(F.col(quoted(key)).alias("_key"))):
-        return rows.join(F.broadcast(keys), F.col(quoted(key)).eqNullSafe(F.col("_key")), "left_semi")
+        return rows.join(F.broadcast(keys), F.col(quoted(key)).eqNullSafe(F.col("_key")), how)
     hashed = f"xxhash64({quoted(key)})"
     cell = F.expr(f"shiftright({hashed}, 18) & {_CELLS - 1}")
     marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
     cells = batch.groupBy(cell.alias("_cell")).agg(F.bit_or(marks).alias("_marks"))
     passes = (cell == F.col("_cell")) & (marks.bitwiseOR(F.col("_marks")) == F.col("_marks"))
-    return rows.join(F.broadcast(cells), passes, "left_semi")
+    return rows.join(F.broadcast(cells), passes, how)

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemill.jobs.discover import store_census, store_undeclared_values
+from casemill.jobs.repair import store_distinct_rows
+from casemill.scratch import materialize
 from casemill.sources import landing
 from casemill.sources.landing import ReportFiles, land_files, read_landed_files
 from casemill.sources.store import Store
+from tests.measuring import work_done
 
 
 @pytest.fixture
@@ -67,3 +70,15 @@ def test_landed_files_come_back_whole_and_need_no_folder_each_on_a_mount(
     landed = read_landed_files(spark, str(tmp_path)).documents
     assert sorted(landed.collect()) == sorted(files.select(*landed.columns).collect())
     assert [path.is_file() for path in tmp_path.glob("documents/*/*/*")] == [mounted] * 60
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_repair_shuffles_only_the_rows_that_may_have_copies(spark, configure, broadcast_limit):
+    """The last two rows differ, but have the same hash."""
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    wide = spark.range(5_020).selectExpr("sha2(string(id % 5000), 512) AS a", "sha2(string(id % 5000), 384) AS b")
+    rows, store = materialize(wide.union(spark.createDataFrame([("x", None), (None, "x")], wide.schema))), Store(spark)
+    with work_done(spark) as work:
+        assert store_distinct_rows({"rows": rows}, store).collect() == [("rows", 5_022, 5_002, 2)]
+    assert set(store.read("rows").collect()) == set(rows.collect())
+    assert work["shuffled_bytes"] < 40 * 5_000
