@@ -8,8 +8,8 @@ from casemill.operators.entities import ENTITIES, entity_rows
 from casemill.operators.versions import recency
 from casemill.schema import CASE_ID
 from casemill.scratch import job_scratch, materialize
-from casemill.session import in_parallel
-from casemill.sources.store import FILE_BYTES, Store
+from casemill.session import default_settings, in_parallel
+from casemill.sources.store import COMPACTION_SETTINGS, FILE_BYTES, Store
 
 RECEIVED_YEAR = "received_year"
 
@@ -31,7 +31,7 @@ def drop_superseded_reports(store: Store, file_bytes: int = FILE_BYTES) -> None:
 
     The new files of all tables are published together, and only then does `Store.remove_superseded` see to the old.
     """
-    with job_scratch(store.spark), store.update() as update:
+    with job_scratch(store.spark), default_settings(store.spark, COMPACTION_SETTINGS), store.update() as update:
         identified = store.read("patients").where(F.col(CASE_ID).isNotNull())
         newest = identified.groupBy(CASE_ID).agg(F.max(recency())["delivery_id"].alias("delivery_id"))
         superseded = materialize(identified.select("delivery_id").join(newest, "delivery_id", "left_anti"))

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from casemill.functions.nested import quoted
 from casemill.scratch import remove_own_folder, scratch_folder, write_new
-from casemill.session import estimated_bytes
+from casemill.session import default_settings, estimated_bytes, shuffle_partitions
 from casemill.sources.folders import Folder
 
 LEDGER = "_ledger"
@@ -32,6 +32,9 @@ LEDGER = "_ledger"
 # The size of the files that compaction aims for.
 FILE_BYTES = 256 << 20
 
+# Sorting a task's rows by partition takes many times their stored size. With several files open, it needn't sort.
+COMPACTION_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 # The keys that upserts replaced in a table are kept as a table with this prefix.
 _REPLACED = "_replaced/"
 
@@ -224,8 +227,12 @@ class Update:
         """Replace a stored table by some or all of its rows, in files of about `file_bytes` within each partition."""
         entry = self._tables[table]
         files = max(math.ceil(estimated_bytes(self.store._scan(table, entry, "load")) / file_bytes), 1)
-        spread = rows.repartitionByRange(files, *entry.partition_by, F.xxhash64(*map(quoted, rows.columns)))
-        self.replace(table, spread, entry.partition_by)
+        if files == 1 and entry.partition_by:
+            spread = rows.repartition(shuffle_partitions(rows.sparkSession), *entry.partition_by)
+        else:
+            spread = rows.repartitionByRange(files, *entry.partition_by, F.xxhash64(*map(quoted, rows.columns)))
+        with default_settings(rows.sparkSession, COMPACTION_SETTINGS):
+            self.replace(table, spread, entry.partition_by)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to the table, creating it if necessary."""

@@ -15,7 +15,10 @@ def physical_plan(frame: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter has its `jobs`, `shuffled_rows`, `shuffled_bytes` and `written_rows`."""
+    """After the block, the counter has its `jobs`, `shuffled_rows`, `shuffled_bytes` and `written_rows`.
+
+    `writers_memory` is what the tasks that wrote rows took to sort, join or aggregate them.
+    """
     context, tag, work = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -29,3 +32,4 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         work["shuffled_rows"] += stage.shuffleWriteRecords()
         work["shuffled_bytes"] += stage.shuffleWriteBytes()
         work["written_rows"] += stage.outputRecords()
+        work["writers_memory"] += stage.peakExecutionMemory() if stage.outputRecords() else 0

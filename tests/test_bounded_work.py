@@ -82,3 +82,13 @@ def test_a_repair_shuffles_only_the_rows_that_may_have_copies(spark, configure,
         assert store_distinct_rows({"rows": rows}, store).collect() == [("rows", 5_022, 5_002, 2)]
     assert set(store.read("rows").collect()) == set(rows.collect())
     assert work["shuffled_bytes"] < 40 * 5_000
+
+
+@pytest.mark.parametrize("file_bytes", [1 << 30, 40_000])
+def test_compaction_writes_rows_without_holding_them(spark, file_bytes):
+    store, rows = Store(spark), spark.range(20_000, numPartitions=2).selectExpr("id", "int(id % 3) AS year")
+    store.save("rows", rows, ["year"])
+    with work_done(spark) as work:
+        store.compact("rows", file_bytes)
+    assert sorted(store.read("rows").collect()) == rows.collect()
+    assert (work["written_rows"], work["writers_memory"]) == (20_000, 0)
