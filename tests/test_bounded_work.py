@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casemill.jobs.discover import store_census, store_undeclared_values
 from casemill.jobs.repair import store_distinct_rows
+from casemill.jobs.undeclared import load_with_undeclared
 from casemill.scratch import materialize
 from casemill.sources import landing
 from casemill.sources.landing import ReportFiles, land_files, read_landed_files
@@ -92,3 +93,10 @@ def test_compaction_writes_rows_without_holding_them(spark, file_bytes):
         store.compact("rows", file_bytes)
     assert sorted(store.read("rows").collect()) == rows.collect()
     assert (work["written_rows"], work["writers_memory"]) == (20_000, 0)
+
+
+@pytest.mark.usefixtures("small_batches_only")
+def test_undeclared_columns_are_gathered_in_small_batches(spark, long_files):
+    store = Store(spark)
+    load_with_undeclared(ReportFiles.of(long_files), store)
+    assert store.read("drugs").select("`extra/codes`").collect() == [("0",)] * 60
