@@ -8,6 +8,7 @@ a very large case are aggregated where they were read.
 Every breakdown has the columns `feature`, `value`, `cases` and `deaths`. Null is a value like any other.
 """
 
+import math
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ from casemill.operators.skew import HotKeys
 from casemill.schema import CASE_ID, PROVENANCE
 from casemill.scratch import materialize
 
+# The values that one task reduces to one per case. Each takes 100 to 200 bytes of memory meanwhile.
+TASK_OBSERVATIONS = 1_000_000
+
 
 def features_of(table: DataFrame, excluded: Collection[str]) -> list[str]:
     """The table's columns except the excluded ones and those that record where a row came from."""
@@ -45,7 +49,7 @@ def flag_breakdown(rows: DataFrame, patients: DataFrame, bad_cases: DataFrame, f
     so it can exceed `cases`. The join's pairs are never formed: each row is weighted by its case's flags.
     """
     flags = sound_cases(patients, bad_cases, F.count("seriousnessdeath").alias("deaths"))
-    return _weighted_totals(observations(rows, flags, packed(features)), features, within_case=F.sum)
+    return _weighted_totals(observations(rows, flags, features), features, within_case=F.sum)
 
 
 def case_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str], *totals: Column) -> DataFrame:
@@ -62,7 +66,7 @@ def death_and_flag_breakdown(
 ) -> DataFrame:
     """`case_breakdown` with `death_flags`, the `deaths` of `flag_breakdown`, from the same pass."""
     cases = sound_cases(patients, bad_cases, F.count("seriousnessdeath").alias("death_flags"))
-    flags, parts = F.sum("death_flags").alias("death_flags"), observations(rows, cases, packed(features))
+    flags, parts = F.sum("death_flags").alias("death_flags"), observations(rows, cases, features)
     per_case = union_all(part.groupBy(CASE_ID, "died", "place", "value").agg(flags) for part in parts)
     return with_feature_names(per_case.groupBy("place", "value").agg(*cases_and_deaths(), flags), features)
 
@@ -71,7 +75,7 @@ def element_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str]
     """`case_breakdown` for list features, counting a case under every non-null element."""
     elements = union_all(
         lists.withColumn("value", F.explode("value")).where("value IS NOT NULL").distinct()
-        for lists in observations(rows, cases, packed(features, "array<string>"))
+        for lists in observations(rows, cases, features, "array<string>")
     )
     return with_feature_names(elements.groupBy("place", "value").agg(*cases_and_deaths()), features)
 
@@ -85,18 +89,30 @@ def cohort_breakdown(rows: DataFrame, cases: DataFrame, features: Sequence[str],
     return case_breakdown(rows, cohort, features).withColumn("cohort_share", share)
 
 
-def observations(rows: DataFrame, cases: DataFrame, values: Column) -> list[DataFrame]:
-    """The `packed` values of the rows of `cases` as `place` and `value`, beside the case's own columns.
+def observations(
+    rows: DataFrame, cases: DataFrame, features: Sequence[str], data_type: str = "string"
+) -> list[DataFrame]:
+    """The features of the rows of `cases` as `place` and `value`, beside the case's own columns.
 
     They come in parts that share no case. Aggregate each part per case before putting them together.
     """
-    rows = rows.where(F.col(CASE_ID).isNotNull()).select(CASE_ID, values.alias("values"))
-    return [_unpivot(part) for part in HotKeys.find(rows, CASE_ID).join_parts(rows, cases, cluster=True)]
+    rows = rows.where(F.col(CASE_ID).isNotNull()).select(CASE_ID, packed(features, data_type).alias("values"))
+    parts = HotKeys.find(rows, CASE_ID).join_parts(rows, cases, cluster=True, tasks=unpivoting_tasks(rows, features))
+    return [_unpivot(part) for part in parts]
+
+
+def unpivoting_tasks(rows: DataFrame, features: Sequence[str]) -> int | None:
+    """How many tasks leave each about `TASK_OBSERVATIONS` values of the rows; None if there are no more in all.
+
+    Spark sizes tasks by the compressed rows that it shuffles, which say little about the memory their values take.
+    """
+    tasks = math.ceil(rows.count() * len(features) / TASK_OBSERVATIONS)
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
 def distinct_observations(rows: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per case, `place` of a feature and `value`, beside the case's own columns."""
-    return union_all(part.distinct() for part in observations(rows, cases, packed(features)))
+    return union_all(part.distinct() for part in observations(rows, cases, features))
 
 
 def with_feature_names(totals: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -65,19 +65,22 @@ class HotKeys:
         return union_all(self.join_parts(rows, lookup, how))
 
     def join_parts(
-        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", cluster: bool = False
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", cluster: bool = False, tasks: int | None = None
     ) -> list[DataFrame]:
         """The result of `join` in parts that share no key. Hot rows stay put and their partners come to them.
 
         With `cluster`, the ordinary part is partitioned by key however Spark chooses to join it, so that it
-        can be exploded and aggregated per key without another shuffle.
+        can be exploded and aggregated per key without another shuffle. `tasks` also sets the number of its partitions.
         """
         keys = list(self.keys)
+        if not self and tasks:
+            # Spark would make the rows follow the lookup's partitions if those were different.
+            return [rows.repartition(tasks, *keys).join(lookup.repartition(tasks, *keys), keys, how)]
         if not self:
             return [(rows.repartition(*keys) if cluster else rows).join(lookup, keys, how)]
         ordinary, hot = self.split(rows)
         partners = F.broadcast(self.split(lookup)[1])
-        return [*HotKeys(self.keys).join_parts(ordinary, lookup, how, cluster), hot.join(partners, keys, how)]
+        return [*HotKeys(self.keys).join_parts(ordinary, lookup, how, cluster, tasks), hot.join(partners, keys, how)]
 
 
 # For rows that are known to have no key too large for one task.

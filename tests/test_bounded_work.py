@@ -1,6 +1,7 @@
 """What one task holds, and what a job shuffles, stay small as the input grows. All reports here are made up."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from casemill.jobs.discover import store_census, store_undeclared_values
 from casemill.jobs.repair import store_distinct_rows
 from casemill.jobs.undeclared import load_with_undeclared
+from casemill.operators import breakdown
+from casemill.operators.cases import all_cases
 from casemill.scratch import materialize
 from casemill.sources import landing
 from casemill.sources.landing import ReportFiles, land_files, read_landed_files
 from casemill.sources.store import Store
-from tests.measuring import work_done
+from tests.measuring import physical_plan, work_done
 
 
 @pytest.fixture
@@ -100,3 +103,21 @@ def test_undeclared_columns_are_gathered_in_small_batches(spark, long_files):
     store = Store(spark)
     load_with_undeclared(ReportFiles.of(long_files), store)
     assert store.read("drugs").select("`extra/codes`").collect() == [("0",)] * 60
+
+
+@pytest.fixture
+def many_reports(spark, monkeypatch, no_broadcasts):
+    """So many reports that their two features make 70 tasks' worth of values."""
+    monkeypatch.setattr(breakdown, "TASK_OBSERVATIONS", 20, raising=False)
+    reports = spark.range(700).selectExpr("string(id) AS safetyreportid", "'1' AS seriousnessdeath", "'x' a", "'y' b")
+    return materialize(reports)
+
+
+def tasks_by_case(frame) -> int:
+    return max(map(int, re.findall(r"hashpartitioning\(safetyreportid#\d+, (\d+)\)", physical_plan(frame))))
+
+
+def test_a_case_breakdown_gets_more_tasks_for_more_values(many_reports):
+    totals = breakdown.case_breakdown(many_reports, all_cases(many_reports), ["a", "b"])
+    assert tasks_by_case(totals) >= 70
+    assert sorted(totals.collect()) == [("a", "x", 700, 700), ("b", "y", 700, 700)]
