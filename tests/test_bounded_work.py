@@ -11,6 +11,7 @@ from casemill.jobs.repair import store_distinct_rows
 from casemill.jobs.undeclared import load_with_undeclared
 from casemill.operators import breakdown
 from casemill.operators.cases import all_cases
+from casemill.operators.outcomes import standardized_death_ratios
 from casemill.scratch import materialize
 from casemill.sources import landing
 from casemill.sources.landing import ReportFiles, land_files, read_landed_files
@@ -121,3 +122,10 @@ def test_a_case_breakdown_gets_more_tasks_for_more_values(many_reports):
     totals = breakdown.case_breakdown(many_reports, all_cases(many_reports), ["a", "b"])
     assert tasks_by_case(totals) >= 70
     assert sorted(totals.collect()) == [("a", "x", 700, 700), ("b", "y", 700, 700)]
+
+
+def test_death_ratios_get_more_tasks_for_more_values(many_reports):
+    cases = all_cases(many_reports).withColumns({"age_years": F.lit(50.0), "patientsex": F.lit("1")})
+    ratios = standardized_death_ratios(many_reports, cases, ["a", "b"])
+    assert tasks_by_case(ratios) >= 70
+    assert ratios.select("cases", "death_ratio").collect() == [(700, 1.0)] * 2
