@@ -12,6 +12,7 @@ from casemill.jobs.undeclared import load_with_undeclared
 from casemill.operators import breakdown
 from casemill.operators.cases import all_cases
 from casemill.operators.outcomes import standardized_death_ratios
+from casemill.operators.stability import yearly_shift
 from casemill.scratch import materialize
 from casemill.sources import landing
 from casemill.sources.landing import ReportFiles, land_files, read_landed_files
@@ -114,18 +115,25 @@ def many_reports(spark, monkeypatch, no_broadcasts):
     return materialize(reports)
 
 
-def tasks_by_case(frame) -> int:
-    return max(map(int, re.findall(r"hashpartitioning\(safetyreportid#\d+, (\d+)\)", physical_plan(frame))))
+def tasks_by_case(plan: str) -> int:
+    return max(map(int, re.findall(r"hashpartitioning\(safetyreportid#\d+, (\d+)\)", plan)))
 
 
 def test_a_case_breakdown_gets_more_tasks_for_more_values(many_reports):
     totals = breakdown.case_breakdown(many_reports, all_cases(many_reports), ["a", "b"])
-    assert tasks_by_case(totals) >= 70
+    assert tasks_by_case(physical_plan(totals)) >= 70
     assert sorted(totals.collect()) == [("a", "x", 700, 700), ("b", "y", 700, 700)]
 
 
 def test_death_ratios_get_more_tasks_for_more_values(many_reports):
     cases = all_cases(many_reports).withColumns({"age_years": F.lit(50.0), "patientsex": F.lit("1")})
     ratios = standardized_death_ratios(many_reports, cases, ["a", "b"])
-    assert tasks_by_case(ratios) >= 70
+    assert tasks_by_case(physical_plan(ratios)) >= 70
     assert ratios.select("cases", "death_ratio").collect() == [(700, 1.0)] * 2
+
+
+def test_yearly_shifts_get_more_tasks_for_more_values(many_reports, written_plans):
+    cases = all_cases(many_reports).withColumn("received", F.expr("make_date(2010 + int(safetyreportid) % 2, 1, 1)"))
+    shifts = yearly_shift(many_reports, cases, ["a", "b"])
+    assert tasks_by_case(written_plans[-1]) >= 70
+    assert shifts.select("received_year", "n_observations", "shift").collect() == [(2011, 350, 0.0)] * 2
