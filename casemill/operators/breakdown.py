@@ -38,7 +38,8 @@ def report_breakdown(patients: DataFrame, bad_cases: DataFrame, features: Sequen
     """
     death = reports_death() & F.col(CASE_ID).isNotNull()
     rows = patients.select(CASE_ID, death.cast("long").alias("deaths"), packed(features).alias("values"))
-    parts = HotKeys.find(patients, CASE_ID).join_parts(rows, case_ids(bad_cases), "left_anti", cluster=True)
+    hot, tasks = HotKeys.find(patients, CASE_ID), unpivoting_tasks(patients, features)
+    parts = hot.join_parts(rows, case_ids(bad_cases), "left_anti", cluster=True, tasks=tasks)
     return _weighted_totals([_unpivot(part) for part in parts], features, within_case=F.max)
 
 

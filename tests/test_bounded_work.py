@@ -137,3 +137,9 @@ def test_yearly_shifts_get_more_tasks_for_more_values(many_reports, written_plan
     shifts = yearly_shift(many_reports, cases, ["a", "b"])
     assert tasks_by_case(written_plans[-1]) >= 70
     assert shifts.select("received_year", "n_observations", "shift").collect() == [(2011, 350, 0.0)] * 2
+
+
+def test_a_report_breakdown_gets_more_tasks_for_more_values(many_reports):
+    totals = breakdown.report_breakdown(many_reports, many_reports.where("safetyreportid = '0'"), ["a", "b"])
+    assert tasks_by_case(physical_plan(totals)) >= 70
+    assert sorted(totals.collect()) == [("a", "x", 699, 699), ("b", "y", 699, 699)]
