@@ -4,7 +4,7 @@ Members are first compared with their bucket's leader, which settles a crowd of
 left is exact too: members outside a bucket's largest component are compared with all others, in bounded tiles.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.llm.documents import prompt_cleanup, stored
@@ -31,6 +31,27 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """`bucket` and `node` of those `shared_buckets` that may hold further links after their leaders'.
+
+    A bucket can't if all its members are of one component, or if they all meet in a larger bucket anyway. `outside`
+    counts the members that are not in the bucket's largest component.
+    """
+    largest = F.max(F.struct("size", "bucket")).over(Window.partitionBy("node"))["bucket"]
+    once = members.where("size > 2").select("bucket", "node", "size").repartition("node").distinct()
+    labelled = stored(with_component(once, components).select("bucket", "node", "component", largest.alias("largest")))
+    parts = labelled.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.min("largest").alias("first"), F.max("largest").alias("last")
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.sum("size").alias("size"),
+        (F.sum("size") - F.max("size")).alias("outside"),
+        F.expr("min(first) = max(last) AND min(first) != bucket").alias("covered"),
+    )
+    sizes = stored(buckets.where("outside > 0 AND NOT covered").drop("covered"))
+    return stored(counted_join(labelled.select("bucket", "node"), sizes, "bucket", count="size").drop("size"))
+
+
 def open_tiles(members: DataFrame, components: DataFrame, block_load: int) -> DataFrame:
     """Copy the `members` (`bucket`, `node`, `load`) into tiles in which any two of different components meet.
 

@@ -3,8 +3,9 @@
 A line is normalized to its words: runs of letters and digits in lower case. Equal lines are collapsed first. Distinct
 lines are then put into buckets of two kinds. Combinations of blocks of a 64-bit SimHash gather the closest copies
 (Manku, Jain and Das Sarma, WWW 2007). Short runs of words, chosen so that any two similar lines have one in common,
-find all the rest (prefix filtering; Xiao, Wang and Lin, VLDB 2008). Candidates are verified by edit distance over
-words, and the verified links are closed into groups, which are those that a comparison of all pairs would give.
+find all the rest (prefix filtering; Xiao, Wang and Lin, VLDB 2008). A run that many unlike lines share is divided
+further by their rarest words. Candidates are verified by edit distance over words, and the verified links are closed
+into groups, which are those that a comparison of all pairs would give.
 
 Texts are shuffled only to fetch the distinct lines and to rewrite documents. All other steps move hashes and numbers.
 """
@@ -18,10 +19,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.nested import with_value
-from casemill.llm.documents import document_key, keyed_rows, numbered, prompt_cleanup, stored
-from casemill.llm.grouping import TILE, components_of, merge_components, open_tiles, shared_buckets
-from casemill.operators.skew import HotKeys, lookup_join
+from casemill.llm.documents import document_key, keyed_rows, prompt_cleanup, stored
+from casemill.llm.grouping import (
+    TILE,
+    components_of,
+    merge_components,
+    open_buckets,
+    open_tiles,
+    shared_buckets,
+    with_component,
+)
+from casemill.operators.shaping import union_all
+from casemill.operators.skew import HotKeys, counted_join, lookup_join
 from casemill.scratch import job_scratch, scratch_folder, write_new
+from casemill.session import estimated_bytes, fits_broadcast
 
 _WORD = r"[\p{LD}\p{M}]+"
 _BITS = 64
@@ -33,9 +44,24 @@ _PIECE_WORDS = 500
 _CODE_HASH = 0x03FF03FF
 _CODE_LENGTH_SHIFT = 26
 
+# A line's number has its count of words, up to 255, in its highest bits.
+_NODE_LENGTH_SHIFT = 55
+
 # The columns of a 256-bit map of a line's words.
 _BITMAP = tuple(f"bits_{part}" for part in range(4))
 
+# Longer lines fill that map, so they also get one of at least two bits a word, in up to so many numbers.
+_LONG_WORDS = 128
+_WIDE_PARTS = 64
+
+# Keys and candidates are shuffled one part after another, each about as large as the stored codes, within these bounds.
+_MIN_PASS_BYTES = 64 << 20
+_MAX_PASSES = 16
+
+# What a word's share of the keys, and a row with a line's bitmaps, take up in a shuffle.
+_KEY_BYTES = 12
+_OUTLINE_BYTES = 80
+
 # The share of lines from which buckets too large for one task are recognized. It affects only the plan.
 _PLANNING_SHARE = 0.02
 
@@ -143,7 +169,10 @@ def _rewritten(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
 def _surviving_lines(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The first `place` of every group."""
     equal = fingerprint_lines(docs).groupBy("content", "fingerprint", "n_words")
-    lines = numbered(equal.agg(F.min("place").alias("place")).drop("content"), "node")
+    # Shorter lines get smaller numbers, so a bucket is led by the line with the least besides what its members share.
+    length = F.least("n_words", F.lit(255)).cast("long")
+    node = F.shiftleft(length, _NODE_LENGTH_SHIFT) + F.monotonically_increasing_id()
+    lines = stored(equal.agg(F.min("place").alias("place")).drop("content").withColumn("node", node))
     spark = docs.sparkSession
     folder = scratch_folder(spark, "components")
     with job_scratch(spark), prompt_cleanup(spark):
@@ -157,29 +186,60 @@ def _surviving_lines(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
 def _link_similar(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The `component` of each distinct line that is linked to another."""
     editable = lines.where(likeness.allowed_edits(F.col("n_words") + 1) > 0)
-    coded = _coded(docs, editable)
-    outlines = coded.select("node", "n_words", *_BITMAP)
+    coded = _coded(docs, editable, likeness)
+    outlines = _outlines(coded)
     others = outlines.toDF("other", *[f"other_{name}" for name in outlines.columns[1:]])
 
+    def near_leaders(led: DataFrame) -> DataFrame:
+        pairs = lookup_join(led, others, "other").join(outlines, "node")
+        return stored(pairs.where(_within_reach(likeness)).select("node", "other"))
+
+    def links_to_leaders(members: DataFrame) -> DataFrame:
+        longer, shorter = (F.shiftright(name, _NODE_LENGTH_SHIFT) for name in ("node", "leader"))
+        fitting = members.where("node != leader").where(longer - shorter <= likeness.allowed_edits(longer))
+        led = stored(fitting.selectExpr("node", "leader AS other").distinct())
+        pairs = union_all(map(near_leaders, _in_parts(led, "node", led.count() * _OUTLINE_BYTES, coded)))
+        return _verified(pairs, coded, likeness)
+
+    def near_in_tiles(tiles: DataFrame) -> DataFrame:
+        tiles = tiles.join(outlines, "node")
+        lower = tiles.where("block = low").select(*TILE, "component", *outlines.columns)
+        higher = tiles.where("block = high").select(*lower.columns).toDF(*TILE, "other_component", *others.columns)
+        once = F.expr("component != other_component AND (low != high OR node < other)")
+        pairs = lower.join(higher, list(TILE)).where(once & _within_reach(likeness))
+        return stored(pairs.select("node", "other", "component", "other_component").distinct())
+
     blocks = editable.select("node", F.explode(F.array(*map(_bucket, likeness.key_masks()))).alias("bucket"))
     members = _run_buckets(coded, likeness)
-    led = shared_buckets(blocks).unionByName(members).where("node != leader").selectExpr("node", "leader AS other")
-    pairs = lookup_join(stored(led.distinct()), others, "other").join(outlines, "node")
-    components = components_of(_verified(pairs.where(_within_reach(likeness)).select("node", "other"), coded, likeness))
+    components = components_of(links_to_leaders(shared_buckets(blocks).unionByName(members)))
 
     # Similar lines always share a run's bucket, so the SimHash buckets need no further search.
-    crowded = members.where("size > 2").selectExpr("bucket", "node", "1 AS load")
-    tiles = stored(open_tiles(crowded, components, _BLOCK_LINES)).join(outlines, "node")
-    lower = tiles.where("block = low").select(*TILE, "component", *outlines.columns)
-    higher = tiles.where("block = high").select(*lower.columns).toDF(*TILE, "other_component", *others.columns)
-    once = F.expr("component != other_component AND (low != high OR node < other)")
-    pairs = lower.join(higher, list(TILE)).where(once & _within_reach(likeness))
-    links = _verified(pairs.select("node", "other", "component", "other_component").distinct(), coded, likeness)
+    members = open_buckets(members, components)
+    if members.isEmpty():
+        return components
+    crowded = F.col("outside") > _BLOCK_LINES
+    if not members.where(crowded).isEmpty():
+        divided = _word_buckets(members.where(crowded), coded, likeness)
+        links = stored(links_to_leaders(divided))
+        for _ in range(2):
+            links = with_component(links, components).selectExpr("other AS node", "component AS other")
+        components = merge_components(components, links.where("node != other"))
+        members = members.where(~crowded).unionByName(open_buckets(divided, components))
+
+    tiles = stored(open_tiles(members.selectExpr("bucket", "node", "1 AS load"), components, _BLOCK_LINES))
+    pairs = union_all(map(near_in_tiles, _in_parts(tiles, "bucket", 2 * tiles.count() * _OUTLINE_BYTES, coded)))
+    links = _verified(pairs, coded, likeness)
     return merge_components(components, links.selectExpr("component AS node", "other_component AS other"))
 
 
-def _coded(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """`node` and `n_words` of some lines, with the `codes` of their words and the bitmap of those."""
+def _in_parts(rows: DataFrame, key: str, shuffled_bytes: int, coded: DataFrame) -> list[DataFrame]:
+    """The rows in parts that share no `key`, so that the disk needs to hold only one part's shuffle at a time."""
+    parts = min(shuffled_bytes // max(estimated_bytes(coded), _MIN_PASS_BYTES) + 1, _MAX_PASSES)
+    return [rows.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part) for part in range(parts)]
+
+
+def _coded(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """`node` and `n_words` of some lines, with the `codes` of their words and the `least_weight` of their keys."""
     wanted = lines.groupBy("place.doc").agg(F.expr("collect_list(struct(node, n_words, place.line)) AS wanted"))
     holders = docs.select(document_key(), "text").join(wanted.hint("shuffle_hash"), "doc")
     # Repeated rows hold the same lines.
@@ -195,74 +255,134 @@ def _coded(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     picked = holders.select(F.inline(with_value(F.split("text", "\n"), pick)))
     coded = picked.select("node", "n_words", _computed(F.transform(_words(F.col("line")), code).alias("codes")))
-    bitmap = [
-        f"aggregate(codes, 0L, (bits, code) -> if((code & 192) = {64 * part}, bits | shiftleft(1L, code & 63), bits))"
-        for part in range(len(_BITMAP))
-    ]
-    return stored(coded.withColumns(dict(zip(_BITMAP, map(F.expr, bitmap), strict=True))))
-
+    return stored(coded.withColumn("least_weight", _least_weight(likeness)))
+
+
+def _among(coded: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The coded lines that `nodes` names. If those are few, no codes are shuffled."""
+    nodes = stored(nodes.select("node").distinct())
+    return coded.join(nodes if fits_broadcast(nodes) else nodes.hint("shuffle_hash"), "node", "left_semi")
+
+
+def _outlines(coded: DataFrame) -> DataFrame:
+    """Each line's `node`, `n_words` and bitmap of its words, and for a long line `wide_bits`, a larger such map."""
+    words = coded.select("node", "n_words", F.explode("codes").alias("code"))
+    bit = "shiftleft(1L, code & 63)"
+    parts = [f"bit_or(if((code & 192) = {64 * part}, {bit}, 0L)) AS {name}" for part, name in enumerate(_BITMAP)]
+    narrow = words.groupBy("node", "n_words").agg(*map(F.expr, parts))
+
+    size = F.expr(f"least(shiftleft(1, int(ceil(log2(n_words / 32)))), {_WIDE_PARTS})").alias("size")
+    long_lines = coded.where(F.col("n_words") > _LONG_WORDS).select("node", size, "codes")
+    filled = (
+        long_lines.select("node", "size", F.explode("codes").alias("code"))
+        .groupBy("node", "size", F.pmod(F.hash("code"), "size").alias("part"))
+        .agg(F.expr(f"bit_or({bit}) AS bits"))
+        .groupBy("node", "size")
+        .agg(F.expr("map_from_entries(collect_list(struct(part, bits))) AS parts"))
+    )
+    wide = filled.selectExpr("node", "transform(sequence(0, size - 1), part -> nvl(parts[part], 0L)) AS wide_bits")
+    return stored(narrow.join(wide, "node", "left"))
 
-def _run_keys(likeness: LineLikeness) -> Column:
-    """Keys of some runs of a line's `codes`, among which is one that any similar line chooses too.
 
-    Each word has one run: itself and its neighbours. An edit spoils at most `width` runs, so a similar line lacks at
-    most `width * (1 - min_similarity)` of a line's runs, and never all. All lines sort their runs in the same order and
-    take one more than can be lacking, which must include the first that two of them have in common. Runs with many
-    letters come first, because they are rare.
-    """
+def _run_offsets(likeness: LineLikeness) -> list[int]:
+    """Where a word's run lies: itself and as many neighbours as leave a similar line some run unspoilt."""
     slack = 1 - likeness.min_similarity
-    width = next((width for width in (3, 2) if width * (slack + _ROUNDING) < 1), 1)
+    return [0, -1, 1, 2][: next((width for width in (4, 3, 2) if width * (slack + _ROUNDING) < 1), 1)]
+
+
+def _run(at: Column, likeness: LineLikeness) -> list[Column]:
+    """The `codes` in the run of the word at a position, with 0 beyond the ends of the line."""
+    return [F.coalesce(F.get("codes", at + offset), F.lit(0)) for offset in _run_offsets(likeness)]
+
 
-    def key(code: Column, at: Column) -> Column:
-        run = [code, F.get("codes", at - 1), F.get("codes", at + 1)][:width]
-        letters = reduce(add, [F.coalesce(F.shiftright(word, _CODE_LENGTH_SHIFT), F.lit(0)) for word in run])
-        return F.shiftrightunsigned(F.xxhash64(*run), 16) - F.shiftleft(letters.cast("long"), _BITS - 16)
+def _weight(run: list[Column]) -> Column:
+    """A number that grows with the letters of a run, and so with its rarity."""
+    return reduce(add, [F.shiftright(code, 2) for code in run])
 
-    lacking = likeness.allowed_edits(F.col("n_words").cast("long") * width)
-    return F.slice(F.array_distinct(F.sort_array(F.transform("codes", key))), 1, lacking + 1)
+
+def _least_weight(likeness: LineLikeness) -> Column:
+    """The weight from which a line's runs are its keys, among which is one that any similar line has too.
+
+    An edit spoils at most `width` runs, so a similar line lacks at most `width * (1 - min_similarity)` of a line's
+    runs, and never all. Each line takes its heaviest runs, one more than can be lacking. Of two similar lines, the one
+    with the higher bound thus has a key that is a run of the other, and heavy enough to be a key there.
+    """
+    lacking = likeness.allowed_edits(F.col("n_words").cast("long") * len(_run_offsets(likeness)))
+    weights = F.transform("codes", lambda _, at: _weight(_run(at, likeness)))
+    return F.get(F.sort_array(weights), F.greatest(F.col("n_words") - lacking - 1, F.lit(0)))
 
 
 def _run_buckets(coded: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """The `shared_buckets` of the lines' runs. Most runs are alone in theirs, so they are shuffled only once."""
+    """The `shared_buckets` of the lines' keys. Most are alone in theirs, so they are shuffled only once.
+
+    A line that repeats a run is a member of its bucket that many times.
+    """
+    run = _run(F.col("at"), likeness)
+    key_bytes = (coded.agg(F.sum("n_words")).first()[0] or 0) * _KEY_BYTES
 
     def entries(lines: DataFrame) -> DataFrame:
-        keyed = lines.select("node", _run_keys(likeness).alias("keys"))
-        return keyed.select(F.explode_outer("keys").alias("bucket"), "node")
+        words = lines.select("*", F.posexplode("codes").alias("at", "code"))
+        return words.where(_weight(run) >= F.col("least_weight")).select(F.xxhash64(*run).alias("bucket"), "node")
 
     with prompt_cleanup(coded.sparkSession):
         hot = HotKeys.find(entries(coded.sample(_PLANNING_SHARE, seed=0)), "bucket")
     ordinary, crowds = hot.split(entries(coded))
     bucket = Window.partitionBy("bucket")
     facts = {"leader": F.min("node").over(bucket), "size": F.count("*").over(bucket)}
-    members = stored(ordinary.withColumns(facts).where("size > 1"))
+    parts = _in_parts(ordinary, "bucket", key_bytes, coded)
+    members = union_all(stored(part.withColumns(facts).where("size > 1")) for part in parts)
     return members.unionByName(shared_buckets(stored(crowds))) if hot else members
 
 
+def _word_buckets(members: DataFrame, coded: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Divide large buckets into `shared_buckets` by their members' rarest words, without parting similar lines.
+
+    Each line takes one word more than a similar line can lack, in one order for all. Words are counted among these
+    lines only, so whatever brought them together, such as a quoted passage, comes last.
+    """
+    bags = stored(_among(coded, members).select("node", with_value(F.sort_array("codes"), _occurrences).alias("bag")))
+    words = bags.select("node", F.explode("bag").alias("word"))
+    counted = counted_join(words, stored(words.groupBy("word").count()), "word", count="count")
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))
+    rarest = counted.groupBy("node").agg(F.slice(by_rarity, 1, likeness.allowed_edits(F.count("*")) + 1).alias("words"))
+    shared = stored(rarest.select("node", F.inline("words")).where("count > 1").drop("count"))
+    entries = members.join(shared, "node").select(F.xxhash64("bucket", "word").alias("bucket"), "node")
+    return shared_buckets(stored(entries))
+
+
 def _within_reach(likeness: LineLikeness) -> Column:
     """Whether two lines' lengths and bitmaps allow them to be similar.
 
     A bit that only one of them has stands for a word of it that must be replaced or deleted. The shorter line needs
-    insertions on top of that.
+    insertions on top of that. Of two wide maps, the smaller is repeated to the size of the larger.
     """
     longer = F.greatest("n_words", "other_n_words")
+    allowed = likeness.allowed_edits(longer)
 
     def least_edits(one: str, other: str) -> Column:
         missing = F.expr(" + ".join(f"bit_count({one}{part} & ~{other}{part})" for part in _BITMAP))
         return missing + longer - F.col(f"{one}n_words")
 
-    return F.greatest(least_edits("", "other_"), least_edits("other_", "")) <= likeness.allowed_edits(longer)
+    def wide_missing(one: str, other: str) -> Column:
+        counts = f"transform({one}, (bits, part) -> bit_count(bits & ~get({other}, part % size({other}))))"
+        return F.expr(f"aggregate({counts}, 0, (total, missing) -> total + missing)")
+
+    wide_edits = (
+        F.when(F.least("n_words", "other_n_words") <= _LONG_WORDS, 0)
+        .when(F.col("n_words") == longer, wide_missing("wide_bits", "other_wide_bits"))
+        .otherwise(wide_missing("other_wide_bits", "wide_bits"))
+    )
+    return (F.greatest(least_edits("", "other_"), least_edits("other_", "")) <= allowed) & (wide_edits <= allowed)
 
 
 def _verified(pairs: DataFrame, coded: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """The `pairs` whose `node` and `other` are similar, as strings with one character, of a million, for each word."""
+    """The stored `pairs` whose `node` and `other` are similar, as strings with one character, of a million, a word."""
 
     def surrogate_pair(code: Column) -> Column:
         return F.hex(code.bitwiseAND(_CODE_HASH).cast("long").bitwiseOR(0xD800DC00))
 
-    pairs = stored(pairs)
-    ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     characters = F.decode(F.unhex(F.array_join(F.transform("codes", surrogate_pair), "")), "UTF-16BE")
-    wanted = coded.join(ends.hint("shuffle_hash"), "node", "left_semi")
+    wanted = _among(coded, pairs.select(F.explode(F.array("node", "other")).alias("node")))
     bag = with_value(F.sort_array("codes"), _occurrences)
     spelled = stored(wanted.select("node", characters.alias("words"), bag.alias("bag")))
     both = lookup_join(pairs, spelled.toDF("other", "other_words", "other_bag"), "other").join(spelled, "node")

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from casemill.llm import line_dedup, queries
 from casemill.llm.line_dedup import LineLikeness, dedup_lines, drop_repeated_lines, fingerprint_lines
@@ -128,6 +129,38 @@ def test_a_crowd_too_large_for_one_task_is_one_group(spark, monkeypatch):
     assert rows_of(drop_repeated_lines(documents(spark, rows)).select("doc_id")) == [(0,)]
 
 
+def test_lines_that_only_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up lines that quote one passage after 18 words of their own, or after the 15 that may be edited."""
+    verified, verify = [], line_dedup._verified
+
+    def counting(pairs, *rest):
+        verified.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    passage = [f"quoted{at}" for at in range(60)]
+    rows = [(n, " ".join([*[f"w{n}x{at}" for at in range(18 if n < 400 else 15)], *passage])) for n in range(600)]
+    assert rows_of(drop_repeated_lines(documents(spark, rows)).agg(F.count("*"), F.max("doc_id"))) == [(401, 400)]
+    assert sum(verified) < 10 * len(rows)
+
+
+def test_divided_buckets_and_keys_in_several_passes_lose_no_link(spark, monkeypatch):
+    """Made-up lines around one passage, with lengths on both sides of those at which bitmaps change their size."""
+    monkeypatch.setattr(line_dedup, "_BLOCK_LINES", 8)
+    monkeypatch.setattr(line_dedup, "_MIN_PASS_BYTES", 1)
+    chance, lines = random.Random(2), []
+    for seed, own in enumerate([5, 10, 15, 20, 70, 80, 190, 200] * 2):
+        words = f"{prose(own, seed + 1)} {prose(40, 0)}".split()
+        for _ in range(3):
+            lines.append(" ".join(words))
+            for _ in range(len(words) // 4 + chance.randint(0, 1)):
+                words.insert(chance.randint(0, len(words)), f"new{chance.randrange(500)}")
+    rows = list(enumerate(lines))
+    expected, n_similar = brute_force(rows, LineLikeness())
+    assert n_similar > 10
+    assert_same_rows(rows_of(dedup_lines(documents(spark, rows))), expected)
+
+
 def test_the_sample_documents_equal_all_pairs(spark, small_sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(small_sample_dir, "documents")]
     expected, n_similar = brute_force(rows, LineLikeness())
