@@ -241,9 +241,12 @@ def _in_parts(rows: DataFrame, key: str, shuffled_bytes: int, coded: DataFrame)
 def _coded(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """`node` and `n_words` of some lines, with the `codes` of their words and the `least_weight` of their keys."""
     wanted = lines.groupBy("place.doc").agg(F.expr("collect_list(struct(node, n_words, place.line)) AS wanted"))
-    holders = docs.select(document_key(), "text").join(wanted.hint("shuffle_hash"), "doc")
+    # With plain numbers for keys, the window can use the join's partitions, so the texts are shuffled only once.
+    keys = {"id_hash": F.xxhash64("doc.doc_id"), "text_hash": F.col("doc.text_hash")}
+    texts, wanted = (side.withColumns(keys).drop("doc") for side in (docs.select(document_key(), "text"), wanted))
+    holders = texts.join(wanted.hint("shuffle_hash"), list(keys))
     # Repeated rows hold the same lines.
-    copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
     holders = holders.withColumn("copy", copy).where("copy = 1")
 
     def pick(texts: Column) -> Column:

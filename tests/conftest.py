@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.shuffle.sort.bypassMergeThreshold": "1",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
+        # Beyond this number Spark forgets skipped stages first, also those of the work that a test is measuring.
+        "spark.ui.retainedStages": "1000000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -10,10 +10,12 @@ import xxhash
 from pyspark.sql import functions as F
 
 from casemill.llm import line_dedup, queries
+from casemill.llm.documents import stored
 from casemill.llm.line_dedup import LineLikeness, dedup_lines, drop_repeated_lines, fingerprint_lines
 from casemill.operators.skew import MIN_HOT_ROWS
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, replaced, smallest_connected, words_of
+from tests.measuring import work_done
 from tests.tables import read_rows
 
 
@@ -161,6 +163,16 @@ def test_divided_buckets_and_keys_in_several_passes_lose_no_link(spark, monkeypa
     assert_same_rows(rows_of(dedup_lines(documents(spark, rows))), expected)
 
 
+def test_texts_are_shuffled_once_to_fetch_their_lines(spark):
+    docs = stored(documents(spark, [(n, prose(5_000, n)) for n in range(20)]))
+    lines = stored(fingerprint_lines(docs).withColumn("node", F.monotonically_increasing_id()))
+    with work_done(spark) as once:
+        stored(docs.repartition("doc_id"))
+    with work_done(spark) as coding:
+        assert line_dedup._coded(docs, lines, LineLikeness()).count() == 20
+    assert coding["shuffled_bytes"] < 1.5 * once["shuffled_bytes"]
+
+
 def test_the_sample_documents_equal_all_pairs(spark, small_sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(small_sample_dir, "documents")]
     expected, n_similar = brute_force(rows, LineLikeness())
