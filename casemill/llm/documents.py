@@ -1,11 +1,12 @@
 """How operators tell documents apart, carry their columns along and store what they find out on the way."""
 
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.scratch import materialize
+from casemill.scratch import job_scratch, materialize, scratch_folder, write_new
 from casemill.session import default_settings
 
 
@@ -30,6 +31,16 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def stored_results(spark: SparkSession, compute: Callable[[], Sequence[DataFrame]]) -> list[DataFrame]:
+    """Store the frames that `compute` returns, and free the space of whatever it stored on the way."""
+    folder = scratch_folder(spark, "results")
+    with job_scratch(spark), prompt_cleanup(spark):
+        frames = {f"{folder}/{number}": frame for number, frame in enumerate(compute())}
+        for path, frame in frames.items():
+            write_new(frame, path)
+    return [spark.read.schema(frame.schema).parquet(path) for path, frame in frames.items()]
+
+
 def numbered(frame: DataFrame, name: str) -> DataFrame:
     """`stored`, with a column of unique numbers. Being stored, they stay the same when a task is repeated."""
     return stored(frame.withColumn(name, F.monotonically_increasing_id()))

@@ -2,24 +2,22 @@
 
 A line is normalized to its words: runs of letters and digits in lower case. Equal lines are collapsed first. Distinct
 lines are then put into buckets of two kinds. Combinations of blocks of a 64-bit SimHash gather the closest copies
-(Manku, Jain and Das Sarma, WWW 2007). Short runs of words, chosen so that any two similar lines have one in common,
-find all the rest (prefix filtering; Xiao, Wang and Lin, VLDB 2008). A run that many unlike lines share is divided
-further by their rarest words. Candidates are verified by edit distance over words, and the verified links are closed
-into groups, which are those that a comparison of all pairs would give.
+(Manku, Jain and Das Sarma, WWW 2007). Each line's rarest runs of words, so many that any two similar lines have one in
+common, find all the rest (prefix filtering; Xiao, Wang and Lin, VLDB 2008). A run that many unlike lines share is
+divided further by their rarest words. Candidates are verified by edit distance over words, and the verified links are
+closed into groups, which are those that a comparison of all pairs would give.
 
 Texts are shuffled only to fetch the distinct lines and to rewrite documents. All other steps move hashes and numbers.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.nested import with_value
-from casemill.llm.documents import document_key, keyed_rows, prompt_cleanup, stored
+from casemill.llm.documents import document_key, keyed_rows, prompt_cleanup, stored, stored_results
 from casemill.llm.grouping import (
     TILE,
     components_of,
@@ -31,7 +29,6 @@ from casemill.llm.grouping import (
 )
 from casemill.operators.shaping import union_all
 from casemill.operators.skew import HotKeys, counted_join, lookup_join
-from casemill.scratch import job_scratch, scratch_folder, write_new
 from casemill.session import estimated_bytes, fits_broadcast
 
 _WORD = r"[\p{LD}\p{M}]+"
@@ -40,9 +37,12 @@ _ROUNDING = 1e-9
 _BLOCK_LINES = 256
 _PIECE_WORDS = 500
 
-# A word's code has 20 bits of its hash, placed as in a surrogate pair, and above them its length.
-_CODE_HASH = 0x03FF03FF
-_CODE_LENGTH_SHIFT = 26
+# With up to so many lines outside its largest component, a bucket has few enough pairs to list them.
+_FEW_OUTSIDE = 32
+
+# A word's code has 31 bits of its hash. Twenty of them, placed as in a surrogate pair, spell it as one character.
+_CODE_BITS = 0x7FFFFFFF
+_CHARACTER_BITS = 0x03FF03FF
 
 # A line's number has its count of words, up to 255, in its highest bits.
 _NODE_LENGTH_SHIFT = 55
@@ -58,8 +58,9 @@ _WIDE_PARTS = 64
 _MIN_PASS_BYTES = 64 << 20
 _MAX_PASSES = 16
 
-# What a word's share of the keys, and a row with a line's bitmaps, take up in a shuffle.
-_KEY_BYTES = 12
+# What a word's run, a spelled word, and a row with a line's bitmaps take up in a shuffle.
+_KEY_BYTES = 15
+_SPELLED_BYTES = 8
 _OUTLINE_BYTES = 80
 
 # The share of lines from which buckets too large for one task are recognized. It affects only the plan.
@@ -173,45 +174,27 @@ def _surviving_lines(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     length = F.least("n_words", F.lit(255)).cast("long")
     node = F.shiftleft(length, _NODE_LENGTH_SHIFT) + F.monotonically_increasing_id()
     lines = stored(equal.agg(F.min("place").alias("place")).drop("content").withColumn("node", node))
-    spark = docs.sparkSession
-    folder = scratch_folder(spark, "components")
-    with job_scratch(spark), prompt_cleanup(spark):
-        linked = _link_similar(docs, lines, likeness)
-        write_new(linked, folder)
-    components = spark.read.schema(linked.schema).parquet(folder)
+    (components,) = stored_results(docs.sparkSession, lambda: [_link_similar(docs, lines, likeness)])
     firsts = lines.join(components, "node").groupBy("component").agg(F.min("place").alias("place"))
     return lines.join(components, "node", "left_anti").select("place").union(firsts.select("place"))
 
 
 def _link_similar(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The `component` of each distinct line that is linked to another."""
-    editable = lines.where(likeness.allowed_edits(F.col("n_words") + 1) > 0)
-    coded = _coded(docs, editable, likeness)
+    close, members, coded = stored_results(docs.sparkSession, lambda: _candidates(docs, lines, likeness))
     outlines = _outlines(coded)
-    others = outlines.toDF("other", *[f"other_{name}" for name in outlines.columns[1:]])
 
     def near_leaders(led: DataFrame) -> DataFrame:
-        pairs = lookup_join(led, others, "other").join(outlines, "node")
-        return stored(pairs.where(_within_reach(likeness)).select("node", "other"))
+        return stored(_with_both(led, outlines).where(_within_reach(likeness)).select("node", "other"))
 
     def links_to_leaders(members: DataFrame) -> DataFrame:
         longer, shorter = (F.shiftright(name, _NODE_LENGTH_SHIFT) for name in ("node", "leader"))
         fitting = members.where("node != leader").where(longer - shorter <= likeness.allowed_edits(longer))
         led = stored(fitting.selectExpr("node", "leader AS other").distinct())
         pairs = union_all(map(near_leaders, _in_parts(led, "node", led.count() * _OUTLINE_BYTES, coded)))
-        return _verified(pairs, coded, likeness)
-
-    def near_in_tiles(tiles: DataFrame) -> DataFrame:
-        tiles = tiles.join(outlines, "node")
-        lower = tiles.where("block = low").select(*TILE, "component", *outlines.columns)
-        higher = tiles.where("block = high").select(*lower.columns).toDF(*TILE, "other_component", *others.columns)
-        once = F.expr("component != other_component AND (low != high OR node < other)")
-        pairs = lower.join(higher, list(TILE)).where(once & _within_reach(likeness))
-        return stored(pairs.select("node", "other", "component", "other_component").distinct())
+        return _similar_pairs(pairs, coded, likeness)
 
-    blocks = editable.select("node", F.explode(F.array(*map(_bucket, likeness.key_masks()))).alias("bucket"))
-    members = _run_buckets(coded, likeness)
-    components = components_of(links_to_leaders(shared_buckets(blocks).unionByName(members)))
+    components = components_of(links_to_leaders(close.unionByName(members)))
 
     # Similar lines always share a run's bucket, so the SimHash buckets need no further search.
     members = open_buckets(members, components)
@@ -220,16 +203,108 @@ def _link_similar(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) ->
     crowded = F.col("outside") > _BLOCK_LINES
     if not members.where(crowded).isEmpty():
         divided = _word_buckets(members.where(crowded), coded, likeness)
-        links = stored(links_to_leaders(divided))
+        links = stored(links_to_leaders(_apart_from_leader(divided, components)))
         for _ in range(2):
             links = with_component(links, components).selectExpr("other AS node", "component AS other")
         components = merge_components(components, links.where("node != other"))
         members = members.where(~crowded).unionByName(open_buckets(divided, components))
 
-    tiles = stored(open_tiles(members.selectExpr("bucket", "node", "1 AS load"), components, _BLOCK_LINES))
-    pairs = union_all(map(near_in_tiles, _in_parts(tiles, "bucket", 2 * tiles.count() * _OUTLINE_BYTES, coded)))
-    links = _verified(pairs, coded, likeness)
-    return merge_components(components, links.selectExpr("component AS node", "other_component AS other"))
+    tiles = stored(open_tiles(members.withColumn("load", F.lit(1)), components, _BLOCK_LINES))
+    sparse = F.col("outside") <= _FEW_OUTSIDE
+    links = _links_in_sparse_tiles(tiles.where(sparse), coded, outlines, likeness)
+    if not tiles.where(~sparse).isEmpty():
+        links = links.union(_links_in_dense_tiles(tiles.where(~sparse), coded, outlines, likeness))
+    return merge_components(components, links.toDF("node", "other"))
+
+
+def _candidates(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> list[DataFrame]:
+    """The `shared_buckets` of the SimHash blocks, those of the runs, and the coded lines that are in any of them."""
+    buckets = F.explode(F.array(*map(_bucket, likeness.key_masks()))).alias("bucket")
+    close = shared_buckets(_editable(lines, likeness).select("node", buckets))
+    coded = _coded(docs, lines, likeness)
+    (rarest,) = stored_results(docs.sparkSession, lambda: [_rarest_runs(coded, likeness)])
+    members = shared_buckets(rarest)
+    return [close, members, _among(coded, close.unionByName(members))]
+
+
+def _apart_from_leader(members: DataFrame, components: DataFrame) -> DataFrame:
+    """`node` and `leader` of those members that aren't in their leader's component yet."""
+    led = stored(with_component(members.select("node", "leader"), components).distinct())
+    both = lookup_join(led, components.toDF("leader", "leader_component"), "leader", how="left")
+    return both.where("component != coalesce(leader_component, leader)").select("node", "leader")
+
+
+def _links_in_sparse_tiles(
+    tiles: DataFrame, coded: DataFrame, outlines: DataFrame, likeness: LineLikeness
+) -> DataFrame:
+    """`component` and `other_component` of the similar lines in `open_tiles` that have few pairs per line."""
+
+    def near(part: DataFrame) -> DataFrame:
+        pairs = _tile_pairs(part.join(outlines, "node"), likeness)
+        return stored(pairs.select("node", "other", "component", "other_component").distinct())
+
+    pairs = stored(union_all(map(near, _outline_parts(tiles, coded))).distinct())
+    return _similar_pairs(pairs, coded, likeness).select("component", "other_component")
+
+
+def _links_in_dense_tiles(tiles: DataFrame, coded: DataFrame, outlines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """`_links_in_sparse_tiles` for tiles with too many pairs to store or shuffle them.
+
+    A pair is verified where it is formed, in the first bucket that its lines share. Words are sent to a tile only for
+    the lines that have a partner within reach there.
+    """
+
+    def with_partner(part: DataFrame) -> DataFrame:
+        rows = part.join(outlines, "node")
+        same_tile = [F.col(name) == F.col(f"other_{name}") for name in TILE]
+        facing = F.expr("other_block = low + high - block AND component != other_component")
+        return stored(rows.join(_as_other(rows), [*same_tile, facing, _within_reach(likeness)], "left_semi"))
+
+    hopeful = union_all(map(with_partner, _outline_parts(tiles, coded)))
+    buckets = hopeful.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    spelled = stored(_spelled(_among(coded, hopeful)).join(buckets, "node"))
+
+    def links(part: DataFrame) -> DataFrame:
+        pairs = _tile_pairs(part.join(spelled, "node"), likeness)
+        once = pairs.where("array_min(array_intersect(buckets, other_buckets)) = bucket")
+        return stored(_verified(once, likeness).select("component", "other_component").distinct())
+
+    word_bytes = 2 * (hopeful.agg(F.sum("n_words")).first()[0] or 0) * _SPELLED_BYTES
+    return union_all(map(links, _in_parts(hopeful, "bucket", word_bytes, coded)))
+
+
+def _outline_parts(tiles: DataFrame, coded: DataFrame) -> list[DataFrame]:
+    """The tiles in parts that are small enough to be joined to themselves with their lines' bitmaps."""
+    return _in_parts(tiles, "bucket", 2 * tiles.count() * _OUTLINE_BYTES, coded)
+
+
+def _tile_pairs(rows: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Each tile's pairs of outlined lines that are of different components and within reach of each other."""
+    pairs = rows.where("block = low").join(_as_other(rows.where("block = high"), *TILE), list(TILE))
+    once = F.expr("component != other_component AND (low != high OR node < other)")
+    return pairs.where(once & _within_reach(likeness))
+
+
+def _similar_pairs(pairs: DataFrame, coded: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The stored `pairs` whose `node` and `other` are similar."""
+    spelled = stored(_spelled(_among(coded, pairs.select(F.explode(F.array("node", "other")).alias("node")))))
+    return _verified(_with_both(pairs, spelled), likeness).select(*pairs.columns)
+
+
+def _as_other(lines: DataFrame, *kept: str) -> DataFrame:
+    """The lines as the second of a pair: `node` becomes `other`, and all but the `kept` columns begin with `other_`."""
+    names = {name: f"other_{name}" for name in lines.columns if name not in kept} | {"node": "other"}
+    return lines.withColumnsRenamed(names)
+
+
+def _with_both(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored `pairs` with the columns of `lines` for their `node` and for their `other`."""
+    return lookup_join(pairs, _as_other(lines), "other").join(lines, "node")
+
+
+def _editable(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The lines that are long enough to be similar to another."""
+    return lines.where(likeness.allowed_edits(F.col("n_words") + 1) > 0)
 
 
 def _in_parts(rows: DataFrame, key: str, shuffled_bytes: int, coded: DataFrame) -> list[DataFrame]:
@@ -239,8 +314,9 @@ def _in_parts(rows: DataFrame, key: str, shuffled_bytes: int, coded: DataFrame)
 
 
 def _coded(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """`node` and `n_words` of some lines, with the `codes` of their words and the `least_weight` of their keys."""
-    wanted = lines.groupBy("place.doc").agg(F.expr("collect_list(struct(node, n_words, place.line)) AS wanted"))
+    """`node` and `n_words` of the editable lines, with the `codes` of their words."""
+    listed = F.expr("collect_list(struct(node, n_words, place.line)) AS wanted")
+    wanted = _editable(lines, likeness).groupBy("place.doc").agg(listed)
     # With plain numbers for keys, the window can use the join's partitions, so the texts are shuffled only once.
     keys = {"id_hash": F.xxhash64("doc.doc_id"), "text_hash": F.col("doc.text_hash")}
     texts, wanted = (side.withColumns(keys).drop("doc") for side in (docs.select(document_key(), "text"), wanted))
@@ -253,12 +329,10 @@ def _coded(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFra
         return F.transform("wanted", lambda line: line.withField("line", F.get(texts, line["line"])))
 
     def code(word: Column) -> Column:
-        length = F.shiftleft(F.least(F.octet_length(word), F.lit(31)), _CODE_LENGTH_SHIFT)
-        return F.xxhash64(word).bitwiseAND(_CODE_HASH).cast("int").bitwiseOR(length)
+        return F.xxhash64(word).bitwiseAND(_CODE_BITS).cast("int")
 
     picked = holders.select(F.inline(with_value(F.split("text", "\n"), pick)))
-    coded = picked.select("node", "n_words", _computed(F.transform(_words(F.col("line")), code).alias("codes")))
-    return stored(coded.withColumn("least_weight", _least_weight(likeness)))
+    return stored(picked.select("node", "n_words", F.transform(_words(F.col("line")), code).alias("codes")))
 
 
 def _among(coded: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -298,43 +372,41 @@ def _run(at: Column, likeness: LineLikeness) -> list[Column]:
     return [F.coalesce(F.get("codes", at + offset), F.lit(0)) for offset in _run_offsets(likeness)]
 
 
-def _weight(run: list[Column]) -> Column:
-    """A number that grows with the letters of a run, and so with its rarity."""
-    return reduce(add, [F.shiftright(code, 2) for code in run])
-
-
-def _least_weight(likeness: LineLikeness) -> Column:
-    """The weight from which a line's runs are its keys, among which is one that any similar line has too.
+def _repeated_runs(coded: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """`bucket`, `node` and the bucket's `size` for every occurrence of a run that occurs more than once.
 
-    An edit spoils at most `width` runs, so a similar line lacks at most `width * (1 - min_similarity)` of a line's
-    runs, and never all. Each line takes its heaviest runs, one more than can be lacking. Of two similar lines, the one
-    with the higher bound thus has a key that is a run of the other, and heavy enough to be a key there.
+    Most runs are alone in their bucket, so they are shuffled only once.
     """
-    lacking = likeness.allowed_edits(F.col("n_words").cast("long") * len(_run_offsets(likeness)))
-    weights = F.transform("codes", lambda _, at: _weight(_run(at, likeness)))
-    return F.get(F.sort_array(weights), F.greatest(F.col("n_words") - lacking - 1, F.lit(0)))
-
-
-def _run_buckets(coded: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """The `shared_buckets` of the lines' keys. Most are alone in theirs, so they are shuffled only once.
-
-    A line that repeats a run is a member of its bucket that many times.
-    """
-    run = _run(F.col("at"), likeness)
     key_bytes = (coded.agg(F.sum("n_words")).first()[0] or 0) * _KEY_BYTES
 
     def entries(lines: DataFrame) -> DataFrame:
         words = lines.select("*", F.posexplode("codes").alias("at", "code"))
-        return words.where(_weight(run) >= F.col("least_weight")).select(F.xxhash64(*run).alias("bucket"), "node")
+        return words.select(F.xxhash64(*_run(F.col("at"), likeness)).alias("bucket"), "node", "code")
 
     with prompt_cleanup(coded.sparkSession):
         hot = HotKeys.find(entries(coded.sample(_PLANNING_SHARE, seed=0)), "bucket")
-    ordinary, crowds = hot.split(entries(coded))
-    bucket = Window.partitionBy("bucket")
-    facts = {"leader": F.min("node").over(bucket), "size": F.count("*").over(bucket)}
-    parts = _in_parts(ordinary, "bucket", key_bytes, coded)
-    members = union_all(stored(part.withColumns(facts).where("size > 1")) for part in parts)
-    return members.unionByName(shared_buckets(stored(crowds))) if hot else members
+    size = F.count("*").over(Window.partitionBy("bucket"))
+    parts = (hot.split(part.drop("code"))[0] for part in _in_parts(entries(coded), "code", key_bytes, coded))
+    repeated = union_all(stored(part.withColumn("size", size).where("size > 1")) for part in parts)
+    if not hot:
+        return repeated
+    _, crowds = hot.split(entries(coded).drop("code"))
+    return repeated.unionByName(shared_buckets(stored(crowds)).drop("leader"))
+
+
+def _rarest_runs(coded: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """`bucket` and `node` of so many of each line's repeated runs that similar lines have one in common.
+
+    An edit spoils at most `width` runs, so a similar line lacks at most `width * (1 - min_similarity)` of a line's
+    runs, and never all. The rarest run that two such lines share is thus followed by all the others that they share,
+    so each line can leave out that many of its commonest runs. A line that has only stock phrases in common with
+    others is left with none.
+    """
+    lacking = likeness.allowed_edits(F.col("n_words").cast("long") * len(_run_offsets(likeness)))
+    needs = coded.select("node", (F.col("n_words") - lacking).alias("least_shared"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "bucket"))
+    ranked = _repeated_runs(coded, likeness).withColumn("place", place).join(needs.hint("shuffle_hash"), "node")
+    return ranked.where("place >= least_shared").select("bucket", "node").distinct()
 
 
 def _word_buckets(members: DataFrame, coded: DataFrame, likeness: LineLikeness) -> DataFrame:
@@ -378,21 +450,23 @@ def _within_reach(likeness: LineLikeness) -> Column:
     return (F.greatest(least_edits("", "other_"), least_edits("other_", "")) <= allowed) & (wide_edits <= allowed)
 
 
-def _verified(pairs: DataFrame, coded: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """The stored `pairs` whose `node` and `other` are similar, as strings with one character, of a million, a word."""
+def _spelled(coded: DataFrame) -> DataFrame:
+    """Each line's `node`, its `words` as a string with one character, of a million, a word, and their `bag`."""
 
     def surrogate_pair(code: Column) -> Column:
-        return F.hex(code.bitwiseAND(_CODE_HASH).cast("long").bitwiseOR(0xD800DC00))
+        return F.hex(code.bitwiseAND(_CHARACTER_BITS).cast("long").bitwiseOR(0xD800DC00))
 
     characters = F.decode(F.unhex(F.array_join(F.transform("codes", surrogate_pair), "")), "UTF-16BE")
-    wanted = _among(coded, pairs.select(F.explode(F.array("node", "other")).alias("node")))
     bag = with_value(F.sort_array("codes"), _occurrences)
-    spelled = stored(wanted.select("node", characters.alias("words"), bag.alias("bag")))
-    both = lookup_join(pairs, spelled.toDF("other", "other_words", "other_bag"), "other").join(spelled, "node")
+    return coded.select("node", characters.alias("words"), bag.alias("bag"))
+
+
+def _verified(pairs: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Those pairs of spelled lines that are similar."""
     # Bitmaps say little of long or repetitive lines. Counting the words that must go spares those the edit distance.
     longer = F.greatest(F.size("bag"), F.size("other_bag"))
     least_edits = F.size(F.array_except("bag", "other_bag")) + longer - F.size("bag")
-    return both.where(F.when(least_edits <= likeness.allowed_edits(longer), _similar(likeness))).select(*pairs.columns)
+    return pairs.where(F.when(least_edits <= likeness.allowed_edits(longer), _similar(likeness)))
 
 
 def _occurrences(codes: Column) -> Column:

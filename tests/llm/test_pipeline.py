@@ -7,6 +7,7 @@ from casemill.llm.documents import stored
 from casemill.sources.tables import InputTables
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, prose, replaced, with_clashing_columns
+from tests.measuring import work_done
 from tests.tables import read_rows
 
 
@@ -49,6 +50,18 @@ def test_a_copy_with_one_word_changed_in_every_line_loses_all_its_lines(spark, s
     assert rows_of(kept.select("doc_id", "text", "n_chars")) == [(0, original, len(original)), (2, own, len(own))]
 
 
+def test_the_line_stage_stores_no_pairs_of_a_crowd_of_unlike_lines(spark, small_sample_dir):
+    # Made-up documents: one passage before the same 24 words in ever new orders, and edited copies of the last ten.
+    chance, words = random.Random(0), [f"word{at}" for at in range(36)]
+    lines = [" ".join(words[:12] + chance.sample(words[12:], 24)) for _ in range(240)]
+    docs = documents(spark, enumerate(lines + [replaced(line, 20) for line in lines[-10:]]))
+    with work_done(spark) as work:
+        kept = dict(corpus_pipeline.STAGES)["line_dedup"](spark, docs, small_sample_dir)
+    assert sorted(rows_of(kept.select("doc_id", "text"))) == list(enumerate(lines))
+    n_pairs = len(lines) * (len(lines) - 1) // 2
+    assert work["written_rows"] < n_pairs
+
+
 def test_empty_tables_run_through(spark, small_sample_dir, tmp_path):
     for name in ("documents", "benchmark"):
         InputTables(spark, small_sample_dir).read(name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
