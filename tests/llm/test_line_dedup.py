@@ -163,6 +163,32 @@ def test_divided_buckets_and_keys_in_several_passes_lose_no_link(spark, monkeypa
     assert_same_rows(rows_of(dedup_lines(documents(spark, rows))), expected)
 
 
+def test_lines_that_share_only_a_stock_phrase_are_no_candidates(spark, monkeypatch):
+    """Made-up lines with one phrase of six long words amid 40 words of their own."""
+    searched, search = [], line_dedup.open_buckets
+
+    def counting(members, *rest):
+        searched.append(members.count())
+        return search(members, *rest)
+
+    monkeypatch.setattr(line_dedup, "open_buckets", counting)
+    phrase = " ".join(f"notwithstanding{at}" for at in range(6))
+    rows = [(n, " ".join(phrase if at == 20 else f"w{n}x{at}" for at in range(41))) for n in range(300)]
+    assert_same_rows(rows_of(dedup_lines(documents(spark, rows))), [(*row, 1, 0) for row in rows])
+    assert searched == [0]
+
+
+def test_pairs_verified_within_their_tiles_equal_all_pairs(spark, monkeypatch):
+    """Made-up lines of three distinct words, so that every bucket is full of unlike lines."""
+    monkeypatch.setattr(line_dedup, "_BLOCK_LINES", 8)
+    monkeypatch.setattr(line_dedup, "_FEW_OUTSIDE", 0)
+    chance = random.Random(3)
+    rows = [(n, " ".join(chance.choices("abc", k=chance.randint(10, 12)))) for n in range(300)]
+    expected, n_similar = brute_force(rows, LineLikeness())
+    assert 30 < n_similar < 250
+    assert_same_rows(rows_of(dedup_lines(documents(spark, rows))), expected)
+
+
 def test_texts_are_shuffled_once_to_fetch_their_lines(spark):
     docs = stored(documents(spark, [(n, prose(5_000, n)) for n in range(20)]))
     lines = stored(fingerprint_lines(docs).withColumn("node", F.monotonically_increasing_id()))
