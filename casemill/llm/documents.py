@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,17 @@ def stored_results(spark: SparkSession, compute: Callable[[], Sequence[DataFrame
     return [spark.read.schema(frame.schema).parquet(path) for path, frame in frames.items()]
 
 
+def stores_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function of frames store the one that it returns, and free whatever else it stored."""
+
+    @wraps(step)
+    def storing(rows: DataFrame, *others: object) -> DataFrame:
+        (result,) = stored_results(rows.sparkSession, lambda: [step(rows, *others)])
+        return result
+
+    return storing
+
+
 def numbered(frame: DataFrame, name: str) -> DataFrame:
     """`stored`, with a column of unique numbers. Being stored, they stay the same when a task is repeated."""
     return stored(frame.withColumn(name, F.monotonically_increasing_id()))

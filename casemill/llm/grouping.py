@@ -7,23 +7,24 @@ left is exact too: members outside a bucket's largest component are compared wit
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.llm.documents import prompt_cleanup, stored
+from casemill.llm.documents import stored, stores_result
 from casemill.operators.components import connected_components
 from casemill.operators.skew import counted_join, lookup_join
 
 TILE = ("bucket", "low", "high")
 
 
+@stores_result
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """Those `entries` (`bucket`, `node`) that aren't alone in their bucket, with its `size` and its `leader`."""
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    return stored(counted_join(entries, stored(buckets.where("size > 1")).hint("shuffle_hash"), "bucket", count="size"))
+    return counted_join(entries, stored(buckets.where("size > 1")).hint("shuffle_hash"), "bucket", count="size")
 
 
+@stores_result
 def components_of(links: DataFrame) -> DataFrame:
     """The stored `component` of every `node` of the links (`node`, `other`)."""
-    with prompt_cleanup(links.sparkSession):
-        return stored(connected_components(links))
+    return connected_components(links)
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -31,6 +32,7 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+@stores_result
 def open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """`bucket` and `node` of those `shared_buckets` that may hold further links after their leaders'.
 
@@ -49,7 +51,7 @@ def open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
         F.expr("min(first) = max(last) AND min(first) != bucket").alias("covered"),
     )
     sizes = stored(buckets.where("outside > 0 AND NOT covered").drop("covered"))
-    return stored(counted_join(labelled.select("bucket", "node"), sizes, "bucket", count="size").drop("size"))
+    return counted_join(labelled.select("bucket", "node"), sizes, "bucket", count="size").drop("size")
 
 
 def open_tiles(members: DataFrame, components: DataFrame, block_load: int) -> DataFrame:

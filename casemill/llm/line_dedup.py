@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.nested import with_value
-from casemill.llm.documents import document_key, keyed_rows, prompt_cleanup, stored, stored_results
+from casemill.llm.documents import document_key, keyed_rows, prompt_cleanup, stored, stored_results, stores_result
 from casemill.llm.grouping import (
     TILE,
     components_of,
@@ -174,11 +174,12 @@ def _surviving_lines(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     length = F.least("n_words", F.lit(255)).cast("long")
     node = F.shiftleft(length, _NODE_LENGTH_SHIFT) + F.monotonically_increasing_id()
     lines = stored(equal.agg(F.min("place").alias("place")).drop("content").withColumn("node", node))
-    (components,) = stored_results(docs.sparkSession, lambda: [_link_similar(docs, lines, likeness)])
+    components = _link_similar(docs, lines, likeness)
     firsts = lines.join(components, "node").groupBy("component").agg(F.min("place").alias("place"))
     return lines.join(components, "node", "left_anti").select("place").union(firsts.select("place"))
 
 
+@stores_result
 def _link_similar(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The `component` of each distinct line that is linked to another."""
     close, members, coded = stored_results(docs.sparkSession, lambda: _candidates(docs, lines, likeness))
@@ -187,6 +188,7 @@ def _link_similar(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) ->
     def near_leaders(led: DataFrame) -> DataFrame:
         return stored(_with_both(led, outlines).where(_within_reach(likeness)).select("node", "other"))
 
+    @stores_result
     def links_to_leaders(members: DataFrame) -> DataFrame:
         longer, shorter = (F.shiftright(name, _NODE_LENGTH_SHIFT) for name in ("node", "leader"))
         fitting = members.where("node != leader").where(longer - shorter <= likeness.allowed_edits(longer))
@@ -203,7 +205,7 @@ def _link_similar(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) ->
     crowded = F.col("outside") > _BLOCK_LINES
     if not members.where(crowded).isEmpty():
         divided = _word_buckets(members.where(crowded), coded, likeness)
-        links = stored(links_to_leaders(_apart_from_leader(divided, components)))
+        links = links_to_leaders(_apart_from_leader(divided, components))
         for _ in range(2):
             links = with_component(links, components).selectExpr("other AS node", "component AS other")
         components = merge_components(components, links.where("node != other"))
@@ -222,8 +224,7 @@ def _candidates(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> li
     buckets = F.explode(F.array(*map(_bucket, likeness.key_masks()))).alias("bucket")
     close = shared_buckets(_editable(lines, likeness).select("node", buckets))
     coded = _coded(docs, lines, likeness)
-    (rarest,) = stored_results(docs.sparkSession, lambda: [_rarest_runs(coded, likeness)])
-    members = shared_buckets(rarest)
+    members = shared_buckets(_rarest_runs(coded, likeness))
     return [close, members, _among(coded, close.unionByName(members))]
 
 
@@ -234,6 +235,7 @@ def _apart_from_leader(members: DataFrame, components: DataFrame) -> DataFrame:
     return both.where("component != coalesce(leader_component, leader)").select("node", "leader")
 
 
+@stores_result
 def _links_in_sparse_tiles(
     tiles: DataFrame, coded: DataFrame, outlines: DataFrame, likeness: LineLikeness
 ) -> DataFrame:
@@ -247,6 +249,7 @@ def _links_in_sparse_tiles(
     return _similar_pairs(pairs, coded, likeness).select("component", "other_component")
 
 
+@stores_result
 def _links_in_dense_tiles(tiles: DataFrame, coded: DataFrame, outlines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """`_links_in_sparse_tiles` for tiles with too many pairs to store or shuffle them.
 
@@ -343,22 +346,19 @@ def _among(coded: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _outlines(coded: DataFrame) -> DataFrame:
     """Each line's `node`, `n_words` and bitmap of its words, and for a long line `wide_bits`, a larger such map."""
-    words = coded.select("node", "n_words", F.explode("codes").alias("code"))
-    bit = "shiftleft(1L, code & 63)"
-    parts = [f"bit_or(if((code & 192) = {64 * part}, {bit}, 0L)) AS {name}" for part, name in enumerate(_BITMAP)]
-    narrow = words.groupBy("node", "n_words").agg(*map(F.expr, parts))
-
-    size = F.expr(f"least(shiftleft(1, int(ceil(log2(n_words / 32)))), {_WIDE_PARTS})").alias("size")
-    long_lines = coded.where(F.col("n_words") > _LONG_WORDS).select("node", size, "codes")
+    is_long, bit = F.col("n_words") > _LONG_WORDS, "shiftleft(1L, code & 63)"
+    size = F.when(is_long, F.expr(f"least(shiftleft(1, int(ceil(log2(n_words / 32)))), {_WIDE_PARTS})")).otherwise(1)
+    words = coded.withColumn("size", size).select("node", "n_words", "size", F.explode("codes").alias("code"))
+    narrow = [f"bit_or(if((code & 192) = {64 * part}, {bit}, 0L)) AS {name}" for part, name in enumerate(_BITMAP)]
+    parts = F.expr("map_from_entries(collect_list(struct(part, bits))) AS parts")
     filled = (
-        long_lines.select("node", "size", F.explode("codes").alias("code"))
-        .groupBy("node", "size", F.pmod(F.hash("code"), "size").alias("part"))
-        .agg(F.expr(f"bit_or({bit}) AS bits"))
-        .groupBy("node", "size")
-        .agg(F.expr("map_from_entries(collect_list(struct(part, bits))) AS parts"))
+        words.groupBy("node", "n_words", "size", F.pmod(F.hash("code"), "size").alias("part"))
+        .agg(*map(F.expr, narrow), F.expr(f"bit_or({bit}) AS bits"))
+        .groupBy("node", "n_words", "size")
+        .agg(*[F.bit_or(name).alias(name) for name in _BITMAP], parts)
     )
-    wide = filled.selectExpr("node", "transform(sequence(0, size - 1), part -> nvl(parts[part], 0L)) AS wide_bits")
-    return stored(narrow.join(wide, "node", "left"))
+    wide = F.expr("transform(sequence(0, size - 1), part -> nvl(parts[part], 0L))")
+    return stored(filled.select("node", "n_words", *_BITMAP, F.when(is_long, wide).alias("wide_bits")))
 
 
 def _run_offsets(likeness: LineLikeness) -> list[int]:
@@ -394,6 +394,7 @@ def _repeated_runs(coded: DataFrame, likeness: LineLikeness) -> DataFrame:
     return repeated.unionByName(shared_buckets(stored(crowds)).drop("leader"))
 
 
+@stores_result
 def _rarest_runs(coded: DataFrame, likeness: LineLikeness) -> DataFrame:
     """`bucket` and `node` of so many of each line's repeated runs that similar lines have one in common.
 
@@ -409,6 +410,7 @@ def _rarest_runs(coded: DataFrame, likeness: LineLikeness) -> DataFrame:
     return ranked.where("place >= least_shared").select("bucket", "node").distinct()
 
 
+@stores_result
 def _word_buckets(members: DataFrame, coded: DataFrame, likeness: LineLikeness) -> DataFrame:
     """Divide large buckets into `shared_buckets` by their members' rarest words, without parting similar lines.
 

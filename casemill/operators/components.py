@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 
 from casemill.operators.skew import HotKeys
 from casemill.scratch import materialize
+from casemill.session import fits_broadcast
 
 _MIN_HUB_EDGES = 100
 
+# A graph that has shrunk to so many edges is kept in one partition. Its remaining passes then need no shuffle, where
+# each would otherwise start a task and write a file for every shuffle partition.
+_FEW_EDGES = 10_000
+
 
 @dataclass(frozen=True)
 class _Pass:
@@ -29,7 +34,9 @@ class _Pass:
         first = F.min(F.least(_in_order("node", number), _in_order("other", number)))["name"]
         nodes = materialize(graph.groupBy("node").agg(first.alias("component"), F.count("*").alias("edges")))
         names = nodes.drop("edges")
-        return cls(names, HotKeys.for_join(nodes, names, "node", weight="edges", min_rows=_MIN_HUB_EDGES))
+        if fits_broadcast(names):
+            return cls(names, HotKeys(("node",)))
+        return cls(names, HotKeys.counted(nodes, "node", count="edges", min_rows=_MIN_HUB_EDGES))
 
     def contracted(self, graph: DataFrame) -> DataFrame:
         """The graph between the merged nodes."""
@@ -41,6 +48,8 @@ class _Pass:
         """The components of this pass's nodes, given those of the contracted graph."""
         components = materialize(components) if self.hubs else components
         later = components.selectExpr("node AS component", "component AS later")
+        # The contracted graph has fewer nodes than this one, which Spark can't tell from the joins that name them.
+        later = F.broadcast(later) if fits_broadcast(self.names) else later
         renamed = self.hubs.under("component").join(self.names, later, "left")
         return renamed.selectExpr("node", "coalesce(later, component) AS component")
 
@@ -49,7 +58,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` of the edges (`node`, `other`) a `component`, the name of some node connected to it."""
     passes: list[_Pass] = []
     graph = materialize(_both_ways(edges))
-    while not passes or not graph.isEmpty():
+    while not passes or (remaining := graph.count()):
+        if passes and remaining <= _FEW_EDGES:
+            graph = graph.coalesce(1)
         passes.append(_Pass.over(graph, len(passes)))
         graph = materialize(passes[-1].contracted(graph))
 

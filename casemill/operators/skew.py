@@ -36,17 +36,26 @@ class HotKeys:
         This runs a job over the key columns, so give it rows that are cheap to read. No more keys than
         there are shares can be above one share, which bounds both this result and what `join` broadcasts.
         """
-        shares = max(MIN_SHARES, shuffle_partitions(rows.sparkSession))
         hashed = rows.select(F.xxhash64(*keys).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("n"))
-        counts = hashed.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > min_rows)
-        largest = counts.orderBy(F.desc("n")).take(shares)
+        return cls._above_share(keys, hashed, hashed.groupBy("key").agg(F.sum("n").alias("n")), min_rows)
+
+    @classmethod
+    def counted(cls, counts: DataFrame, *keys: str, count: str, min_rows: int = MIN_HOT_ROWS) -> "HotKeys":
+        """`find` without a shuffle, for a table that has one row per key with its `count`."""
+        hashed = counts.select(F.xxhash64(*keys).alias("key"), F.col(count).alias("n"))
+        return cls._above_share(keys, hashed, hashed, min_rows)
+
+    @classmethod
+    def _above_share(cls, keys: tuple[str, ...], hashed: DataFrame, counts: DataFrame, min_rows: int) -> "HotKeys":
+        shares = max(MIN_SHARES, shuffle_partitions(hashed.sparkSession))
+        largest = counts.where(F.col("n") > min_rows).orderBy(F.desc("n")).take(shares)
         total = hashed.agg(F.sum("n")).first()[0] if largest else 0
         return cls(keys, tuple(sorted(key for key, n in largest if n * shares > total)))
 
     @classmethod
-    def for_join(cls, rows: DataFrame, lookup: DataFrame, *keys: str, **options: str | int) -> "HotKeys":
+    def for_join(cls, rows: DataFrame, lookup: DataFrame, *keys: str) -> "HotKeys":
         """`find`, unless Spark will broadcast `lookup` anyway, in which case the join moves no rows."""
-        return cls(keys) if fits_broadcast(lookup) else cls.find(rows, *keys, **options)
+        return cls(keys) if fits_broadcast(lookup) else cls.find(rows, *keys)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -94,7 +103,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
 
 def counted_join(rows: DataFrame, counts: DataFrame, *keys: str, count: str, how: str = "inner") -> DataFrame:
     """`lookup_join` to a stored table whose `count` column already says how many rows each key has."""
-    return HotKeys.for_join(counts, counts, *keys, weight=count).join(rows, counts, how)
+    hot = HotKeys(keys) if fits_broadcast(counts) else HotKeys.counted(counts, *keys, count=count)
+    return hot.join(rows, counts, how)
 
 
 def with_preceding(

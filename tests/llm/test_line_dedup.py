@@ -1,5 +1,6 @@
 """Line deduplication equals a comparison of all pairs of lines."""
 
+import os
 import random
 from collections import Counter
 from itertools import combinations
@@ -7,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from casemill.llm import line_dedup, queries
@@ -189,6 +191,23 @@ def test_pairs_verified_within_their_tiles_equal_all_pairs(spark, monkeypatch):
     assert_same_rows(rows_of(dedup_lines(documents(spark, rows))), expected)
 
 
+def test_finished_steps_of_the_search_free_their_files(spark, monkeypatch):
+    """Made-up lines of three distinct words, which go through every step."""
+    folders, held, write = [], [], DataFrameWriter.parquet
+
+    def counting(writer, folder, **options):
+        write(writer, folder, **options)
+        folders.append(folder)
+        held.append(sum(map(os.path.isdir, folders)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    monkeypatch.setattr(line_dedup, "_BLOCK_LINES", 8)
+    chance = random.Random(4)
+    rows = [(n, " ".join(chance.choices("abc", k=chance.randint(10, 12)))) for n in range(200)]
+    assert_same_rows(rows_of(dedup_lines(documents(spark, rows))), brute_force(rows, LineLikeness())[0])
+    assert 0 < max(held) < len(folders) / 2
+
+
 def test_texts_are_shuffled_once_to_fetch_their_lines(spark):
     docs = stored(documents(spark, [(n, prose(5_000, n)) for n in range(20)]))
     lines = stored(fingerprint_lines(docs).withColumn("node", F.monotonically_increasing_id()))

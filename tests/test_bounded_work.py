@@ -11,7 +11,9 @@ from casemill.jobs.repair import store_distinct_rows
 from casemill.jobs.undeclared import load_with_undeclared
 from casemill.operators import breakdown
 from casemill.operators.cases import all_cases
+from casemill.operators.components import connected_components
 from casemill.operators.outcomes import standardized_death_ratios
+from casemill.operators.skew import counted_join
 from casemill.operators.stability import yearly_shift
 from casemill.scratch import materialize
 from casemill.sources import landing
@@ -143,3 +145,22 @@ def test_a_report_breakdown_gets_more_tasks_for_more_values(many_reports):
     totals = breakdown.report_breakdown(many_reports, many_reports.where("safetyreportid = '0'"), ["a", "b"])
     assert tasks_by_case(physical_plan(totals)) >= 70
     assert sorted(totals.collect()) == [("a", "x", 699, 699), ("b", "y", 699, 699)]
+
+
+def test_a_graph_that_has_become_small_is_contracted_without_shuffles(spark):
+    """The edges are shuffled once each way, and the first pass shuffles them and their nodes."""
+    chain = spark.range(200).selectExpr("id AS node", "id + 1 AS other")
+    with work_done(spark) as work:
+        components = connected_components(chain).collect()
+    assert sorted(node for node, _ in components) == list(range(201)) and len({name for _, name in components}) == 1
+    assert work["shuffled_rows"] < 6 * 200
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_keys_that_are_counted_already_are_not_shuffled_to_find_the_hot_ones(spark):
+    rows = spark.range(5_000).selectExpr("least(id, 1000) AS key")
+    counts = materialize(rows.groupBy("key").count())
+    with work_done(spark) as work:
+        joined = counted_join(rows, counts, "key", count="count")
+    assert work["shuffled_rows"] < 10 and "BroadcastHashJoin" in physical_plan(joined)
+    assert sorted(joined.collect()) == [(key, 1) for key in range(1_000)] + [(1_000, 4_000)] * 4_000
