@@ -10,6 +10,7 @@ closed into groups, which are those that a comparison of all pairs would give.
 Texts are shuffled only to fetch the distinct lines and to rewrite documents. All other steps move hashes and numbers.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -29,7 +30,7 @@ from casemill.llm.grouping import (
 )
 from casemill.operators.shaping import union_all
 from casemill.operators.skew import HotKeys, counted_join, lookup_join
-from casemill.session import estimated_bytes, fits_broadcast
+from casemill.session import default_settings, estimated_bytes, fits_broadcast
 
 _WORD = r"[\p{LD}\p{M}]+"
 _BITS = 64
@@ -47,6 +48,9 @@ _CHARACTER_BITS = 0x03FF03FF
 # A line's number has its count of words, up to 255, in its highest bits.
 _NODE_LENGTH_SHIFT = 55
 
+# The bucket of a run has so many bits of a hash. Those above them say how common the run is.
+_RUN_HASH_BITS = 50
+
 # The columns of a 256-bit map of a line's words.
 _BITMAP = tuple(f"bits_{part}" for part in range(4))
 
@@ -66,6 +70,9 @@ _OUTLINE_BYTES = 80
 # The share of lines from which buckets too large for one task are recognized. It affects only the plan.
 _PLANNING_SHARE = 0.02
 
+# The search stores little but hashes, for which Parquet's dictionaries take much time and save little space.
+_STORAGE_SETTINGS = {"parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class LineLikeness:
@@ -161,8 +168,11 @@ def _rewritten(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
         numbers = F.transform(lines, lambda line, number: F.when(~line.rlike(_WORD), number))
         return with_value(F.array_compact(numbers), with_wordless)
 
-    places = _surviving_lines(docs, likeness).groupBy("place.doc").agg(F.collect_list("place.line").alias("kept"))
-    rows = keyed_rows(docs).join(stored(places).hint("shuffle_hash"), "doc", "left")
+    with default_settings(docs.sparkSession, _STORAGE_SETTINGS):
+        surviving = _surviving_lines(docs, likeness).select("place.doc.*", "place.line")
+        listed = _gathered(surviving, ["text_hash", "doc_id"], F.col("line"), "kept")
+        places = stored(listed.selectExpr("struct(doc_id, text_hash) AS doc", "kept"))
+    rows = keyed_rows(docs).join(places.hint("shuffle_hash"), "doc", "left")
     result = F.inline(F.array(with_value(F.split("row.text", "\n"), rewrite)))
     return rows.select("row", result.alias("text", "lines_kept", "lines_removed"))
 
@@ -174,7 +184,7 @@ def _surviving_lines(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     length = F.least("n_words", F.lit(255)).cast("long")
     node = F.shiftleft(length, _NODE_LENGTH_SHIFT) + F.monotonically_increasing_id()
     lines = stored(equal.agg(F.min("place").alias("place")).drop("content").withColumn("node", node))
-    components = _link_similar(docs, lines, likeness)
+    components = _link_similar(docs, lines, likeness).hint("shuffle_hash")
     firsts = lines.join(components, "node").groupBy("component").agg(F.min("place").alias("place"))
     return lines.join(components, "node", "left_anti").select("place").union(firsts.select("place"))
 
@@ -202,6 +212,7 @@ def _link_similar(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) ->
     members = open_buckets(members, components)
     if members.isEmpty():
         return components
+    members = _merge_overlapping(members, components)
     crowded = F.col("outside") > _BLOCK_LINES
     if not members.where(crowded).isEmpty():
         divided = _word_buckets(members.where(crowded), coded, likeness)
@@ -221,13 +232,54 @@ def _link_similar(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) ->
 
 def _candidates(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> list[DataFrame]:
     """The `shared_buckets` of the SimHash blocks, those of the runs, and the coded lines that are in any of them."""
-    buckets = F.explode(F.array(*map(_bucket, likeness.key_masks()))).alias("bucket")
-    close = shared_buckets(_editable(lines, likeness).select("node", buckets))
+    close = _close_buckets(_editable(lines, likeness), likeness)
     coded = _coded(docs, lines, likeness)
     members = shared_buckets(_rarest_runs(coded, likeness))
     return [close, members, _among(coded, close.unionByName(members))]
 
 
+@stores_result
+def _close_buckets(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The `shared_buckets` of the SimHash blocks. Most entries are alone in theirs, so they are shuffled only once."""
+
+    def entries(lines: DataFrame) -> DataFrame:
+        return lines.select(F.explode(F.array(*map(_bucket, likeness.key_masks()))).alias("bucket"), "node")
+
+    hot, bucket = _hot_buckets(lines, entries), Window.partitionBy("bucket")
+    ordinary, crowds = hot.split(entries(lines))
+    facts = {"leader": F.min("node").over(bucket), "size": F.count("*").over(bucket)}
+    close = ordinary.withColumns(facts).where("size > 1")
+    return close.unionByName(shared_buckets(crowds)) if hot else close
+
+
+def _hot_buckets(lines: DataFrame, entries: Callable[[DataFrame], DataFrame]) -> HotKeys:
+    """The buckets of the lines' `entries` that are too large for one task."""
+    with prompt_cleanup(lines.sparkSession):
+        return HotKeys.find(entries(lines.sample(_PLANNING_SHARE, seed=0)), "bucket")
+
+
+@stores_result
+def _merge_overlapping(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Unite `open_buckets` that hold much the same lines, wherever that leaves no more pairs to compare.
+
+    Lines around one passage meet in a bucket for each of its runs, each time with a few of them missing. A bucket's
+    `target` is the most crowded one that its first member is in, and buckets of one target are united.
+    """
+    targets = members.groupBy("node").agg(F.xxhash64(F.max(F.struct("outside", "bucket"))).alias("target"))
+    firsts = members.groupBy("bucket").agg(F.min("node").alias("node"), F.count("*").alias("size"))
+    buckets = stored(firsts.join(targets, "node").drop("node"))
+    aimed = counted_join(members, buckets.hint("shuffle_hash"), "bucket", count="size")
+    united = stored(with_component(aimed.groupBy("target", "node").agg(F.sum("outside").alias("pairs")), components))
+
+    pairs = F.sum("pairs").alias("pairs")
+    parts = united.groupBy("target", "component").agg(F.count("*").alias("size"), pairs)
+    shapes = parts.groupBy("target").agg(F.expr("sum(size) AS size"), F.expr("sum(size) - max(size) AS outside"), pairs)
+    cheaper = stored(shapes.where("size * outside <= pairs").drop("pairs"))
+    merged = counted_join(united, cheaper, "target", count="size").selectExpr("target AS bucket", "node", "outside")
+    apart = stored(buckets.join(cheaper, "target", "left_anti").drop("target"))
+    return merged.unionByName(counted_join(members, apart.hint("shuffle_hash"), "bucket", count="size").drop("size"))
+
+
 def _apart_from_leader(members: DataFrame, components: DataFrame) -> DataFrame:
     """`node` and `leader` of those members that aren't in their leader's component yet."""
     led = stored(with_component(members.select("node", "leader"), components).distinct())
@@ -318,11 +370,11 @@ def _in_parts(rows: DataFrame, key: str, shuffled_bytes: int, coded: DataFrame)
 
 def _coded(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """`node` and `n_words` of the editable lines, with the `codes` of their words."""
-    listed = F.expr("collect_list(struct(node, n_words, place.line)) AS wanted")
-    wanted = _editable(lines, likeness).groupBy("place.doc").agg(listed)
+    places = _editable(lines, likeness).select("place.*", "node", "n_words")
     # With plain numbers for keys, the window can use the join's partitions, so the texts are shuffled only once.
     keys = {"id_hash": F.xxhash64("doc.doc_id"), "text_hash": F.col("doc.text_hash")}
-    texts, wanted = (side.withColumns(keys).drop("doc") for side in (docs.select(document_key(), "text"), wanted))
+    texts, places = (side.withColumns(keys).drop("doc") for side in (docs.select(document_key(), "text"), places))
+    wanted = _gathered(places, list(keys), F.struct("node", "n_words", "line"), "wanted")
     holders = texts.join(wanted.hint("shuffle_hash"), list(keys))
     # Repeated rows hold the same lines.
     copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
@@ -338,6 +390,11 @@ def _coded(docs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFra
     return stored(picked.select("node", "n_words", F.transform(_words(F.col("line")), code).alias("codes")))
 
 
+def _gathered(rows: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
+    """Each key's list of values. They lie all over the partitions, so partial lists before the shuffle gain nothing."""
+    return rows.repartition(*keys).groupBy(*keys).agg(F.collect_list(value).alias(name))
+
+
 def _among(coded: DataFrame, nodes: DataFrame) -> DataFrame:
     """The coded lines that `nodes` names. If those are few, no codes are shuffled."""
     nodes = stored(nodes.select("node").distinct())
@@ -373,9 +430,10 @@ def _run(at: Column, likeness: LineLikeness) -> list[Column]:
 
 
 def _repeated_runs(coded: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """`bucket`, `node` and the bucket's `size` for every occurrence of a run that occurs more than once.
+    """`bucket` and `node` for every occurrence of a run that several lines have. Rarer runs have smaller buckets.
 
-    Most runs are alone in their bucket, so they are shuffled only once.
+    Most runs occur only once, so they are shuffled only once. A bucket is named after the lines that have the run, so
+    the many runs that the same lines share bring them together once.
     """
     key_bytes = (coded.agg(F.sum("n_words")).first()[0] or 0) * _KEY_BYTES
 
@@ -383,15 +441,24 @@ def _repeated_runs(coded: DataFrame, likeness: LineLikeness) -> DataFrame:
         words = lines.select("*", F.posexplode("codes").alias("at", "code"))
         return words.select(F.xxhash64(*_run(F.col("at"), likeness)).alias("bucket"), "node", "code")
 
-    with prompt_cleanup(coded.sparkSession):
-        hot = HotKeys.find(entries(coded.sample(_PLANNING_SHARE, seed=0)), "bucket")
-    size = F.count("*").over(Window.partitionBy("bucket"))
+    def shared(part: DataFrame) -> DataFrame:
+        facts = {"size": F.count("*"), "first": F.min("node"), "last": F.max("node"), "sum": F.sum(F.hash("node"))}
+        runs = part.withColumns({name: fact.over(Window.partitionBy("bucket")) for name, fact in facts.items()})
+        return stored(runs.where("first < last").select(_by_rarity(F.xxhash64("first", "last", "sum")), "node"))
+
+    hot = _hot_buckets(coded, entries)
     parts = (hot.split(part.drop("code"))[0] for part in _in_parts(entries(coded), "code", key_bytes, coded))
-    repeated = union_all(stored(part.withColumn("size", size).where("size > 1")) for part in parts)
+    repeated = union_all(map(shared, parts))
     if not hot:
         return repeated
     _, crowds = hot.split(entries(coded).drop("code"))
-    return repeated.unionByName(shared_buckets(stored(crowds)).drop("leader"))
+    return repeated.unionByName(shared_buckets(stored(crowds)).select(_by_rarity(F.col("bucket")), "node"))
+
+
+def _by_rarity(name: Column) -> Column:
+    """A `bucket` that sorts by the logarithm of the run's `size` and then by the hash `name`."""
+    commonness = F.shiftleft(F.floor(F.log2("size") * 128), _RUN_HASH_BITS)
+    return (commonness + F.shiftrightunsigned(name, _BITS - _RUN_HASH_BITS)).alias("bucket")
 
 
 @stores_result
@@ -405,9 +472,10 @@ def _rarest_runs(coded: DataFrame, likeness: LineLikeness) -> DataFrame:
     """
     lacking = likeness.allowed_edits(F.col("n_words").cast("long") * len(_run_offsets(likeness)))
     needs = coded.select("node", (F.col("n_words") - lacking).alias("least_shared"))
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "bucket"))
-    ranked = _repeated_runs(coded, likeness).withColumn("place", place).join(needs.hint("shuffle_hash"), "node")
-    return ranked.where("place >= least_shared").select("bucket", "node").distinct()
+    runs = _gathered(_repeated_runs(coded, likeness), ["node"], F.col("bucket"), "runs")
+    enough = runs.join(needs.hint("shuffle_hash"), "node").where("size(runs) >= least_shared")
+    rarest = F.expr("slice(sort_array(runs), 1, size(runs) - least_shared + 1)")
+    return enough.select(F.explode(F.array_distinct(rarest)).alias("bucket"), "node")
 
 
 @stores_result

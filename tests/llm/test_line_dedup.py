@@ -180,6 +180,47 @@ def test_lines_that_share_only_a_stock_phrase_are_no_candidates(spark, monkeypat
     assert searched == [0]
 
 
+def test_near_copies_meet_once_however_many_runs_they_share(spark, monkeypatch):
+    """Made-up lines of 200 words, each with a copy in which one word is replaced."""
+    searched, search = [], line_dedup.open_buckets
+
+    def counting(members, *rest):
+        searched.append(members.count())
+        return search(members, *rest)
+
+    monkeypatch.setattr(line_dedup, "open_buckets", counting)
+    lines = {n: prose(200, n) for n in range(30)}
+    docs = documents(spark, [(n, f"{line}\n{replaced(line, n)}") for n, line in lines.items()])
+    assert_same_rows(rows_of(dedup_lines(docs)), [(n, line, 1, 1) for n, line in lines.items()])
+    assert searched == [2 * len(lines)]
+
+
+def test_lines_around_one_passage_are_not_tiled_for_each_of_its_runs(spark, monkeypatch):
+    """Made-up copies of one passage with so many words replaced that only some are similar to each other."""
+    tiled, tile = [], line_dedup.open_tiles
+
+    def counting(members, *rest):
+        tiled.append(members.count())
+        return tile(members, *rest)
+
+    monkeypatch.setattr(line_dedup, "open_tiles", counting)
+    chance = random.Random(5)
+    rows = [(n, replaced(prose(80, 0), *chance.sample(range(80), 10), by=f"own{n}x")) for n in range(60)]
+    expected, n_similar = brute_force(rows, LineLikeness())
+    assert 10 < n_similar < 50
+    assert_same_rows(rows_of(dedup_lines(documents(spark, rows))), expected)
+    assert 0 < sum(tiled) < 5 * len(rows)
+
+
+def test_a_crowd_of_equal_fingerprints_keeps_its_buckets(spark, monkeypatch):
+    """Made-up fingerprints: one for a pair of lines, one for a single line and one for all others."""
+    monkeypatch.setattr(line_dedup, "_PLANNING_SHARE", 1.0)
+    crowd, n_keys = 2 * MIN_HOT_ROWS, len(LineLikeness().key_masks())
+    lines = spark.range(crowd + 3).selectExpr("id AS node", "xxhash64(least(greatest(id, 1), 3)) AS fingerprint")
+    members = line_dedup._close_buckets(lines, LineLikeness()).groupBy("leader", "size").count()
+    assert_same_rows(rows_of(members), [(0, 2, 2 * n_keys), (3, crowd, crowd * n_keys)])
+
+
 def test_pairs_verified_within_their_tiles_equal_all_pairs(spark, monkeypatch):
     """Made-up lines of three distinct words, so that every bucket is full of unlike lines."""
     monkeypatch.setattr(line_dedup, "_BLOCK_LINES", 8)
