quarterly_refresh: stop rereading rows in every quarterly run

Symptom: quarterly_refresh read 2,081,400 rows to apply 8,000 files, and each further quarter cost another scan of all file texts.
Evidence: The quarter filter is on a zoneless timestamp, which Spark does not push into Parquet, so the texts were scanned 9 times. Finding large cases read the restated drugs and reactions again (626,676 rows), and the closing count read the patients twice.
Fix: Refresh.catch_up splits the later files by quarter in one pass and finds large cases from list lengths that it notes in scratch space on the way. Deaths are counted in the same scan as patients. Each quarter is still its own retried run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1787 -> 1419 s, shuffle 2.55 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.07 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4185 -> 3742 s, shuffle 16.46 -> 16.29 GB, spill 0.00 -> 0.00 GB, read 23.07 -> 10.35 GB, longest task 54 -> 46 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1466 -> 1448 s, shuffle 2.55 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.08 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -46,10 +46,17 @@ def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
 
 
-def row_counts(tables: Mapping[str, DataFrame], *keys: str) -> DataFrame:
-    """For every key in any of the tables, its number of rows in each, under that table's name."""
-    marks = union_all(rows.select(*keys, F.lit(True).alias(name)) for name, rows in tables.items())
-    return marks.groupBy(*keys).agg(*[F.count(name).alias(name) for name in tables])
+def row_counts(tables: Mapping[str, DataFrame], *keys: str, flags: Sequence[str] = ()) -> DataFrame:
+    """For every key in any of the tables, its number of rows in each, under that table's name.
+
+    `flags` are boolean columns of some of the tables. The rows in which each is true are counted in the same pass.
+    """
+    marks = union_all(
+        rows.select(*keys, F.lit(True).alias(name), *[flag for flag in flags if flag in rows.columns])
+        for name, rows in tables.items()
+    )
+    flagged = [F.count_if(flag).alias(flag) for flag in flags]
+    return marks.groupBy(*keys).agg(*[F.count(name).alias(name) for name in tables], *flagged)
 
 
 def packed(columns: Sequence[str], data_type: str = "string") -> Column:

@@ -15,7 +15,7 @@ def physical_plan(frame: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter has its `jobs`, `shuffled_rows`, `shuffled_bytes` and `written_rows`.
+    """After the block, the counter has its `jobs`, `read_rows`, `shuffled_rows`, `shuffled_bytes` and `written_rows`.
 
     `writers_memory` is what the tasks that wrote rows took to sort, join or aggregate them.
     """
@@ -29,6 +29,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     jobs = [spark.sparkContext.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForTag(tag)]
     work["jobs"] = len(jobs)
     for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        work["read_rows"] += stage.inputRecords()
         work["shuffled_rows"] += stage.shuffleWriteRecords()
         work["shuffled_bytes"] += stage.shuffleWriteBytes()
         work["written_rows"] += stage.outputRecords()

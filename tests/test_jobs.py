@@ -16,8 +16,10 @@ from casemill.jobs.publish import export_changes, publish
 from casemill.jobs.refresh import Refresh
 from casemill.jobs.repair import store_distinct_rows
 from casemill.jobs.steps import years_in_steps
+from casemill.operators.deliveries import quarterly_batches
 from casemill.operators.entities import ENTITIES, TABLES
 from casemill.operators.shaping import union_all
+from casemill.operators.skew import HotKeys
 from casemill.plans import loading, quality, updates
 from casemill.plans.archive import Archive
 from casemill.schema import CASE_ID
@@ -27,7 +29,7 @@ from casemill.sources.landing import ReportFiles
 from casemill.sources.stage import UNREADABLE_FILES, Stage
 from casemill.sources.store import Store, Update
 from tests.comparing import rows_of
-from tests.measuring import work_done
+from tests.measuring import physical_plan, work_done
 from tests.tables import TWO_ROUTES, delivery, report, report_file, write_tables
 
 
@@ -160,6 +162,60 @@ def test_a_refreshed_load_equals_a_load_of_everything(spark, odd_dir, monkeypatc
     assert contents(refreshed, loaded.tables()) == contents(loaded, loaded.tables())
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_quarterly_runs_do_not_each_read_the_input(spark, tmp_path, written_plans):
+    """The files are made up. One comes twice, one is cut off, and one replaces another by nothing."""
+    delivered = [
+        report_file(1, [whole_report("7"), report(None, seriousnessdeath="1"), report("7", seriousnessdeath="2")]),
+        report_file(2, [whole_report("withdrawn")], quarter=2, path="2.json"),
+        *[report_file(3, [whole_report(None)], when="2020-10-15")] * 2,
+        report_file(4, "cut off", quarter=2, path="2.json", when="2021-03-31 23:59:59"),
+        report_file(5, [], quarter=2, path="2.json", when="2021-04-01"),
+        report_file(6, [report("8")], quarter=3, when="2022-01-01"),
+    ]
+    counts = loading.quarterly_refresh(spark, write_tables(tmp_path, report_files=delivered), f"{tmp_path}/store")
+    assert rows_of(counts) == [(2010, 1, 5, 3, 3, 3, 1), (2010, 3, 1, 0, 0, 0, 0)]
+    assert rows_of(Store(spark, f"{tmp_path}/store").read(UNREADABLE_FILES).select("body")) == [("cut off",)]
+    assert sum(",body#" in plan and "PartitionFilters: []" in plan for plan in written_plans) == 2
+    assert physical_plan(counts).count("FileScan") == len(TABLES)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("case", ["7", None])
+def test_catching_up_finds_a_large_stored_case_without_reading_its_entries(spark, tmp_path, monkeypatch, pauses, case):
+    files = files_of(
+        spark,
+        tmp_path,
+        report_file(1, [report(case, [{"brand_name": ["B"]}] * 1_500), whole_report("8")]),
+        report_file(2, [whole_report("elsewhere")], quarter=2),
+        report_file(3, [report(case, [{"brand_name": ["A"]}])], when="2021-01-01"),
+    )
+    store, searches, find = Store(spark), [], HotKeys.find
+
+    def noting(rows, *keys, **options):
+        hot = find(rows, *keys, **options)
+        searches.append((rows.count(), len(hot.hashes)))
+        return hot
+
+    monkeypatch.setattr(HotKeys, "find", noting)
+    fail_append(monkeypatch, "reactions", on_call=2)
+    Refresh(store).catch_up(files, date(2020, 1, 1))
+    assert searches[:2] == [(3, 1), (3, 1)] and pauses == [5]
+    ranks = store.read("drugs").where("brand_name IS NOT NULL").groupBy("brand_name", "index").count()
+    assert rows_of(ranks) == [("A", 1, 1), ("B", 2, 1_500)]
+
+
+def test_many_quarters_are_split_without_sorting_and_read_alone(spark):
+    moment = "make_timestamp_ntz(2000 + int(id % 40), 3, 31, 23, 59, 59) AS delivered_at"
+    deliveries = materialize(spark.range(400, numPartitions=1).selectExpr("id", moment))
+    with work_done(spark) as splitting:
+        batches = quarterly_batches(deliveries)
+    with work_done(spark) as reading:
+        rows = rows_of(union_all(batches.values()))
+    assert list(batches) == [date(year, 1, 1) for year in range(2000, 2040)] and rows == rows_of(deliveries)
+    assert (splitting["writers_memory"], reading["read_rows"]) == (0, 400)
+
+
 def test_a_refresh_refuses_tables_whose_files_it_does_not_know(spark, odd_dir):
     store = Store(spark)
     store.save("patients", spark.range(1))
