@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from casemill.functions.dates import parse_date
 from casemill.operators.entities import ENTITIES, entity_rows
+from casemill.operators.shaping import stack_tables
 from casemill.operators.versions import recency
 from casemill.schema import CASE_ID
 from casemill.scratch import job_scratch, materialize
 from casemill.session import default_settings, in_parallel
-from casemill.sources.store import COMPACTION_SETTINGS, FILE_BYTES, Store
+from casemill.sources.store import COMPACTION_SETTINGS, FILE_BYTES, FOOTER_COUNT_SETTINGS, Store
 
 RECEIVED_YEAR = "received_year"
 
@@ -26,6 +27,13 @@ def append_deliveries(store: Store, deliveries: DataFrame) -> None:
         in_parallel(store.spark, append, ENTITIES)
 
 
+def count_appended_rows(store: Store) -> DataFrame:
+    """The `count` of stored rows per `table_name` and year received, in a frame that outlives their compaction."""
+    with default_settings(store.spark, FOOTER_COUNT_SETTINGS):
+        counts = stack_tables({table: store.written_counts(table) for table in ENTITIES})
+        return materialize(counts.groupBy("table_name", RECEIVED_YEAR).agg(F.sum("count").alias("count")))
+
+
 def drop_superseded_reports(store: Store, file_bytes: int = FILE_BYTES) -> None:
     """Rewrite the three tables as large files with only each case's newest delivery and the rows that have no id.
 

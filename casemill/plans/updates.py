@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from casemill.functions.dates import parse_date
 from casemill.functions.values import report_version, reports_death
-from casemill.jobs.compact import RECEIVED_YEAR, append_deliveries, drop_superseded_reports
+from casemill.jobs.compact import RECEIVED_YEAR, append_deliveries, count_appended_rows, drop_superseded_reports
 from casemill.jobs.live_breakdown import BREAKDOWN, LiveBreakdown
 from casemill.jobs.merge import KEYED_DRUGS, PLAIN_COPIES, MergedCases
 from casemill.operators import versions
 from casemill.operators.cases import all_cases
-from casemill.operators.deliveries import delivered_in_quarter, delivery_quarters
+from casemill.operators.deliveries import delivered_in_quarter, delivery_quarters, quarterly_slices
 from casemill.operators.entities import ENTITIES
 from casemill.operators.explorer import DEFAULT_FEATURE
 from casemill.operators.shaping import row_counts, stack_tables, union_all
 from casemill.operators.skew import lookup_join
 from casemill.plans.archive import Archive
 from casemill.schema import CASE_ID
-from casemill.scratch import materialize
 from casemill.sources.store import FILE_BYTES, Store
 
 
@@ -76,13 +75,13 @@ def compact_tables(
 ) -> DataFrame:
     """Append the deliveries quarter by quarter, compact the tables, and count what plain readers of them then see."""
     deliveries, store = Archive(spark, data_dir).case_reports, Store(spark, target)
-    batches = [deliveries.where(delivered_in_quarter(quarter)) for quarter in delivery_quarters(deliveries)]
+    batches = quarterly_slices(deliveries)
     with store.update() as update:
         for table in ENTITIES:
             update.drop(table)
     for batch in batches or [deliveries]:
         append_deliveries(store, batch)
-    before = materialize(stack_tables({table: store.read(table).groupBy(RECEIVED_YEAR).count() for table in ENTITIES}))
+    before = count_appended_rows(store)
 
     drop_superseded_reports(Store(spark, store.folder.location), file_bytes)
     left = {table: store.read_folder(table).select(RECEIVED_YEAR, CASE_ID, "delivery_id") for table in ENTITIES}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.jobs import refresh, retry
-from casemill.jobs.compact import append_deliveries, drop_superseded_reports
+from casemill.jobs.compact import append_deliveries, count_appended_rows, drop_superseded_reports
 from casemill.jobs.live_breakdown import BREAKDOWN, LiveBreakdown
 from casemill.jobs.load import FINISHED_YEARS, YearlyLoad
 from casemill.jobs.merge import DELIVERIES_WITHOUT_ID, KEYED_DRUGS, PLAIN_COPIES, MergedCases
@@ -16,7 +16,7 @@ from casemill.jobs.publish import export_changes, publish
 from casemill.jobs.refresh import Refresh
 from casemill.jobs.repair import store_distinct_rows
 from casemill.jobs.steps import years_in_steps
-from casemill.operators.deliveries import quarterly_batches
+from casemill.operators.deliveries import quarterly_batches, quarterly_slices
 from casemill.operators.entities import ENTITIES, TABLES
 from casemill.operators.shaping import union_all
 from casemill.operators.skew import HotKeys
@@ -336,6 +336,56 @@ def test_a_stopped_compaction_loses_nothing_and_a_repeated_one_changes_nothing(s
         assert rows_of(plain.groupBy("delivery_id").count()) == [(1, 2), (3, 2), (4, 2)]
 
 
+def test_appending_skips_the_files_of_other_quarters_and_keeps_odd_deliveries(spark, tmp_path, monkeypatch):
+    """The deliveries are made up. Some come twice, and some lack an id, a readable date or any entry."""
+    dated = {"receivedate": "20200105"}
+    rows = [
+        delivery(1, "2020-12-31 23:59:59.999999", report("7", [{}, None], [{}], receivedate="201906")),
+        *[delivery(2, "2021-01-01", report("7", [{}] * 2, [], **dated))] * 2,
+        delivery(3, "2021-04-01", report(None, [{}], **dated)),
+        delivery(4, "2021-07-01", report(None, receivedate="20200230")),
+        delivery(5, "2022-01-01", report("", reactions=[None])),
+    ]
+    for row in rows:
+        folder = write_tables(tmp_path, case_reports=[row])
+    appends = []
+
+    def measured(store, batch):
+        with work_done(spark) as work:
+            append_deliveries(store, batch)
+        appends.append(work["read_rows"])
+
+    monkeypatch.setattr(updates, "append_deliveries", measured)
+    assert rows_of(updates.compact_tables(spark, folder)) == [
+        ("drugs", 2019, 2, 0, 0),
+        ("drugs", 2020, 5, 5, 1),
+        ("patients", None, 2, 2, 1),
+        ("patients", 2019, 1, 0, 0),
+        ("patients", 2020, 3, 3, 1),
+        ("reactions", None, 1, 1, 1),
+        ("reactions", 2019, 1, 0, 0),
+    ]
+    assert appends == [len(ENTITIES) * delivered for delivered in (1, 2, 1, 1, 1)]
+
+
+def test_quarters_are_whole_when_their_ids_are_unordered_repeated_or_null(spark, tmp_path):
+    ids = {"2021-01-01": [None, -4, 9], "2021-04-01": [2, 2, 9], "2021-07-01": [None]}
+    rows = [delivery(number, when, report("7")) for when, numbers in ids.items() for number in numbers]
+    slices = quarterly_slices(Archive(spark, write_tables(tmp_path, case_reports=rows)).case_reports)
+    assert [[number for (number,) in rows_of(part.select("delivery_id"))] for part in slices] == list(ids.values())
+
+
+def test_appended_rows_are_counted_from_one_footer_per_file(spark, tmp_path):
+    rows = [delivery(n, "2021-01-01", report("7", [{}] * 3, receivedate=["202001", None][n % 2])) for n in range(50)]
+    deliveries, store = Archive(spark, write_tables(tmp_path, case_reports=rows)).case_reports, Store(spark)
+    for _ in range(2):
+        append_deliveries(store, deliveries)
+    with work_done(spark) as work:
+        counts = count_appended_rows(store)
+    assert rows_of(counts) == [(name, y, n) for name, n in [("drugs", 150), ("patients", 50)] for y in (None, 2020)]
+    assert work["read_rows"] == sum(len(store.read(table).inputFiles()) for table in ENTITIES)
+
+
 def test_repairing_a_repaired_table_removes_nothing(spark, odd_dir, tmp_path):
     quality.remove_repeated_rows(spark, odd_dir, str(tmp_path))
     repaired = {table: Store(spark, str(tmp_path)).read(table) for table in ENTITIES}
