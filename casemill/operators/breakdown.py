feature_kpis: shuffle wide rows as one line instead of a list

Symptom: feature_kpis wrote 322 MB and read 324 MB of shuffle data for 0.06 GB of input.
Evidence: Bringing each case's rows together took 226 MB for drugs and 48 MB for patients. The rows went as lists of short texts, and every element's offset and padding compress badly.
Fix: Breakdowns join a wide row's values with array_join before that shuffle and split them after it. A row that holds a delimiter or invalid UTF-8 keeps its list, so all values stay exact. Nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 791 -> 752 s, shuffle 3.26 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 554 -> 319 MB; at 6 GB of input CPU 3080 -> 3048 s, shuffle 18.08 -> 9.35 GB, spill 13.17 -> 0.00 GB, read 4.38 -> 4.38 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 1007 -> 570 MB; with hot keys, at 1 GB of input CPU 828 -> 831 s, shuffle 3.25 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 554 -> 319 MB.

@@ -10,9 +10,11 @@ Every breakdown has the columns `feature`, `value`, `cases` and `deaths`. Null i
 
 import math
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from casemill.functions.values import reports_death
 from casemill.operators.bad_cases import case_ids
@@ -25,6 +27,13 @@ from casemill.scratch import materialize
 # The values that one task reduces to one per case. Each takes 100 to 200 bytes of memory meanwhile.
 TASK_OBSERVATIONS = 1_000_000
 
+# The control characters that part a row's values, and that stand for null, when it is shuffled as one line of text.
+_SEPARATOR = "\x1f"
+_NULL_MARK = "\x1e"
+
+# With fewer features than this, a line saves too few bytes to pay for making and splitting it.
+_MIN_LINE_FEATURES = 8
+
 
 def features_of(table: DataFrame, excluded: Collection[str]) -> list[str]:
     """The table's columns except the excluded ones and those that record where a row came from."""
@@ -39,8 +48,8 @@ def report_breakdown(patients: DataFrame, bad_cases: DataFrame, features: Sequen
     death = reports_death() & F.col(CASE_ID).isNotNull()
     rows = patients.select(CASE_ID, death.cast("long").alias("deaths"), packed(features).alias("values"))
     hot, tasks = HotKeys.find(patients, CASE_ID), unpivoting_tasks(patients, features)
-    parts = hot.join_parts(rows, case_ids(bad_cases), "left_anti", cluster=True, tasks=tasks)
-    return _weighted_totals([_unpivot(part) for part in parts], features, within_case=F.max)
+    join = partial(hot.join_parts, lookup=case_ids(bad_cases), how="left_anti", cluster=True, tasks=tasks)
+    return _weighted_totals(_join_and_unpivot(rows, join, features), features, within_case=F.max)
 
 
 def flag_breakdown(rows: DataFrame, patients: DataFrame, bad_cases: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -98,8 +107,8 @@ def observations(
     They come in parts that share no case. Aggregate each part per case before putting them together.
     """
     rows = rows.where(F.col(CASE_ID).isNotNull()).select(CASE_ID, packed(features, data_type).alias("values"))
-    parts = HotKeys.find(rows, CASE_ID).join_parts(rows, cases, cluster=True, tasks=unpivoting_tasks(rows, features))
-    return [_unpivot(part) for part in parts]
+    hot, tasks = HotKeys.find(rows, CASE_ID), unpivoting_tasks(rows, features)
+    return _join_and_unpivot(rows, partial(hot.join_parts, lookup=cases, cluster=True, tasks=tasks), features)
 
 
 def unpivoting_tasks(rows: DataFrame, features: Sequence[str]) -> int | None:
@@ -121,6 +130,27 @@ def with_feature_names(totals: DataFrame, features: Sequence[str]) -> DataFrame:
     return totals.select(name_at(features, "place").alias("feature"), "*").drop("place")
 
 
+def _join_and_unpivot(
+    rows: DataFrame, join_parts: Callable[[DataFrame], list[DataFrame]], features: Sequence[str]
+) -> list[DataFrame]:
+    """The parts of a join by case, of which only the first is shuffled, with the rows' `values` unpivoted.
+
+    A wide row crosses the shuffle as one line, since a list's offsets and padding would double its size. The row
+    keeps its list if the line couldn't be split again exactly: if it holds either mark, or bytes that aren't UTF-8.
+    """
+    if len(features) < _MIN_LINE_FEATURES or rows.schema["values"].dataType.elementType != StringType():
+        return [_unpivot(part) for part in join_parts(rows)]
+    text = F.concat_ws(" ", "values")
+    splittable = F.is_valid_utf8(text) & ~text.contains(_SEPARATOR) & ~text.contains(_NULL_MARK)
+    rows = rows.withColumn("_line", F.when(splittable, F.array_join("values", _SEPARATOR, _NULL_MARK)))
+    shuffled, *in_place = join_parts(rows.withColumn("_list", F.when(F.isnull("_line"), F.col("values"))))
+
+    values = F.coalesce("_list", F.split("_line", _SEPARATOR))
+    value = F.when(F.isnotnull("_list") | (F.col("value") != _NULL_MARK), F.col("value"))
+    split = shuffled.select("*", F.posexplode(values).alias("place", "value")).withColumn("value", value)
+    return [part.drop("values", "_line", "_list") for part in (split, *map(_unpivot, in_place))]
+
+
 def _unpivot(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "posexplode(values) AS (place, value)").drop("values")
 

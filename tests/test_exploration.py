@@ -2,18 +2,23 @@
 
 import re
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from casemill.jobs.catalogue import FEATURES, stored_breakdown
-from casemill.operators import charts
+from casemill.operators import breakdown, charts
 from casemill.operators.bad_cases import ListLimits
+from casemill.operators.cases import sound_cases
+from casemill.operators.shaping import packed
 from casemill.plans import exploration, quality
 from casemill.plans.archive import Archive
 from casemill.schema import CASE_ID
+from casemill.scratch import materialize
 from casemill.sources.store import Store
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import work_done
 from tests.tables import TWO_ROUTES, write_tables
 
 
@@ -106,6 +111,32 @@ def test_all_features_take_one_scan_and_no_shuffle_of_unpivoted_rows(spark, samp
     assert "LeftAnti" in plan and "Python" not in plan
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_whole_breakdown_shuffles_less_than_its_rows_would_as_lists(spark, large_sample_dir):
+    explorer = Archive(spark, large_sample_dir).explorer("drugs")
+    with work_done(spark) as as_lists:
+        materialize(explorer.tables["drugs"].select(CASE_ID, packed(explorer.features("drugs"))).repartition(CASE_ID))
+    with work_done(spark) as work:
+        charts.headline_figures(explorer.breakdown("drugs")).collect()
+    assert work["shuffled_bytes"] < 0.8 * as_lists["shuffled_bytes"]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_odd_texts_are_counted_byte_for_byte_beside_any_other(spark):
+    """The texts are made up, and the last four are deliberately not UTF-8. One case has each row twice."""
+    texts = ["", " ", "null", "\0\n", "\x1e", "\x1f", "a\x1fb", "\ufffd", "\U0001f600"]
+    values = [None, *map(str.encode, texts), b"\xff", b"\xc3", b"\xa9", b"\xed\xa0\x80"]
+    raw = spark.createDataFrame(list(product(["7", "7", "", "bad", None], values, values)), [CASE_ID, "a", "b"])
+    features = [f"{source}{copy}" for copy in range(6) for source in "ab"]
+    columns = [f"string({feature[0]}) AS {feature}" for feature in features]
+    rows = materialize(raw.selectExpr(CASE_ID, *columns, "'1' AS seriousnessdeath"))
+    bad = rows.where(f"{CASE_ID} = 'bad'")
+    of_reports = breakdown.report_breakdown(rows, bad, features)
+    for totals in (of_reports, breakdown.case_breakdown(rows, sound_cases(rows, bad), features)):
+        counted = rows_of(totals.withColumn("value", F.col("value").cast("binary")))
+        assert_same_rows(counted, [(feature, value, 2, 2) for feature in features for value in values])
+
+
 def test_one_feature_reads_only_its_column(spark, sample_dir, capsys):
     exploration.scatter_points(spark, sample_dir).explain("formatted")
     plan = capsys.readouterr().out
